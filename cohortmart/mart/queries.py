@@ -1,8 +1,9 @@
-"""The facts of single feeds and the member lookups, straight from a folder of raw tables."""
+"""The stages of the member and fact builds, straight from a folder of raw tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortmart.mart import activity, identity, members
 from cohortmart.mart.views import open_mart
@@ -10,6 +11,42 @@ from cohortmart.settings import DEFAULTS, Settings
 from cohortmart.sources.raw import RawTables
 
 
+def normalize_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned roster rows from which the dimension chooses, to trace a member's values."""
+    return members.enrolments(RawTables(spark, data_dir)["roster"]).select(
+        "contact_id", "term_sort", "team_member_created", *members.TIE_BREAKERS
+    )
+
+
+def attach_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registrations for known events, each with its event's start."""
+    raw = RawTables(spark, data_dir)
+    return activity.attach_event_time(raw["registrations"], raw["calendar"])
+
+
+def conform_activity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every row of the three feeds in one layout, before versions are merged or linked."""
+    candidates = open_mart(spark, data_dir, settings).candidates()
+    return candidates.select(activity.event_key().alias("event_key"), "*")
+
+
+def resolve_identity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every row of the three feeds with its own best match, to trace why a version won."""
+    mart = open_mart(spark, data_dir, settings)
+    return identity.resolve_identity(mart.candidates(), mart.owners, "booker_email_norm").select(
+        activity.event_key().alias("event_key"),
+        "source_system",
+        "booker_email_norm",
+        "event_at",
+        "contact_id",
+        F.coalesce("match_rank", F.lit(identity.UNMATCHED_RANK)).alias("match_rank"),
+    )
+
+
 def booking_activity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 -- Cleaned roster rows that name a member and a usable term.
-SELECT *
+SELECT
+    contact_id, term_sort, team_member_created, team, first_name, last_name, COLUMNS('_norm$'),
+    gender, race_ethnicity, school_1, school_2, lab_term, term_venture_stage
 FROM (
     SELECT
         contact_id, lab_term, team, team_member_created,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmart.mart.identity import member_email_lookup
 from cohortmart.mart.views import open_mart
-from cohortmart.matching import emails
+from cohortmart.matching import emails, names
 from cohortmart.settings import DEFAULTS, Settings
 
 
@@ -39,3 +39,11 @@ def mistyped_email_matches(
     """Unmatched addresses that are one typing error away from a member's address."""
     mart = open_mart(spark, data_dir, settings)
     return emails.mistyped_email_matches(mart.activity, mart.owners)
+
+
+def link_unmatched_by_name(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Likely members, with a confidence, for the activity under unknown addresses."""
+    mart = open_mart(spark, data_dir, settings)
+    return names.link_unmatched_by_name(mart.members, mart.activity)

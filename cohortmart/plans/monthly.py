@@ -85,6 +85,20 @@ def refresh_mart(
     return finished
 
 
+def row_counts(store: MartStore) -> DataFrame:
+    """The rows that a reader of each loaded table sees now, and how many facts are linked."""
+    unlinkable = F.lit(None).cast("bigint")
+    tables = {
+        "expert_bookings": (store.expert_bookings, unlinkable),
+        "member_dim": (store.member_dim, unlinkable),
+        "activity": (store.activity, F.count("student_id")),
+    }
+    counts = [
+        table.read().agg(F.lit(name), F.count("*"), linked) for name, (table, linked) in tables.items()
+    ]
+    return union_all(rows.toDF("table_name", "row_count", "linked_rows") for rows in counts)
+
+
 def summarize(store: MartStore) -> DataFrame:
     """What the mart holds now, one `total` per `item` and `slice`: row counts and the KPIs."""
 

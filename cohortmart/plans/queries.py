@@ -14,13 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmart.functions.periods import AcademicYear
 from cohortmart.mart import activity, experts
 from cohortmart.mart.views import open_mart
+from cohortmart.plain_sql import statement
 from cohortmart.plans import merges, monthly, steps
 from cohortmart.plans.store import MartStore
 from cohortmart.settings import DEFAULTS, Settings
 from cohortmart.sources.raw import RawTables
 
+# What `refresh_selected_steps` computes, for the tests to compare it with.
+UNREFRESHED_SUMMARY_SQL = statement(
+    "mart_summary", refreshed_expert_bookings="SELECT * FROM expert_bookings"
+)
 
-def _trial_mart(raw: RawTables) -> MartStore:
+
+def trial_mart(raw: RawTables) -> MartStore:
     """A scratch mart that starts from a copy of the stored expert bookings."""
     store = MartStore.in_scratch(raw.spark)
     store.expert_bookings.overwrite(raw["expert_bookings"])
@@ -28,7 +34,7 @@ def _trial_mart(raw: RawTables) -> MartStore:
 
 
 def _trial_run(raw: RawTables, settings: Settings, chosen: Collection[str]) -> MartStore:
-    store = _trial_mart(raw)
+    store = trial_mart(raw)
     monthly.refresh_mart(store, raw, settings, chosen)
     return store
 
@@ -104,7 +110,7 @@ def strict_expert_refresh(
 ) -> DataFrame:
     """The outcome of reloading, all or nothing, the last two years, this one and the next."""
     raw = RawTables(spark, data_dir)
-    store = _trial_mart(raw)
+    store = trial_mart(raw)
     years = [AcademicYear(settings.year.start_year + offset) for offset in (-2, -1, 0, 1)]
     reloads = [steps.reload_year_strictly(store, raw["expert_raw"], year.start) for year in years]
     return spark.createDataFrame(pa.Table.from_pylist([reload._asdict() for reload in reloads]))
@@ -133,6 +139,6 @@ def merge_closed_year_changes(
 ) -> DataFrame:
     """The stored expert bookings after merging late corrections to closed years."""
     raw = RawTables(spark, data_dir)
-    store = _trial_mart(raw)
+    store = trial_mart(raw)
     merges.merge_closed_year_changes(store, raw["expert_raw"], settings)
     return store.expert_bookings.read()

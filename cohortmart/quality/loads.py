@@ -12,13 +12,18 @@ from cohortmart.mart import activity, experts
 from cohortmart.mart.identity import resolve_identity
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.sets import union_all
-from cohortmart.operators.validation import Verdict
+from cohortmart.operators.validation import Verdict, check_constraints
 from cohortmart.sources.scratch import reusable
 
 # A change in any of these makes a different version of an expert booking.
 SCHEDULE_COLUMNS = ("booker_email", "expert", "starting_at", "duration", "location_type")
 
 
+def check_roster_grain(roster: DataFrame) -> Verdict:
+    """Where the roster is not one dated row per member and term, so that tie rules must decide."""
+    return check_constraints(roster, ["contact_id", "lab_term"], required=["team_member_created"])
+
+
 def check_activity_constraints(candidates: DataFrame) -> Verdict:
     """The repeated keys, and per feed the missing ones, that candidates bring before linking.
 

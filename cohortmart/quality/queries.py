@@ -12,6 +12,11 @@ from cohortmart.sources.raw import RawTables
 PROFILED_TABLES = ("roster", "bookings", "registrations", "expert_raw")
 
 
+def check_roster_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members and terms whose roster rows repeat or lack the id, the term or the entry date."""
+    return loads.check_roster_grain(RawTables(spark, data_dir)["roster"]).findings
+
+
 def check_activity_constraints(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

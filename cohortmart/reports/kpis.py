@@ -73,19 +73,24 @@ def trailing_active_members(
     )
 
 
+def activation_details(members: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
+    """The members that `cohort_activation` counts, with the span of their early activity if any."""
+    matured = (
+        scope.current_home_members(members, settings)
+        .where(scope.has_matured(settings, settings.window_days))
+        .select("contact_id", "join_date")
+    )
+    return scope.with_early_activity(matured, activity, settings.window_days)
+
+
 def cohort_activation(members: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
     """Per join month, the share of current home-school members who were active soon after joining.
 
     Members count once their window has fully passed, so the newest cohort can be partial.
     Returning members count under the month in which they first joined.
     """
-    matured = (
-        scope.current_home_members(members, settings)
-        .where(scope.has_matured(settings, settings.window_days))
-        .select("contact_id", "join_date")
-    )
     return (
-        scope.with_early_activity(matured, activity, settings.window_days)
+        activation_details(members, activity, settings)
         .groupBy(month_bucket(F.col("join_date")).alias("cohort_month"))
         .agg(
             F.count("*").alias("new_members"),

@@ -58,6 +58,14 @@ def cohort_activation(
     return kpis.cohort_activation(mart.members, mart.member_activity, settings)
 
 
+def activation_details(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The members behind the activation KPI, each with their first and last early activity."""
+    mart = open_mart(spark, data_dir, settings)
+    return kpis.activation_details(mart.members, mart.member_activity, settings)
+
+
 def kpis_by_school(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The membership, activity and activation KPIs of every school."""
     mart = open_mart(spark, data_dir, settings)

@@ -91,11 +91,15 @@ def active_months(activity: DataFrame) -> DataFrame:
 
 
 def active_days(activity: DataFrame) -> DataFrame:
-    """One row per member and day with activity, with the day's `first_at` and `last_at`."""
+    """One row per member and day with activity: its `records`, `first_at` and `last_at`."""
     return (
         dated_links(activity)
         .groupBy("contact_id", F.col("event_at").cast("date").alias("day"))
-        .agg(F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("event_at").alias("first_at"),
+            F.max("event_at").alias("last_at"),
+        )
     )
 
 
