@@ -78,17 +78,27 @@ def registration_candidates(registrations: DataFrame, calendar: DataFrame) -> Da
 
 
 def feed_candidates(
-    raw: RawTables, expert_bookings: Callable[[], DataFrame], sources: Sequence[str] = SOURCES
+    raw: RawTables,
+    expert_bookings: Callable[[], DataFrame],
+    sources: Sequence[str] = SOURCES,
+    without_id: bool = False,
 ) -> DataFrame:
     """The candidates of the chosen feeds. The tables of other feeds are not opened.
 
     Args:
         expert_bookings: Gives the expert bookings, which are a table of the mart and not raw.
+        without_id: Take only the records that lack an id, which file statistics can find.
     """
+
+    def records(feed: DataFrame, id_column: str) -> DataFrame:
+        return feed.where(F.isnull(id_column)) if without_id else feed
+
     feeds = {
-        ADVISING: lambda: booking_candidates(raw["bookings"]),
-        EXPERTS: lambda: expert_candidates(expert_bookings()),
-        EVENTS: lambda: registration_candidates(raw["registrations"], raw["calendar"]),
+        ADVISING: lambda: booking_candidates(records(raw["bookings"], "id")),
+        EXPERTS: lambda: expert_candidates(records(expert_bookings(), "unique_id")),
+        EVENTS: lambda: registration_candidates(
+            records(raw["registrations"], "attendee_id"), raw["calendar"]
+        ),
     }
     if not sources or not set(sources) <= feeds.keys():
         raise ValueError(f"sources must be one or more of {SOURCES}, not {sources}")

@@ -109,7 +109,7 @@ def _nominate(aliases: DataFrame, profiles: DataFrame) -> DataFrame:
     only_email = F.when(F.min("email") == F.max("email"), F.min("email"))
     holder = F.struct("contact_id", "only_email")
     # A clue with two holders is kept because it singles out one when the other is hidden.
-    telling = (
+    telling = materialize(
         _clues(profiles, email_claims(profiles))
         .groupBy(*CLUE, "contact_id")
         .agg(only_email.alias("only_email"))

@@ -26,15 +26,13 @@ def engagement_segments(engagement: DataFrame, segments: int = 5) -> DataFrame:
     Many members have equal counts, so the model learns from the distinct ones, weighted.
     """
     point = array_to_vector(F.array(*map(F.log1p, USAGE_COUNTS))).alias("features")
-    usage = engagement.select("contact_id", *USAGE_COUNTS)
-    usage, members = materialize_measuring(usage, F.count("*"))
-    if not members:
+    usage = materialize(engagement.select("contact_id", *USAGE_COUNTS))
+    points = usage.groupBy(*USAGE_COUNTS).count().select(point, "count")
+    points, distinct = materialize_measuring(points, F.count("*"))
+    if distinct < 2:
         return usage.withColumn("segment", F.lit(0))
-    points = materialize(usage.groupBy(*USAGE_COUNTS).count().select(point, "count"))
-    fits = [
-        KMeans(k=segments, weightCol="count", initMode=mode, seed=seed, tol=0.01).fit(points)
-        for seed, mode in enumerate(STARTS)
-    ]
+    kmeans = KMeans(k=min(segments, distinct), weightCol="count", tol=0.01)
+    fits = [kmeans.setInitMode(mode).setSeed(seed).fit(points) for seed, mode in enumerate(STARTS)]
     model = min(fits, key=_shortfall)
     levels = [(centre.sum(), index) for index, centre in enumerate(model.clusterCenters())]
     numbering = [sorted(levels).index(level) for level in levels]

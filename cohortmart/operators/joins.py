@@ -42,10 +42,11 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
     hot = _hot_keys(facts, keys)
     if hot is None:
-        return facts.join(lookup, keys, how)
+        return facts.join(lookup.hint("merge"), keys, how)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
 
     def with_pieces(df: DataFrame) -> DataFrame:
-        hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
+        hashed = df.withColumn("_key_hash", key_hash)
         return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
 
     pieces = F.coalesce("_pieces", F.lit(1))

@@ -71,8 +71,6 @@ def require_constraints(
     df: DataFrame, key: Sequence[str], required: Sequence[str], table: str
 ) -> None:
     """Raise `ConstraintError` unless `check_constraints` passes."""
-    if not key and not required:
-        return
     findings = check_constraints(df, key, required).findings
     if examples := findings.orderBy(F.desc("row_count")).take(EXAMPLES_IN_ERROR):
         shown = [row.asDict() for row in examples]

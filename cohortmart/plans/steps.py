@@ -90,9 +90,10 @@ def reload_activity(
 
     Records that have vanished from a feed vanish from the table. Other sources keep their rows.
     """
-    accepted, rejected = activity.screen_candidates(stored_candidates(store, raw, sources))
-    store.quarantine("activity", rejected, strict)
-    facts = activity.link_activity(accepted, email_owners(store.member_dim.read()))
+    keyless = activity.feed_candidates(raw, store.expert_bookings.read, sources, without_id=True)
+    store.quarantine("activity", activity.screen_candidates(keyless).rejected, strict, sources)
+    owners = email_owners(store.member_dim.read())
+    facts = activity.link_activity(stored_candidates(store, raw, sources), owners)
     store.activity.replace_slices(sources, facts, mark)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,12 +44,24 @@ class MartStore:
         """A table of this mart; `layout` is as for `StoredTable`."""
         return StoredTable(self.spark, f"{self.root}/{name}", schema, **layout)
 
-    def rejected(self, name: str, schema: StructType = REASON_ONLY) -> StoredTable:
+    def rejected(self, name: str, schema: StructType = REASON_ONLY, **layout) -> StoredTable:
         """The rows that the load of that name set aside. Reading them needs no schema."""
-        return self.table(f"quarantine/{name}", schema)
+        return self.table(f"quarantine/{name}", schema, **layout)
+
+    def quarantine(
+        self, name: str, rejected: DataFrame, strict: bool, sources: Sequence[str] | None = None
+    ) -> None:
+        """Keep a load's rejected rows in place of its earlier ones, or fail if it is strict.
 
-    def quarantine(self, name: str, rejected: DataFrame, strict: bool) -> None:
-        """Keep a load's rejected rows in place of its earlier ones, or fail if it is strict."""
-        if strict and (example := rejected.select(REASON).head()):
-            raise RejectedRowsError(name, rejected.count(), example[REASON])
-        self.rejected(name, rejected.schema).overwrite(rejected.limit(0) if strict else rejected)
+        Args:
+            sources: The `source_system` values that the load covers, if others may have rows.
+        """
+        if strict:
+            if example := rejected.select(REASON).head():
+                raise RejectedRowsError(name, rejected.count(), example[REASON])
+            rejected = rejected.limit(0)
+        if sources is None:
+            self.rejected(name, rejected.schema).overwrite(rejected)
+        else:
+            table = self.rejected(name, rejected.schema, slice_by="source_system")
+            table.replace_slices(sources, rejected)

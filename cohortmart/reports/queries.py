@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmart.mart.activity import EXPERTS, member_activity
+from cohortmart.mart.members import build_member_dim
 from cohortmart.mart.queries import member_term_history
 from cohortmart.mart.views import open_mart
 from cohortmart.reports import engagement, enrolment, experts, kpis, sketches, teams, trends
@@ -12,26 +13,30 @@ from cohortmart.settings import DEFAULTS, Settings
 from cohortmart.sources.raw import RawTables
 
 
+def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_member_dim(RawTables(spark, data_dir)["roster"])
+
+
 def total_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of home-school members in the current academic year."""
-    return kpis.total_members(open_mart(spark, data_dir, settings).members, settings)
+    return kpis.total_members(_members(spark, data_dir), settings)
 
 
 def members_by_term(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Current home-school members by their latest term."""
-    return kpis.members_by_term(open_mart(spark, data_dir, settings).members, settings)
+    return kpis.members_by_term(_members(spark, data_dir), settings)
 
 
 def new_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of current home-school members who joined this year."""
-    return kpis.new_members(open_mart(spark, data_dir, settings).members, settings)
+    return kpis.new_members(_members(spark, data_dir), settings)
 
 
 def cumulative_members(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Current home-school members by latest term, with a running total."""
-    return kpis.cumulative_members(open_mart(spark, data_dir, settings).members, settings)
+    return kpis.cumulative_members(_members(spark, data_dir), settings)
 
 
 def monthly_active_members(

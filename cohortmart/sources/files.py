@@ -19,13 +19,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def _sorted_entries(spark: SparkSession, folder: str):
+    file_system, not_hidden = resolve(spark, f"{folder}/[^_.]*")
+    return file_system.globStatus(not_hidden) or []
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-    file_system, hadoop_path = resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return [entry.getPath().getName() for entry in _sorted_entries(spark, folder)]
+
+
+def last_name(spark: SparkSession, folder: str) -> str | None:
+    """The last of `list_names`, without fetching the others from the JVM."""
+    entries = _sorted_entries(spark, folder)
+    return entries[-1].getPath().getName() if entries else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

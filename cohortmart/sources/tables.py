@@ -60,7 +60,7 @@ class StoredTable:
     """A table at `path`. One that was never written reads as empty.
 
     Attributes:
-        key: Columns that must be filled and, together, unique in every write.
+        key: Columns that must be filled and, together, unique.
         required: Further columns that must be filled.
         slice_by: A text column with few values, whose rows can be replaced value by value.
     """
@@ -98,6 +98,7 @@ class StoredTable:
         version = self._current()
         version.schema = self.schema.jsonValue()
         version.slices, version.upserts = self._stage(rows), []
+        self._check(version.slice_folders())
         self._publish(version, mark)
 
     def replace_slices(
@@ -109,6 +110,7 @@ class StoredTable:
             raise ValueError(f"rows lie outside the slices to replace: {sorted(strays)}")
         kept = {name: folders for name, folders in version.slices.items() if name not in replaced}
         version.slices = kept | staged
+        self._check(version.slice_folders())
         self._publish(version, mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -117,6 +119,7 @@ class StoredTable:
             raise ValueError(f"appending could repeat a key of {self.path}; use upsert")
         version = self._writable()
         for name, folders in self._stage(rows).items():
+            self._check(folders)
             version.slices.setdefault(name, []).extend(folders)
         self._publish(version, mark)
 
@@ -133,7 +136,7 @@ class StoredTable:
         change = change.withColumn("_version", F.lit(version.number + 1).cast("bigint"))
         folder = uuid4().hex
         change.write.parquet(self._location(folder))
-        require_constraints(self._scan([folder], self.schema), self.key, self.required, self.path)
+        self._check([folder])
         version.upserts.append(folder)
         self._publish(version, mark)
 
@@ -190,25 +193,26 @@ class StoredTable:
         return F.coalesce(F.concat(F.lit(SLICE_PREFIX), self.slice_by), F.lit(NULL_SLICE))
 
     def _stage(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write rows where no reader looks, check them, and return their folders by slice."""
+        """Write rows where no reader looks, and return their folders by slice."""
         folder, rows = uuid4().hex, self._conform(rows)
         location = self._location(folder)
         if self.slice_by is None:
             rows.write.parquet(location)
-            staged = {NULL_SLICE: [folder]}
-        else:
-            sliced = rows.withColumn("table_slice", self._slice_name())
-            sliced.write.partitionBy("table_slice").parquet(location)
-            names = files.list_names(self.spark, location)
-            staged = {unquote(name.partition("=")[2]): [f"{folder}/{name}"] for name in names}
-        require_constraints(self._scan([folder], self.schema), self.key, self.required, self.path)
-        return staged
+            return {NULL_SLICE: [folder]}
+        sliced = rows.withColumn("table_slice", self._slice_name())
+        sliced.write.partitionBy("table_slice").parquet(location)
+        names = files.list_names(self.spark, location)
+        return {unquote(name.partition("=")[2]): [f"{folder}/{name}"] for name in names}
+
+    def _check(self, folders: list[str]) -> None:
+        if self.key or self.required:
+            require_constraints(self._scan(folders, self.schema), self.key, self.required, self.path)
 
     def _current(self) -> _Version:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        if not names:
+        name = files.last_name(self.spark, f"{self.path}/versions")
+        if name is None:
             return _Version(0, self.schema.jsonValue())
-        text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
+        text = files.read_text(self.spark, f"{self.path}/versions/{name}")
         return _Version(**json.loads(text))
 
     def _writable(self) -> _Version:
