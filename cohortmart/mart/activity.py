@@ -1,35 +1,22 @@
-"""Activity: three feeds as one fact table, each record linked to a member by email.
-
-A feed is first reshaped into *candidates*, which still hold every version of a record. Linking
-then keeps one version per record.
-"""
+"""Activity: one fact per booking or ticket, linked to a member by email."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmart.functions.text import concat_key, normalize_email
-from cohortmart.mart.identity import resolve_identity
+from cohortmart.functions.text import concat_key
+from cohortmart.mart.feeds import Feeds
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
-from cohortmart.operators.sets import union_all
-from cohortmart.operators.validation import Screened, screen
-from cohortmart.sources.raw import RawTables
 from cohortmart.sources.schemas import ACTIVITY
 
-# The source_system value of each feed, and the event_type of its facts.
-ADVISING = "oncehub"
-EXPERTS = "airtable"
-EVENTS = "eventbrite"
-EVENT_TYPES = {ADVISING: "booking", EXPERTS: "expert_booking", EVENTS: "event_registration"}
-SOURCES = tuple(EVENT_TYPES)
-
-RECORD = ("source_system", "source_record_id")
-# What can differ between versions of a record, in the order in which it decides between them.
+# What identifies a record. The more varied column comes first, which makes sorting by them faster.
+RECORD = ("source_record_id", "source_system")
+# What can differ between the versions of a record.
 VERSION = ("event_at", "booked_at", "booker_email_norm", "booker_name")
+# Which version wins: the best match, and then an order that leaves no ties.
+BEST_MATCH = ("match_rank", "contact_id")
 
 
 def event_key() -> Column:
@@ -37,111 +24,51 @@ def event_key() -> Column:
     return concat_key("_", F.col("source_system"), F.col("source_record_id"))
 
 
-def _candidates(feed: DataFrame, source: str, record_id: Column) -> DataFrame:
-    return feed.select(
-        F.lit(source).alias("source_system"),
-        record_id.alias("source_record_id"),
-        F.lit(EVENT_TYPES[source]).alias("event_type"),
-        F.col("booker").alias("booker_name"),
-        normalize_email("booker_email").alias("booker_email_norm"),
-        F.col("created_at").alias("booked_at"),
-        F.col("starting_at").alias("event_at"),
-    )
-
-
-def booking_candidates(bookings: DataFrame) -> DataFrame:
-    """Advising bookings as candidates."""
-    return _candidates(bookings, ADVISING, F.col("id"))
-
-
-def expert_candidates(expert_bookings: DataFrame) -> DataFrame:
-    """Expert bookings as candidates, whether or not the meeting took place."""
-    return _candidates(expert_bookings, EXPERTS, F.col("unique_id"))
-
-
-def attach_event_time(registrations: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the event's `starts_at`. Registrations for events that the calendar lacks drop out."""
-    events = calendar.withColumnRenamed("id", "event_id")
-    return lookup_join(registrations, events, "event_id", "inner")
-
-
-def registration_candidates(registrations: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Tickets for known events as candidates, timed at the event's start."""
-    tickets = attach_event_time(registrations, calendar).withColumns(
-        {
-            "booker": concat_key(" ", F.col("first_name"), F.col("last_name")),
-            "booker_email": F.col("email"),
-            "starting_at": F.col("starts_at"),
-        }
-    )
-    return _candidates(tickets, EVENTS, concat_key(":", F.col("event_id"), F.col("attendee_id")))
+def as_candidates(facts: DataFrame) -> DataFrame:
+    """Stored facts without their link, to compete again with other versions."""
+    return facts.drop("event_key", "student_id")
 
 
-def feed_candidates(
-    raw: RawTables,
-    expert_bookings: Callable[[], DataFrame],
-    sources: Sequence[str] = SOURCES,
-    without_id: bool = False,
+def match_candidates(
+    candidates: DataFrame, owners: DataFrame, how: str = "left", addresses: DataFrame | None = None
 ) -> DataFrame:
-    """The candidates of the chosen feeds. The tables of other feeds are not opened.
+    """Add the columns of `email_owners` to each candidate.
 
     Args:
-        expert_bookings: Gives the expert bookings, which are a table of the mart and not raw.
-        without_id: Take only the records that lack an id, which file statistics can find.
+        addresses: `Feeds.addresses`, in which hot addresses are found more cheaply.
     """
+    by_address = owners.withColumnRenamed("email", "booker_email_norm")
+    return lookup_join(candidates, by_address, "booker_email_norm", how, sample_from=addresses)
 
-    def records(feed: DataFrame, id_column: str) -> DataFrame:
-        return feed.where(F.isnull(id_column)) if without_id else feed
 
-    feeds = {
-        ADVISING: lambda: booking_candidates(records(raw["bookings"], "id")),
-        EXPERTS: lambda: expert_candidates(records(expert_bookings(), "unique_id")),
-        EVENTS: lambda: registration_candidates(
-            records(raw["registrations"], "attendee_id"), raw["calendar"]
-        ),
-    }
-    if not sources or not set(sources) <= feeds.keys():
-        raise ValueError(f"sources must be one or more of {SOURCES}, not {sources}")
-    return union_all(open_feed() for source, open_feed in feeds.items() if source in sources)
-
-
-def registered_event_id() -> Column:
-    """The event that a fact is a ticket for; null for the facts of other feeds."""
-    event_id = F.substring_index("source_record_id", ":", 1).try_cast("bigint")
-    return F.when(F.col("source_system") == EVENTS, event_id)
-
-
-def as_candidates(facts: DataFrame) -> DataFrame:
-    """Stored facts without their link, to compete again with other versions."""
-    return facts.drop("event_key", "student_id")
-
-
-def screen_candidates(candidates: DataFrame) -> Screened:
-    """Reject the candidates that cannot be given a key."""
-    return screen(candidates, {"missing record id": F.isnull("source_record_id")})
-
-
-def link_activity(candidates: DataFrame, owners: DataFrame) -> DataFrame:
-    """The fact table: per record with an id, the version that matches a member best.
+def link_candidates(
+    candidates: DataFrame, owners: DataFrame, addresses: DataFrame | None = None
+) -> DataFrame:
+    """One fact per record with an id: the version that matches a member best.
 
     Records that match nobody stay, with a null `student_id`.
     """
     keyed = candidates.where(F.isnotnull("source_record_id"))
-    matched = resolve_identity(keyed, owners, "booker_email_norm")
-    winners = top_row(matched, RECORD, ["match_rank", "contact_id", *VERSION])
+    matched = match_candidates(keyed, owners, "left", addresses)
+    winners = top_row(matched, RECORD, [*BEST_MATCH, *VERSION])
     facts = winners.withColumns({"event_key": event_key(), "student_id": F.col("contact_id")})
     return facts.select(ACTIVITY.names)
 
 
-def member_activity(candidates: DataFrame, owners: DataFrame) -> DataFrame:
-    """Who was active when: key, feed, member and time of the linked rows of `link_activity`.
+def build_activity(feeds: Feeds, owners: DataFrame) -> DataFrame:
+    """The fact table of the feeds. Nothing is merged across feeds."""
+    return link_candidates(feeds.candidates(), owners, feeds.addresses())
+
+
+def member_activity(feeds: Feeds, owners: DataFrame) -> DataFrame:
+    """Who was active when: key, feed, member and time of the linked rows of `build_activity`.
 
     Most reports need no more. An unmatched version never beats a matched one, and versions that
     agree in rank, member and time look alike here, so names and booking times are never read.
     """
-    keyed = candidates.where(F.isnotnull("source_record_id"))
-    matched = resolve_identity(keyed, owners, "booker_email_norm", "inner")
-    winners = top_row(matched, RECORD, ["match_rank", "contact_id", "event_at"])
+    keyed = feeds.candidates().where(F.isnotnull("source_record_id"))
+    matched = match_candidates(keyed, owners, "inner", feeds.addresses())
+    winners = top_row(matched, RECORD, [*BEST_MATCH, "event_at"])
     return winners.select(
         event_key().alias("event_key"), *RECORD, "event_at", F.col("contact_id").alias("student_id")
     )

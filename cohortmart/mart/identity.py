@@ -55,14 +55,7 @@ def member_email_lookup(members: DataFrame) -> DataFrame:
     )
 
 
-def resolve_identity(
-    records: DataFrame, owners: DataFrame, email: str = "email", how: str = "left"
-) -> DataFrame:
-    """Add the columns of `owners` to records by their normalized address in the column `email`."""
-    return lookup_join(records, owners.withColumnRenamed("email", email), email, how)
-
-
 def with_booking_member(bookings: DataFrame, owners: DataFrame) -> DataFrame:
     """The advising or expert bookings, every version, whose `booker_email` names a member."""
     addressed = bookings.withColumn("email", normalize_email("booker_email"))
-    return resolve_identity(addressed, owners, how="inner")
+    return lookup_join(addressed, owners, "email", "inner")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmart.mart import activity, identity, members
+from cohortmart.mart import activity, feeds, identity, members
 from cohortmart.mart.views import open_mart
 from cohortmart.settings import DEFAULTS, Settings
 from cohortmart.sources.raw import RawTables
@@ -21,14 +21,14 @@ def normalize_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registrations for known events, each with its event's start."""
     raw = RawTables(spark, data_dir)
-    return activity.attach_event_time(raw["registrations"], raw["calendar"])
+    return feeds.attach_event_time(raw["registrations"], raw["calendar"])
 
 
 def conform_activity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every row of the three feeds in one layout, before versions are merged or linked."""
-    candidates = open_mart(spark, data_dir, settings).candidates()
+    candidates = open_mart(spark, data_dir, settings).feeds().candidates()
     return candidates.select(activity.event_key().alias("event_key"), "*")
 
 
@@ -37,7 +37,8 @@ def resolve_identity(
 ) -> DataFrame:
     """Every row of the three feeds with its own best match, to trace why a version won."""
     mart = open_mart(spark, data_dir, settings)
-    return identity.resolve_identity(mart.candidates(), mart.owners, "booker_email_norm").select(
+    candidates, addresses = mart.feeds().candidates(), mart.feeds().addresses()
+    return activity.match_candidates(candidates, mart.owners, addresses=addresses).select(
         activity.event_key().alias("event_key"),
         "source_system",
         "booker_email_norm",
@@ -52,7 +53,7 @@ def booking_activity(
 ) -> DataFrame:
     """Advising bookings as facts, each linked to the member whose address matches best."""
     mart = open_mart(spark, data_dir, settings)
-    return activity.link_activity(mart.candidates([activity.ADVISING]), mart.owners)
+    return activity.build_activity(mart.feeds([feeds.ADVISING]), mart.owners)
 
 
 def registration_activity(
@@ -60,7 +61,7 @@ def registration_activity(
 ) -> DataFrame:
     """Event tickets as facts, timed at the event's start and linked to members."""
     mart = open_mart(spark, data_dir, settings)
-    return activity.link_activity(mart.candidates([activity.EVENTS]), mart.owners)
+    return activity.build_activity(mart.feeds([feeds.EVENTS]), mart.owners)
 
 
 def member_email_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmart.mart.activity import SOURCES, feed_candidates, link_activity, member_activity
+from cohortmart.mart.activity import build_activity, member_activity
 from cohortmart.mart.experts import with_year_reloaded
+from cohortmart.mart.feeds import SOURCES, Feeds, open_feeds
 from cohortmart.mart.identity import email_owners
 from cohortmart.mart.members import build_member_dim
 from cohortmart.settings import Settings
@@ -43,16 +44,16 @@ class Mart:
     @cached_property
     def activity(self) -> DataFrame:
         """The fact table."""
-        return link_activity(self.candidates(), self.owners)
+        return build_activity(self.feeds(), self.owners)
 
     @cached_property
     def member_activity(self) -> DataFrame:
         """The linked facts, in the few columns that most reports need."""
-        return member_activity(self.candidates(), self.owners)
+        return member_activity(self.feeds(), self.owners)
 
-    def candidates(self, sources: Sequence[str] = SOURCES) -> DataFrame:
-        """Every version of every record of these feeds."""
-        return feed_candidates(self.raw, lambda: self.expert_bookings, sources)
+    def feeds(self, sources: Collection[str] = SOURCES) -> Feeds:
+        """The feeds of these source systems."""
+        return open_feeds(self.raw, lambda: self.expert_bookings, sources)
 
 
 def open_mart(spark: SparkSession, data_dir: str, settings: Settings) -> Mart:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmart.functions.numbers import sum_if
-from cohortmart.mart.identity import UNMATCHED_RANK, email_claims, resolve_identity
+from cohortmart.mart.identity import UNMATCHED_RANK, email_claims
 from cohortmart.mart.members import enrolments
+from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.near_matches import one_edit_join
 from cohortmart.operators.picks import top_row
 from cohortmart.sources.scratch import reusable
@@ -74,7 +75,7 @@ def former_email_matches(roster: DataFrame, activity: DataFrame) -> DataFrame:
     claims = email_claims(enrolments(roster), "term_sort")
     former_owners = top_row(claims, ["email"], ["match_rank", F.desc("term_sort"), "contact_id"])
     unlinked = reusable(unlinked_activity(activity).select("event_key", "email"))
-    return resolve_identity(unlinked, former_owners, how="inner").select(
+    return lookup_join(unlinked, former_owners, "email", "inner").select(
         "event_key", "email", "contact_id", "match_rank", "term_sort"
     )
 

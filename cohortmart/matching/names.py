@@ -1,7 +1,7 @@
 """Likely members for activity under an unknown address, learned from the activity that is linked.
 
 An *alias* is an address together with the name typed beside it. It gives *clues*: its name, its
-name in a term, and fragments of its address. A clue that fits exactly one member nominates that
+name in a term, and the words of its address. A clue that fits exactly one member nominates that
 member, and one that fits several says nothing. So an alias has no more nominees than clues, and
 namesakes are never paired with each other.
 
@@ -23,14 +23,15 @@ from cohortmart.models.logistic import with_probability
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
 from cohortmart.operators.sets import union_all
-from cohortmart.sources.scratch import materialize
+from cohortmart.sources.scratch import materialize, reusable
 
 ALIAS = ["email", "name"]
-CLUE = ["kind", "clue"]
-FRAGMENT_LENGTH = 6
+CLUE = ["clue", "kind"]
+# A personal number or code is often run on to a name, so the end of a word is a clue of its own.
+ENDING_LENGTH = 6
 # Texts that are more edits apart than this are simply different.
 NEAR_EDITS = 2
-FEATURES = ("fragments", "by_name", "by_name_in_term", "name_edits", "address_edits", "terms_off")
+FEATURES = ("words", "by_name", "by_name_in_term", "name_edits", "address_edits", "terms_off")
 
 
 def link_unmatched_by_name(
@@ -56,7 +57,7 @@ def link_unmatched_by_name(
     )
     # The link of an address that several members list says nothing about who used it.
     shared = member_email_lookup(members).where(F.col("claimants") > 1).select("email")
-    aliases = lookup_join(aliases, shared, "email", "left_anti")
+    aliases = reusable(lookup_join(aliases, shared, "email", "left_anti", sample_from=records))
     profiles = materialize(
         members.select(
             "contact_id",
@@ -67,7 +68,7 @@ def link_unmatched_by_name(
         )
     )
 
-    pairs = materialize(_compare(_nominate(aliases, profiles), profiles))
+    pairs = materialize(_compare(reusable(_nominate(aliases, profiles)), profiles))
     known = F.isnotnull("student_id")
     correct = (F.col("contact_id") == F.col("student_id")).cast("int")
     examples = pairs.where(known).withColumn("correct", correct)
@@ -93,15 +94,16 @@ def _clues(named: DataFrame, addressed: DataFrame) -> DataFrame:
     name, local_part = F.col("name"), F.substring_index("email", "@", 1)
     named = named.where(name != "")
     in_terms = named.withColumn("term", F.explode(F.sequence("from_term", "to_term")))
-    last_start = F.greatest(F.length(local_part) - FRAGMENT_LENGTH + 1, F.lit(1))
-    cut = addressed.withColumn("at", F.explode(F.sequence(F.lit(1), last_start)))
+    words = F.regexp_extract_all(local_part, F.lit(r"[\p{L}\p{N}]+"), 0)
+    endings = F.transform(words, lambda word: F.right(word, F.lit(ENDING_LENGTH)))
+    in_words = addressed.withColumn("word", F.explode(F.array_union(words, endings)))
     kinds = {
         "name": named.withColumn("clue", F.xxhash64(name)),
         "term": in_terms.withColumn("clue", F.xxhash64(name, "term")),
-        "address": cut.withColumn("clue", F.xxhash64(F.substring(local_part, "at", FRAGMENT_LENGTH))),
+        "address": in_words.withColumn("clue", F.xxhash64("word")),
     }
     tagged = [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()]
-    return union_all(tagged, fill_missing=True).drop("term", "at")
+    return union_all(tagged, fill_missing=True).drop("term", "word")
 
 
 def _nominate(aliases: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def _nominate(aliases: DataFrame, profiles: DataFrame) -> DataFrame:
         .where(F.size("holders") == 1)
         .groupBy(*aliases.columns, "as_guest", F.col("holders")[0]["contact_id"].alias("contact_id"))
         .agg(
-            F.log1p(F.count_if(kind == "address")).alias("fragments"),
+            F.log1p(F.count_if(kind == "address")).alias("words"),
             F.bool_or(kind == "name").alias("by_name"),
             F.bool_or(kind == "term").alias("by_name_in_term"),
         )

@@ -20,7 +20,7 @@ from cohortmart.mart.members import enrolments
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
 from cohortmart.operators.running import with_running
-from cohortmart.sources.scratch import materialize
+from cohortmart.sources.scratch import materialize, reusable
 
 ALL_EXPERTS = ""
 # A shelf weighs one for each of its experts that the member has booked. Their venture's industry
@@ -45,7 +45,7 @@ def recommend_experts(
 
     depth = F.sequence(F.lit(1).cast("bigint"), F.col("seen") + n)
     wanted = interests.select("contact_id", "shelf", F.explode(depth).alias("place"))
-    candidates = (
+    candidates = reusable(
         lookup_join(wanted, shelves, ["shelf", "place"], "inner")
         .drop("shelf", "place")
         .distinct()
@@ -69,7 +69,7 @@ def _shelves(history: DataFrame, met: DataFrame) -> DataFrame:
     """Each expert's `place` on their two shelves, and their share of all and of their vertical."""
     labels = history.groupBy("expert", "vertical").agg(F.count("vertical").alias("uses"))
     verticals = top_row(labels, ["expert"], [F.desc("uses"), "vertical"])
-    experts = (
+    experts = reusable(
         met.groupBy("expert")
         .agg(F.count("*").alias("members"))
         .join(verticals.select("expert", or_label("vertical").alias("vertical")), "expert")
@@ -79,9 +79,8 @@ def _shelves(history: DataFrame, met: DataFrame) -> DataFrame:
         .agg(F.sum("members").alias("in_vertical"))
         .withColumn("in_all", F.sum("in_vertical").over(Window.partitionBy()))
     )
-    shared = lookup_join(experts, totals, "vertical", "inner")
-    popular_first = [F.desc("members"), "expert"]
-    placed = with_running(_on_both_shelves(shared), "above", F.sum, F.lit(1), ["shelf"], popular_first)
+    shelved = _on_both_shelves(lookup_join(experts, totals, "vertical", "inner"))
+    placed = with_running(shelved, F.sum, ["shelf"], [F.desc("members"), "expert"], above=F.lit(1))
     return placed.select(
         "shelf",
         (F.zeroifnull("above") + 1).alias("place"),

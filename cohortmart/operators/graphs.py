@@ -40,9 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.min(F.struct(F.xxhash64("other", F.lit(len(merges))), "other"))
         merge = materialize(around.groupBy("node").agg(lowest["other"].alias("component")))
         merges.append(merge)
-        for end in ("a", "b"):
-            edges = lookup_join(edges, merge.toDF(end, f"new_{end}"), end, "inner")
-        edges, remaining = store(edges.select("new_a", "new_b").toDF("a", "b"))
+        moved = lookup_join(edges, merge.toDF("a", "new_a"), "a", "inner")
+        moved = lookup_join(moved, merge.toDF("b", "new_b"), "b", "inner", sample_from=edges)
+        edges, remaining = store(moved.select("new_a", "new_b").toDF("a", "b"))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):

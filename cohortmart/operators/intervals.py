@@ -4,7 +4,8 @@ A self-join costs the square of the number of simultaneous intervals. Here the c
 whatever overlaps, and no group is sorted or gathered in one task:
 
 1. The distinct starts of a group are numbered. An interval becomes the range [lo, hi) of starts
-   that it covers, and two intervals overlap exactly when their ranges do.
+   that it covers, and two intervals overlap exactly when their ranges do. Intervals that
+   overlap nothing, usually nearly all, are dropped here.
 2. The ranges of one item are cut into disjoint pieces, each knowing where the one before ended.
 3. A piece overlaps a range in one of two ways: it covers the range's first position, or it begins
    at a later position of the range. Either way a position must lie in a span. As in a segment
@@ -35,7 +36,7 @@ def summarize_overlaps(df: DataFrame, group: str, item: str, start: str, end: st
     """
     intervals = df.select(group, item, start, end).toDF("group", "item", "start", "end")
     intervals = reusable(intervals.dropna().where(F.col("start") < F.col("end")).distinct())
-    ranged, widest = materialize_measuring(_with_ranges(intervals), F.max(F.expr("hi - lo")))
+    ranged, widest = materialize_measuring(_crowded_ranges(intervals), F.max(F.expr("hi - lo")))
     levels = (widest or 1).bit_length()
 
     pieces = _in_blocks(materialize(_disjoint_pieces(ranged)), levels, asking=False)
@@ -51,25 +52,30 @@ def summarize_overlaps(df: DataFrame, group: str, item: str, start: str, end: st
     )
 
 
-def _with_ranges(intervals: DataFrame) -> DataFrame:
-    """Add `lo` and `hi`: how many distinct starts of the group precede the start and the end."""
+def _crowded_ranges(intervals: DataFrame) -> DataFrame:
+    """The intervals that overlap any other, with how many distinct starts precede each end."""
+    is_start = (F.col("side") == "start").cast("int")
     moments = (
         intervals.unpivot("group", ["start", "end"], "side", "moment")
         .groupBy("group", "moment")
-        .agg(F.max((F.col("side") == "start").cast("int")).alias("is_start"))
+        .agg(F.max(is_start).alias("is_start"), F.sum(2 * is_start - 1).alias("opened"))
     )
-    counted = with_running(moments, "earlier", F.sum, F.col("is_start"), ["group"], ["moment"])
-    positions = counted.select("group", "moment", F.zeroifnull("earlier"))
-    for side, position in (("start", "lo"), ("end", "hi")):
-        lookup = positions.toDF("group", side, position)
-        intervals = lookup_join(intervals, lookup, ["group", side], "inner")
-    return intervals
+    counted = with_running(
+        moments, F.sum, ["group"], ["moment"], starts=F.col("is_start"), open=F.col("opened")
+    )
+    open_after = (F.zeroifnull("open") + F.col("opened")).alias("open")
+    swept = reusable(counted.select("group", "moment", F.zeroifnull("starts").alias("at"), open_after))
+    starts = swept.toDF("group", "start", "lo", "open")
+    ends = swept.drop("open").toDF("group", "end", "hi")
+    begun = lookup_join(intervals, starts, ["group", "start"], "inner")
+    ranged = lookup_join(begun, ends, ["group", "end"], "inner", sample_from=intervals)
+    return ranged.where((F.col("open") > 1) | (F.col("hi") - F.col("lo") > 1)).drop("open")
 
 
 def _disjoint_pieces(ranged: DataFrame) -> DataFrame:
     """Each range without what the item's earlier ranges cover, which is up to `previous_hi`."""
     longest = ranged.groupBy("group", "item", "lo").agg(F.max("hi").alias("hi"))
-    chained = with_running(longest, "previous_hi", F.max, F.col("hi"), ["group", "item"], ["lo"])
+    chained = with_running(longest, F.max, ["group", "item"], ["lo"], previous_hi=F.col("hi"))
     pieces = chained.withColumn("lo", F.greatest("lo", "previous_hi"))
     return pieces.where(F.col("lo") < F.col("hi"))
 
@@ -129,5 +135,5 @@ def _repeats(ranges: DataFrame, pieces: DataFrame) -> DataFrame:
     affected = lookup_join(ranges, later.select(BLOCK).distinct(), BLOCK, "left_semi")
     both = affected.unionByName(later, allowMissingColumns=True)
     ranges_first = [F.desc("lo"), F.asc_nulls_last("hi")]
-    counted = with_running(both, "items", F.sum, -F.col("count"), BLOCK, ranges_first)
+    counted = with_running(both, F.sum, BLOCK, ranges_first, items=-F.col("count"))
     return counted.where(F.isnotnull("hi")).drop("count")

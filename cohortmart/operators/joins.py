@@ -23,24 +23,28 @@ MIN_SAMPLE_FRACTION = 0.001
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed or null, to a lookup with one row per key.
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled: the rows
     of each hot key are dealt over as many tasks as they need, and only the lookup rows of those
-    keys are copied. Finding them takes one job over the facts' key columns when the join is
-    built, so pass facts that are cheap to read twice.
+    keys are copied. Finding them takes one job over the facts' keys when the join is built.
 
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
+        sample_from: Rows with about the same keys as the facts, if they are cheaper to read.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep the copies made of hot lookup rows")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = _hot_keys(facts, keys)
+    hot = _hot_keys(facts if sample_from is None else sample_from, keys)
     if hot is None:
         return facts.join(lookup.hint("merge"), keys, how)
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])

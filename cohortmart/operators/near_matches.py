@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmart.sources.scratch import materialize
 
-def _deletions(df: DataFrame, column: str, position: str) -> DataFrame:
-    """Each text once whole, at position 0, and once without each character, as a hash."""
-    text, at = F.col(column), F.col(position)
-    positions = df.withColumn(position, F.explode(F.sequence(F.lit(0), F.length(text))))
+
+def _deletions(df: DataFrame, column: str, side: str) -> DataFrame:
+    """A hash of each text, whole at position 0, and of the text without each of its characters."""
+    text, at = F.col(column), F.col(f"{side}_at")
+    positions = df.withColumn(f"{side}_at", F.explode(F.sequence(F.lit(0), F.length(text))))
     shortened = F.concat(F.left(text, at - 1), F.substr(text, at + 1))
-    return positions.withColumn("_variant", F.xxhash64(shortened))
+    return positions.select(F.xxhash64(shortened).alias("variant"), side, at)
 
 
 def one_edit_join(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
@@ -20,16 +22,24 @@ def one_edit_join(left: DataFrame, right: DataFrame, left_text: str, right_text:
     Two such texts become equal when the same position is deleted from both, or one position from
     the longer. Joining on those variants finds every pair, and the texts under one variant are
     bounded by length times alphabet, not by the data. A shared domain or prefix costs nothing.
+    Only hashes are shuffled for the variants; the pairs found are verified on the texts.
 
     The texts of each side must be distinct, and the two sides must not share column names.
     """
+    columns = [*left.columns, *right.columns]
+    left = materialize(left.withColumn("_left", F.xxhash64(left_text)))
+    right = materialize(right.withColumn("_right", F.xxhash64(right_text)))
     at_left, at_right = F.col("_left_at"), F.col("_right_at")
-    aligned = (at_left == at_right) | (at_left == 0) | (at_right == 0)
-    return (
-        _deletions(left, left_text, "_left_at")
-        .hint("merge")
-        .join(_deletions(right, right_text, "_right_at"), "_variant")
-        .where(aligned & (F.levenshtein(left_text, right_text, threshold=1) == 1))
-        .select(*left.columns, *right.columns)
+    pairs = (
+        _deletions(left, left_text, "_left")
+        .join(_deletions(right, right_text, "_right").hint("merge"), "variant")
+        .where((at_left == at_right) | (at_left == 0) | (at_right == 0))
+        .select("_left", "_right")
         .distinct()
     )
+    return (
+        pairs.join(left, "_left")
+        .join(right, "_right")
+        .where(F.levenshtein(left_text, right_text, threshold=1) == 1)
+        .select(columns)
+    )

@@ -25,36 +25,40 @@ def running_total(value: Column | str, order: Column | str) -> Column:
 
 def with_running(
     df: DataFrame,
-    name: str,
     aggregate: Callable[[Column], Column],
-    value: Column,
     keys: Sequence[str],
     order: Sequence[Column | str],
+    **values: Column,
 ) -> DataFrame:
-    """Add the sum or maximum of `value` over the earlier rows of each key; null for the first.
+    """Add the sum or maximum of each named value over a key's earlier rows; null for its first.
 
     Keys must not be null. Unless the input passes the size check, it is cut into ranges of the
     sort order, so that a large key spans many tasks. Each range is scanned on its own and then
     corrected by the totals of the ranges before it.
     """
 
-    def over_earlier(column: Column, partition: Sequence[str], ordering) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def over_earlier(columns: dict[str, Column], partition: Sequence[str], *by) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*by)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate(column).over(earlier) for name, column in columns.items()}
 
     if is_small(df):
-        return df.withColumn(name, over_earlier(value, keys, order))
+        return df.withColumns(over_earlier(values, keys, *order))
 
     # Range bounds come from a sample, so the ranges are stored before they are read twice.
     cut = df.repartitionByRange(shuffle_partitions(df), *keys, *order)
     ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
-    range_key = [*keys, "_range"]
-    totals = ranged.groupBy(*range_key).agg(aggregate(value).alias("_total"))
-    carry = over_earlier(F.col("_total"), keys, ["_range"])
-    carried = totals.select(*range_key, carry.alias("_carry")).dropna(subset="_carry")
-    local = ranged.withColumn(name, over_earlier(value, range_key, order))
-    combined = _COMBINE[aggregate](F.col(name), F.col("_carry"))
-    return local.join(carried, range_key, "left").select(*df.columns, combined.alias(name))
+    range_key, carry = [*keys, "_range"], {name: f"_carried_{name}" for name in values}
+    totals = ranged.groupBy(range_key).agg(
+        *[aggregate(value).alias(carry[name]) for name, value in values.items()]
+    )
+    carries = over_earlier({name: F.col(name) for name in carry.values()}, keys, "_range")
+    combined = [_COMBINE[aggregate](F.col(name), F.col(carry[name])).alias(name) for name in values]
+    return (
+        ranged.withColumns(over_earlier(values, range_key, *order))
+        .join(totals.withColumns(carries).hint("merge"), range_key)
+        .select(*df.columns, *combined)
+    )
 
 
 def with_rank(df: DataFrame, name: str, score: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -64,6 +68,6 @@ def with_rank(df: DataFrame, name: str, score: str, keys: Sequence[str] = ()) ->
     """
     df = reusable(df)
     tally = df.groupBy(*keys, score).count()
-    above = with_running(tally, "_above", F.sum, F.col("count"), keys, [F.desc(score)])
+    above = with_running(tally, F.sum, keys, [F.desc(score)], _above=F.col("count"))
     ranks = above.select(*keys, score, (F.zeroifnull("_above") + 1).alias(name))
     return lookup_join(df, ranks, [*keys, score], "inner").select(*df.columns, name)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortmart.functions.periods import wall_clock
 from cohortmart.mart import activity, experts
+from cohortmart.mart.feeds import open_feeds
 from cohortmart.mart.identity import email_owners
 from cohortmart.mart.members import build_member_dim
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
 from cohortmart.operators.validation import REASON, ConstraintError
-from cohortmart.plans.steps import stored_candidates
 from cohortmart.plans.store import MartStore
 from cohortmart.settings import Settings
 from cohortmart.sources.csv_export import parse_records, screen_records
@@ -84,7 +84,7 @@ def upsert_members(store: MartStore, known: DataFrame, arrived: DataFrame) -> Da
     """
     touched = arrived.select("contact_id").distinct()
     history = lookup_join(known, touched, "contact_id", "left_semi").unionByName(arrived)
-    stored = store.member_dim.read().join(touched, "contact_id", "left_semi")
+    stored = store.member_dim.read_matching(touched)
     changes = _beside_old(build_member_dim(history), stored, "contact_id", "left")
     store.member_dim.upsert(changes)
 
@@ -112,10 +112,10 @@ def relink_activity(store: MartStore, raw: RawTables) -> DataFrame:
     The feeds are needed because another version of a record may now match best. No record is
     added or removed, and only the facts that differ are written.
     """
-    stored = store.activity.read()
-    versions = stored_candidates(store, raw, activity.SOURCES)
-    versions = versions.unionByName(activity.as_candidates(stored))
-    relinked = activity.link_activity(versions, email_owners(store.member_dim.read()))
+    stored, feeds = store.activity.read(), open_feeds(raw, store.expert_bookings.read)
+    versions = feeds.candidates().unionByName(activity.as_candidates(stored))
+    owners = email_owners(store.member_dim.read())
+    relinked = activity.link_candidates(versions, owners, feeds.addresses())
     changes = _beside_old(relinked, stored, "event_key", "inner")
     store.activity.upsert(changes)
     if stray := dangling_links(store).head():

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmart.functions.periods import AcademicYear
 from cohortmart.mart import activity, experts
+from cohortmart.mart.feeds import EXPERTS
 from cohortmart.mart.views import open_mart
 from cohortmart.plain_sql import statement
 from cohortmart.plans import merges, monthly, steps
@@ -76,9 +77,9 @@ def build_member_dim(
 def expert_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refreshed expert bookings of all years as facts, with those that lack an id quarantined."""
     mart = open_mart(spark, data_dir, settings)
-    accepted, rejected = activity.screen_candidates(mart.candidates([activity.EXPERTS]))
-    MartStore.in_scratch(spark).quarantine("activity", rejected, settings.strict)
-    return activity.link_activity(accepted, mart.owners)
+    feed = mart.feeds([EXPERTS])
+    MartStore.in_scratch(spark).quarantine("activity", feed.rejected(), settings.strict)
+    return activity.build_activity(feed, mart.owners)
 
 
 def build_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cohortmart.mart import activity, experts, members
+from cohortmart.mart import experts, members
+from cohortmart.mart.activity import build_activity
+from cohortmart.mart.feeds import SOURCES, open_feeds
 from cohortmart.mart.identity import email_owners
 from cohortmart.operators.validation import RejectedRowsError
 from cohortmart.plans.store import MartStore
@@ -74,15 +76,10 @@ def rebuild_members(
     store.member_dim.overwrite(members.build_member_dim(roster), mark)
 
 
-def stored_candidates(store: MartStore, raw: RawTables, sources: Sequence[str]) -> DataFrame:
-    """The candidates of these feeds, with expert bookings as the mart has them."""
-    return activity.feed_candidates(raw, store.expert_bookings.read, sources)
-
-
 def reload_activity(
     store: MartStore,
     raw: RawTables,
-    sources: Sequence[str] = activity.SOURCES,
+    sources: Sequence[str] = SOURCES,
     strict: bool = False,
     mark: Mark | None = None,
 ) -> None:
@@ -90,10 +87,9 @@ def reload_activity(
 
     Records that have vanished from a feed vanish from the table. Other sources keep their rows.
     """
-    keyless = activity.feed_candidates(raw, store.expert_bookings.read, sources, without_id=True)
-    store.quarantine("activity", activity.screen_candidates(keyless).rejected, strict, sources)
-    owners = email_owners(store.member_dim.read())
-    facts = activity.link_activity(stored_candidates(store, raw, sources), owners)
+    feeds = open_feeds(raw, store.expert_bookings.read, sources)
+    store.quarantine("activity", feeds.rejected(), strict, sources)
+    facts = build_activity(feeds, email_owners(store.member_dim.read()))
     store.activity.replace_slices(sources, facts, mark)
 
 

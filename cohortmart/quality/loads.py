@@ -9,7 +9,7 @@ from cohortmart.functions.periods import AcademicYear
 from cohortmart.functions.terms import is_malformed_term, term_sort_key
 from cohortmart.functions.text import normalize_email, or_label
 from cohortmart.mart import activity, experts
-from cohortmart.mart.identity import resolve_identity
+from cohortmart.mart.feeds import ADVISING, EVENTS, EXPERTS
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.sets import union_all
 from cohortmart.operators.validation import Verdict, check_constraints
@@ -99,9 +99,9 @@ def feed_reconciliation(
     return union_all(
         [
             _account("roster", roster, ["contact_id"], known_term),
-            _account(activity.ADVISING, bookings, ["id"], True),
-            _account(activity.EXPERTS, expert_bookings, ["unique_id"], True),
-            _account(activity.EVENTS, tickets, ["event_id", "attendee_id"], F.isnotnull("known")),
+            _account(ADVISING, bookings, ["id"], True),
+            _account(EXPERTS, expert_bookings, ["unique_id"], True),
+            _account(EVENTS, tickets, ["event_id", "attendee_id"], F.isnotnull("known")),
         ]
     )
 
@@ -144,7 +144,7 @@ def orphan_registrations(
     )
     orphans = reusable(lookup_join(tickets, known, "event_id", "left_anti"))
     return (
-        resolve_identity(orphans, owners)
+        lookup_join(orphans, owners, "email")
         .groupBy("event_id")
         .agg(
             F.count("*").alias("row_count"),

@@ -22,7 +22,7 @@ def check_activity_constraints(
 ) -> DataFrame:
     """The repeated and missing keys in the three feeds. No rows means that the check passes."""
     mart = open_mart(spark, data_dir, settings)
-    return loads.check_activity_constraints(mart.candidates()).findings
+    return loads.check_activity_constraints(mart.feeds().candidates()).findings
 
 
 def find_load_blockers(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortmart.functions.numbers import sum_if, sum_or_zero
 from cohortmart.functions.periods import month_bucket, shift_days, wall_clock
 from cohortmart.functions.text import blank_to_null, or_label
-from cohortmart.mart.activity import ADVISING, EVENTS, EXPERTS, registered_event_id
+from cohortmart.mart.feeds import ADVISING, EVENTS, EXPERTS, registered_event_id
 from cohortmart.mart.members import MEMBER_EMAILS
 from cohortmart.operators.joins import lookup_join
 from cohortmart.reports import scope

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cohortmart.functions.numbers import sum_if
 from cohortmart.functions.periods import academic_year_label, shift_minutes, wall_clock
 from cohortmart.functions.text import blank_to_null, or_label
-from cohortmart.mart.activity import EXPERTS
 from cohortmart.mart.experts import START, no_show_outcome
+from cohortmart.mart.feeds import EXPERTS
 from cohortmart.operators.intervals import summarize_overlaps
 from cohortmart.operators.picks import top_row
 from cohortmart.operators.running import with_rank

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmart.mart.activity import EXPERTS, member_activity
+from cohortmart.mart.activity import member_activity
+from cohortmart.mart.feeds import EXPERTS
 from cohortmart.mart.members import build_member_dim
 from cohortmart.mart.queries import member_term_history
 from cohortmart.mart.views import open_mart
@@ -192,7 +193,7 @@ def expert_utilization(
 ) -> DataFrame:
     """Each expert's bookings, minutes, reach and rank per academic year."""
     mart = open_mart(spark, data_dir, settings)
-    links = member_activity(mart.candidates([EXPERTS]), mart.owners)
+    links = member_activity(mart.feeds([EXPERTS]), mart.owners)
     return experts.expert_utilization(mart.expert_bookings, links)
 
 

@@ -9,6 +9,7 @@ from cohortmart.functions.periods import academic_year_label, hours_between, mon
 from cohortmart.operators.joins import lookup_join
 from cohortmart.reports import scope
 from cohortmart.settings import Settings
+from cohortmart.sources.scratch import reusable
 
 # 2**15 registers give a standard error below 0.6%.
 SKETCH_LOG_REGISTERS = 15
@@ -20,7 +21,7 @@ QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 def daily_member_sketches(members: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
     """A HyperLogLog sketch of each day's active home-school members. Any days can be merged."""
     past = scope.dated_links(activity.where(scope.is_past(settings)))
-    visits = past.select("contact_id", F.col("event_at").cast("date").alias("day"))
+    visits = reusable(past.select("contact_id", F.col("event_at").cast("date").alias("day")))
     home = scope.home_members(members, settings).select("contact_id")
     return (
         lookup_join(visits, home, "contact_id", "inner")

@@ -9,6 +9,8 @@ TUNING = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from
     # adaptive execution unless outsized blocks are recorded exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting wherever every measured partition is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The roster stream keeps state for every member, which belongs on disk and not on the heap.

@@ -46,7 +46,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     file every 2,000 records, which keeps those tasks small however large the export is.
     """
     records = split_files(spark.read.text(folder, wholetext=True))
-    numbered = with_running(records, "earlier", F.sum, F.lit(1), [], ["file_name", "record_no"])
+    numbered = with_running(records, F.sum, [], ["file_name", "record_no"], earlier=F.lit(1))
     return numbered.withColumn("record_no", F.zeroifnull("earlier") + 1).to(EXPERT_EXPORT)
 
 

@@ -89,8 +89,11 @@ class StoredTable:
         return self._rows(version).where(self._slice_name().isin(*wanted))
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`. Few keys cost a scan but no shuffle."""
-        keys = rows.select(*self.key).distinct()
+        """The stored rows whose key, or the part of it that `rows` has, occurs in `rows`.
+
+        A few keys cost a scan of the table but no shuffle of it.
+        """
+        keys = rows.select([name for name in self.key if name in rows.columns]).distinct()
         return self._rows(self._current(), lambda scan: scan.join(keys, keys.columns, "left_semi"))
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortmart.functions.periods import month_bucket, shift_days
-from cohortmart.mart import activity
-from cohortmart.mart.identity import email_owners, resolve_identity, with_booking_member
+from cohortmart.mart.activity import BEST_MATCH, event_key, match_candidates
+from cohortmart.mart.feeds import ADVISING, Feeds, attach_event_time
+from cohortmart.mart.identity import email_owners, with_booking_member
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
 from cohortmart.operators.spells import with_spell_start
@@ -71,13 +72,14 @@ def _interleave(bookings: DataFrame, registrations: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(batch: DataFrame, calendar: DataFrame) -> DataFrame:
-    """A batch of `_interleave` as candidates."""
-    bookings = batch.where(F.isnotnull("booking")).select("booking.*")
-    tickets = batch.where(F.isnotnull("ticket")).select("ticket.*")
-    return activity.booking_candidates(bookings).unionByName(
-        activity.registration_candidates(tickets, calendar)
+def _linked_versions(batch: DataFrame, calendar: DataFrame, owners: DataFrame) -> DataFrame:
+    """The rows in a batch of `_interleave` that match a member, as candidates with their owner."""
+    feeds = Feeds(
+        bookings=batch.where(F.isnotnull("booking")).select("booking.*"),
+        registrations=batch.where(F.isnotnull("ticket")).select("ticket.*"),
+        calendar=calendar,
     )
+    return match_candidates(feeds.candidates(), owners, "inner", feeds.addresses())
 
 
 def stream_monthly_active_members(
@@ -130,10 +132,9 @@ def stream_monthly_active_members(
     def write(batch: DataFrame, mark: Mark) -> None:
         if links.has(mark):
             return
-        keyed = activity.screen_candidates(_candidates(batch, calendar)).accepted
-        arrived = resolve_identity(keyed, owners, "booker_email_norm", "inner")
-        arrived = arrived.withColumn("event_key", activity.event_key())
-        with contest(links, arrived, ["match_rank", "contact_id", "event_at"]) as (old, new):
+        linked = _linked_versions(batch, calendar, owners).withColumn("event_key", event_key())
+        arrived = linked.where(F.isnotnull("event_key"))
+        with contest(links, arrived, [*BEST_MATCH, "event_at"]) as (old, new):
             apply(new, old, mark)
             links.upsert(new, mark)
 
@@ -162,12 +163,12 @@ def stream_member_activation(
     table = activation_table(store)
     joined = F.col("join_date")
     early = F.col("event_at").between(shift_days(joined, 0), shift_days(joined, settings.window_days))
-    order = ["activated_at", F.col("source_system") != activity.ADVISING]
+    order = ["activated_at", F.col("source_system") != ADVISING]
 
     def write(batch: DataFrame, mark: Mark) -> None:
         if table.has(mark):
             return
-        linked = resolve_identity(_candidates(batch, calendar), owners, "booker_email_norm", "inner")
+        linked = _linked_versions(batch, calendar, owners)
         arrived = linked.where(early).withColumnRenamed("event_at", "activated_at")
         with contest(table, arrived, order) as (_, earliest):
             table.upsert(earliest, mark)
@@ -187,19 +188,22 @@ def stream_active_spells(
     visit = schema(contact_id="string", id="string", event_at="timestamp_ntz")
     visits, spells = store.table("live/spell_visits", visit), spell_table(store)
 
-    def rebuild(arrived: DataFrame, mark: Mark) -> None:
-        touched = arrived.select("contact_id").distinct()
-        known = lookup_join(visits.read(), touched, "contact_id", "left_semi").unionByName(arrived)
-        new = (
-            with_spell_start(known, "first_event_at", "contact_id", "event_at", settings.window_days)
-            .groupBy(*spells.key)
+    def spells_of(known: DataFrame) -> DataFrame:
+        key, start = spells.key
+        return (
+            with_spell_start(known, start, key, "event_at", settings.window_days)
+            .groupBy(key, start)
             .agg(
                 F.max("event_at").alias("last_event_at"),
                 F.count_distinct("id").alias("booking_count"),
             )
         )
-        with temporary(new) as new:
-            old = spells.read().join(touched, "contact_id", "left_semi")
+
+    def rebuild(arrived: DataFrame, mark: Mark) -> None:
+        touched = arrived.select("contact_id").distinct()
+        earlier = lookup_join(visits.read(), touched, "contact_id", "left_semi")
+        old = spells.read_matching(touched)
+        with temporary(earlier.unionByName(arrived)) as known, temporary(spells_of(known)) as new:
             spells.upsert(new, mark, remove=old.join(new, list(spells.key), "left_anti"))
 
     def write(batch: DataFrame, mark: Mark) -> None:
@@ -230,7 +234,7 @@ def stream_event_signups(
     def write(batch: DataFrame, mark: Mark) -> None:
         if tickets.has(mark):
             return
-        arrived = activity.attach_event_time(batch, calendar)
+        arrived = attach_event_time(batch, calendar)
         with contest(tickets, arrived, ["signup_date"]) as (old, new):
             changes = net_change(new.drop("attendee_id"), old.drop("attendee_id"))
             publish_counts(totals, with_new_count(totals, changes, "signups"), "signups", mark)

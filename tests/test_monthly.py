@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmart.mart.activity import ADVISING, EXPERTS
+from cohortmart.mart.feeds import ADVISING, EXPERTS
 from cohortmart.mart.views import Mart
 from cohortmart.operators.validation import RejectedRowsError
 from cohortmart.plans import monthly, steps

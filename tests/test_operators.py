@@ -88,7 +88,7 @@ def test_running_aggregates(spark, either_plan, aggregate, combine):
         earlier = [v for k, p, v in rows if k == key and p < position and v is not None]
         return combine(earlier) if earlier else None
 
-    result = with_running(df, "before", aggregate, F.col("value"), ["key"], ["position"])
+    result = with_running(df, aggregate, ["key"], ["position"], before=F.col("value"))
     assert rows_of(result) == bag((*row, expected(*row[:2])) for row in rows)
 
 
