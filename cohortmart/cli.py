@@ -57,7 +57,8 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the values that would fail a strict run, and exit with 1 if there are any."""
     store = MartStore(spark, args.mart)
     raw, stored = _inputs(store, args.raw), store.expert_bookings.read()
-    verdict = find_load_blockers(raw["roster"], stored, raw["expert_raw"], Settings(args.as_of).year)
+    year = Settings(args.as_of).year
+    verdict = find_load_blockers(raw["roster"], stored, raw["expert_raw"], year)
     if verdict.passed():
         return 0
     _show(verdict.findings)
@@ -94,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
         "--run-id": {"help": "names the run, so that repeating the command resumes it"},
         "--as-of": moment | {"default": datetime.now(), "help": "local time (default: now)"},
         "--since": moment | {"help": "start of monthly KPIs (default: 1 September)"},
-        "--school-prefix": {"default": Settings.school_prefix, "help": "begins home schools' names"},
+        "--school-prefix": {"default": Settings.school_prefix, "help": "marks the home schools"},
         "--window-days": {"type": int, "default": Settings.window_days, "help": "activity window"},
     }
     reporting = ["--as-of", "--since", "--school-prefix", "--window-days"]

@@ -45,6 +45,7 @@ def unlinked_activity(activity: DataFrame) -> DataFrame:
 def unmatched_emails(activity: DataFrame) -> DataFrame:
     """One row per address that is active but belongs to no member, with its usual name."""
     name = F.col("booker_name")
+    # The sets gathered here hold feed names, of which there are only a few.
     names = (
         unlinked_activity(activity)
         .groupBy("email", name)

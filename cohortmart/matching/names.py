@@ -39,7 +39,7 @@ def link_unmatched_by_name(
 ) -> DataFrame:
     """The unlinked facts for which some member is likely, with that member and a `confidence`.
 
-    These are suggestions for review; the fact table is not changed.
+    These are suggestions for staff to confirm; the fact table is not changed.
     """
     records = materialize(
         activity.where(F.col("booker_email_norm") != "").select(
@@ -134,7 +134,8 @@ def _nominate(aliases: DataFrame, profiles: DataFrame) -> DataFrame:
         .withColumn("as_guest", F.explode(roles))
         .withColumn("holders", F.filter("holders", is_visible))
         .where(F.size("holders") == 1)
-        .groupBy(*aliases.columns, "as_guest", F.col("holders")[0]["contact_id"].alias("contact_id"))
+        .withColumn("contact_id", F.col("holders")[0]["contact_id"])
+        .groupBy(*aliases.columns, "as_guest", "contact_id")
         .agg(
             F.log1p(F.count_if(kind == "address")).alias("words"),
             F.bool_or(kind == "name").alias("by_name"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmart.functions.numbers import sum_if
-from cohortmart.functions.periods import shift_days, wall_clock
+from cohortmart.functions.periods import wall_clock
 from cohortmart.functions.terms import term_at, term_ordinal
 from cohortmart.functions.text import blank_to_null, fold, or_label
 from cohortmart.mart.members import enrolments
@@ -45,7 +45,7 @@ def predict_activation(roster: DataFrame, activity: DataFrame, settings: Setting
     activity. It learns from members whose window had closed before this academic year began.
     """
     joined, day, days = F.col("join_date"), F.col("day"), settings.window_days
-    early = F.col("first_at").between(shift_days(joined, 0), shift_days(joined, days))
+    early = scope.is_early("first_at", days)
     history = {
         "earlier_activity": day < joined,
         "activity_just_before": day.between(F.date_sub(joined, days), F.date_sub(joined, 1)),

@@ -59,5 +59,5 @@ def recommend_experts(
 ) -> DataFrame:
     """Five new experts for each member, learned from the bookings before this calendar year."""
     mart = open_mart(spark, data_dir, settings)
-    cutoff = datetime(settings.as_of.year, 1, 1)
-    return recommend.recommend_experts(mart.expert_bookings, mart.raw["roster"], mart.owners, cutoff)
+    roster, cutoff = mart.raw["roster"], datetime(settings.as_of.year, 1, 1)
+    return recommend.recommend_experts(mart.expert_bookings, roster, mart.owners, cutoff)

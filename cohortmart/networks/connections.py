@@ -31,7 +31,8 @@ def shared_email_clusters(members: DataFrame) -> DataFrame:
     clusters = components.groupBy("component").agg(
         F.min("contact_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return members.join(lookup_join(components, clusters, "component"), "contact_id", "left").select(
+    clustered = lookup_join(components, clusters, "component")
+    return members.join(clustered, "contact_id", "left").select(
         "contact_id",
         F.coalesce("cluster_id", "contact_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),

@@ -9,7 +9,9 @@ from cohortmart.operators.joins import lookup_join
 from cohortmart.sources.scratch import reusable
 
 
-def join_as_of_day(facts: DataFrame, changes: DataFrame, key: str, at: str, since: str) -> DataFrame:
+def join_as_of_day(
+    facts: DataFrame, changes: DataFrame, key: str, at: str, since: str
+) -> DataFrame:
     """Add to each fact the latest change of its key dated on or before the fact's day, if any.
 
     The change is settled once per key and day, and the facts then look their day up. So what is

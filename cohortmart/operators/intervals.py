@@ -63,8 +63,9 @@ def _crowded_ranges(intervals: DataFrame) -> DataFrame:
     counted = with_running(
         moments, F.sum, ["group"], ["moment"], starts=F.col("is_start"), open=F.col("opened")
     )
-    open_after = (F.zeroifnull("open") + F.col("opened")).alias("open")
-    swept = reusable(counted.select("group", "moment", F.zeroifnull("starts").alias("at"), open_after))
+    still_open = (F.zeroifnull("open") + F.col("opened")).alias("open")
+    position = F.zeroifnull("starts").alias("position")
+    swept = reusable(counted.select("group", "moment", position, still_open))
     starts = swept.toDF("group", "start", "lo", "open")
     ends = swept.drop("open").toDF("group", "end", "hi")
     begun = lookup_join(intervals, starts, ["group", "start"], "inner")

@@ -31,22 +31,33 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts, whose keys may be skewed or null, to a lookup with one row per key.
 
-    A lookup that passes the size check is broadcast. Otherwise both sides are shuffled: the rows
-    of each hot key are dealt over as many tasks as they need, and only the lookup rows of those
-    keys are copied. Finding them takes one job over the facts' keys when the join is built.
+    If either side passes the size check, the lookup rows that the facts need are broadcast and
+    nothing large is shuffled. Otherwise both sides are: the rows of each hot key are dealt over as
+    many tasks as they need, and only the lookup rows of those keys are copied. Finding hot keys
+    takes one job over the facts' key columns when the join is built.
 
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
-        sample_from: Rows with about the same keys as the facts, if they are cheaper to read.
+        sample_from: The rows that the facts' keys come from, if those are cheaper to examine.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep the copies made of hot lookup rows")
     keys = [keys] if isinstance(keys, str) else list(keys)
+    origin = facts if sample_from is None else sample_from
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = _hot_keys(facts if sample_from is None else sample_from, keys)
+    if is_small(origin):
+        needed = lookup.join(F.broadcast(facts.select(keys).distinct()), keys, "left_semi")
+        return facts.join(F.broadcast(needed), keys, how)
+    hot = _hot_keys(origin, keys)
     if hot is None:
         return facts.join(lookup.hint("merge"), keys, how)
+    return _salted_join(facts, lookup, keys, how, hot)
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame
+) -> DataFrame:
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
 
     def with_pieces(df: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ def with_running(
     corrected by the totals of the ranges before it.
     """
 
-    def over_earlier(columns: dict[str, Column], partition: Sequence[str], *by) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*by)
+    def over_earlier(columns: dict[str, Column], within: Sequence[str], *by) -> dict[str, Column]:
+        window = Window.partitionBy(*within).orderBy(*by)
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: aggregate(column).over(earlier) for name, column in columns.items()}
 

@@ -114,8 +114,8 @@ def relink_activity(store: MartStore, raw: RawTables) -> DataFrame:
     """
     stored, feeds = store.activity.read(), open_feeds(raw, store.expert_bookings.read)
     versions = feeds.candidates().unionByName(activity.as_candidates(stored))
-    owners = email_owners(store.member_dim.read())
-    relinked = activity.link_candidates(versions, owners, feeds.addresses())
+    addresses = feeds.addresses().unionByName(stored.select("booker_email_norm"))
+    relinked = activity.link_candidates(versions, email_owners(store.member_dim.read()), addresses)
     changes = _beside_old(relinked, stored, "event_key", "inner")
     store.activity.upsert(changes)
     if stray := dangling_links(store).head():

@@ -93,10 +93,11 @@ def row_counts(store: MartStore) -> DataFrame:
         "member_dim": (store.member_dim, unlinkable),
         "activity": (store.activity, F.count("student_id")),
     }
-    counts = [
-        table.read().agg(F.lit(name), F.count("*"), linked) for name, (table, linked) in tables.items()
-    ]
-    return union_all(rows.toDF("table_name", "row_count", "linked_rows") for rows in counts)
+    columns = "table_name", "row_count", "linked_rows"
+    return union_all(
+        table.read().agg(F.lit(name), F.count("*"), linked).toDF(*columns)
+        for name, (table, linked) in tables.items()
+    )
 
 
 def summarize(store: MartStore) -> DataFrame:
@@ -107,12 +108,13 @@ def summarize(store: MartStore) -> DataFrame:
 
     total, feed, facts = F.count("*").alias("total"), F.col("source_system"), store.activity.read()
     year = or_label("academic_year", "none")
+    kpis = store.kpi_report.read().select("kpi", "slice", "members")
     return union_all(
         [
             store.expert_bookings.read().groupBy(labels("expert_bookings", year)).agg(total),
             store.member_dim.read().agg(*labels("member_dim", F.lit("all")), total),
             facts.groupBy(labels("activity", feed)).agg(total),
             facts.dropna(subset="student_id").groupBy(labels("linked_activity", feed)).agg(total),
-            store.kpi_report.read().select("kpi", "slice", "members").toDF("item", "slice", "total"),
+            kpis.toDF("item", "slice", "total"),
         ]
     )

@@ -12,8 +12,9 @@ WITH cut AS (
 )
 SELECT *
 FROM cut
-WHERE (f[1] IS NULL OR regexp_full_match(f[1], '[+-]?\d+') AND try_cast(f[1] AS BIGINT) IS NOT NULL)
-    AND (f[27] IS NULL OR regexp_full_match(f[27], '[+-]?\d+') AND try_cast(f[27] AS INT) IS NOT NULL)
+WHERE regexp_full_match(coalesce(f[1], '0') || ',' || coalesce(f[27], '0'), '[+-]?\d+,[+-]?\d+')
+    AND (f[1] IS NULL OR try_cast(f[1] AS BIGINT) IS NOT NULL)
+    AND (f[27] IS NULL OR try_cast(f[27] AS INTEGER) IS NOT NULL)
     AND list_bool_and([
         strftime(try_cast(written AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM written
         FOR written IN [f[11], f[12], f[13], f[32]]

@@ -32,6 +32,7 @@ class MartStore:
             key=("event_key",),
             required=("source_system", "source_record_id", "event_type"),
             slice_by="source_system",
+            sort_by=("event_at",),
         )
         self.kpi_report = self.table("kpi_report", schemas.KPI_REPORT, key=("kpi", "slice"))
 

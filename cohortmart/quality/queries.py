@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmart.mart.views import open_mart
-from cohortmart.quality import loads, profiles
+from cohortmart.quality import kpi_gaps, loads, profiles
 from cohortmart.settings import DEFAULTS, Settings
 from cohortmart.sources.raw import RawTables
 
@@ -71,3 +71,19 @@ def frequent_booker_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that carry an outsized share of the raw feeds."""
     raw = RawTables(spark, data_dir)
     return profiles.frequent_booker_emails(raw["bookings"], raw["registrations"], raw["expert_raw"])
+
+
+def uncounted_members(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Home-school members who enrolled this year but whom the membership KPIs leave out."""
+    mart = open_mart(spark, data_dir, settings)
+    return kpi_gaps.uncounted_members(mart.raw["roster"], mart.members, settings)
+
+
+def contested_active_members(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per month, the active members who count only through an address that others list too."""
+    mart = open_mart(spark, data_dir, settings)
+    return kpi_gaps.contested_active_members(mart.members, mart.activity, settings)

@@ -4,7 +4,8 @@ WITH inputs (feed, input_rows, identified) AS (
     SELECT 'roster', count(*), count(contact_id) FROM roster
     UNION ALL SELECT 'oncehub', count(*), count(id) FROM bookings
     UNION ALL SELECT 'airtable', count(*), count(unique_id) FROM refreshed_expert_bookings
-    UNION ALL SELECT 'eventbrite', count(*), count(event_id || ':' || attendee_id) FROM registrations
+    UNION ALL
+    SELECT 'eventbrite', count(*), count(event_id || ':' || attendee_id) FROM registrations
 ), usable (feed, usable_rows) AS (
     SELECT 'roster', count(*) FROM enrolments
     UNION ALL SELECT source_system, count(event_key) FROM activity_candidates GROUP BY ALL

@@ -27,14 +27,15 @@ def _from(source: str) -> Column:
 def member_engagement(members: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
     """One row for every member: past volume per feed, and first, latest and next activity."""
     past, time = scope.is_past(settings), F.col("event_at")
+    latest = F.max(F.when(past, time))
     volumes = {f"{kind}_count": past & _from(source) for source, kind in RECORD_KINDS.items()}
     usage = scope.per_member(
         activity,
         *[F.count_if(counted).alias(name) for name, counted in volumes.items()],
         F.count_distinct(F.when(past, month_bucket(time))).alias("active_months"),
         F.min(F.when(past, time)).alias("first_event_at"),
-        F.max(F.when(past, time)).alias("last_event_at"),
-        F.datediff(F.lit(settings.as_of.date()), F.max(F.when(past, time))).alias("days_since_last"),
+        latest.alias("last_event_at"),
+        F.datediff(F.lit(settings.as_of.date()), latest).alias("days_since_last"),
         F.min(F.when(~past, time)).alias("next_event_at"),
     )
     return members.select("contact_id").join(usage, "contact_id", "left").fillna(0, USAGE_COUNTS)

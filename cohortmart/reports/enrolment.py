@@ -53,7 +53,7 @@ def term_retention(history: DataFrame) -> DataFrame:
 
 
 def venture_stage_transitions(history: DataFrame) -> DataFrame:
-    """Moves between venture stages from each of a member's terms to their next, staying included."""
+    """Moves between stages from each of a member's terms to their next, staying included."""
     staged = history.withColumn("from_stage", or_label("term_venture_stage"))
     moves = (
         staged.withColumn("to_stage", F.lead("from_stage").over(_member_terms()))

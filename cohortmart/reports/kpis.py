@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmart.functions.numbers import rounded_ratio
-from cohortmart.functions.periods import month_bucket, month_label, shift_days, wall_clock
+from cohortmart.functions.periods import month_bucket, month_label, wall_clock
 from cohortmart.operators.running import running_total
 from cohortmart.operators.sets import union_all
 from cohortmart.reports import scope
@@ -148,12 +148,11 @@ def kpi_report(members: DataFrame, activity: DataFrame, settings: Settings) -> D
 def kpis_by_school(members: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
     """The membership, trailing-activity and activation KPIs for every school, in one pass."""
     days, first_at, last_at = settings.window_days, F.col("first_at"), F.col("last_at")
-    joined = F.col("join_date")
     # No single day holds both ends of the window, so a day that overlaps it has activity in it.
     recent = (last_at >= wall_clock(settings.window_start)) & (
         first_at <= wall_clock(settings.as_of)
     )
-    early = first_at.between(shift_days(joined, 0), shift_days(joined, days))
+    early = scope.is_early("first_at", days)
     standing = (
         members.join(scope.active_days(activity), "contact_id", "left")
         .groupBy(

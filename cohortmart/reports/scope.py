@@ -38,6 +38,12 @@ def has_matured(settings: Settings, days: Column | int) -> Column:
     return F.col("join_date") <= F.date_sub(F.lit(settings.as_of.date()), days)
 
 
+def is_early(time: str, days: Column | int) -> Column:
+    """Whether a time lies from midnight on `join_date` to midnight `days` later, both included."""
+    joined = F.col("join_date")
+    return F.col(time).between(shift_days(joined, 0), shift_days(joined, days))
+
+
 def school() -> Column:
     """The member's first school, with its spellings in different case merged."""
     return or_label(F.lower("school_1"))
@@ -106,12 +112,11 @@ def active_days(activity: DataFrame) -> DataFrame:
 def with_early_activity(members: DataFrame, activity: DataFrame, days: int) -> DataFrame:
     """Add each member's `first_at` and `last_at` of activity in their first days; null if none.
 
-    The window runs from midnight on `join_date` to midnight `days` later, both included. Of that
-    last day only its first instant counts, which is then also the day's first activity.
+    Of the window's last day only the first instant counts, which is then the day's first activity.
     """
-    opens, closes = shift_days(F.col("join_date"), 0), shift_days(F.col("join_date"), days)
+    closes = shift_days(F.col("join_date"), days)
     daily = active_days(activity).withColumnRenamed("contact_id", "student_id")
-    early = (F.col("student_id") == F.col("contact_id")) & F.col("first_at").between(opens, closes)
+    early = (F.col("student_id") == F.col("contact_id")) & is_early("first_at", days)
     last_inside = F.when(F.col("last_at") > closes, closes).otherwise(F.col("last_at"))
     return (
         members.join(daily, early, "left")

@@ -31,7 +31,7 @@ def daily_member_sketches(members: DataFrame, activity: DataFrame, settings: Set
 
 
 def approx_active_members(daily_sketches: DataFrame) -> DataFrame:
-    """Estimated distinct members per day, month, academic year and all time, from sketches alone."""
+    """Estimated distinct members per day, month, academic year and all time, from the sketches."""
     day = F.col("day")
     periods = {
         "day": day.cast("string"),

@@ -1,7 +1,9 @@
 -- Meetings that overlap other bookings of their expert, found by trying every pair.
 -- uses: expert_meetings
 WITH timed AS (
-    SELECT *, starting_at + to_minutes(duration) AS ending_at FROM expert_meetings WHERE duration > 0
+    SELECT *, starting_at + to_minutes(duration) AS ending_at
+    FROM expert_meetings
+    WHERE duration > 0
 )
 SELECT
     this.unique_id, this.expert, this.starting_at, this.ending_at,

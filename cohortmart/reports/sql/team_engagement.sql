@@ -8,7 +8,8 @@ SELECT
     count(DISTINCT event_key) AS records,
     rank() OVER (ORDER BY records DESC) AS team_rank
 FROM roster
-LEFT JOIN (SELECT student_id, event_key FROM member_facts WHERE in_period) ON student_id = contact_id
+LEFT JOIN (SELECT student_id, event_key FROM member_facts WHERE in_period)
+    ON student_id = contact_id
 WHERE lab_term IN ('2025 Fall', '2026 Spring', '2026 Summer')
     AND contact_id IS NOT NULL AND account_id <> ''
 GROUP BY account_id

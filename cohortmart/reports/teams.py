@@ -17,7 +17,7 @@ from cohortmart.settings import Settings
 
 
 def activity_team_at_time(roster: DataFrame, activity: DataFrame) -> DataFrame:
-    """Each linked, dated fact with the team and stage from the member's newest roster row by then."""
+    """Each linked, dated fact with the team and stage of the member's newest roster row by then."""
     entries = enrolments(roster).withColumnsRenamed(
         {"contact_id": "student_id", "team_member_created": "team_since"}
     )

@@ -14,7 +14,6 @@ from cohortmart.functions.periods import (
     month_bucket,
     month_label,
     month_number,
-    shift_days,
     wall_clock,
     within,
 )
@@ -104,7 +103,7 @@ def active_member_flows(members: DataFrame, activity: DataFrame, settings: Setti
 
 
 def cohort_retention(members: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
-    """The share of each home-school join cohort that is active in each month since, gaps included."""
+    """The active share of each home-school join cohort in each month since, empty ones included."""
     this_month, cohort = month_bucket(wall_clock(settings.as_of)), F.col("cohort_month")
     joined = (
         scope.home_members(members, settings)
@@ -149,7 +148,7 @@ def activation_by_window(
         .withColumn("window_days", F.explode(F.lit([*windows])))
         .where(scope.has_matured(settings, days))
     )
-    wait = F.when(F.col("first_at") <= shift_days(joined, days), F.datediff("first_at", joined))
+    wait = F.when(scope.is_early("first_at", days), F.datediff("first_at", joined))
     return eligible.groupBy(month_bucket(joined).alias("cohort_month"), days).agg(
         F.count("*").alias("members"),
         F.count(wait).alias("activated"),
@@ -168,7 +167,8 @@ def activity_rollup(activity: DataFrame, settings: Settings) -> DataFrame:
         activity.where(scope.is_past(settings))
         .groupBy(month_bucket(F.col("event_at")).alias("month"), "source_system", "student_id")
         .count()
-        .withColumns({"academic_year": academic_year_label(month), "event_month": month_label(month)})
+        .withColumn("academic_year", academic_year_label(month))
+        .withColumn("event_month", month_label(month))
     )
     axes = ["academic_year", "event_month", "source_system"]
     levels = [axes[:depth] + feed for depth in (2, 1, 0) for feed in (["source_system"], [])]

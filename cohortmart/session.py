@@ -11,8 +11,8 @@ TUNING = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing instead of sorting wherever every measured partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python call site of every column takes longer than planning the query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A monthly run or a stream's batch generates more code than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The roster stream keeps state for every member, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmart.sources import files
 from cohortmart.sources.csv_export import read_export_files
-from cohortmart.sources.schemas import RAW_TABLES
+from cohortmart.sources.schemas import RAW_TABLES, conform
 
 
 class RawTables:
@@ -20,7 +20,7 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
         self.spark = spark
         self._folder = folder
-        self._tables = {name: df.to(RAW_TABLES[name]) for name, df in tables.items()}
+        self._tables = {name: conform(df, RAW_TABLES[name]) for name, df in tables.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:

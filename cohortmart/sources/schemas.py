@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 _TYPES = {
@@ -20,6 +21,11 @@ def schema(**columns: str) -> T.StructType:
     return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in columns.items()])
 
 
+def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """The declared columns, in order and cast. A missing column is an error, not null."""
+    return df.select(declared.names).to(declared)
+
+
 # One row per member, team and term, though the source system does not enforce that.
 ROSTER = schema(
     contact_id="string",

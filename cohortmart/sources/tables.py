@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortmart.operators.picks import top_row
+from cohortmart.operators.sizing import input_bytes
 from cohortmart.operators.validation import require_constraints
 from cohortmart.sources import files, schemas
 
-# Upserts are kept beside the table until this many have piled up, then written into it.
+# Upserts are kept beside the table. When this many have piled up they are merged into one, or
+# into the table itself once they have reached this share of its size.
 MAX_PENDING_UPSERTS = 8
+COMPACTION_SHARE = 0.25
 UPSERT_COLUMNS = schemas.schema(_version="bigint", _removed="boolean")
 NULL_SLICE = "null"
 SLICE_PREFIX = "is-"
@@ -63,6 +66,7 @@ class StoredTable:
         key: Columns that must be filled and, together, unique.
         required: Further columns that must be filled.
         slice_by: A text column with few values, whose rows can be replaced value by value.
+        sort_by: Columns to order each file by, so that a filter on them can skip most of it.
     """
 
     spark: SparkSession
@@ -71,6 +75,7 @@ class StoredTable:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     slice_by: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -108,7 +113,9 @@ class StoredTable:
         self, values: Iterable[str | None], rows: DataFrame, mark: Mark | None = None
     ) -> None:
         """Replace the rows that have these `slice_by` values, even by none; rewrite no others."""
-        version, replaced, staged = self._settled(), _slice_names(values), self._stage(rows)
+        if self._writable().upserts:
+            self.compact()
+        version, replaced, staged = self._current(), _slice_names(values), self._stage(rows)
         if strays := staged.keys() - replaced:
             raise ValueError(f"rows lie outside the slices to replace: {sorted(strays)}")
         kept = {name: folders for name, folders in version.slices.items() if name not in replaced}
@@ -129,20 +136,23 @@ class StoredTable:
     def upsert(
         self, rows: DataFrame, mark: Mark | None = None, remove: DataFrame | None = None
     ) -> None:
-        """Insert or replace rows by key and drop the keys in `remove`, writing only the change."""
+        """Insert or replace rows by key and drop the rows in `remove`, writing only the change."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        version = self._settled(tolerated=MAX_PENDING_UPSERTS - 1)
-        change = self._conform(rows).withColumn("_removed", F.lit(False))
+        version = self._with_room_for_upsert()
+        change = schemas.conform(rows, self.schema).withColumn("_removed", F.lit(False))
         if remove is not None:
-            change = change.unionByName(self._conform(remove).withColumn("_removed", F.lit(True)))
+            removed = schemas.conform(remove, self.schema).withColumn("_removed", F.lit(True))
+            change = change.unionByName(removed)
         change = change.withColumn("_version", F.lit(version.number + 1).cast("bigint"))
-        folder = uuid4().hex
-        change.write.parquet(self._location(folder))
-        self._check([folder])
-        version.upserts.append(folder)
+        version.upserts.append(self._write(change))
+        self._check(version.upserts[-1:])
         self._publish(version, mark)
 
+    def compact(self) -> None:
+        """Rewrite the same rows in one piece, which speeds up reading after many small writes."""
+        self.overwrite(self.read())
+
     def add_missing_columns(self) -> list[str]:
         """Add the declared columns that the table lacks and return their names.
 
@@ -182,34 +192,40 @@ class StoredTable:
         rows = narrow(self._scan(version.slice_folders(), schema))
         if version.upserts:
             upserts = narrow(self._scan(version.upserts, StructType([*schema, *UPSERT_COLUMNS])))
-            newest = top_row(upserts, self.key, [F.desc("_version")]).where(~F.col("_removed"))
+            newest = self._newest(upserts).where(~F.col("_removed"))
             untouched = rows.join(upserts, list(self.key), "left_anti")
             rows = untouched.unionByName(newest.select(schema.names))
         return rows.select(schema.names)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names).to(self.schema)
+    def _newest(self, upserts: DataFrame) -> DataFrame:
+        return top_row(upserts, self.key, [F.desc("_version")])
 
     def _slice_name(self) -> Column:
         if self.slice_by is None:
             return F.lit(NULL_SLICE)
         return F.coalesce(F.concat(F.lit(SLICE_PREFIX), self.slice_by), F.lit(NULL_SLICE))
 
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+        """Write rows to a new folder, where no reader looks yet."""
+        folder = uuid4().hex
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
+        rows.write.partitionBy(*partition_by).parquet(self._location(folder))
+        return folder
+
     def _stage(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write rows where no reader looks, and return their folders by slice."""
-        folder, rows = uuid4().hex, self._conform(rows)
-        location = self._location(folder)
+        """Write rows in the table's layout, and return their folders by slice."""
+        rows = schemas.conform(rows, self.schema)
         if self.slice_by is None:
-            rows.write.parquet(location)
-            return {NULL_SLICE: [folder]}
-        sliced = rows.withColumn("table_slice", self._slice_name())
-        sliced.write.partitionBy("table_slice").parquet(location)
-        names = files.list_names(self.spark, location)
+            return {NULL_SLICE: [self._write(rows)]}
+        folder = self._write(rows.withColumn("table_slice", self._slice_name()), "table_slice")
+        names = files.list_names(self.spark, self._location(folder))
         return {unquote(name.partition("=")[2]): [f"{folder}/{name}"] for name in names}
 
     def _check(self, folders: list[str]) -> None:
         if self.key or self.required:
-            require_constraints(self._scan(folders, self.schema), self.key, self.required, self.path)
+            rows = self._scan(folders, self.schema)
+            require_constraints(rows, self.key, self.required, self.path)
 
     def _current(self) -> _Version:
         name = files.last_name(self.spark, f"{self.path}/versions")
@@ -224,12 +240,16 @@ class StoredTable:
             raise ValueError(f"{self.path} has an older layout; add the missing columns first")
         return version
 
-    def _settled(self, tolerated: int = 0) -> _Version:
-        """The current version, after writing pending upserts into the table if there are more."""
+    def _with_room_for_upsert(self) -> _Version:
         version = self._writable()
-        if len(version.upserts) <= tolerated:
+        if len(version.upserts) < MAX_PENDING_UPSERTS:
             return version
-        self.overwrite(self.read())
+        pending = self._scan(version.upserts, StructType([*self.schema, *UPSERT_COLUMNS]))
+        settled = self._scan(version.slice_folders(), self.schema)
+        if input_bytes(pending) < COMPACTION_SHARE * input_bytes(settled):
+            version.upserts = [self._write(self._newest(pending))]
+            return version
+        self.compact()
         return self._current()
 
     def _publish(self, version: _Version, mark: Mark | None) -> None:

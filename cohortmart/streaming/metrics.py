@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortmart.functions.periods import month_bucket, shift_days
+from cohortmart.functions.periods import month_bucket
 from cohortmart.mart.activity import BEST_MATCH, event_key, match_candidates
 from cohortmart.mart.feeds import ADVISING, Feeds, attach_event_time
 from cohortmart.mart.identity import email_owners, with_booking_member
 from cohortmart.operators.joins import lookup_join
-from cohortmart.operators.picks import top_row
 from cohortmart.operators.spells import with_spell_start
 from cohortmart.plans.store import MartStore
 from cohortmart.reports import scope
@@ -161,8 +160,7 @@ def stream_member_activation(
     """
     owners = materialize(email_owners(members, "join_date"))
     table = activation_table(store)
-    joined = F.col("join_date")
-    early = F.col("event_at").between(shift_days(joined, 0), shift_days(joined, settings.window_days))
+    early = scope.is_early("event_at", settings.window_days)
     order = ["activated_at", F.col("source_system") != ADVISING]
 
     def write(batch: DataFrame, mark: Mark) -> None:
@@ -209,7 +207,8 @@ def stream_active_spells(
     def write(batch: DataFrame, mark: Mark) -> None:
         if visits.has(mark):
             return
-        with temporary(with_booking_member(batch, owners).select(visit.names).distinct()) as arrived:
+        linked = with_booking_member(batch, owners).select(visit.names)
+        with temporary(linked.distinct()) as arrived:
             if not spells.has(mark):
                 rebuild(arrived, mark)
             visits.append(arrived, mark)

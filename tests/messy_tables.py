@@ -51,7 +51,8 @@ class Dice(random.Random):
 
     def iso(self, time):
         plain = time.isoformat()
-        broken = ["", "#ERROR", "2026-02-30T10:00:00", "2026-02-03T24:00:00", str(time), f"{plain}Z"]
+        unreal = ["2026-02-30T10:00:00", "2026-02-03T24:00:00"]
+        broken = ["", "#ERROR", *unreal, str(time), f"{plain}Z"]
         return self.choice([plain, plain.replace("T", '"T"')] * 40 + broken)
 
     def rows(self, schema, count, draw, filled=()):
@@ -118,7 +119,7 @@ class Dice(random.Random):
 
     def record(self, row):
         text = csv_record(row)
-        damaged = [f"{text},", text.partition(",")[2], f'{text}"', f"1.5{text}", f"9{'9' * 19}{text}"]
+        damaged = [f"{text},", text.partition(",")[2], f'{text}"', f"1.5{text}", "9" * 20 + text]
         return self.choice([text] * 20 + damaged)
 
 

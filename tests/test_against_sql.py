@@ -51,6 +51,8 @@ SAME_NAME = [
     quality.expert_refresh_changes,
     quality.orphan_registrations,
     quality.frequent_booker_emails,
+    quality.uncounted_members,
+    quality.contested_active_members,
     matching.match_rank_summary,
     matching.unmatched_emails,
     matching.former_email_matches,

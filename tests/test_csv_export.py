@@ -59,11 +59,12 @@ def test_very_long_fields_are_read_whole(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.none() | st.text('a ",\r\n\\\0é '), min_size=1, max_size=50))
+@given(st.lists(st.none() | st.text('a ",\r\n\\\0é\N{LINE SEPARATOR}'), min_size=1, max_size=50))
 def test_any_text_survives_writing_and_parsing(spark, agendas):
     texts = [csv_record({"agenda": agenda, "reminder_sent": agenda}) for agenda in agendas]
     parsed = parse_records(records(spark, texts)).orderBy("record_no").collect()
-    assert [(r.agenda, r.reminder_sent, r.reason) for r in parsed] == [(a, a, None) for a in agendas]
+    expected = [(agenda, agenda, None) for agenda in agendas]
+    assert [(row.agenda, row.reminder_sent, row.reason) for row in parsed] == expected
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -72,8 +73,9 @@ def test_files_load_to_the_rows_they_were_written_from(spark, store, tmp_path, l
     header = "\N{ZERO WIDTH NO-BREAK SPACE}" + ",".join(EXPERT_RAW.names)
     folder = tmp_path / "expert_export"
     folder.mkdir()
-    (folder / "a.csv").write_bytes(line_end.join([header, *map(csv_record, rows[:90]), ""]).encode())
-    (folder / "b.csv").write_bytes(line_end.join(map(csv_record, rows[90:])).encode())
+    lines = [csv_record(row) for row in rows]
+    (folder / "a.csv").write_bytes(line_end.join([header, *lines[:90], ""]).encode())
+    (folder / "b.csv").write_bytes(line_end.join(lines[90:]).encode())
     (folder / "c.csv").write_bytes(b"")
 
     for _ in range(2):

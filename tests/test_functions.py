@@ -45,11 +45,11 @@ def test_a_school_prefix_is_a_whole_word(check):
 
 
 def test_term_labels(check):
-    readable = {"2025 Fall": 20253, "2026 spring ": 20261, "2026 Fall & Summer": 20262, "7 fall": 73}
+    usable = {"2025 Fall": 20253, "2026 spring ": 20261, "2026 Fall & Summer": 20262, "7 fall": 73}
     malformed = dict.fromkeys(["Fall 2025", " 2025 Fall", "20255 Fall", "2025Fall", "٢٠٢٥ Fall"])
     other = dict.fromkeys(["2025 Winter", "", None])
-    check(terms.term_sort_key, "string", readable | malformed | other)
-    flags = dict.fromkeys(readable | other, False) | dict.fromkeys(malformed, True)
+    check(terms.term_sort_key, "string", usable | malformed | other)
+    flags = dict.fromkeys(usable | other, False) | dict.fromkeys(malformed, True)
     check(terms.is_malformed_term, "string", flags)
 
 

@@ -55,11 +55,13 @@ def assert_solves_pagerank(result, edges, sides):
     for left, right, weight in edges:
         weights.update({(sides[0], left): weight, (sides[1], right): weight})
     index = {node: position for position, node in enumerate(weights)}
-    walk = np.zeros((len(index), len(index)))
+    size = len(index)
+    walk = np.zeros((size, size))
     for left, right, weight in edges:
         a, b = (sides[0], left), (sides[1], right)
-        walk[index[a], index[b]], walk[index[b], index[a]] = weight / weights[b], weight / weights[a]
-    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * walk, np.full(len(index), 0.15 / len(index)))
+        walk[index[a], index[b]] = weight / weights[b]
+        walk[index[b], index[a]] = weight / weights[a]
+    exact = np.linalg.solve(np.eye(size) - 0.85 * walk, np.full(size, 0.15 / size))
 
     rows = result.collect()
     assert bag(row[:3] for row in rows) == bag((*node, weight) for node, weight in weights.items())

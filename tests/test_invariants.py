@@ -23,14 +23,15 @@ from tests.support import at, plan_of, rows_of, write_tables
 )
 def test_reports_agree_with_each_other(spark, tmp_path_factory, seed, as_of, window_days):
     chosen = Settings(as_of, window_days=window_days)
-    mart = open_mart(spark, write_tables(tmp_path_factory.mktemp("any"), messy_tables(seed)), chosen)
+    folder = write_tables(tmp_path_factory.mktemp("any"), messy_tables(seed))
+    mart = open_mart(spark, folder, chosen)
     inputs = materialize(mart.members), materialize(mart.activity), chosen
     report = kpis.kpi_report(*inputs).orderBy("slice").collect()
 
     def kpi(name, column="members"):
         return [row[column] for row in report if row.kpi == name]
 
-    (total,), (new,), (recent,) = map(kpi, ["total_members", "new_members", "trailing_active_members"])
+    total, new, recent = kpi("total_members") + kpi("new_members") + kpi("trailing_active_members")
     assert new <= total == sum(kpi("members_by_term"))
     assert max(kpi("cumulative_members", "cumulative_members"), default=0) == total
     assert sum(row.members for row in engagement.source_overlap(*inputs).collect()) == total

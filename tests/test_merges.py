@@ -27,9 +27,9 @@ def test_the_last_valid_record_of_an_id_replaces_all_its_rows(spark, store, eith
         merges.merge_expert_export(store, records, strict=True)
     assert rows_of(store.expert_raw.read()) == rows_of(frame(spark, EXPERT_RAW, old))
     merged = merges.merge_expert_export(store, records)
-    assert rows_of(merged, "unique_id", "agenda", "merge_action") == bag(
-        [("a", None, "updated"), ("b", "old", "kept"), ("c", None, "inserted"), (None, "old", "kept")]
-    )
+    kept = [("b", "old", "kept"), (None, "old", "kept")]
+    changed = [("a", None, "updated"), ("c", None, "inserted")]
+    assert rows_of(merged, "unique_id", "agenda", "merge_action") == bag(kept + changed)
     reasons = rows_of(store.rejected("expert_export").read(), "record_no", "reason")
     assert reasons == bag([(3, "missing unique_id"), (4, "36 fields instead of 35")])
     merges.merge_expert_export(store, records)
@@ -46,9 +46,10 @@ def test_closed_years_are_merged_by_id_and_other_years_not_rewritten(spark, stor
     untouched = store.expert_bookings.read(["2022-2023"]).inputFiles()
     versions = [exported("moved", email, "2025-07-01") for email in ("new@x", "new@x", "other@x")]
     others = [exported("open year", "a@x", "2025-09-01"), exported(None, "a@x", "2025-07-01")]
+    export = frame(spark, EXPERT_RAW, versions + others)
 
     for _ in range(2):
-        merges.merge_closed_year_changes(store, frame(spark, EXPERT_RAW, versions + others), DEFAULTS)
+        merges.merge_closed_year_changes(store, export, DEFAULTS)
         assert rows_of(store.expert_bookings.read(), "unique_id", "booker_email") == bag(
             [("moved", "new@x"), ("moved", "other@x"), ("only stored", "a@x"), ("ancient", "a@x")]
         )

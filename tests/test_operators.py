@@ -57,6 +57,15 @@ def test_lookup_join_matches_hot_keys_of_different_widths(spark, large_plans):
     assert rows_of(lookup_join(facts, lookup, "id")) == bag([(1, "found")] * 50)
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_facts_do_not_shuffle_a_large_lookup(spark, how):
+    facts = frame(spark, "id bigint", [(5,), (5,), (-1,), (None,)])
+    lookup = spark.range(5_000_000).withColumn("double", F.col("id") * 2)
+    joined = lookup_join(facts, lookup, "id", how)
+    assert not is_small(lookup) and "SortMergeJoin" not in plan_of(joined)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "id", how))
+
+
 def test_lookup_join_refuses_to_keep_the_lookup_side(spark):
     with pytest.raises(ValueError):
         lookup_join(spark.range(1), spark.range(1), "id", "full")
@@ -81,7 +90,8 @@ def test_both_picks_put_nulls_last_and_keep_rows_whole(spark):
 @pytest.mark.parametrize(("aggregate", "combine"), [(F.sum, sum), (F.max, max)])
 def test_running_aggregates(spark, either_plan, aggregate, combine):
     dice = random.Random(1)
-    rows = [(dice.choice("aaaabc"), n, dice.choice([None, dice.randint(-9, n)])) for n in range(200)]
+    values = [dice.choice([None, dice.randint(-9, n)]) for n in range(200)]
+    rows = [(dice.choice("aaaabc"), n, value) for n, value in enumerate(values)]
     df = frame(spark, "key string, position int, value int", rows)
 
     def expected(key, position):
@@ -149,7 +159,8 @@ def test_overlaps_with_many_versions_and_very_different_lengths(spark, either_pl
     rows = [(None, 1, 0, 9), (0, None, 0, 9), (0, 1, None, 9)]
     for _ in range(600):
         start, length = dice.randrange(900), dice.choice([0, 1, 1, 2, 3, 10, 40, 700])
-        rows.append((dice.choice([0, 0, 1]), dice.choice([5, dice.randrange(90)]), start, start + length))
+        booking = dice.choice([5, dice.randrange(90)])
+        rows.append((dice.choice([0, 0, 1]), booking, start, start + length))
     assert rows_of(overlaps(spark, rows)) == bag(overlaps_by_pairs(rows))
 
 
@@ -157,7 +168,8 @@ def test_overlaps_do_not_list_pairs(spark):
     count = 30_000
     everything_overlaps = spark.range(count).selectExpr("0 g", "id", "id s", f"id + {count} e")
     result = summarize_overlaps(everything_overlaps, "g", "id", "s", "e")
-    assert rows_of(result, "others", "least_other") == {(count - 1, 0): count - 1, (count - 1, 1): 1}
+    others = count - 1
+    assert rows_of(result, "others", "least_other") == {(others, 0): others, (others, 1): 1}
 
 
 def one_edit_apart(a, b):

@@ -15,7 +15,8 @@ from cohortmart.sources.tables import MAX_PENDING_UPSERTS, Mark, StoredTable
 from tests.support import bag, frame, rows_of
 
 LAYOUT = schema(id="int", part="string", note="string")
-START = [(1, "a", "one"), (2, "b", "two"), (3, None, "three"), (4, "", "four"), (5, "x/y=%", "five")]
+START = [(1, "a", "one"), (2, "b", "two"), (3, None, "null"), (4, "", "blank"), (5, "x/y=%", "odd")]
+VIOLATIONS = [[(7, "a", "x"), (7, "a", "y")], [(None, "a", "x")], [(7, "a", None)]]
 
 
 @pytest.fixture
@@ -53,7 +54,7 @@ def test_rows_outside_the_replaced_slices_are_refused(table, rows):
     assert rows_of(table.read()) == bag(START)
 
 
-@pytest.mark.parametrize("bad", [[(7, "a", "x"), (7, "a", "y")], [(None, "a", "x")], [(7, "a", None)]])
+@pytest.mark.parametrize("bad", VIOLATIONS)
 @pytest.mark.parametrize("write", [StoredTable.overwrite, StoredTable.upsert])
 def test_constraints_are_checked_before_publishing(table, rows, write, bad):
     with pytest.raises(ConstraintError):
@@ -83,15 +84,21 @@ def test_readers_keep_their_version(table, rows):
     assert all(obsolete in file for file in before.inputFiles())
 
 
-def test_upserts_and_removals_behave_like_a_dictionary(table, rows):
-    dice, expected = random.Random(1), {row[0]: row for row in START}
+@pytest.mark.parametrize("large", [False, True])
+def test_upserts_and_removals_behave_like_a_dictionary(table, rows, large):
+    dice = random.Random(1)
+    ballast = (100, "c", dice.randbytes(200_000 if large else 1).hex())
+    expected = {row[0]: row for row in [*START, ballast]}
+    table.overwrite(rows(*expected.values()))
+    first_files, obsolete = set(table.read().inputFiles()), len(table.obsolete_folders())
     for step in range(MAX_PENDING_UPSERTS + 3):
         gone, *changed = [(key, dice.choice("ab"), f"v{step}") for key in dice.sample(range(9), 3)]
         table.upsert(rows(*changed), remove=rows(gone))
         expected.pop(gone[0], None)
         expected |= {row[0]: row for row in changed}
         assert rows_of(table.read()) == bag(expected.values())
-    assert len(table.obsolete_folders()) > MAX_PENDING_UPSERTS
+    assert len(table.obsolete_folders()) - obsolete == MAX_PENDING_UPSERTS + (not large)
+    assert (first_files <= set(table.read().inputFiles())) == large
     assert rows_of(table.read_matching(rows(gone, *changed))) == bag(changed)
     assert rows_of(table.read(["a"])) == bag(row for row in expected.values() if row[1] == "a")
     table.replace_slices(["a"], rows())

@@ -45,7 +45,7 @@ def stored(unique_id, email, start, label):
     }
 
 
-ADA, BO, CY, GI = ("Ada", "Lee"), ("Bo", ""), ("Cy", "Ng"), ("Gi", "Ma")
+ADA, BO, CY, ED, GI = ("Ada", "Lee"), ("Bo", ""), ("Cy", "Ng"), ("Ed", "Wu"), ("Gi", "Ma")
 LAW, COLLEGE = "Metro Law", "Metro College"
 
 ROSTER = [
@@ -59,7 +59,7 @@ ROSTER = [
     # Too new for a cohort, and without a name.
     enrolment("c4", "2026 Summer", "2026-06-15", "", ("", ""), COLLEGE, "di@x"),
     # Not a home school, and an address of spaces only.
-    enrolment("c5", "2026 Spring", "2026-02-01", "Zeta", ("Ed", "Wu"), "Metro", "ed@x", "", "", " "),
+    enrolment("c5", "2026 Spring", "2026-02-01", "Zeta", ED, "Metro", "ed@x", "", "", " "),
     enrolment("c6", "2025 Winter", "2025-12-01", "Eta", ("Fe", "Oh"), LAW, "fe@x"),
     # Already enrolled for next year.
     enrolment("c7", "2026 Spring", "2026-02-10", "Theta", GI, LAW, "gi@x"),
