@@ -41,15 +41,18 @@ def recommend_experts(
     )
     met = history.select("contact_id", "expert").distinct()
     shelves = materialize(_shelves(history, met))
-    interests = materialize(_interests(met, shelves, roster))
+    seen = materialize(_seen_places(met, shelves))
+    interests = reusable(_interests(seen, roster))
 
-    depth = F.sequence(F.lit(1).cast("bigint"), F.col("seen") + n)
-    wanted = interests.select("contact_id", "shelf", F.explode(depth).alias("place"))
+    # Each of a shelf's first n unseen places is at most n after its top or after a seen place.
+    tops = interests.select("contact_id", "shelf", F.lit(0).alias("place"))
+    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + n))
+    wanted = tops.unionByName(seen).withColumn("place", following)
     candidates = reusable(
         lookup_join(wanted, shelves, ["shelf", "place"], "inner")
         .drop("shelf", "place")
-        .distinct()
-        .join(met, ["contact_id", "expert"], "left_anti")
+        .dropDuplicates(met.columns)
+        .join(met, met.columns, "left_anti")
     )
     weights = interests.select("contact_id", F.col("shelf").alias("vertical"), "weight")
     score = F.zeroifnull("weight") * F.col("vertical_share") + ALL_EXPERTS_WEIGHT * F.col("share")
@@ -91,18 +94,25 @@ def _shelves(history: DataFrame, met: DataFrame) -> DataFrame:
     )
 
 
-def _interests(met: DataFrame, shelves: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each member's shelves, with their `weight` and the number of experts already `seen` there."""
-    verticals = shelves.where(F.col("shelf") == ALL_EXPERTS).select("expert", "vertical")
-    booked = _on_both_shelves(lookup_join(met, verticals, "expert", "inner"))
+def _seen_places(met: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The shelves and places of the experts that each member has booked."""
+    two_places = F.collect_list(F.struct("shelf", "place")).alias("places")
+    located = lookup_join(met, shelves.groupBy("expert").agg(two_places), "expert", "inner")
+    return located.select("contact_id", F.inline("places"))
+
+
+def _interests(seen: DataFrame, roster: DataFrame) -> DataFrame:
+    """The shelves of each member who has booked before, with their `weight`."""
     industry = blank_to_null(fold("primary_industry"))
     stated = enrolments(roster).select("contact_id", "term_sort", industry.alias("shelf")).dropna()
-    latest = top_row(stated, ["contact_id"], [F.desc("term_sort"), "shelf"]).join(
-        met.select("contact_id").distinct(), "contact_id"
+    latest = (
+        top_row(stated, ["contact_id"], [F.desc("term_sort"), "shelf"])
+        .join(seen.select("contact_id").distinct(), "contact_id")
+        .select("contact_id", "shelf", F.lit(INDUSTRY_WEIGHT).alias("weight"))
     )
     return (
-        booked.withColumn("weight", F.lit(1.0))
-        .unionByName(latest.withColumn("weight", F.lit(INDUSTRY_WEIGHT)), allowMissingColumns=True)
+        seen.select("contact_id", "shelf", F.lit(1.0).alias("weight"))
+        .unionByName(latest)
         .groupBy("contact_id", "shelf")
-        .agg(F.sum("weight").alias("weight"), F.count("expert").alias("seen"))
+        .agg(F.sum("weight").alias("weight"))
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortmart.mart.identity import email_claims, with_booking_member
 from cohortmart.mart.members import team_rows
-from cohortmart.operators.graphs import bipartite_pagerank, connected_components, nearest_sources
+from cohortmart.operators.graphs import connected_components, nearest_sources
 from cohortmart.operators.joins import lookup_join
+from cohortmart.operators.pagerank import bipartite_pagerank
 from cohortmart.reports import scope
 from cohortmart.settings import Settings
 from cohortmart.sources.scratch import materialize

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins.
+"""Connectivity and distance in graphs, as repeated joins.
 
 Every iteration is written to the shared folder, so plans stay short and a lost executor costs at
 most one iteration. Hubs are handled by partial aggregation and by `lookup_join`.
@@ -79,75 +79,3 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         groups = frontier.groupBy("group").agg(F.min("source").alias("source"))
         met = lookup_join(waiting, groups, "group", "inner")
         arrivals = met.groupBy("node").agg(F.min("source").alias("source"))
-
-
-def bipartite_pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
-) -> DataFrame:
-    """PageRank on an undirected, weighted graph whose edges all join a left and a right node.
-
-    Only the right side's scores are iterated, two steps at a time, so put the smaller side there.
-    The two-step walk has eigenvalues from 0 to 1, which lets Chebyshev acceleration cut the number
-    of iterations to about a third. They stop when every node's residual proves that no score is
-    off by more than `tolerance`, relative to its value.
-
-    Args:
-        edges: Three columns: left node, right node and a positive weight, one row per pair.
-
-    Returns:
-        `side` ('left' or 'right'), `node`, `weight` (the sum over its edges) and `score`. The
-        scores sum to 1.
-    """
-    edges = materialize(edges.toDF("left", "right", "edge"))
-
-    def to_left(right: DataFrame, base: float) -> DataFrame:
-        """One step from the right side's scores."""
-        rates = right.select("right", (F.col("score") / F.col("weight")).alias("rate"))
-        inflow = F.sum(F.col("edge") * F.col("rate"))
-        return (
-            lookup_join(edges, rates, "right", "inner")
-            .groupBy("left")
-            .agg(F.sum("edge").alias("weight"), (base + damping * inflow).alias("score"))
-        )
-
-    lefts, rights, total = edges.agg(
-        F.count_distinct("left"), F.count_distinct("right"), F.sum("edge")
-    ).first()
-    base = (1 - damping) / max(lefts + rights, 1)
-    # Each side's share of the total score is known in advance, and every iteration preserves it.
-    right_share = base * (rights + damping * lefts) / (1 - damping**2)
-    start = right_share * F.sum("edge") / (total or 1)
-    right = edges.groupBy("right").agg(
-        F.sum("edge").alias("weight"), start.alias("score"), start.alias("previous")
-    )
-
-    relaxation, radius = 2 / (2 - damping**2), damping**2 / (2 - damping**2)
-    score, residual = F.col("score"), F.col("stepped") - F.col("score")
-    for iteration in count():
-        rates = to_left(right, base).select(
-            "left", (score / F.col("weight")).alias("rate"), (base / F.col("weight")).alias("floor")
-        )
-        stepped = (
-            lookup_join(edges, rates, "left", "inner")
-            .groupBy("right")
-            .agg(
-                (base + damping * F.sum(F.col("edge") * F.col("rate"))).alias("stepped"),
-                (base + damping * F.sum(F.col("edge") * F.col("floor"))).alias("constant"),
-            )
-        )
-        error = F.max(F.abs(residual) / F.col("constant"))
-        right, bound = materialize_measuring(right.join(stepped, "right"), error)
-        if bound is None or bound <= tolerance:
-            break
-        if iteration == 0:
-            momentum = 1.0
-        else:
-            momentum = 1 / (1 - radius**2 * (0.5 if iteration == 1 else momentum / 4))
-        improved = momentum * (score + relaxation * residual) + (1 - momentum) * F.col("previous")
-        right = right.select("right", "weight", improved.alias("score"), score.alias("previous"))
-
-    sides = {"left": to_left(right, base), "right": right}
-    return union_all(
-        nodes.select(F.lit(side).alias("side"), F.col(side).alias("node"), "weight", "score")
-        for side, nodes in sides.items()
-    )

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmart.sources.scratch import materialize
+from cohortmart.sources.scratch import materialize_measuring
+
+
+def _stored_with_id(df: DataFrame, column: str, side: str) -> tuple[DataFrame, int]:
+    """The rows with a hash of their text in the column `side`, and the greatest length."""
+    longest = F.zeroifnull(F.max(F.length(column)))
+    return materialize_measuring(df.withColumn(side, F.xxhash64(column)), longest)
 
 
 def _deletions(df: DataFrame, column: str, side: str) -> DataFrame:
@@ -27,12 +33,15 @@ def one_edit_join(left: DataFrame, right: DataFrame, left_text: str, right_text:
     The texts of each side must be distinct, and the two sides must not share column names.
     """
     columns = [*left.columns, *right.columns]
-    left = materialize(left.withColumn("_left", F.xxhash64(left_text)))
-    right = materialize(right.withColumn("_right", F.xxhash64(right_text)))
+    left, longest_left = _stored_with_id(left, left_text, "_left")
+    right, longest_right = _stored_with_id(right, right_text, "_right")
+    # A text that is longer than this has no partner, and its variants are the costliest to make.
+    reach = min(longest_left, longest_right) + 1
+    left_variants = _deletions(left.where(F.length(left_text) <= reach), left_text, "_left")
+    right_variants = _deletions(right.where(F.length(right_text) <= reach), right_text, "_right")
     at_left, at_right = F.col("_left_at"), F.col("_right_at")
     pairs = (
-        _deletions(left, left_text, "_left")
-        .join(_deletions(right, right_text, "_right").hint("merge"), "variant")
+        left_variants.join(right_variants.hint("merge"), "variant")
         .where((at_left == at_right) | (at_left == 0) | (at_right == 0))
         .select("_left", "_right")
         .distinct()

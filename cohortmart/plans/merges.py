@@ -99,11 +99,10 @@ def upsert_members(store: MartStore, known: DataFrame, arrived: DataFrame) -> Da
     )
 
 
-def dangling_links(store: MartStore) -> DataFrame:
-    """The `student_id` values in the stored facts that the stored dimension does not have."""
-    members = store.member_dim.read().select(F.col("contact_id").alias("student_id"))
-    linked = store.activity.read().select("student_id").dropna().distinct()
-    return linked.join(members, "student_id", "left_anti")
+def dangling_links(facts: DataFrame, members: DataFrame) -> DataFrame:
+    """The `student_id` values in the facts that the dimension does not have."""
+    linked = facts.select(F.col("student_id").alias("contact_id")).dropna().distinct()
+    return linked.join(members, "contact_id", "left_anti").toDF("student_id")
 
 
 def relink_activity(store: MartStore, raw: RawTables) -> DataFrame:
@@ -115,11 +114,13 @@ def relink_activity(store: MartStore, raw: RawTables) -> DataFrame:
     stored, feeds = store.activity.read(), open_feeds(raw, store.expert_bookings.read)
     versions = feeds.candidates().unionByName(activity.as_candidates(stored))
     addresses = feeds.addresses().unionByName(stored.select("booker_email_norm"))
-    relinked = activity.link_candidates(versions, email_owners(store.member_dim.read()), addresses)
+    members = store.member_dim.read()
+    relinked = activity.link_candidates(versions, email_owners(members), addresses)
     changes = _beside_old(relinked, stored, "event_key", "inner")
-    store.activity.upsert(changes)
-    if stray := dangling_links(store).head():
+    repaired = stored.join(changes, "event_key", "left_anti").unionByName(changes.drop("old"))
+    if stray := dangling_links(repaired, members).head():
         raise ConstraintError(f"activity is linked to {stray.student_id}, who is not a member")
+    store.activity.upsert(changes)
 
     old, new = F.col("old.student_id"), F.col("student_id")
     change = F.when(old.isNull(), "linked").when(new.isNull(), "unlinked").otherwise("moved")

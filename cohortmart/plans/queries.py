@@ -15,17 +15,11 @@ from cohortmart.functions.periods import AcademicYear
 from cohortmart.mart import activity, experts
 from cohortmart.mart.feeds import EXPERTS
 from cohortmart.mart.views import open_mart
-from cohortmart.plain_sql import statement
 from cohortmart.plans import merges, monthly, steps
 from cohortmart.plans.store import MartStore
 from cohortmart.settings import DEFAULTS, Settings
 from cohortmart.sources.raw import RawTables
 
-# What `refresh_selected_steps` computes, for the tests to compare it with.
-UNREFRESHED_SUMMARY_SQL = statement(
-    "mart_summary", refreshed_expert_bookings="SELECT * FROM expert_bookings"
-)
-
 
 def trial_mart(raw: RawTables) -> MartStore:
     """A scratch mart that starts from a copy of the stored expert bookings."""

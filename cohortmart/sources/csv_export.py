@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from cohortmart.functions.parsing import parse_integer, parse_timestamp
+from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.running import with_running
 from cohortmart.operators.validation import REASON, Screened, split_by_reason
 from cohortmart.sources.schemas import EXPERT_EXPORT, EXPERT_RAW
+from cohortmart.sources.scratch import materialize
 
 FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 RECORD = rf"{FIELD}(?:,{FIELD})*+"
 BYTE_ORDER_MARK = r"\x{FEFF}"
 # A well-formed record, which may span lines, or else one line, so that damage stays local.
 NEXT_RECORD = rf"\G{BYTE_ORDER_MARK}?({RECORD}|[^\r\n]*+)(?:[\r\n]++|\z)"
+# Record 2000000017 is the 17th of the third file.
+NUMBERS_PER_FILE = 10**9
 
 
 def split_files(texts: DataFrame, schema: StructType = EXPERT_RAW) -> DataFrame:
@@ -40,14 +44,17 @@ def split_files(texts: DataFrame, schema: StructType = EXPERT_RAW) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder of CSV files, numbered by file name and then by position.
+    """The records of a folder of CSV files. `record_no` rises by file name, then by position.
 
     Records contain line breaks, so each file is read by one task. The exporting tool starts a new
     file every 2,000 records, which keeps those tasks small however large the export is.
     """
+    names = spark.read.format("binaryFile").load(folder).select("_metadata.file_name").distinct()
+    step = F.lit(NUMBERS_PER_FILE)
+    offsets = with_running(materialize(names), F.sum, [], ["file_name"], offset=step)
     records = split_files(spark.read.text(folder, wholetext=True))
-    numbered = with_running(records, F.sum, [], ["file_name", "record_no"], earlier=F.lit(1))
-    return numbered.withColumn("record_no", F.zeroifnull("earlier") + 1).to(EXPERT_EXPORT)
+    record_no = (F.zeroifnull("offset") + F.col("record_no")).alias("record_no")
+    return lookup_join(records, offsets, "file_name").select(record_no, "file_name", "csv_text")
 
 
 def _unquote(field: Column) -> Column:

@@ -2,6 +2,9 @@
 
 A late version of a record can move or withdraw what an earlier one contributed. Counts are
 therefore changed by the difference between a record's old and new winner, and never recounted.
+
+Members, calendar and settings are fixed for the life of a job's checkpoint and tables. Activity
+after `settings.as_of` is left out as in the reports, so set it to the end of the period to cover.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ from cohortmart.matching import queries as matching
 from cohortmart.networks import queries as networks
 from cohortmart.plain_sql import statement
 from cohortmart.plans import queries as plans
+from cohortmart.plans.statements import UNREFRESHED_MART_SUMMARY
 from cohortmart.quality import queries as quality
 from cohortmart.reports import queries as reports
 from tests.messy_tables import messy_tables
@@ -71,7 +72,7 @@ STATEMENTS = {query: statement(query.__name__) for query in SAME_NAME} | {
     plans.build_member_dim: statement("member_dim"),
     plans.build_activity: statement("activity"),
     plans.refresh_mart: statement("mart_summary"),
-    plans.refresh_selected_steps: plans.UNREFRESHED_SUMMARY_SQL,
+    plans.refresh_selected_steps: UNREFRESHED_MART_SUMMARY,
     plans.strict_expert_refresh: statement("strict_year_reloads"),
     plans.merge_expert_export: statement("merged_expert_export"),
     plans.merge_closed_year_changes: statement("merged_closed_years"),

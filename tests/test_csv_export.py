@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cohortmart.plans import steps
-from cohortmart.sources.csv_export import parse_records, read_export_files
+from cohortmart.sources.csv_export import NUMBERS_PER_FILE, parse_records, read_export_files
 from cohortmart.sources.raw import RawTables
 from cohortmart.sources.schemas import EXPERT_EXPORT, EXPERT_RAW, schema
 from tests.messy_tables import csv_record, messy_tables
@@ -96,4 +96,5 @@ def test_a_broken_line_does_not_take_its_neighbours_with_it(spark, store, tmp_pa
     rejected = store.rejected("expert_export").read()
     assert rejected.collect() == [(2, "a.csv", '9,"never closed', "broken quoting")]
     numbered = read_export_files(spark, str(folder)).orderBy("record_no").collect()
-    assert [(row.record_no, row.csv_text) for row in numbered][2:] == [(3, second), (4, third)]
+    assert [row.record_no for row in numbered] == [1, 2, 3, NUMBERS_PER_FILE + 1]
+    assert [row.csv_text for row in numbered][2:] == [second, third]

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from cohortmart.networks.queries import expert_network_rank
-from cohortmart.operators.graphs import bipartite_pagerank, connected_components, nearest_sources
+from cohortmart.operators.graphs import connected_components, nearest_sources
+from cohortmart.operators.pagerank import bipartite_pagerank
 from cohortmart.plain_sql import statement
 from tests.messy_tables import messy_tables
 from tests.support import bag, frame, rows_of, run_sql, write_tables

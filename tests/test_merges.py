@@ -100,6 +100,7 @@ def test_relinking_equals_a_rebuild(spark, store, tmp_path, either_plan):
 def test_relinking_removes_links_to_deleted_members(store, example):
     monthly.refresh_mart(store, example, DEFAULTS, monthly.LOADS)
     steps.rebuild_members(store, example["roster"].where("contact_id <> 'c1'"))
-    assert merges.dangling_links(store).collect() == [("c1",)]
+    members = store.member_dim.read()
+    assert merges.dangling_links(store.activity.read(), members).collect() == [("c1",)]
     merges.relink_activity(store, example)
-    assert merges.dangling_links(store).isEmpty()
+    assert merges.dangling_links(store.activity.read(), members).isEmpty()
