@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,6 @@ SHOWN_ROWS = 1000
 logger = logging.getLogger("cohortmart")
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(args.as_of, args.since, args.school_prefix, args.window_days, args.strict)
-
-
 def _show(df: DataFrame) -> None:
     df.orderBy(df.columns).show(SHOWN_ROWS, truncate=False)
 
@@ -57,8 +54,7 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the values that would fail a strict run, and exit with 1 if there are any."""
     store = MartStore(spark, args.mart)
     raw, stored = _inputs(store, args.raw), store.expert_bookings.read()
-    year = Settings(args.as_of).year
-    verdict = find_load_blockers(raw["roster"], stored, raw["expert_raw"], year)
+    verdict = find_load_blockers(raw["roster"], stored, raw["expert_raw"], args.settings.year)
     if verdict.passed():
         return 0
     _show(verdict.findings)
@@ -68,7 +64,7 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the monthly steps, or some of them, and print what the mart then holds."""
     store = MartStore(spark, args.mart)
-    monthly.refresh_mart(store, _inputs(store, args.raw), _settings(args), args.steps, args.run_id)
+    monthly.refresh_mart(store, _inputs(store, args.raw), args.settings, args.steps, args.run_id)
     _show(monthly.summarize(store))
     return 0
 
@@ -79,7 +75,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> int:
     if not store.member_dim.exists():
         logger.error("there is no member dimension under %s; run refresh first", store.root)
         return 1
-    _show(steps.stored_kpi_report(store, _settings(args)))
+    _show(steps.stored_kpi_report(store, args.settings))
     return 0
 
 
@@ -111,15 +107,26 @@ def _parser() -> argparse.ArgumentParser:
     for command, names in commands.items():
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(command=command, strict=False)
+        subparser.set_defaults(command=command)
         for option in ["--mart", *names]:
             subparser.add_argument(option, **options[option])
     return parser
 
 
+def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    given = {f.name: getattr(args, f.name) for f in fields(Settings) if hasattr(args, f.name)}
+    try:
+        args.settings = Settings(**given) if "as_of" in given else None
+    except ValueError as error:
+        parser.error(str(error))
+    return args
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    args = _arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:

@@ -77,11 +77,7 @@ def _shelves(history: DataFrame, met: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("members"))
         .join(verticals.select("expert", or_label("vertical").alias("vertical")), "expert")
     )
-    totals = (
-        experts.groupBy("vertical")
-        .agg(F.sum("members").alias("in_vertical"))
-        .withColumn("in_all", F.sum("in_vertical").over(Window.partitionBy()))
-    )
+    totals = experts.groupBy("vertical").agg(F.sum("members").alias("in_vertical"))
     shelved = _on_both_shelves(lookup_join(experts, totals, "vertical", "inner"))
     placed = with_running(shelved, F.sum, ["shelf"], [F.desc("members"), "expert"], above=F.lit(1))
     return placed.select(
@@ -90,7 +86,7 @@ def _shelves(history: DataFrame, met: DataFrame) -> DataFrame:
         "expert",
         "vertical",
         (F.col("members") / F.col("in_vertical")).alias("vertical_share"),
-        (F.col("members") / F.col("in_all")).alias("share"),
+        (F.col("members") / met.count()).alias("share"),
     )
 
 

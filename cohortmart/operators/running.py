@@ -18,9 +18,9 @@ _COMBINE = {
 }
 
 
-def running_total(value: Column | str, order: Column | str) -> Column:
+def running_total(value: Column | str, order: Column | str, *within: Column | str) -> Column:
     """The sum over this and all earlier rows, for a report with one row per day, term or year."""
-    return F.sum(value).over(Window.orderBy(order))
+    return F.sum(value).over(Window.partitionBy(*within).orderBy(order))
 
 
 def with_running(

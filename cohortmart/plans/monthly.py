@@ -51,34 +51,30 @@ def refresh_mart(
     """
     if unknown := set(chosen) - set(STEPS):
         raise ValueError(f"unknown steps {sorted(unknown)}; choose from {STEPS}")
-    mark = Mark("monthly", f"{run_id} as of {settings.as_of}")
+    # Of the settings, only the year shapes the loads, so a later restart can still reuse them.
+    mark = Mark("monthly", f"{run_id} for {settings.year.label}")
+    report_mark = Mark("monthly", f"{run_id} with {settings}")
     loads = {
-        "experts": (
-            store.expert_bookings,
-            lambda: steps.refresh_expert_bookings(store, raw["expert_raw"], settings, mark),
-        ),
-        "members": (
-            store.member_dim,
-            lambda: steps.rebuild_members(store, raw["roster"], settings.strict, mark),
-        ),
-        "activity": (
-            store.activity,
-            lambda: steps.reload_activity(store, raw, strict=settings.strict, mark=mark),
-        ),
-        "kpis": (
-            store.kpi_report,
-            lambda: store.kpi_report.overwrite(steps.stored_kpi_report(store, settings), mark),
-        ),
+        "experts": lambda: steps.refresh_expert_bookings(store, raw["expert_raw"], settings, mark),
+        "members": lambda: steps.rebuild_members(store, raw["roster"], settings.strict, mark),
+        "activity": lambda: steps.reload_activity(store, raw, strict=settings.strict, mark=mark),
+        "kpis": lambda: steps.publish_kpis(store, settings, report_mark),
+    }
+    results = {
+        "experts": (store.expert_bookings, mark),
+        "members": (store.member_dim, mark),
+        "activity": (store.activity, mark),
+        "kpis": (store.kpi_report, report_mark),
     }
     finished = []
     for step in sorted(set(chosen), key=STEPS.index):
-        table, load = loads[step]
-        if run_id is not None and not finished and table.has(mark):
+        table, expected = results[step]
+        if run_id is not None and not finished and table.has(expected):
             logger.info("step %s was already published by run %s", step, run_id)
             continue
         logger.info("running step %s", step)
         try:
-            load()
+            loads[step]()
         except Exception as error:
             raise StepFailedError(step) from error
         finished.append(step)

@@ -96,3 +96,8 @@ def reload_activity(
 def stored_kpi_report(store: MartStore, settings: Settings) -> DataFrame:
     """The seven KPIs over the stored dimension and facts, neither of which is changed."""
     return kpi_report(store.member_dim.read(), store.activity.read(), settings)
+
+
+def publish_kpis(store: MartStore, settings: Settings, mark: Mark | None = None) -> None:
+    """Replace the stored KPI report, for dashboards to read."""
+    store.kpi_report.overwrite(stored_kpi_report(store, settings), mark)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortmart.functions.numbers import rounded_ratio
 from cohortmart.functions.periods import month_bucket, month_label, wall_clock
+from cohortmart.functions.terms import term_academic_year_start, term_sort_key
 from cohortmart.operators.running import running_total
 from cohortmart.operators.sets import union_all
 from cohortmart.reports import scope
@@ -39,8 +40,9 @@ def new_members(members: DataFrame, settings: Settings) -> DataFrame:
 
 
 def cumulative_members(members: DataFrame, settings: Settings) -> DataFrame:
-    """`members_by_term` with a running total over its three rows at most."""
-    total = running_total("members", "last_term")
+    """`members_by_term` with a running total through the academic year's three terms."""
+    year = term_academic_year_start(term_sort_key(F.col("last_term")))
+    total = running_total("members", "last_term", year)
     by_term = _count_by_term(members, settings)
     return by_term.withColumn("cumulative_members", total).orderBy("last_term")
 

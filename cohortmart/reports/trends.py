@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,29 +22,21 @@ from cohortmart.operators.running import running_total
 from cohortmart.reports import scope
 from cohortmart.settings import Settings
 
+FLOWS = ("first_time", "retained", "returned", "lapsed")
 
-def daily_trailing_active(
-    members: DataFrame, activity: DataFrame, settings: Settings, windows: Sequence[int] = (7, 30)
-) -> DataFrame:
-    """Trailing active home-school members for each day of the year, at the as-of time of day.
 
-    Activity is not copied to every day that it counts for. Each member only reports the days on
-    which they enter and leave a window, and a running total of those gives the exact counts.
-    """
-    first_day, last_day = settings.period_start.date(), settings.as_of.date()
-    first_snapshot = datetime.combine(first_day, settings.as_of.time())
-    earliest = first_snapshot - timedelta(days=max(windows))
-    time_of_day = first_snapshot - datetime.combine(first_day, datetime.min.time())
-    # On this shifted clock every snapshot is taken at midnight.
-    shifted = F.col("event_at") - F.lit(time_of_day)
+def _snapshot_visits(activity: DataFrame, snapshot_time: datetime) -> DataFrame:
+    """Members' activity by the daily snapshot at or before it, `day`, and at or after, `seen`."""
+    midnight = datetime.combine(snapshot_time.date(), datetime.min.time())
+    shifted = F.col("event_at") - F.lit(snapshot_time - midnight)
     day = shifted.cast("date")
-    between_snapshots = (shifted > day.cast("timestamp_ntz")).cast("int")
-    visits = (
-        scope.dated_links(activity.where(within(F.col("event_at"), earliest, settings.as_of)))
-        .select("contact_id", day.alias("day"), F.date_add(day, between_snapshots).alias("seen"))
-        .distinct()
-        .join(scope.home_members(members, settings).select("contact_id"), "contact_id")
-    )
+    seen = F.date_add(day, (shifted > day.cast("timestamp_ntz")).cast("int"))
+    links = scope.dated_links(activity)
+    return links.select("contact_id", day.alias("day"), seen.alias("seen")).distinct()
+
+
+def _window_changes(visits: DataFrame, windows: Sequence[int], first_day: date) -> DataFrame:
+    """Per window length, a `step` of +1 on the day a member enters it and -1 when they leave."""
     previous = F.lag("day").over(Window.partitionBy("contact_id").orderBy("day", "seen"))
     spans = visits.withColumn("previous", previous).withColumn("days", F.explode(F.lit([*windows])))
     enters = F.greatest("seen", F.date_add("previous", F.col("days") + 1))
@@ -53,19 +45,38 @@ def daily_trailing_active(
         F.struct(F.greatest(on, F.lit(first_day)).alias("report_date"), F.lit(step).alias("step"))
         for on, step in ((enters, 1), (leaves, -1))
     ]
-    changes = (
-        spans.select("days", F.inline(F.array(*steps)))
-        .groupBy("report_date")
-        .agg(*[sum_if(F.col("days") == days, "step").alias(f"change_{days}") for days in windows])
+    return spans.select("days", F.inline(F.array(*steps)))
+
+
+def daily_trailing_active(
+    members: DataFrame, activity: DataFrame, settings: Settings, windows: Sequence[int] = (7, 30)
+) -> DataFrame:
+    """Trailing active home-school members for each day of the year, at the as-of time of day.
+
+    Activity is not copied to every day that it counts for. Each member only reports the days on
+    which they enter and leave a window, and a running total of those gives the exact counts.
+    """
+    first_day, last_day = settings.period_start.date(), settings.as_of.date()
+    earliest = datetime.combine(first_day, settings.as_of.time()) - timedelta(days=max(windows))
+    relevant = activity.where(within(F.col("event_at"), earliest, settings.as_of))
+    home = scope.home_members(members, settings)
+    visits = _snapshot_visits(relevant, settings.as_of).join(home, "contact_id")
+    every_day = (
+        members.sparkSession.tvf.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+        .toDF("report_date")
+        .select("*", F.explode(F.lit([*windows])).alias("days"), F.lit(0).alias("step"))
     )
-    every_day = members.sparkSession.range((last_day - first_day).days + 1).select(
-        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("report_date")
+    return (
+        _window_changes(visits, windows, first_day)
+        .where(F.col("report_date") <= last_day)
+        .unionByName(every_day)
+        .groupBy("days", "report_date")
+        .agg(F.sum("step").alias("change"))
+        .withColumn("active", running_total("change", "report_date", "days"))
+        .groupBy("report_date")
+        .agg(*[sum_if(F.col("days") == n, "active").alias(f"active_{n}d") for n in windows])
+        .orderBy("report_date")
     )
-    counts = [
-        running_total(F.zeroifnull(f"change_{days}"), "report_date").alias(f"active_{days}d")
-        for days in windows
-    ]
-    return every_day.join(changes, "report_date", "left").select("report_date", *counts)
 
 
 def active_member_flows(members: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
@@ -73,33 +84,33 @@ def active_member_flows(members: DataFrame, activity: DataFrame, settings: Setti
 
     All earlier history decides who is new, not only that of the reported months.
     """
-    month = F.col("month")
+    month, one_month = F.col("month"), F.make_ym_interval(months=F.lit(1))
     in_order = Window.partitionBy("contact_id").orderBy(month)
-    gaps = (
+    previous, following = F.lag(month).over(in_order), F.lead(month).over(in_order)
+    arrival = (
+        F.when(previous.isNull(), "first_time")
+        .when(previous + one_month == month, "retained")
+        .otherwise("returned")
+    )
+    departure = F.when(~following.eqNullSafe(month + one_month), "lapsed")
+    moves = [
+        F.struct(during.alias("month"), flow.alias("flow"))
+        for during, flow in ((month, arrival), (month + one_month, departure))
+    ]
+    flows = (
         scope.active_months(activity.where(scope.is_past(settings)))
         .join(scope.home_members(members, settings), "contact_id")
-        .withColumn("gap", month_number(month) - month_number(F.lag(month).over(in_order)))
-    )
-    gap = F.col("gap")
-    monthly = gaps.groupBy(month).agg(
-        F.count("*").alias("active_members"),
-        F.count_if(gap.isNull()).alias("first_time"),
-        F.count_if(gap == 1).alias("retained"),
-        F.count_if(gap > 1).alias("returned"),
-    )
-    first_month = month_bucket(wall_clock(settings.period_start))
-    one_month = F.make_ym_interval(months=F.lit(1))
-    months = F.sequence(F.add_months(first_month, -1), F.lit(settings.as_of.date()), one_month)
-    every_month = members.sparkSession.tvf.explode(months).select(
-        month_bucket(F.col("col")).alias("month")
-    )
-    active_before = F.lag("active_members").over(Window.orderBy(month))
-    return (
-        every_month.join(monthly, "month", "left")
-        .fillna(0)
-        .withColumn("lapsed", active_before - F.col("retained"))
-        .where(month >= first_month)
+        .select(F.array(*moves).alias("moves"))
+        .select(F.inline("moves"))
+        .groupBy(month)
+        .agg(
+            F.count_if(F.col("flow") != "lapsed").alias("active_members"),
+            *[F.count_if(F.col("flow") == flow).alias(flow) for flow in FLOWS],
+        )
     )
+    first, last = (month_bucket(wall_clock(end)) for end in (settings.period_start, settings.as_of))
+    every_month = members.sparkSession.tvf.explode(F.sequence(first, last, one_month)).toDF("month")
+    return every_month.join(flows, "month", "left").fillna(0).orderBy(month)
 
 
 def cohort_retention(members: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:

@@ -40,3 +40,9 @@ def test_a_loaded_export_takes_the_place_of_the_raw_one(run, store, example_dir,
     assert run("refresh", *options, "--steps", "experts", "--strict") == 1
     assert run("refresh", *options, "--steps", "experts") == 0
     assert rows_of(store.expert_bookings.read(), "unique_id") == bag([("good",)])
+
+
+def test_impossible_settings_are_a_usage_error(run, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("report", "--window-days", "0")
+    assert "window_days must be at least 1" in capsys.readouterr().err

@@ -112,9 +112,11 @@ def test_a_named_run_resumes_at_the_step_that_died(spark, store, example, exampl
     assert rows_of(monthly.row_counts(store)) == bag(
         [("expert_bookings", 4, None), ("member_dim", 7, None), ("activity", 0, 0)]
     )
-    assert monthly.refresh_mart(store, example, DEFAULTS, run_id="june") == ["activity", "kpis"]
+    later = replace(DEFAULTS, as_of=at("2026-06-30 15:00"))
+    assert monthly.refresh_mart(store, example, later, run_id="june") == ["activity", "kpis"]
     assert rows_of(store.activity.read()) == rows_of(Mart(example, DEFAULTS).activity)
-    assert monthly.refresh_mart(store, example, DEFAULTS, run_id="june") == []
+    assert monthly.refresh_mart(store, example, later, run_id="june") == []
+    assert monthly.refresh_mart(store, example, DEFAULTS, run_id="june") == ["kpis"]
     assert monthly.refresh_mart(store, example, DEFAULTS, run_id="again") == list(monthly.STEPS)
 
 
