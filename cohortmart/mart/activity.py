@@ -37,8 +37,9 @@ def match_candidates(
     Args:
         addresses: `Feeds.addresses`, in which hot addresses are found more cheaply.
     """
-    by_address = owners.withColumnRenamed("email", "booker_email_norm")
-    return lookup_join(candidates, by_address, "booker_email_norm", how, sample_from=addresses)
+    key, varied = "booker_email_norm", ["source_record_id", "event_at"]
+    by_address = owners.withColumnRenamed("email", key)
+    return lookup_join(candidates, by_address, key, how, sample_from=addresses, spread_by=varied)
 
 
 def link_candidates(

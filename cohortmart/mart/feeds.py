@@ -36,7 +36,7 @@ EMAIL_COLUMNS = {
 def attach_event_time(registrations: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the event's `starts_at`. Registrations for events that the calendar lacks drop out."""
     events = calendar.withColumnRenamed("id", "event_id")
-    return lookup_join(registrations, events, "event_id", "inner")
+    return lookup_join(registrations, events, "event_id", "inner", spread_by=["attendee_id"])
 
 
 def _conform(bookings: DataFrame, source: str, record_id: Column) -> DataFrame:
@@ -77,6 +77,12 @@ class Feeds:
     registrations: DataFrame | None = None
     calendar: DataFrame | None = None
 
+    @property
+    def sources(self) -> list[str]:
+        """The `source_system` values of the feeds that are present."""
+        given = {ADVISING: self.bookings, EXPERTS: self.expert_bookings, EVENTS: self.registrations}
+        return [source for source, rows in given.items() if rows is not None]
+
     def candidates(self) -> DataFrame:
         """Every row of the feeds, whether or not the session took place."""
         parts = []

@@ -6,7 +6,7 @@ Settling each address on one member first turns that into a many-to-one join wit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmart.functions.text import normalize_email
@@ -55,7 +55,8 @@ def member_email_lookup(members: DataFrame) -> DataFrame:
     )
 
 
-def with_booking_member(bookings: DataFrame, owners: DataFrame) -> DataFrame:
-    """The advising or expert bookings, every version, whose `booker_email` names a member."""
-    addressed = bookings.withColumn("email", normalize_email("booker_email"))
-    return lookup_join(addressed, owners, "email", "inner")
+def member_bookings(bookings: DataFrame, owners: DataFrame, *columns: Column | str) -> DataFrame:
+    """The member and these columns of each advising or expert booking row that matches someone."""
+    addressed = bookings.select(normalize_email("booker_email").alias("email"), *columns)
+    linked = lookup_join(addressed, owners, "email", "inner")
+    return linked.select("contact_id", *addressed.drop("email").columns)

@@ -23,7 +23,7 @@ from cohortmart.models.logistic import with_probability
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
 from cohortmart.operators.sets import union_all
-from cohortmart.sources.scratch import materialize, reusable
+from cohortmart.sources.scratch import materialize, materialize_measuring, reusable
 
 ALIAS = ["email", "name"]
 CLUE = ["clue", "kind"]
@@ -51,38 +51,52 @@ def link_unmatched_by_name(
             _name_key("booker_name").alias("name"),
         )
     )
+    aliases, profiles = reusable(_aliases(records, members)), materialize(_profiles(members))
+    pairs = materialize(_compare(reusable(_nominate(aliases, profiles)), profiles))
+    known = F.isnotnull("student_id")
+    correct = (F.col("contact_id") == F.col("student_id")).cast("int")
+    examples = pairs.where(known).withColumn("correct", correct)
+    scored = with_probability(pairs.where(~known), examples, "correct", FEATURES)
+    best = top_row(scored, ALIAS, [F.desc("probability"), "contact_id"])
+    links = _with_confidence(best, unknown_aliases=aliases.where(~known).count())
+    likely = links.where(F.col("confidence") >= min_confidence)
+    return lookup_join(records.where(~known), likely, ALIAS, "inner").select(
+        "event_key", "email", "booker_name", "contact_id", "confidence"
+    )
+
+
+def _aliases(records: DataFrame, members: DataFrame) -> DataFrame:
+    """Each alias with its member, if it is linked, and the terms between which it was used."""
     term = term_ordinal(term_at(F.col("event_at")))
     aliases = records.groupBy(*ALIAS, "student_id").agg(
         F.min(term).alias("from_term"), F.max(term).alias("to_term")
     )
     # The link of an address that several members list says nothing about who used it.
     shared = member_email_lookup(members).where(F.col("claimants") > 1).select("email")
-    aliases = reusable(lookup_join(aliases, shared, "email", "left_anti", sample_from=records))
-    profiles = materialize(
-        members.select(
-            "contact_id",
-            *MEMBER_EMAILS,
-            _name_key("full_name").alias("name"),
-            term_ordinal(term_sort_key(F.col("first_term"))).alias("from_term"),
-            term_ordinal(term_sort_key(F.col("last_term"))).alias("to_term"),
-        )
-    )
+    return lookup_join(aliases, shared, "email", "left_anti", sample_from=records)
 
-    pairs = materialize(_compare(reusable(_nominate(aliases, profiles)), profiles))
-    known = F.isnotnull("student_id")
-    correct = (F.col("contact_id") == F.col("student_id")).cast("int")
-    examples = pairs.where(known).withColumn("correct", correct)
-    scored = with_probability(pairs.where(~known), examples, "correct", FEATURES)
-    best = (
-        top_row(scored, ALIAS, [F.desc("probability"), "contact_id"])
-        .where(F.col("probability") >= min_confidence)
-        .select(*ALIAS, "contact_id", F.col("probability").alias("confidence"))
-    )
-    return lookup_join(records.where(~known), best, ALIAS, "inner").select(
-        "event_key", "email", "booker_name", "contact_id", "confidence"
+
+def _profiles(members: DataFrame) -> DataFrame:
+    """Each member's addresses, name and first and last term, in the form that aliases have."""
+    return members.select(
+        "contact_id",
+        *MEMBER_EMAILS,
+        _name_key("full_name").alias("name"),
+        term_ordinal(term_sort_key(F.col("first_term"))).alias("from_term"),
+        term_ordinal(term_sort_key(F.col("last_term"))).alias("to_term"),
     )
 
 
+def _with_confidence(best: DataFrame, unknown_aliases: int) -> DataFrame:
+    """Correct probabilities for the true share of guests, which in training is one half."""
+    probability = F.col("probability")
+    best = best.select(*ALIAS, "contact_id", probability)
+    best, expected_members = materialize_measuring(best, F.zeroifnull(F.sum(probability)))
+    member_share = (expected_members + 1) / (unknown_aliases + 2)
+    as_member, as_guest = probability * member_share, (1 - probability) * (1 - member_share)
+    return best.withColumn("confidence", as_member / (as_member + as_guest))
+
+
 def _name_key(name: str) -> Column:
     """The letters of a name's words in lower case, whichever word came first; '' for no name."""
     words = F.regexp_extract_all(F.lower(name), F.lit(r"\p{L}+"), 0)
@@ -146,7 +160,8 @@ def _nominate(aliases: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _edits(a: Column, b: Column) -> Column:
     """The edit distance of two texts, counted up to one more than NEAR_EDITS."""
-    return F.pmod(F.levenshtein(a, b, NEAR_EDITS), F.lit(NEAR_EDITS + 2))
+    distance = F.levenshtein(a, b, NEAR_EDITS)
+    return F.when(distance < 0, NEAR_EDITS + 1).otherwise(distance)
 
 
 def _compare(nominations: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def route_agenda_to_vertical(expert_raw: DataFrame, cutoff: datetime) -> DataFra
             F.max(F.struct(START, "agenda"))["agenda"].alias("agenda"),
         )
     )
-    labelled = requests.where(F.isnotnull("vertical"))
+    labelled = requests.select("unique_id", "vertical", "agenda").dropna()
     others = lookup_join(labelled, scored.select("unique_id"), "unique_id", "left_anti")
     examples = materialize(others.select("vertical", words.alias("words")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortmart.functions.periods import wall_clock
 from cohortmart.functions.text import blank_to_null, fold, or_label
-from cohortmart.mart.identity import with_booking_member
+from cohortmart.mart.identity import member_bookings
 from cohortmart.mart.members import enrolments
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
@@ -34,11 +34,9 @@ def recommend_experts(
 ) -> DataFrame:
     """For each member with bookings before `cutoff`, the `n` best experts new to them, in order."""
     earlier = expert_bookings.where(F.col("starting_at") < wall_clock(cutoff))
-    history = materialize(
-        with_booking_member(earlier.where(F.isnotnull("expert")), owners)
-        .select("contact_id", "expert", blank_to_null(fold("expert_vertical")).alias("vertical"))
-        .distinct()
-    )
+    vertical = blank_to_null(fold("expert_vertical")).alias("vertical")
+    booked = member_bookings(earlier.where(F.isnotnull("expert")), owners, "expert", vertical)
+    history = materialize(booked.distinct())
     met = history.select("contact_id", "expert").distinct()
     shelves = materialize(_shelves(history, met))
     seen = materialize(_seen_places(met, shelves))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmart.mart.identity import email_claims, with_booking_member
+from cohortmart.mart.identity import email_claims, member_bookings
 from cohortmart.mart.members import team_rows
 from cohortmart.operators.graphs import connected_components, nearest_sources
 from cohortmart.operators.joins import lookup_join
@@ -57,7 +57,7 @@ def expert_network_rank(expert_bookings: DataFrame, owners: DataFrame) -> DataFr
     """The PageRank of every member and expert, with edges weighted by distinct bookings."""
     bookings = expert_bookings.dropna(subset=["unique_id", "expert"])
     edges = (
-        with_booking_member(bookings, owners)
+        member_bookings(bookings, owners, "expert", "unique_id")
         .groupBy("contact_id", "expert")
         .agg(F.count_distinct("unique_id"))
     )

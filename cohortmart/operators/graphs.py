@@ -35,10 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = store(edges.toDF("a", "b"))
     merges = []
     while remaining:
-        ends = F.array("a", "b")
-        around = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
-        lowest = F.min(F.struct(F.xxhash64("other", F.lit(len(merges))), "other"))
-        merge = materialize(around.groupBy("node").agg(lowest["other"].alias("component")))
+        seed = F.lit(len(merges))
+        hashed = [F.struct(F.xxhash64(end, seed), F.col(end).alias("id")) for end in ("a", "b")]
+        touching = edges.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node")
+        merge = materialize(touching.agg(F.min(F.least(*hashed))["id"].alias("component")))
         merges.append(merge)
         moved = lookup_join(edges, merge.toDF("a", "new_a"), "a", "inner")
         moved = lookup_join(moved, merge.toDF("b", "new_b"), "b", "inner", sample_from=edges)

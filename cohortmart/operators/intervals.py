@@ -91,7 +91,11 @@ def _span_blocks(lo: Column, hi: Column, level: int) -> list[Column]:
 
 
 def _in_blocks(rows: DataFrame, levels: int, asking: bool) -> DataFrame:
-    """Repeat each piece, or each range that is `asking`, for every block in which it can meet."""
+    """Repeat each piece, or each range that is `asking`, for every block in which it can meet.
+
+    In `covering` blocks a piece is the span and a range is its first position. In the others a
+    range, less its first position, is the span and a piece is its first position.
+    """
     lo, hi = F.col("lo"), F.col("hi")
     blocks = []
     for level in range(levels):
@@ -115,7 +119,7 @@ def _items_per_range(ranges: DataFrame, pieces: DataFrame) -> DataFrame:
         .groupBy(BLOCK)
         .agg(F.collect_list("item").alias("least"))
     )
-    met = lookup_join(ranges, counts.join(least, BLOCK), BLOCK, "inner")
+    met = lookup_join(ranges, materialize(counts.join(least, BLOCK)), BLOCK, "inner")
     corrected = met.unionByName(_repeats(ranges, pieces), allowMissingColumns=True)
     candidates = F.array_distinct(F.flatten(F.collect_list("least")))
     return corrected.groupBy(RANGE).agg(

@@ -28,6 +28,7 @@ def lookup_join(
     keys: str | Sequence[str],
     how: str = "left",
     sample_from: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed or null, to a lookup with one row per key.
 
@@ -39,6 +40,8 @@ def lookup_join(
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         sample_from: The rows that the facts' keys come from, if those are cheaper to examine.
+        spread_by: The columns whose values deal out a hot key's rows. By default these are all of
+            the facts' columns, none of which can then be pruned from the scan.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep the copies made of hot lookup rows")
@@ -52,24 +55,27 @@ def lookup_join(
     hot = _hot_keys(origin, keys)
     if hot is None:
         return facts.join(lookup.hint("merge"), keys, how)
-    return _salted_join(facts, lookup, keys, how, hot)
+    dealt, copied = _salted(facts, lookup, keys, hot, spread_by or facts.columns)
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame
-) -> DataFrame:
+def _salted(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each fact with one `_salt` of its key, and each lookup row with every one."""
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
 
     def with_pieces(df: DataFrame) -> DataFrame:
         hashed = df.withColumn("_key_hash", key_hash)
         return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
 
-    pieces = F.coalesce("_pieces", F.lit(1))
-    # The partition id also separates exact copies of a row, which a hash of the row would not,
-    # and a retried task repeats it, which a random number would not.
-    dealt = with_pieces(facts).withColumn("_salt", F.spark_partition_id() % pieces)
-    copied = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    last_salt = F.zeroifnull(F.col("_pieces") - 1)
+    # The partition id separates exact copies of a row. A retried task repeats this number, as it
+    # must for no row to be lost or doubled; a random one would change with the order of the rows.
+    draw = F.hash(*spread_by, F.spark_partition_id())
+    dealt = with_pieces(facts).withColumn("_salt", F.zeroifnull(F.pmod(draw, "_pieces")))
+    copied = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return dealt.drop("_pieces"), copied.drop("_pieces")
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:

@@ -57,8 +57,9 @@ def merge_closed_year_changes(store: MartStore, expert_raw: DataFrame, settings:
 
     incoming = reusable(accepted.where(F.isnotnull("unique_id")).distinct())
     ids = incoming.select("unique_id").distinct()
-    replaced = lookup_join(store.expert_bookings.read(), ids, "unique_id", "left_semi")
-    touched = replaced.unionByName(incoming).select("academic_year").distinct()
+    labels = store.expert_bookings.read().select("unique_id", "academic_year")
+    replaced = lookup_join(labels, ids, "unique_id", "left_semi")
+    touched = replaced.select("academic_year").union(incoming.select("academic_year")).distinct()
     years = [row.academic_year for row in touched.collect()]
     kept = lookup_join(store.expert_bookings.read(years), ids, "unique_id", "left_anti")
     store.expert_bookings.replace_slices(years, kept.unionByName(incoming))

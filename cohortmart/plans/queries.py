@@ -78,12 +78,16 @@ def expert_activity(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def build_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored fact table after rebuilding it from all three feeds."""
-    return _trial_run(RawTables(spark, data_dir), settings, monthly.LOADS).activity.read()
+    mart, store = open_mart(spark, data_dir, settings), MartStore.in_scratch(spark)
+    steps.load_activity(store, mart.feeds(), mart.members, settings.strict)
+    return store.activity.read()
 
 
 def kpi_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All seven KPIs from the stored dimension and fact table."""
-    store = _trial_run(RawTables(spark, data_dir), settings, monthly.LOADS)
+    mart, store = open_mart(spark, data_dir, settings), MartStore.in_scratch(spark)
+    steps.rebuild_members(store, mart.raw["roster"], settings.strict)
+    steps.load_activity(store, mart.feeds(), store.member_dim.read(), settings.strict)
     return steps.stored_kpi_report(store, settings)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cohortmart.mart import experts, members
 from cohortmart.mart.activity import build_activity
-from cohortmart.mart.feeds import SOURCES, open_feeds
+from cohortmart.mart.feeds import SOURCES, Feeds, open_feeds
 from cohortmart.mart.identity import email_owners
 from cohortmart.operators.validation import RejectedRowsError
 from cohortmart.plans.store import MartStore
@@ -76,21 +76,32 @@ def rebuild_members(
     store.member_dim.overwrite(members.build_member_dim(roster), mark)
 
 
-def reload_activity(
+def load_activity(
     store: MartStore,
-    raw: RawTables,
-    sources: Sequence[str] = SOURCES,
+    feeds: Feeds,
+    member_dim: DataFrame,
     strict: bool = False,
     mark: Mark | None = None,
 ) -> None:
-    """Replace the facts of these feeds together, linked to the stored dimension.
+    """Replace the facts of these feeds together, linked to these members.
 
     Records that have vanished from a feed vanish from the table. Other sources keep their rows.
     """
+    store.quarantine("activity", feeds.rejected(), strict, feeds.sources)
+    facts = build_activity(feeds, email_owners(member_dim))
+    store.activity.replace_slices(feeds.sources, facts, mark)
+
+
+def reload_activity(
+    store: MartStore,
+    raw: RawTables,
+    sources: Sequence[str] = SOURCES,
+    strict: bool = False,
+    mark: Mark | None = None,
+) -> None:
+    """`load_activity` for these sources, with the mart's stored expert bookings and members."""
     feeds = open_feeds(raw, store.expert_bookings.read, sources)
-    store.quarantine("activity", feeds.rejected(), strict, sources)
-    facts = build_activity(feeds, email_owners(store.member_dim.read()))
-    store.activity.replace_slices(sources, facts, mark)
+    load_activity(store, feeds, store.member_dim.read(), strict, mark)
 
 
 def stored_kpi_report(store: MartStore, settings: Settings) -> DataFrame:

@@ -94,7 +94,7 @@ def feed_reconciliation(
 ) -> DataFrame:
     """Per feed, where its rows go: without an id, unusable, merged into another row, or loaded."""
     events = calendar.select(F.col("id").alias("event_id"), F.lit(True).alias("known"))
-    tickets = lookup_join(registrations, events, "event_id")
+    tickets = lookup_join(registrations.select("event_id", "attendee_id"), events, "event_id")
     known_term = term_sort_key(F.col("lab_term")).isNotNull()
     return union_all(
         [

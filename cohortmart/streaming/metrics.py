@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortmart.functions.periods import month_bucket
 from cohortmart.mart.activity import BEST_MATCH, event_key, match_candidates
 from cohortmart.mart.feeds import ADVISING, Feeds, attach_event_time
-from cohortmart.mart.identity import email_owners, with_booking_member
+from cohortmart.mart.identity import email_owners, member_bookings
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.spells import with_spell_start
 from cohortmart.plans.store import MartStore
@@ -210,8 +210,7 @@ def stream_active_spells(
     def write(batch: DataFrame, mark: Mark) -> None:
         if visits.has(mark):
             return
-        linked = with_booking_member(batch, owners).select(visit.names)
-        with temporary(linked.distinct()) as arrived:
+        with temporary(member_bookings(batch, owners, "id", "event_at").distinct()) as arrived:
             if not spells.has(mark):
                 rebuild(arrived, mark)
             visits.append(arrived, mark)

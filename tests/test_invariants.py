@@ -72,7 +72,7 @@ def test_member_activity_is_the_linked_part_of_the_facts(mart):
     assert rows_of(mart.member_activity) == rows_of(linked, *mart.member_activity.columns)
 
 
-def test_the_activity_kpis_read_no_names_and_only_the_current_export_year(spark, example_dir):
+def test_activity_kpis_read_no_names_and_only_this_years_export(spark, example_dir, either_plan):
     plan = plan_of(queries.monthly_active_members(spark, example_dir))
     scanned = " ".join(re.findall(r"ReadSchema: .*", plan))
     for unused in ("booker:", "created_at", "agenda", "question", "student_name"):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmart.mart.identity import with_booking_member
+from cohortmart.mart.identity import member_bookings
 from cohortmart.mart.views import open_mart
 from cohortmart.matching import queries as matching
 from cohortmart.matching.names import link_unmatched_by_name
@@ -154,8 +154,8 @@ def test_equal_usage_shares_a_segment_and_no_segment_is_wasted(spark, distinct):
 def experts_by_member(mart):
     """Each member's experts before the new year, and from then on."""
     history, later = defaultdict(set), defaultdict(set)
-    linked = with_booking_member(mart.expert_bookings, mart.owners)
-    for member, expert, time in linked.select("contact_id", "expert", "starting_at").collect():
+    linked = member_bookings(mart.expert_bookings, mart.owners, "expert", "starting_at")
+    for member, expert, time in linked.collect():
         if expert is not None and time:
             (history if time < NEW_YEAR else later)[member].add(expert)
     return history, later

@@ -42,12 +42,16 @@ def test_lookup_join_equals_a_plain_join(spark, either_plan, how):
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_lookup_join_spreads_exact_copies_of_a_hot_row(spark, large_plans, hot_key):
+@pytest.mark.parametrize("exact_copies", [False, True])
+def test_lookup_join_spreads_a_hot_key(spark, large_plans, hot_key, exact_copies):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
-    facts = spark.range(90_000, numPartitions=64).select(key.alias("id"))
-    lookup = spark.range(90_000).groupBy("id").agg(F.count("*").alias("value"))
+    if exact_copies:
+        facts = spark.range(90_000, numPartitions=64).select(key.alias("key"))
+    else:
+        facts = spark.range(90_000, numPartitions=1).withColumn("key", key)
+    lookup = spark.range(90_000).groupBy(F.col("id").alias("key")).count()
     with configured(spark, NOT_ADAPTIVE | {"spark.sql.shuffle.partitions": "16"}):
-        joined = lookup_join(facts, lookup, "id").where(F.zeroifnull("value") < 2)
+        joined = lookup_join(facts, lookup, "key").where(F.zeroifnull("count") < 2)
         assert largest_partition(joined) < 15_000
 
 
