@@ -28,28 +28,32 @@ def _show(df: DataFrame) -> None:
     df.orderBy(df.columns).show(SHOWN_ROWS, truncate=False)
 
 
+def _inputs(store: MartStore, folder: str) -> RawTables:
+    loaded = {"expert_raw": store.expert_raw.read()} if store.expert_raw.exists() else {}
+    return RawTables(store.spark, folder, verify_layout=True, **loaded)
+
+
 def init(spark: SparkSession, args: argparse.Namespace) -> int:
     """Start a mart from the expert bookings of earlier years, which no export holds any more."""
-    table = MartStore(spark, args.mart).expert_bookings
-    if table.exists():
-        logger.error("%s exists already and was left as it is", table.path)
+    store = MartStore(spark, args.mart)
+    if store.expert_bookings.exists():
+        logger.error("%s exists already and was left as it is", store.expert_bookings.path)
         return 1
-    table.overwrite(RawTables(spark, args.raw)["expert_bookings"])
+    store.expert_bookings.overwrite(_inputs(store, args.raw)["expert_bookings"])
     return 0
 
 
 def load_export(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a folder of CSV files of expert bookings. Later runs use it as their export."""
+    store = MartStore(spark, args.mart)
+    if args.merge and not store.expert_raw.exists():
+        logger.error("load a complete export before merging a partial one")
+        return 1
     load = merges.merge_expert_export if args.merge else steps.load_expert_export
-    load(MartStore(spark, args.mart), read_export_files(spark, args.csv), args.strict)
+    load(store, read_export_files(spark, args.csv), args.strict)
     return 0
 
 
-def _inputs(store: MartStore, folder: str) -> RawTables:
-    loaded = {"expert_raw": store.expert_raw.read()} if store.expert_raw.exists() else {}
-    return RawTables(store.spark, folder, **loaded)
-
-
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the values that would fail a strict run, and exit with 1 if there are any."""
     store = MartStore(spark, args.mart)

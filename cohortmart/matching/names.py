@@ -51,7 +51,7 @@ def link_unmatched_by_name(
             _name_key("booker_name").alias("name"),
         )
     )
-    aliases, profiles = reusable(_aliases(records, members)), materialize(_profiles(members))
+    aliases, profiles = materialize(_aliases(records, members)), materialize(_profiles(members))
     pairs = materialize(_compare(reusable(_nominate(aliases, profiles)), profiles))
     known = F.isnotnull("student_id")
     correct = (F.col("contact_id") == F.col("student_id")).cast("int")

@@ -9,6 +9,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmart.functions.numbers import sum_if, sum_or_zero
+from cohortmart.sources.scratch import materialize
+
 # Hashing fixes the size of a model, however many categories the data has.
 HASHED_FEATURES = 256
 # The ridge penalty is that of a prior, so it fades as examples accumulate.
@@ -20,17 +23,20 @@ def with_probability(
 ) -> DataFrame:
     """Add to `rows` the `probability` that `label` is 1, as learned from `examples` alone.
 
-    Text and boolean features are categories, and a null feature counts for nothing. Newton's
-    method needs only a few passes over the examples, which should be cheap to read again. Without
-    examples of both outcomes, every row gets the smoothed base rate.
+    Text and boolean features are categories, and a null feature counts for nothing. Equal examples
+    are merged into one with a weight, so the passes of the fit read far less than the examples.
+    Without examples of both outcomes, every row gets the smoothed base rate.
     """
-    total, positives = examples.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    examples = materialize(examples.groupBy(label, *features).count())
+    counts = sum_or_zero("count"), sum_if(F.col(label) == 1, "count")
+    total, positives = examples.agg(*counts).first()
     if positives in (0, total):
         return rows.withColumn("probability", F.lit((positives + 1) / (total + 2)))
     hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol=label,
+        weightCol="count",
         predictionCol="probability",
         regParam=PRIOR_PRECISION / (positives * (1 - positives / total)),
         tol=1e-3,

@@ -41,6 +41,12 @@ class MartStore:
         """An empty mart that lasts as long as the application, for a run that is not to be kept."""
         return cls(spark, new_scratch_folder(spark))
 
+    def create_views(self) -> None:
+        """Let `spark.sql` see the tables, as they are now, under their own names."""
+        for name, table in vars(self).items():
+            if isinstance(table, StoredTable):
+                table.read().createOrReplaceTempView(name)
+
     def table(self, name: str, schema: StructType, **layout) -> StoredTable:
         """A table of this mart; `layout` is as for `StoredTable`."""
         return StoredTable(self.spark, f"{self.root}/{name}", schema, **layout)

@@ -15,11 +15,22 @@ class RawTables:
     A table is read from `<folder>/<name>.parquet`, a file or a folder of files, when it is first
     needed. The expert export may instead be a folder `<folder>/expert_export` of CSV files. A
     table that lives elsewhere, in a catalog or behind JDBC, is passed in as a DataFrame.
+
+    Args:
+        verify_layout: Fail if a table's files lack a declared column, which would otherwise read
+            as null. This costs one small job per table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        verify_layout: bool = False,
+        **tables: DataFrame,
+    ):
         self.spark = spark
         self._folder = folder
+        self._verify_layout = verify_layout
         self._tables = {name: conform(df, RAW_TABLES[name]) for name, df in tables.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -33,4 +44,6 @@ class RawTables:
         path = f"{self._folder}/{name}"
         if name == "expert_export" and files.exists(self.spark, path):
             return read_export_files(self.spark, path)
+        if self._verify_layout:
+            return conform(self.spark.read.parquet(f"{path}.parquet"), RAW_TABLES[name])
         return self.spark.read.schema(RAW_TABLES[name]).parquet(f"{path}.parquet")

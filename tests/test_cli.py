@@ -34,7 +34,8 @@ def test_a_loaded_export_takes_the_place_of_the_raw_one(run, store, example_dir,
     (tmp_path / "csv" / "export.csv").write_text("\n".join(map(csv_record, rows)))
     options = ["--raw", example_dir, *AS_OF]
 
-    assert run("load-export", "--csv", str(tmp_path / "csv")) == 0
+    load = ["load-export", "--csv", str(tmp_path / "csv")]
+    assert [run(*load, "--merge"), run(*load), run(*load, "--merge")] == [1, 0, 0]
     assert run("check", *options) == 1
     assert "soon" in capsys.readouterr().out
     assert run("refresh", *options, "--steps", "experts", "--strict") == 1
@@ -42,6 +43,14 @@ def test_a_loaded_export_takes_the_place_of_the_raw_one(run, store, example_dir,
     assert rows_of(store.expert_bookings.read(), "unique_id") == bag([("good",)])
 
 
+def test_a_renamed_input_column_stops_the_run(run, store, example, tmp_path, caplog):
+    renamed = example["roster"].withColumnRenamed("school_affiliation_1", "school")
+    renamed.write.parquet(str(tmp_path / "roster.parquet"))
+    assert run("refresh", "--raw", str(tmp_path), "--steps", "members") == 1
+    assert "school_affiliation_1" in caplog.text
+    assert not store.member_dim.exists()
+
+
 def test_impossible_settings_are_a_usage_error(run, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("report", "--window-days", "0")

@@ -13,7 +13,7 @@ from cohortmart.quality.loads import find_load_blockers
 from cohortmart.settings import DEFAULTS
 from cohortmart.sources.raw import RawTables
 from cohortmart.sources.schemas import ACTIVITY, RAW_TABLES
-from tests.support import at, bag, frame, rows_of
+from tests.support import at, bag, frame, plan_of, rows_of
 from tests.worked_example import ADA, LAW, TABLES, enrolment, exported
 
 STRICT = replace(DEFAULTS, strict=True)
@@ -71,6 +71,17 @@ def test_a_run_stores_what_the_views_show_and_can_be_repeated(store, example):
     assert contents(store) == first
 
 
+def test_stored_facts_can_be_queried_in_sql_and_skipped_by_time(spark, store, example):
+    monthly.refresh_mart(store, example, DEFAULTS, monthly.LOADS)
+    store.create_views()
+    linked = spark.sql("SELECT count(*) FROM activity JOIN member_dim ON student_id = contact_id")
+    assert linked.collect() == [(11,)]
+    assert "GreaterThanOrEqual(event_at," in plan_of(steps.stored_kpi_report(store, DEFAULTS))
+    for file in store.activity.read().inputFiles():
+        times = [row.event_at for row in spark.read.parquet(file).collect()]
+        assert times == sorted(times)
+
+
 def test_chosen_steps_run_in_the_fixed_order_and_open_only_their_tables(spark, store, example):
     before = contents(store)
     assert monthly.refresh_mart(store, RawTables(spark), DEFAULTS, []) == []
