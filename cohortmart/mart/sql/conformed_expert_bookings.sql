@@ -7,7 +7,6 @@ SELECT
     try_cast(graduation_year AS INTEGER), venture_name, short_venture_description, agenda,
     full_name_from_expert_from_slot, primary_vertical_from_expert_from_slot,
     university_affiliation_from_expert_2_from_slot, expert_type_from_expert_from_slot,
-    created, start_local_from_slot, round(date_diff('second', start_time, end_time) / 60)::INTEGER,
-    location_from_slot, academic_year
+    created, start_local_from_slot, try_cast(minutes AS INTEGER), location_from_slot, academic_year
 FROM screened_expert_rows
 WHERE NOT rejected

@@ -17,6 +17,8 @@ SELECT
     (closing_year - 1) || '-' || closing_year AS academic_year,
     NOT regexp_full_match(coalesce(graduation_year, ''), '( *[+-]?\d{1,9} *)?') AS bad_year,
     timed AND start_time IS NULL AS bad_start,
-    timed AND end_time IS NULL AS bad_end,
+    round(date_diff('second', start_time, end_time) / 60) AS minutes,
+    (timed AND end_time IS NULL) OR (minutes IS NOT NULL AND try_cast(minutes AS INTEGER) IS NULL)
+        AS bad_end,
     bad_year OR bad_start OR bad_end AS rejected
 FROM converted

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortmart.functions.periods import within
 from cohortmart.mart.activity import build_activity, member_activity
 from cohortmart.mart.experts import with_year_reloaded
 from cohortmart.mart.feeds import SOURCES, Feeds, open_feeds
@@ -51,6 +54,17 @@ class Mart:
         """The linked facts, in the few columns that most reports need."""
         return member_activity(self.feeds(), self.owners)
 
+    def member_activity_since(self, first: datetime) -> DataFrame:
+        """The rows of `member_activity` from that moment to the as-of time.
+
+        A booking's time is known only once its winning version is. But all versions of a ticket
+        share their event's time, so tickets for other events are dropped before they are linked.
+        """
+        span = first, self.settings.as_of
+        calendar = self.raw["calendar"].where(within(F.col("starts_at"), *span))
+        linked = member_activity(replace(self.feeds(), calendar=calendar), self.owners)
+        return linked.where(within(F.col("event_at"), *span))
+
     def feeds(self, sources: Collection[str] = SOURCES) -> Feeds:
         """The feeds of these source systems."""
         return open_feeds(self.raw, lambda: self.expert_bookings, sources)

@@ -21,9 +21,8 @@ def teammate_hops_to_active(
 ) -> DataFrame:
     """Each member's nearest recently active member along chains of teammates."""
     mart = open_mart(spark, data_dir, settings)
-    return connections.teammate_hops_to_active(
-        mart.raw["roster"], mart.members, mart.member_activity, settings
-    )
+    activity = mart.member_activity_since(settings.window_start)
+    return connections.teammate_hops_to_active(mart.raw["roster"], mart.members, activity, settings)
 
 
 def expert_network_rank(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmart.mart.activity import member_activity
@@ -45,7 +47,8 @@ def monthly_active_members(
 ) -> DataFrame:
     """Distinct active home-school members in each month of the year so far."""
     mart = open_mart(spark, data_dir, settings)
-    return kpis.monthly_active_members(mart.members, mart.member_activity, settings)
+    activity = mart.member_activity_since(settings.period_start)
+    return kpis.monthly_active_members(mart.members, activity, settings)
 
 
 def trailing_active_members(
@@ -53,7 +56,8 @@ def trailing_active_members(
 ) -> DataFrame:
     """The number of home-school members active in the trailing window."""
     mart = open_mart(spark, data_dir, settings)
-    return kpis.trailing_active_members(mart.members, mart.member_activity, settings)
+    activity = mart.member_activity_since(settings.window_start)
+    return kpis.trailing_active_members(mart.members, activity, settings)
 
 
 def cohort_activation(
@@ -83,7 +87,9 @@ def daily_trailing_active(
 ) -> DataFrame:
     """Members active in the last 7 and 30 days, for every day of the year so far."""
     mart = open_mart(spark, data_dir, settings)
-    return trends.daily_trailing_active(mart.members, mart.member_activity, settings)
+    look_back = timedelta(days=max(trends.TRAILING_WINDOWS) + 1)
+    activity = mart.member_activity_since(settings.period_start - look_back)
+    return trends.daily_trailing_active(mart.members, activity, settings)
 
 
 def active_member_flows(
@@ -132,7 +138,8 @@ def dormant_members(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def source_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Current members by the combination of advising, experts and events that they use."""
     mart = open_mart(spark, data_dir, settings)
-    return engagement.source_overlap(mart.members, mart.member_activity, settings)
+    activity = mart.member_activity_since(settings.period_start)
+    return engagement.source_overlap(mart.members, activity, settings)
 
 
 def demographic_participation(
@@ -140,7 +147,8 @@ def demographic_participation(
 ) -> DataFrame:
     """Participation across school, gender and ethnicity, in every combination."""
     mart = open_mart(spark, data_dir, settings)
-    return engagement.demographic_participation(mart.members, mart.member_activity, settings)
+    activity = mart.member_activity_since(settings.period_start)
+    return engagement.demographic_participation(mart.members, activity, settings)
 
 
 def event_to_expert_funnel(
@@ -185,7 +193,8 @@ def activity_team_at_time(
 def team_engagement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This year's teams, ranked by how much their members use the programme."""
     mart = open_mart(spark, data_dir, settings)
-    return teams.team_engagement(mart.raw["roster"], mart.member_activity, settings)
+    activity = mart.member_activity_since(settings.period_start)
+    return teams.team_engagement(mart.raw["roster"], activity, settings)
 
 
 def expert_utilization(

@@ -22,6 +22,10 @@ from cohortmart.operators.running import running_total
 from cohortmart.reports import scope
 from cohortmart.settings import Settings
 
+# The default lengths, in days, of the windows that these reports compare.
+TRAILING_WINDOWS = (7, 30)
+ACTIVATION_WINDOWS = (7, 14, 30, 60, 90)
+
 FLOWS = ("first_time", "retained", "returned", "lapsed")
 
 
@@ -49,7 +53,10 @@ def _window_changes(visits: DataFrame, windows: Sequence[int], first_day: date)
 
 
 def daily_trailing_active(
-    members: DataFrame, activity: DataFrame, settings: Settings, windows: Sequence[int] = (7, 30)
+    members: DataFrame,
+    activity: DataFrame,
+    settings: Settings,
+    windows: Sequence[int] = TRAILING_WINDOWS,
 ) -> DataFrame:
     """Trailing active home-school members for each day of the year, at the as-of time of day.
 
@@ -145,7 +152,7 @@ def activation_by_window(
     members: DataFrame,
     activity: DataFrame,
     settings: Settings,
-    windows: Sequence[int] = (7, 14, 30, 60, 90),
+    windows: Sequence[int] = ACTIVATION_WINDOWS,
 ) -> DataFrame:
     """How fast each home-school join cohort activates: its rate and median wait for each window.
 

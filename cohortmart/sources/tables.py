@@ -8,11 +8,12 @@ are no longer listed stay for readers that are still running. A table has one wr
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +25,17 @@ from cohortmart.operators.sizing import input_bytes
 from cohortmart.operators.validation import require_constraints
 from cohortmart.sources import files, schemas
 
-# Upserts are kept beside the table. When this many have piled up they are merged into one, or
-# into the table itself once they have reached this share of its size.
-MAX_PENDING_UPSERTS = 8
+# Appends and upserts are kept beside the table. When this many have piled up they are merged into
+# one, or into the table itself once they have reached this share of its size.
+MAX_PENDING_WRITES = 8
 COMPACTION_SHARE = 0.25
 UPSERT_COLUMNS = schemas.schema(_version="bigint", _removed="boolean")
 NULL_SLICE = "null"
 SLICE_PREFIX = "is-"
+# Values that any file system can take as a folder name. Other slices are named by a hash.
+PLAIN_SLICE = "[a-z0-9_-]{1,40}"
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class Mark(NamedTuple):
@@ -47,15 +52,23 @@ class _Version:
     number: int
     schema: dict
     slices: dict[str, list[str]] = field(default_factory=dict)
-    upserts: list[str] = field(default_factory=list)
+    pending: list[str] = field(default_factory=list)
     marks: dict[str, str] = field(default_factory=dict)
 
     def slice_folders(self) -> list[str]:
         return [folder for name in sorted(self.slices) for folder in self.slices[name]]
 
 
+def _whole(scan: DataFrame) -> DataFrame:
+    return scan
+
+
 def _slice_names(values: Iterable[str | None]) -> set[str]:
-    return {NULL_SLICE if value is None else SLICE_PREFIX + value for value in values}
+    def name(value: str) -> str:
+        plain = re.fullmatch(PLAIN_SLICE, value)
+        return SLICE_PREFIX + (value if plain else hashlib.sha256(value.encode()).hexdigest())
+
+    return {NULL_SLICE if value is None else name(value) for value in values}
 
 
 @dataclass(frozen=True)
@@ -105,7 +118,7 @@ class StoredTable:
         """Replace the whole table."""
         version = self._current()
         version.schema = self.schema.jsonValue()
-        version.slices, version.upserts = self._stage(rows), []
+        version.slices, version.pending = self._stage(rows), []
         self._check(version.slice_folders())
         self._publish(version, mark)
 
@@ -113,7 +126,7 @@ class StoredTable:
         self, values: Iterable[str | None], rows: DataFrame, mark: Mark | None = None
     ) -> None:
         """Replace the rows that have these `slice_by` values, even by none; rewrite no others."""
-        if self._writable().upserts:
+        if self._writable().pending:
             self.compact()
         version, replaced, staged = self._current(), _slice_names(values), self._stage(rows)
         if strays := staged.keys() - replaced:
@@ -127,11 +140,7 @@ class StoredTable:
         """Add rows to a table that has no key."""
         if self.key:
             raise ValueError(f"appending could repeat a key of {self.path}; use upsert")
-        version = self._writable()
-        for name, folders in self._stage(rows).items():
-            self._check(folders)
-            version.slices.setdefault(name, []).extend(folders)
-        self._publish(version, mark)
+        self._add_pending(self._with_room(), schemas.conform(rows, self.schema), mark)
 
     def upsert(
         self, rows: DataFrame, mark: Mark | None = None, remove: DataFrame | None = None
@@ -139,15 +148,13 @@ class StoredTable:
         """Insert or replace rows by key and drop the rows in `remove`, writing only the change."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        version = self._with_room_for_upsert()
         change = schemas.conform(rows, self.schema).withColumn("_removed", F.lit(False))
         if remove is not None:
             removed = schemas.conform(remove, self.schema).withColumn("_removed", F.lit(True))
             change = change.unionByName(removed)
-        change = change.withColumn("_version", F.lit(version.number + 1).cast("bigint"))
-        version.upserts.append(self._write(change))
-        self._check(version.upserts[-1:])
-        self._publish(version, mark)
+        version = self._with_room()
+        number = F.lit(version.number + 1).cast("bigint")
+        self._add_pending(version, change.withColumn("_version", number), mark)
 
     def compact(self) -> None:
         """Rewrite the same rows in one piece, which speeds up reading after many small writes."""
@@ -171,7 +178,7 @@ class StoredTable:
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced or failed writes, to expire while no job is using the table."""
         version = self._current()
-        in_use = {folder.partition("/")[0] for folder in version.slice_folders() + version.upserts}
+        in_use = {folder.partition("/")[0] for folder in version.slice_folders() + version.pending}
         written = files.list_names(self.spark, self._location(""))
         return [self._location(folder) for folder in written if folder not in in_use]
 
@@ -185,25 +192,30 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self._location, folders))
 
-    def _rows(
-        self, version: _Version, narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan
-    ) -> DataFrame:
+    def _rows(self, version: _Version, narrow: Narrowing = _whole) -> DataFrame:
+        """A version's rows. `narrow` selects keys, and is applied to each scan before the merge."""
+        schema = StructType.fromJson(version.schema)
+        if not (self.key and version.pending):
+            return narrow(self._scan(version.slice_folders() + version.pending, schema)).to(schema)
+        newest = self._pending_rows(version, narrow)
+        settled = narrow(self._scan(version.slice_folders(), schema))
+        untouched = settled.join(newest, list(self.key), "left_anti")
+        return untouched.to(schema).unionByName(newest.where(~F.col("_removed")).to(schema))
+
+    def _pending_rows(self, version: _Version, narrow: Narrowing = _whole) -> DataFrame:
+        """The pending appends, or the newest pending upsert of each key."""
         schema = StructType.fromJson(version.schema)
-        rows = narrow(self._scan(version.slice_folders(), schema))
-        if version.upserts:
-            upserts = narrow(self._scan(version.upserts, StructType([*schema, *UPSERT_COLUMNS])))
-            newest = self._newest(upserts).where(~F.col("_removed"))
-            untouched = rows.join(upserts, list(self.key), "left_anti")
-            rows = untouched.unionByName(newest.select(schema.names))
-        return rows.select(schema.names)
-
-    def _newest(self, upserts: DataFrame) -> DataFrame:
+        if not self.key:
+            return self._scan(version.pending, schema)
+        upserts = narrow(self._scan(version.pending, StructType([*schema, *UPSERT_COLUMNS])))
         return top_row(upserts, self.key, [F.desc("_version")])
 
     def _slice_name(self) -> Column:
         if self.slice_by is None:
             return F.lit(NULL_SLICE)
-        return F.coalesce(F.concat(F.lit(SLICE_PREFIX), self.slice_by), F.lit(NULL_SLICE))
+        value = F.col(self.slice_by)
+        name = F.when(value.rlike(rf"\A{PLAIN_SLICE}\z"), value).otherwise(F.sha2(value, 256))
+        return F.coalesce(F.concat(F.lit(SLICE_PREFIX), name), F.lit(NULL_SLICE))
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         """Write rows to a new folder, where no reader looks yet."""
@@ -220,7 +232,7 @@ class StoredTable:
             return {NULL_SLICE: [self._write(rows)]}
         folder = self._write(rows.withColumn("table_slice", self._slice_name()), "table_slice")
         names = files.list_names(self.spark, self._location(folder))
-        return {unquote(name.partition("=")[2]): [f"{folder}/{name}"] for name in names}
+        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
 
     def _check(self, folders: list[str]) -> None:
         if self.key or self.required:
@@ -240,18 +252,24 @@ class StoredTable:
             raise ValueError(f"{self.path} has an older layout; add the missing columns first")
         return version
 
-    def _with_room_for_upsert(self) -> _Version:
+    def _with_room(self) -> _Version:
+        """The current version, with room for one more pending write."""
         version = self._writable()
-        if len(version.upserts) < MAX_PENDING_UPSERTS:
+        if len(version.pending) < MAX_PENDING_WRITES:
             return version
-        pending = self._scan(version.upserts, StructType([*self.schema, *UPSERT_COLUMNS]))
+        pending = self._pending_rows(version)
         settled = self._scan(version.slice_folders(), self.schema)
         if input_bytes(pending) < COMPACTION_SHARE * input_bytes(settled):
-            version.upserts = [self._write(self._newest(pending))]
+            version.pending = [self._write(pending)]
             return version
         self.compact()
         return self._current()
 
+    def _add_pending(self, version: _Version, rows: DataFrame, mark: Mark | None) -> None:
+        version.pending.append(self._write(rows))
+        self._check(version.pending[-1:])
+        self._publish(version, mark)
+
     def _publish(self, version: _Version, mark: Mark | None) -> None:
         version.number += 1
         if mark:

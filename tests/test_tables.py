@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from cohortmart.operators.validation import ConstraintError
 from cohortmart.sources import files, scratch
 from cohortmart.sources.schemas import schema
-from cohortmart.sources.tables import MAX_PENDING_UPSERTS, Mark, StoredTable
+from cohortmart.sources.tables import MAX_PENDING_WRITES, Mark, StoredTable
 from tests.support import bag, frame, rows_of
 
 LAYOUT = schema(id="int", part="string", note="string")
-START = [(1, "a", "one"), (2, "b", "two"), (3, None, "null"), (4, "", "blank"), (5, "x/y=%", "odd")]
+ODD = "É/🙂=%*" * 99
+START = [(1, "a", "one"), (2, "b", "two"), (3, None, "null"), (4, "", "blank"), (5, ODD, "odd")]
 VIOLATIONS = [[(7, "a", "x"), (7, "a", "y")], [(None, "a", "x")], [(7, "a", None)]]
 
 
@@ -37,7 +38,7 @@ def test_an_unwritten_table_is_empty(spark, tmp_path):
     assert (table.read().schema, table.read().collect()) == (LAYOUT, [])
 
 
-@pytest.mark.parametrize("value", ["a", None, "", "x/y=%"])
+@pytest.mark.parametrize("value", ["a", None, "", ODD])
 def test_replacing_a_slice_rewrites_no_other(table, rows, value):
     others = [row for row in START if row[1] != value]
     other_files = set(table.read([row[1] for row in others]).inputFiles())
@@ -91,13 +92,13 @@ def test_upserts_and_removals_behave_like_a_dictionary(table, rows, large):
     expected = {row[0]: row for row in [*START, ballast]}
     table.overwrite(rows(*expected.values()))
     first_files, obsolete = set(table.read().inputFiles()), len(table.obsolete_folders())
-    for step in range(MAX_PENDING_UPSERTS + 3):
+    for step in range(MAX_PENDING_WRITES + 3):
         gone, *changed = [(key, dice.choice("ab"), f"v{step}") for key in dice.sample(range(9), 3)]
         table.upsert(rows(*changed), remove=rows(gone))
         expected.pop(gone[0], None)
         expected |= {row[0]: row for row in changed}
         assert rows_of(table.read()) == bag(expected.values())
-    assert len(table.obsolete_folders()) - obsolete == MAX_PENDING_UPSERTS + (not large)
+    assert len(table.obsolete_folders()) - obsolete == MAX_PENDING_WRITES + (not large)
     assert (first_files <= set(table.read().inputFiles())) == large
     assert rows_of(table.read_matching(rows(gone, *changed))) == bag(changed)
     assert rows_of(table.read(["a"])) == bag(row for row in expected.values() if row[1] == "a")
@@ -108,8 +109,12 @@ def test_upserts_and_removals_behave_like_a_dictionary(table, rows, large):
 def test_only_tables_without_a_key_take_appends(table, rows):
     with pytest.raises(ValueError):
         table.append(rows(*START))
-    replace(table, key=()).append(rows(*START))
-    assert rows_of(table.read()) == bag(START * 2)
+    log, appends = replace(table, key=()), 2 * MAX_PENDING_WRITES + 1
+    for _ in range(appends):
+        log.append(rows(*START))
+    assert rows_of(log.read()) == bag(START * (appends + 1))
+    assert rows_of(log.read(["a"])) == bag(START[:1] * (appends + 1))
+    assert len(log.obsolete_folders()) >= 2 * MAX_PENDING_WRITES
 
 
 def test_each_writer_has_its_own_mark(table, rows):
