@@ -16,7 +16,7 @@ from cohortmart.plans.store import MartStore
 from cohortmart.quality.loads import find_load_blockers
 from cohortmart.session import get_session
 from cohortmart.settings import Settings
-from cohortmart.sources.csv_export import read_export_files
+from cohortmart.sources.csv_files import read_export_files
 from cohortmart.sources.raw import RawTables
 
 SHOWN_ROWS = 1000

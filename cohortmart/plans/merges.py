@@ -15,7 +15,7 @@ from cohortmart.mart.identity import email_owners
 from cohortmart.mart.members import build_member_dim
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
-from cohortmart.operators.validation import REASON, ConstraintError
+from cohortmart.operators.validation import ConstraintError
 from cohortmart.plans.store import MartStore
 from cohortmart.settings import Settings
 from cohortmart.sources.csv_export import parse_records, screen_records
@@ -30,8 +30,7 @@ def merge_expert_export(store: MartStore, records: DataFrame, strict: bool = Fal
     The last valid record of a `unique_id` replaces all stored rows of that id. Returns the merged
     rows with a `merge_action` of 'kept', 'updated' or 'inserted'.
     """
-    reason = F.coalesce(REASON, F.when(F.isnull("unique_id"), "missing unique_id"))
-    parsed = materialize(parse_records(records).withColumn(REASON, reason))
+    parsed = materialize(parse_records(records, required=["unique_id"]))
     accepted, rejected = screen_records(parsed)
     store.quarantine("expert_export", rejected, strict)
 

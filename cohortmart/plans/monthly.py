@@ -46,14 +46,15 @@ def refresh_mart(
     The stored table of a step that is not chosen is used as it is.
 
     Args:
-        run_id: A name for this run. Starting again under the same name resumes at the first step
-            that it has not published; without one, every chosen step runs.
+        run_id: A name for this run. Starting the same steps again under that name resumes at the
+            first that it has not published; without a name, every chosen step runs.
     """
     if unknown := set(chosen) - set(STEPS):
         raise ValueError(f"unknown steps {sorted(unknown)}; choose from {STEPS}")
+    ordered = [step for step in STEPS if step in chosen]
     # Of the settings, only the year shapes the loads, so a later restart can still reuse them.
-    mark = Mark("monthly", f"{run_id} for {settings.year.label}")
-    report_mark = Mark("monthly", f"{run_id} with {settings}")
+    mark = Mark("monthly", f"{run_id}: {ordered} for {settings.year.label}")
+    report_mark = Mark("monthly", f"{run_id}: {ordered} with {settings}")
     loads = {
         "experts": lambda: steps.refresh_expert_bookings(store, raw["expert_raw"], settings, mark),
         "members": lambda: steps.rebuild_members(store, raw["roster"], settings.strict, mark),
@@ -67,7 +68,7 @@ def refresh_mart(
         "kpis": (store.kpi_report, report_mark),
     }
     finished = []
-    for step in sorted(set(chosen), key=STEPS.index):
+    for step in ordered:
         table, expected = results[step]
         if run_id is not None and not finished and table.has(expected):
             logger.info("step %s was already published by run %s", step, run_id)

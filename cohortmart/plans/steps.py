@@ -18,14 +18,16 @@ from cohortmart.reports.kpis import kpi_report
 from cohortmart.settings import Settings
 from cohortmart.sources.csv_export import parse_records, screen_records
 from cohortmart.sources.raw import RawTables
+from cohortmart.sources.scratch import temporary
 from cohortmart.sources.tables import Mark
 
 
 def load_expert_export(store: MartStore, records: DataFrame, strict: bool = False) -> None:
     """Replace the typed raw table with a complete CSV export, given as unparsed records."""
-    accepted, rejected = screen_records(parse_records(records))
-    store.quarantine("expert_export", rejected, strict)
-    store.expert_raw.overwrite(accepted)
+    with temporary(parse_records(records)) as parsed:
+        accepted, rejected = screen_records(parsed)
+        store.quarantine("expert_export", rejected, strict)
+        store.expert_raw.overwrite(accepted)
 
 
 def refresh_expert_bookings(

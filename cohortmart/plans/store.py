@@ -53,7 +53,7 @@ class MartStore:
 
     def rejected(self, name: str, schema: StructType = REASON_ONLY, **layout) -> StoredTable:
         """The rows that the load of that name set aside. Reading them needs no schema."""
-        return self.table(f"quarantine/{name}", schema, **layout)
+        return self.table(f"quarantine/{name}", schema.toNullable(), **layout)
 
     def quarantine(
         self, name: str, rejected: DataFrame, strict: bool, sources: Sequence[str] | None = None

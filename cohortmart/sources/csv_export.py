@@ -1,60 +1,25 @@
-"""The CSV export of expert bookings: files to records, and records to typed rows.
+"""Typing the CSV records of the expert export.
 
 Spark's CSV reader repairs broken quoting without a word and is lenient about numbers and times.
 A load that must account for every record cannot allow that, so records are cut with Spark's
-regular-expression functions instead. The patterns are possessive and never backtrack.
+regular-expression functions instead. The patterns are possessive, so long fields are safe.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from cohortmart.functions.parsing import parse_integer, parse_timestamp
-from cohortmart.operators.joins import lookup_join
-from cohortmart.operators.running import with_running
 from cohortmart.operators.validation import REASON, Screened, split_by_reason
 from cohortmart.sources.schemas import EXPERT_EXPORT, EXPERT_RAW
-from cohortmart.sources.scratch import materialize
 
-FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+FIELD = rf'(?>{OPEN_QUOTE}"|[^",\r\n]*+)'
 RECORD = rf"{FIELD}(?:,{FIELD})*+"
-BYTE_ORDER_MARK = r"\x{FEFF}"
-# A well-formed record, which may span lines, or else one line, so that damage stays local.
-NEXT_RECORD = rf"\G{BYTE_ORDER_MARK}?({RECORD}|[^\r\n]*+)(?:[\r\n]++|\z)"
-# Record 2000000017 is the 17th of the third file.
-NUMBERS_PER_FILE = 10**9
-
-
-def split_files(texts: DataFrame, schema: StructType = EXPERT_RAW) -> DataFrame:
-    """Cut whole files, as Spark's text source gives them, into records numbered within the file.
-
-    Blank lines, a byte order mark and a header that lists the schema's columns are not records.
-    """
-    records = texts.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.posexplode(F.regexp_extract_all("value", F.lit(NEXT_RECORD))).alias("at", "csv_text"),
-    )
-    unquoted = F.translate("csv_text", '"', "")
-    is_header = (F.col("at") == 0) & (F.lower(unquoted) == ",".join(schema.names))
-    return records.where((F.col("csv_text") != "") & ~is_header).select(
-        (F.col("at") + 1).cast("bigint").alias("record_no"), "file_name", "csv_text"
-    )
-
-
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder of CSV files. `record_no` rises by file name, then by position.
-
-    Records contain line breaks, so each file is read by one task. The exporting tool starts a new
-    file every 2,000 records, which keeps those tasks small however large the export is.
-    """
-    names = spark.read.format("binaryFile").load(folder).select("_metadata.file_name").distinct()
-    step = F.lit(NUMBERS_PER_FILE)
-    offsets = with_running(materialize(names), F.sum, [], ["file_name"], offset=step)
-    records = split_files(spark.read.text(folder, wholetext=True))
-    record_no = (F.zeroifnull("offset") + F.col("record_no")).alias("record_no")
-    return lookup_join(records, offsets, "file_name").select(record_no, "file_name", "csv_text")
 
 
 def _unquote(field: Column) -> Column:
@@ -70,10 +35,15 @@ def _typed(text: Column, field: StructField) -> Column:
     return parse_integer(text, field.dataType)
 
 
-def parse_records(records: DataFrame, schema: StructType = EXPERT_RAW) -> DataFrame:
-    """Add the schema's columns to each record, and a reason where the record does not fit it.
+def parse_records(
+    records: DataFrame, schema: StructType = EXPERT_RAW, required: Sequence[str] = ()
+) -> DataFrame:
+    """Each record in the schema's columns. One that does not fit keeps its text and has a reason.
 
     An unquoted empty field is null and a quoted one is the empty string.
+
+    Args:
+        required: Columns without which a record does not fit.
     """
     fields = F.regexp_extract_all(F.concat("csv_text", F.lit(",")), F.lit(rf"\G({FIELD}),"))
     # Exploding a one-element array keeps later filters from repeating the cut for every field.
@@ -89,8 +59,11 @@ def parse_records(records: DataFrame, schema: StructType = EXPERT_RAW) -> DataFr
         if field.dataType != StringType():
             invalid = texts[field].isNotNull() & values[field].isNull()
             reason = reason.when(invalid, f"invalid {field.name}")
+        if field.name in required:
+            reason = reason.when(texts[field].isNull(), f"missing {field.name}")
     columns = [value.alias(field.name) for field, value in values.items()]
-    return cut.select(*records.columns, *columns, reason.alias(REASON))
+    parsed = cut.select(*records.columns, *columns, reason.alias(REASON))
+    return parsed.withColumn("csv_text", F.when(F.isnotnull(REASON), F.col("csv_text")))
 
 
 def screen_records(parsed: DataFrame) -> Screened:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmart.sources import files
-from cohortmart.sources.csv_export import read_export_files
+from cohortmart.sources.csv_files import read_export_files
 from cohortmart.sources.schemas import RAW_TABLES, conform
 
 

@@ -23,7 +23,7 @@ def schema(**columns: str) -> T.StructType:
 
 def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
     """The declared columns, in order and cast. A missing column is an error, not null."""
-    return df.select(declared.names).to(declared)
+    return df.select(declared.names).to(declared.toNullable())
 
 
 # One row per member, team and term, though the source system does not enforce that.

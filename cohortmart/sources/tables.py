@@ -196,11 +196,13 @@ class StoredTable:
         """A version's rows. `narrow` selects keys, and is applied to each scan before the merge."""
         schema = StructType.fromJson(version.schema)
         if not (self.key and version.pending):
-            return narrow(self._scan(version.slice_folders() + version.pending, schema)).to(schema)
-        newest = self._pending_rows(version, narrow)
-        settled = narrow(self._scan(version.slice_folders(), schema))
-        untouched = settled.join(newest, list(self.key), "left_anti")
-        return untouched.to(schema).unionByName(newest.where(~F.col("_removed")).to(schema))
+            rows = narrow(self._scan(version.slice_folders() + version.pending, schema))
+        else:
+            newest = self._pending_rows(version, narrow)
+            settled = narrow(self._scan(version.slice_folders(), schema))
+            untouched = settled.join(newest, list(self.key), "left_anti")
+            rows = untouched.unionByName(newest.where(~F.col("_removed")).select(schema.names))
+        return rows.select(schema.names)
 
     def _pending_rows(self, version: _Version, narrow: Narrowing = _whole) -> DataFrame:
         """The pending appends, or the newest pending upsert of each key."""

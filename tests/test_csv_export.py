@@ -1,15 +1,18 @@
 """Cutting and typing the CSV export. The damaged records are made up for the tests."""
 
+import random
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cohortmart.plans import steps
-from cohortmart.sources.csv_export import NUMBERS_PER_FILE, parse_records, read_export_files
+from cohortmart.sources.csv_export import parse_records
+from cohortmart.sources.csv_files import NUMBERS_PER_FILE, read_export_files
 from cohortmart.sources.raw import RawTables
 from cohortmart.sources.schemas import EXPERT_EXPORT, EXPERT_RAW, schema
 from tests.messy_tables import csv_record, messy_tables
-from tests.support import at, frame, rows_of
+from tests.support import at, configured, frame, rows_of
 
 NARROW = schema(count="int", note="string", time="timestamp_ntz")
 
@@ -19,8 +22,8 @@ def records(spark, texts):
 
 
 def parse(spark, texts, *columns):
-    parsed = parse_records(records(spark, texts), NARROW).select("csv_text", *columns)
-    return {row[0]: row[1:] for row in parsed.collect()}
+    parsed = parse_records(records(spark, texts), NARROW).orderBy("record_no")
+    return dict(zip(texts, map(tuple, parsed.select(*columns).collect()), strict=True))
 
 
 def test_fields_keep_their_text(spark):
@@ -98,3 +101,19 @@ def test_a_broken_line_does_not_take_its_neighbours_with_it(spark, store, tmp_pa
     numbered = read_export_files(spark, str(folder)).orderBy("record_no").collect()
     assert [row.record_no for row in numbered] == [1, 2, 3, NUMBERS_PER_FILE + 1]
     assert [row.csv_text for row in numbered][2:] == [second, third]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_files_split_over_many_tasks_give_the_same_records(spark, tmp_path, either_plan, line_end):
+    texts = [text for _, _, text in messy_tables(seed=3)["expert_export"]]
+    noise = random.Random(1).choices(["a", ",", ",", '"', '"', line_end], k=20_000)
+    (tmp_path / "a.csv").write_bytes(line_end.join([",".join(EXPERT_RAW.names), *texts]).encode())
+    (tmp_path / "b.csv").write_bytes("".join(noise).encode())
+
+    def in_order(**options):
+        records = read_export_files(spark, str(tmp_path), **options).collect()
+        assert len({row.record_no for row in records}) == len(records)
+        return [row[1:] for row in sorted(records)]
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert in_order(whole_file_bytes=0) == in_order()
