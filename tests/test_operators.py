@@ -55,6 +55,20 @@ def test_lookup_join_spreads_a_hot_key(spark, large_plans, hot_key, exact_copies
         assert largest_partition(joined) < 15_000
 
 
+def test_a_retried_task_deals_hot_rows_the_same_way_in_any_order(spark, large_plans):
+    facts = spark.range(3000, numPartitions=3).withColumn("key", F.lit(1))
+    lookup = frame(spark, "key int, value string", [(1, "found")])
+
+    def destinations(order):
+        joined = lookup_join(facts.sortWithinPartitions(order), lookup, "key")
+        return rows_of(joined, "id", "value", F.spark_partition_id())
+
+    with configured(spark, NOT_ADAPTIVE):
+        forwards, backwards = destinations(F.asc("id")), destinations(F.desc("id"))
+    assert forwards == backwards
+    assert len({partition for *_, partition in forwards}) > 1
+
+
 def test_lookup_join_matches_hot_keys_of_different_widths(spark, large_plans):
     facts = frame(spark, "id int", [(1,)] * 50).repartition(8)
     lookup = frame(spark, "id bigint, value string", [(1, "found")])
