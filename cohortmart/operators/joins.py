@@ -7,10 +7,11 @@ lookups here do, so the split is made explicit.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +23,27 @@ SAMPLE_BYTES = 4 * 2**20
 MIN_SAMPLE_FRACTION = 0.001
 
 
+class KeySample:
+    """The hot keys of some rows, found when a join first needs them and then remembered.
+
+    Give one sample to all joins and iterations whose keys come from the same rows.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.rows = rows
+        self._keys = list(keys)
+
+    @cached_property
+    def hot(self) -> DataFrame | None:
+        return _hot_keys(self.rows, self._keys)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: str | Sequence[str],
     how: str = "left",
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | KeySample | None = None,
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed or null, to a lookup with one row per key.
@@ -39,7 +55,8 @@ def lookup_join(
 
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
-        sample_from: The rows that the facts' keys come from, if those are cheaper to examine.
+        sample_from: The rows that the facts' keys come from, if those are cheaper to examine, or
+            a sample of them that several joins share.
         spread_by: The columns whose values deal out a hot key's rows. By default these are all of
             the facts' columns, none of which can then be pruned from the scan.
     """
@@ -47,15 +64,15 @@ def lookup_join(
         raise ValueError(f"a {how} join would keep the copies made of hot lookup rows")
     keys = [keys] if isinstance(keys, str) else list(keys)
     origin = facts if sample_from is None else sample_from
+    sample = origin if isinstance(origin, KeySample) else KeySample(origin, *keys)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if is_small(origin):
+    if is_small(sample.rows):
         needed = lookup.join(F.broadcast(facts.select(keys).distinct()), keys, "left_semi")
         return facts.join(F.broadcast(needed), keys, how)
-    hot = _hot_keys(origin, keys)
-    if hot is None:
-        return facts.join(lookup.hint("merge"), keys, how)
-    dealt, copied = _salted(facts, lookup, keys, hot, spread_by or facts.columns)
+    if sample.hot is None:
+        return facts.join(lookup, keys, how)
+    dealt, copied = _salted(facts, lookup, keys, sample.hot, spread_by or facts.columns)
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -93,5 +110,6 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     hot = {key: math.ceil(n * slots / total) for key, n in counts.items() if n * slots > total}
     if not hot:
         return None
-    table = pa.table({"_key_hash": list(hot), "_pieces": pa.array(hot.values(), pa.int32())})
-    return facts.sparkSession.createDataFrame(table)
+    records = json.dumps([{"_key_hash": key, "_pieces": pieces} for key, pieces in hot.items()])
+    parsed = F.from_json(F.lit(records), "array<struct<_key_hash: bigint, _pieces: int>>")
+    return facts.sparkSession.range(1, numPartitions=1).select(F.inline(parsed))

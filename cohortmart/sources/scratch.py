@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +15,10 @@ from cohortmart.operators.sizing import is_small
 from cohortmart.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder behind each live result of `materialize`. No other path is ever removed.
+_made_for: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,30 +42,42 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _write_and_scan(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and return a scan of that table.
 
     This cuts the lineage as a checkpoint does. Later steps also read only the columns they need,
-    and see the true size of the rows when they choose a join.
+    and see the true size of the rows when they choose a join. Spark drops the shuffle files of
+    the write when it ends, since only the table is read again.
     """
-    return _write_and_scan(df, new_scratch_folder(df.sparkSession))
+    spark = df.sparkSession
+    folder, cleanup = new_scratch_folder(spark), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(f"{folder}/rows")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+    stored = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    _made_for[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _made_for.pop(table, None):
+            file_system, made = files.resolve(table.sparkSession, folder)
+            file_system.delete(made, True)
+            file_system.cancelDeleteOnExit(made)
 
 
 @contextmanager
 def temporary(df: DataFrame) -> Iterator[DataFrame]:
-    """Materialize rows for one block of code, so that a stream does not pile up scratch tables."""
-    folder = new_scratch_folder(df.sparkSession)
+    """Materialize rows for one block of code, so that scratch tables do not pile up."""
+    stored = materialize(df)
     try:
-        yield _write_and_scan(df, folder)
+        yield stored
     finally:
-        file_system, made = files.resolve(df.sparkSession, folder)
-        file_system.delete(made, True)
-        file_system.cancelDeleteOnExit(made)
+        release(stored)
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -67,8 +85,9 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
-def materialize_measuring(df: DataFrame, aggregate: Column) -> tuple[DataFrame, float | None]:
-    """Like `materialize`, and evaluate one aggregate over the rows in the same pass."""
+def materialize_measuring(df: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """The result of `materialize`, followed by aggregates evaluated in the same pass."""
     observation = Observation()
-    stored = materialize(df.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+    named = {f"value_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    stored = materialize(df.observe(observation, *[named[name].alias(name) for name in named]))
+    return stored, *map(observation.get.get, named)
