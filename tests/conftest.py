@@ -16,10 +16,17 @@ from tests.support import NOTHING_IS_SMALL, configured, write_tables
 def spark():
     config = {
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # The rows are few, so the time goes into describing plans and recording call sites.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.dataFrameQueryContext.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "100",
+        "spark.ui.retainedStages": "100",
     }
-    session = get_session("local[*]", config)
+    session = get_session("local[4]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

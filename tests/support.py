@@ -4,10 +4,14 @@ from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,8 +52,8 @@ def rows_of(df, *columns):
 def run_sql(folder, sql):
     """The column names and the rows of a statement over a folder of raw tables."""
     with duckdb.connect() as connection:
-        for name in RAW_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
@@ -67,6 +71,26 @@ def plan_of(df):
     return text.getvalue()
 
 
+@contextmanager
+def plans_run():
+    """The physical plans of all that is written as Parquet or collected within a block."""
+    plans, write, collect = [], DataFrameWriter.parquet, DataFrame.collect
+
+    def noting_write(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        return write(writer, *arguments)
+
+    def noting_collect(df):
+        plans.append(plan_of(df))
+        return collect(df)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", noting_write),
+        patch.object(DataFrame, "collect", noting_collect),
+    ):
+        yield plans
+
+
 @contextmanager
 def configured(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}
