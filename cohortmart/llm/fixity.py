@@ -77,8 +77,9 @@ def build_forest(
         with io.BufferedReader(open_file(path), HASH_BYTES) as file:
             for offset in range(start, end, range_bytes):
                 size = min(range_bytes, end - offset)
-                yield replica, name, "range", offset, size, hash_range(file, offset, size), None, None
-            for record in read_records(file, start, end, length):
+                digest = hash_range(file, offset, size)
+                yield replica, name, "range", offset, size, digest, None, None
+            for record in read_records(file, start, end, length, gzipped=name.endswith(".gz")):
                 yield replica, name, "record", *record
 
     chosen = copies.groupBy("replica", "file").agg(F.max(F.struct("length", "path")).alias("copy"))
@@ -94,7 +95,7 @@ def build_forest(
 
 
 def _parents(children: DataFrame, parent: Column) -> DataFrame:
-    """One level up. A root that is already complete rises unchanged, however tall other trees are."""
+    """One level up. A finished root rises unchanged, however tall the other trees are."""
 
     def spelled(child: Column) -> Column:
         return F.concat_ws(":", child["scope"], child["offset"], F.hex(child["digest"]))
@@ -107,7 +108,8 @@ def _parents(children: DataFrame, parent: Column) -> DataFrame:
     is_root = F.expr("node = 0 AND size(children) = 1 AND children[0].scope = 'node'")
     hashed = F.unhex(F.sha2(F.concat_ws(" ", F.transform("children", spelled)), 256))
     digest = F.when(is_root, F.col("children")[0]["digest"]).otherwise(hashed)
-    return materialize(nodes.withColumns({"digest": digest, "scope": F.lit("node")}).drop("children"))
+    nodes = nodes.withColumns({"digest": digest, "scope": F.lit("node")})
+    return materialize(nodes.drop("children"))
 
 
 def audit_replicas(forest: MerkleForest) -> DataFrame:
@@ -127,7 +129,23 @@ def audit_replicas(forest: MerkleForest) -> DataFrame:
         suspects = _disagreeing(nodes.join(parents, ["file", "parent"], "left_semi"), forest)
     opened = forest.leaves.join(suspects, ["file", "node"], "left_semi")
     examined = union_all([opened, roots.withColumn("scope", F.lit("file"))], fill_missing=True)
-    return _judge(examined, forest.replicas).where("scope = 'file' OR verdict != 'intact'")
+    judged = _judge(examined, forest.replicas).where("scope = 'file' OR verdict != 'intact'")
+    return _settle_files(materialize(judged))
+
+
+def _settle_files(judged: DataFrame) -> DataFrame:
+    """Copies that are damaged in different places share no root, so their ranges decide."""
+    wholes, parts = judged.where("scope = 'file'"), judged.where("scope != 'file'")
+    decided = F.col("verdict") != "disputed"
+    faults = parts.groupBy("replica", "file").agg(F.bool_or(decided).alias("at_fault"))
+    verdict = (
+        F.when(decided | ~F.col("at_fault"), F.col("verdict"))
+        .when(F.isnull("at_fault"), "intact")
+        .when(F.isnull("digest"), "missing")
+        .otherwise("altered")
+    )
+    settled = wholes.join(faults, ["replica", "file"], "left").withColumn("verdict", verdict)
+    return settled.drop("at_fault").unionByName(parts)
 
 
 def _disagreeing(nodes: DataFrame, forest: MerkleForest) -> DataFrame:

@@ -12,9 +12,8 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
-GZIP_MAGIC = b"\x1f\x8b\x08"
+GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
 VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
-RECORD_START = re.compile(GZIP_MAGIC + b"|" + VERSION_LINE.pattern)
 LONGEST_START = len(b"WARC/0.18\r\n")
 BLANK_LINE = b"\r\n\r\n"
 FIELD = re.compile(rb"\n(content-length|warc-record-id|warc-target-uri):([^\r\n]*)", re.IGNORECASE)
@@ -34,13 +33,16 @@ class Record(NamedTuple):
     target_uri: str | None
 
 
-def read_records(file: BinaryIO, start: int, end: int, file_length: int) -> Iterator[Record]:
+def read_records(
+    file: BinaryIO, start: int, end: int, file_length: int, gzipped: bool
+) -> Iterator[Record]:
     """The readable records that begin in [start, end), in order. The last may end anywhere."""
     file.seek(start)
     block, at = file.read(end - start + LONGEST_START), 0
-    while (found := RECORD_START.search(block, at)) and (offset := start + found.start()) < end:
+    record_start = GZIP_MAGIC if gzipped else VERSION_LINE
+    while (found := record_start.search(block, at)) and (offset := start + found.start()) < end:
         file.seek(offset)
-        measured = _gzipped(file) if found[0] == GZIP_MAGIC else _plain(file, file_length)
+        measured = _gzipped(file) if gzipped else _plain(file, file_length)
         if measured is None:
             at = found.start() + 1
             continue
