@@ -1,9 +1,9 @@
 """Likely members for activity under an unknown address, learned from the activity that is linked.
 
-An *alias* is an address together with the name typed beside it. It gives *clues*: its name, its
-name in a term, and the words of its address. A clue that fits exactly one member nominates that
-member, and one that fits several says nothing. So an alias has no more nominees than clues, and
-namesakes are never paired with each other.
+An *alias* is an address together with the name typed beside it. It gives *clues*: its name, each
+word of its address, and its name together with a term, with such a word or with the domain. A clue
+that fits exactly one member nominates that member, so two common traits can single out someone whom
+neither does alone. An alias has no more nominees than clues, and namesakes are never paired.
 
 Linked aliases supply the training examples, twice over. First only their address is hidden from
 the roster, as if the member had changed it. Then their member is hidden, as if they were a guest,
@@ -31,7 +31,16 @@ CLUE = ["clue", "kind"]
 ENDING_LENGTH = 6
 # Texts that are more edits apart than this are simply different.
 NEAR_EDITS = 2
-FEATURES = ("words", "by_name", "by_name_in_term", "name_edits", "address_edits", "terms_off")
+FEATURES = (
+    "words",
+    "by_name",
+    "by_name_in_term",
+    "by_name_and_word",
+    "by_name_and_domain",
+    "name_edits",
+    "address_edits",
+    "terms_off",
+)
 
 
 def link_unmatched_by_name(
@@ -104,20 +113,27 @@ def _name_key(name: str) -> Column:
 
 
 def _clues(named: DataFrame, addressed: DataFrame) -> DataFrame:
-    """One row for each clue in the name and terms of `named`, and in the address of `addressed`."""
+    """One row for each clue: from `named` those without an address, from `addressed` the rest."""
+
+    def clue(kind: str, *traits: Column) -> Column:
+        return F.struct(F.xxhash64(*traits).alias("clue"), F.lit(kind).alias("kind"))
+
+    def paired(kind: str, trait: Column, others: Column) -> Column:
+        return F.transform(others, lambda other: clue(kind, trait, other))
+
     name, local_part = F.col("name"), F.substring_index("email", "@", 1)
-    named = named.where(name != "")
-    in_terms = named.withColumn("term", F.explode(F.sequence("from_term", "to_term")))
-    words = F.regexp_extract_all(local_part, F.lit(r"[\p{L}\p{N}]+"), 0)
-    endings = F.transform(words, lambda word: F.right(word, F.lit(ENDING_LENGTH)))
-    in_words = addressed.withColumn("word", F.explode(F.array_union(words, endings)))
-    kinds = {
-        "name": named.withColumn("clue", F.xxhash64(name)),
-        "term": in_terms.withColumn("clue", F.xxhash64(name, "term")),
-        "address": in_words.withColumn("clue", F.xxhash64("word")),
-    }
-    tagged = [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()]
-    return union_all(tagged, fill_missing=True).drop("term", "word")
+    domain = F.concat(F.lit("@"), F.substring_index("email", "@", -1))
+    terms = F.coalesce(F.sequence("from_term", "to_term"), F.array())
+    whole = F.regexp_extract_all(local_part, F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.array_union(whole, F.transform(whole, lambda w: F.right(w, F.lit(ENDING_LENGTH))))
+    of_name = F.array_append(paired("term", name, terms), clue("name", name))
+    # A word that only repeats a part of the name says nothing new beside it.
+    with_word = paired("name and word", name, F.filter(words, lambda word: ~name.contains(word)))
+    with_name = F.when(name != "", F.array_append(with_word, clue("name and domain", name, domain)))
+    of_words = F.transform(words, lambda word: clue("address", word))
+    of_address = F.concat(of_words, with_name.otherwise(F.array()))
+    by_name = named.where(name != "").select("*", F.inline(of_name))
+    return union_all([by_name, addressed.select("*", F.inline(of_address))], fill_missing=True)
 
 
 def _nominate(aliases: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -126,7 +142,7 @@ def _nominate(aliases: DataFrame, profiles: DataFrame) -> DataFrame:
     holder = F.struct("contact_id", "only_email")
     # A clue with two holders is kept because it singles out one when the other is hidden.
     telling = materialize(
-        _clues(profiles, email_claims(profiles))
+        _clues(profiles, email_claims(profiles, "name"))
         .groupBy(*CLUE, "contact_id")
         .agg(only_email.alias("only_email"))
         .groupBy(CLUE)
@@ -154,6 +170,8 @@ def _nominate(aliases: DataFrame, profiles: DataFrame) -> DataFrame:
             F.log1p(F.count_if(kind == "address")).alias("words"),
             F.bool_or(kind == "name").alias("by_name"),
             F.bool_or(kind == "term").alias("by_name_in_term"),
+            F.bool_or(kind == "name and word").alias("by_name_and_word"),
+            F.bool_or(kind == "name and domain").alias("by_name_and_domain"),
         )
     )
 

@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmart.functions.periods import hours_between, wall_clock
@@ -15,10 +12,8 @@ from cohortmart.functions.text import blank_to_null, fold
 from cohortmart.mart.experts import START, no_show_outcome
 from cohortmart.models.logistic import with_probability
 from cohortmart.operators.joins import lookup_join
-from cohortmart.sources.scratch import materialize
-
-# The size of the agenda model: it knows this many of the most widely used words.
-VOCABULARY_SIZE = 2**16
+from cohortmart.operators.picks import top_row
+from cohortmart.sources.scratch import materialize, materialize_measuring, reusable
 
 
 def predict_no_show(expert_raw: DataFrame, cutoff: datetime) -> DataFrame:
@@ -56,7 +51,8 @@ def route_agenda_to_vertical(expert_raw: DataFrame, cutoff: datetime) -> DataFra
     """The bookings with an agenda that start from `cutoff` on, with the vertical it suggests.
 
     Naive Bayes learns from the agendas and verticals of all other bookings. A word counts once
-    per agenda, so that a very long one does not outweigh the rest.
+    per agenda, so that a very long one does not outweigh the rest. An agenda without a known word
+    goes to the most common vertical.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("agenda"), F.lit(r"[\p{L}\p{N}]+"), 0))
     requests = (
@@ -64,7 +60,7 @@ def route_agenda_to_vertical(expert_raw: DataFrame, cutoff: datetime) -> DataFra
         .where(F.col("agenda") != "")
         .withColumn("vertical", blank_to_null("primary_vertical_from_expert_from_slot"))
     )
-    scored = (
+    scored = reusable(
         requests.where(F.col(START) >= wall_clock(cutoff))
         .groupBy("unique_id")
         .agg(
@@ -76,18 +72,36 @@ def route_agenda_to_vertical(expert_raw: DataFrame, cutoff: datetime) -> DataFra
     others = lookup_join(labelled, scored.select("unique_id"), "unique_id", "left_anti")
     examples = materialize(others.select("vertical", words.alias("words")))
 
-    usual = F.mode("vertical", deterministic=True)
-    usual_vertical, has_words = examples.agg(usual, F.bool_or(F.size("words") > 0)).first()
-    if has_words:
-        stages = [
-            StringIndexer(inputCol="vertical", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(),
-            IndexToString(inputCol="prediction", outputCol="predicted_vertical"),
-        ]
-        model = Pipeline(stages=stages).fit(examples)
-        model.stages[-1].setLabels(model.stages[0].labels)
-        routed = model.transform(scored.withColumn("words", words))
-    else:
-        routed = scored.withColumn("predicted_vertical", F.lit(usual_vertical).cast("string"))
-    return routed.select("unique_id", "actual_vertical", "predicted_vertical")
+    (usual,) = examples.agg(F.mode("vertical", deterministic=True)).first()
+    likeliest = _likeliest_verticals(scored.select("unique_id", words.alias("words")), examples)
+    predicted = F.coalesce("vertical", F.lit(usual)).alias("predicted_vertical")
+    routed = scored.join(likeliest, "unique_id", "left")
+    return routed.select("unique_id", "actual_vertical", predicted)
+
+
+def _likeliest_verticals(agendas: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add-one Naive Bayes, among the verticals in which some word of the agenda has been seen.
+
+    The model is a table of counts by word and vertical that the agendas are joined to, so it holds
+    every word, however many there are.
+    """
+    each_word = F.explode("words").alias("word")
+    counts = examples.select("vertical", each_word).groupBy("word", "vertical").count()
+    # One marked row per word lets plain sums count distinct words.
+    marked = F.row_number().over(Window.partitionBy("word").orderBy("vertical")) == 1
+    counts = counts.withColumn("marked", marked)
+    counts, vocabulary = materialize_measuring(counts, F.count_if("marked"))
+    verticals = examples.groupBy("vertical").agg(
+        F.log(F.count("*")).alias("prior"),
+        F.log(F.sum(F.size("words")) + vocabulary).alias("cost_per_word"),
+    )
+    evidence = (
+        lookup_join(agendas.select("unique_id", each_word), counts, "word", "inner")
+        .groupBy("unique_id", "vertical")
+        .agg(F.sum(F.log1p("count")).alias("evidence"), F.count_if("marked").alias("marked"))
+        .withColumn("known_words", F.sum("marked").over(Window.partitionBy("unique_id")))
+    )
+    # Rounding keeps the order in which the terms were summed from breaking a tie.
+    score = F.round(F.expr("prior + evidence - known_words * cost_per_word"), 6)
+    weighed = lookup_join(evidence, reusable(verticals), "vertical", "inner")
+    return top_row(weighed, ["unique_id"], [score.desc(), "vertical"])

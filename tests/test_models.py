@@ -15,10 +15,16 @@ from cohortmart.models.segments import engagement_segments
 from cohortmart.plain_sql import statement
 from cohortmart.reports.engagement import USAGE_COUNTS
 from cohortmart.settings import DEFAULTS
+from cohortmart.sources.schemas import ACTIVITY, MEMBER_DIM
+from cohortmart.sources.scratch import materialize
 from tests.messy_tables import messy_tables
 from tests.support import assert_matches_sql, at, bag, frame, rows_of, write_tables
 
 NEW_YEAR, APRIL = at("2026-01-01"), at("2026-04-01")
+REQUESTS = (
+    "unique_id string, start_local_from_slot timestamp_ntz, "
+    "primary_vertical_from_expert_from_slot string, agenda string"
+)
 
 # Each prediction, with the statement of its rows and outcomes and the accuracy that it must reach.
 PREDICTIONS = [
@@ -35,7 +41,10 @@ def large_dir(data_root):
 
 @pytest.fixture(scope="module")
 def mart(spark, data_root):
-    return open_mart(spark, str(data_root / "sf0.01"), DEFAULTS)
+    mart = open_mart(spark, str(data_root / "sf0.01"), DEFAULTS)
+    mart.members = materialize(mart.members)
+    mart.activity = materialize(mart.activity)
+    return mart
 
 
 @pytest.fixture(params=["messy", "tiny", "empty"])
@@ -122,14 +131,18 @@ def test_every_later_agenda_of_odd_tables_is_routed(spark, odd_dir):
 def test_routing_reads_whole_agendas_and_learns_only_from_other_bookings(spark, lessons, expected):
     rows = [(f"old{n}", NEW_YEAR, *lesson) for n, lesson in enumerate(lessons)]
     rows += [("new", NEW_YEAR, "Leak", "solar"), ("new", APRIL, "Leak", "um " * 9000 + "SOLAR")]
-    schema = (
-        "unique_id string, start_local_from_slot timestamp_ntz, "
-        "primary_vertical_from_expert_from_slot string, agenda string"
-    )
-    routed = bookings.route_agenda_to_vertical(frame(spark, schema, rows), APRIL)
+    routed = bookings.route_agenda_to_vertical(frame(spark, REQUESTS, rows), APRIL)
     assert routed.collect() == [("new", "Leak", expected)]
 
 
+def test_the_rarest_of_very_many_words_still_decide(spark):
+    filler = " ".join(f"w{n}" for n in range(80_000))
+    rows = [("1", NEW_YEAR, "Food", f"{filler} bread"), ("2", NEW_YEAR, "Energy", f"{filler} solar")]
+    rows += [("3", APRIL, "Food", "w1 bread"), ("4", APRIL, "Energy", "w1 solar")]
+    routed = bookings.route_agenda_to_vertical(frame(spark, REQUESTS, rows), APRIL)
+    assert rows_of(routed) == bag([("3", "Food", "Food"), ("4", "Energy", "Energy")])
+
+
 def test_segments_are_tight_and_ordered(spark, large_dir):
     result = queries.engagement_segments(spark, large_dir).toPandas()
     points, segments = np.log1p(result[list(USAGE_COUNTS)].to_numpy()), result.segment.to_numpy()
@@ -221,6 +234,24 @@ def test_name_links_leave_strangers_alone(mart):
     assert links.join(strangers, "event_key").count() <= 0.05 * strangers.count()
 
 
+def test_two_common_clues_together_single_out_a_member(spark, mart):
+    # Four made-up members share a name and four a word of their address; only one has both.
+    people = [("Quin Zarro", "zq48151@a.test")]
+    people += [("Quin Zarro", f"other{n}@a.test") for n in range(3)]
+    people += [(f"Someone {letter}", f"zq48151.{letter}@a.test") for letter in "xyz"]
+    terms = {"first_term": "2026 Spring", "last_term": "2026 Spring"}
+    added = [
+        {"contact_id": f"added{n}", "full_name": name, "preferred_email_norm": email} | terms
+        for n, (name, email) in enumerate(people)
+    ]
+    visit = {"booker_name": "Quin Zarro", "booker_email_norm": "zq48151@b.test", "event_at": APRIL}
+    links = link_unmatched_by_name(
+        mart.members.unionByName(frame(spark, MEMBER_DIM, added)),
+        mart.activity.unionByName(frame(spark, ACTIVITY, [visit | {"event_key": "added"}])),
+    )
+    assert rows_of(links.where("event_key = 'added'"), "contact_id") == {("added0",): 1}
+
+
 def test_name_links_on_odd_tables(spark, odd_dir):
     activity = open_mart(spark, odd_dir, DEFAULTS).activity
     unlinked = {row.event_key for row in activity.where(F.isnull("student_id")).collect()}
