@@ -18,14 +18,17 @@ from cohortmart.session import get_session
 from cohortmart.settings import Settings
 from cohortmart.sources.csv_files import read_export_files
 from cohortmart.sources.raw import RawTables
+from cohortmart.sources.scratch import temporary
 
-SHOWN_ROWS = 1000
+PREVIEW_ROWS = 100
 
 logger = logging.getLogger("cohortmart")
 
 
-def _show(df: DataFrame) -> None:
-    df.orderBy(df.columns).show(SHOWN_ROWS, truncate=False)
+def _show(summary: DataFrame) -> None:
+    """Print every row of a table that has a few for each month or term."""
+    with temporary(summary) as rows:
+        rows.orderBy(rows.columns).show(rows.count(), truncate=False)
 
 
 def _inputs(store: MartStore, folder: str) -> RawTables:
@@ -55,14 +58,18 @@ def load_export(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
-    """List the values that would fail a strict run, and exit with 1 if there are any."""
+    """Count and preview the values that would fail a strict run; exit with 1 if there are any."""
     store = MartStore(spark, args.mart)
     raw, stored = _inputs(store, args.raw), store.expert_bookings.read()
     verdict = find_load_blockers(raw["roster"], stored, raw["expert_raw"], args.settings.year)
-    if verdict.passed():
-        return 0
-    _show(verdict.findings)
-    return 1
+    with temporary(verdict.findings) as findings:
+        if args.findings:
+            findings.write.parquet(args.findings)
+        if total := findings.count():
+            findings.orderBy(findings.columns).show(PREVIEW_ROWS, truncate=False)
+    where = f"all are in {args.findings}" if args.findings else "--findings FOLDER stores them all"
+    print(f"{total} blocker(s); {where}")
+    return int(total > 0)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -89,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         "--mart": {"required": True, "help": "folder of the stored tables"},
         "--raw": {"required": True, "help": "folder of the raw tables, as <name>.parquet"},
         "--csv": {"required": True, "help": "folder of the export's CSV files"},
+        "--findings": {"metavar": "FOLDER", "help": "new folder for all findings, as Parquet"},
         "--merge": {"action": "store_true", "help": "the export is partial: upsert it by id"},
         "--strict": {"action": "store_true", "help": "fail on malformed rows; do not quarantine"},
         "--steps": {"nargs": "+", "choices": monthly.STEPS, "default": monthly.STEPS},
@@ -102,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         init: ["--raw"],
         load_export: ["--csv", "--merge", "--strict"],
-        check: ["--raw", "--as-of"],
+        check: ["--raw", "--as-of", "--findings"],
         refresh: ["--raw", "--steps", "--run-id", "--strict", *reporting],
         report: reporting,
     }

@@ -4,7 +4,7 @@ import pytest
 
 from cohortmart.cli import main
 from tests.messy_tables import csv_record
-from tests.support import bag, rows_of
+from tests.support import bag, rows_of, write_tables
 from tests.worked_example import exported
 
 AS_OF = ["--as-of", "2026-06-30 12:00"]
@@ -55,3 +55,12 @@ def test_impossible_settings_are_a_usage_error(run, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("report", "--window-days", "0")
     assert "window_days must be at least 1" in capsys.readouterr().err
+
+
+def test_check_delivers_every_blocker(spark, run, tmp_path, capsys):
+    # These graduation years are made up to be unreadable.
+    rows = [exported(f"id{n}", "a@x", "2026-01-05", year=f"year {n}") for n in range(1500)]
+    raw, findings = write_tables(tmp_path, {"expert_raw": rows}), str(tmp_path / "findings")
+    assert run("check", "--raw", raw, *AS_OF, "--findings", findings) == 1
+    assert "1500 blocker(s)" in capsys.readouterr().out
+    assert spark.read.parquet(findings).count() == 1500
