@@ -17,23 +17,31 @@ from cohortmart.settings import Settings
 def uncounted_members(roster: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
     """Members of a home school who enrolled this year but are not in `total_members`, and why.
 
-    These explain the difference between the dashboard and a head count taken from the roster.
+    These explain the difference between the dashboard and a head count taken from the roster. A
+    home school counts in either school column, of the member's latest row or of any of this year's.
     """
     year, prefix = settings.year.start_year, settings.school_prefix
-    enrolled = enrolments(roster).where(term_academic_year_start(F.col("term_sort")) == year)
     first_school = starts_with_word(F.trim("school_1"), prefix)
     second_school = starts_with_word(F.trim("school_2"), prefix)
+    enrolled = (
+        enrolments(roster)
+        .where(term_academic_year_start(F.col("term_sort")) == year)
+        .groupBy("contact_id")
+        .agg(F.bool_or(first_school | second_school).alias("home_this_year"))
+    )
     last_year = term_academic_year_start(term_sort_key(F.col("last_term")))
     reason = (
         F.when(last_year > year, "enrolled for a later year")
         .when(~scope.is_current(settings), "term is spelled differently")
         .when(scope.is_home(settings), None)
         .when(first_school, "school name is padded")
-        .otherwise("home school is listed second")
+        .when(second_school, "home school is listed second")
+        .otherwise("latest row names another school or none")
     )
     return (
-        members.where((first_school | second_school) & reason.isNotNull())
-        .join(enrolled.select("contact_id").distinct(), "contact_id")
+        members.where(reason.isNotNull())
+        .join(enrolled, "contact_id")
+        .where(F.col("home_this_year") | first_school | second_school)
         .select("contact_id", "last_term", "school_1", "school_2", reason.alias("reason"))
     )
 
