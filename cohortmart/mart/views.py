@@ -61,7 +61,7 @@ class Mart:
         share their event's time, so tickets for other events are dropped before they are linked.
         """
         span = first, self.settings.as_of
-        calendar = self.raw["calendar"].where(within(F.col("starts_at"), *span))
+        calendar = reusable(self.raw["calendar"].where(within(F.col("starts_at"), *span)))
         linked = member_activity(replace(self.feeds(), calendar=calendar), self.owners)
         return linked.where(within(F.col("event_at"), *span))
 

@@ -11,9 +11,18 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmart.operators.joins import lookup_join
+from cohortmart.operators.joins import KeySample, lookup_join
 from cohortmart.operators.sets import union_all
-from cohortmart.sources.scratch import materialize, materialize_measuring
+from cohortmart.sources.scratch import (
+    materialize,
+    materialize_measuring,
+    release,
+    reusable,
+    temporary,
+)
+
+# So many finished levels of a search are gathered into one table.
+LEVELS_PER_TABLE = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,7 +51,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         moved = lookup_join(edges, merge.toDF("a", "new_a"), "a", "inner")
         moved = lookup_join(moved, merge.toDF("b", "new_b"), "b", "inner", sample_from=edges)
-        edges, remaining = store(moved.select("new_a", "new_b").toDF("a", "b"))
+        contracted, remaining = store(moved.select("new_a", "new_b").toDF("a", "b"))
+        release(edges)
+        edges = contracted
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
@@ -55,7 +66,9 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search from many sources, where sharing a group makes two nodes neighbours.
 
     The search steps from nodes to groups and back, so a large group is never expanded into pairs.
-    Each iteration keeps only the memberships of nodes that have not been reached.
+    The memberships are stored once, and each step writes only the nodes that it reaches, so what
+    cannot be reached is never written again. A level's neighbours lie in itself, the level before
+    or the next one, so no earlier level is read.
 
     Args:
         memberships: Two columns, a node and a group, without nulls.
@@ -64,18 +77,27 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     Returns:
         Each reachable `node` with its least number of `hops` and the least `source` that near.
     """
-    sources = materialize(sources.toDF("node").withColumn("source", F.col("node")))
-    levels = [sources.withColumn("hops", F.lit(0))]
-    waiting, arrivals = memberships.toDF("node", "group").distinct(), sources
-    for hops in count():
-        marked = lookup_join(waiting, arrivals, "node")
-        marked, reached = materialize_measuring(marked, F.count("source"))
-        if not reached:
-            return union_all(levels)
-        frontier = marked.where(F.isnotnull("source"))
-        if hops:
-            levels.append(frontier.drop("group").withColumn("hops", F.lit(hops)).distinct())
-        waiting = marked.where(F.isnull("source")).drop("source")
-        groups = frontier.groupBy("group").agg(F.min("source").alias("source"))
-        met = lookup_join(waiting, groups, "group", "inner")
-        arrivals = met.groupBy("node").agg(F.min("source").alias("source"))
+    least_source = F.min("source").alias("source")
+    start = sources.toDF("node").withColumns({"source": F.col("node"), "hops": F.lit(0)})
+    levels, gathered = [materialize(start)], []
+
+    def gather(finished: list[DataFrame]) -> None:
+        gathered.append(materialize(union_all(finished).hint("rebalance")))
+        release(*finished)
+
+    with temporary(memberships.toDF("node", "group").distinct()) as seats:
+        by_node, by_group = KeySample(seats, "node"), KeySample(seats, "group")
+        for hops in count(1):
+            entered = lookup_join(seats, levels[-1], "node", "inner", by_node)
+            groups = reusable(entered.groupBy("group").agg(least_source))
+            met = lookup_join(seats, groups, "group", "inner", by_group)
+            new = met.groupBy("node").agg(least_source).join(union_all(levels[-2:]), "node", "anti")
+            level, size = materialize_measuring(new.withColumn("hops", F.lit(hops)), F.count("*"))
+            release(groups)
+            levels.append(level)
+            if not size:
+                gather(levels)
+                return union_all(gathered)
+            if len(levels) == LEVELS_PER_TABLE + 2:
+                gather(levels[:-2])
+                del levels[:-2]

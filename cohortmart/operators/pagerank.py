@@ -12,9 +12,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmart.operators.joins import lookup_join
+from cohortmart.operators.joins import KeySample, lookup_join
 from cohortmart.operators.sets import union_all
-from cohortmart.sources.scratch import materialize, materialize_measuring
+from cohortmart.sources.scratch import materialize, materialize_measuring, release
 
 # The share of a node's score that it passes on to its neighbours.
 DAMPING = 0.85
@@ -47,15 +47,18 @@ def bipartite_pagerank(edges: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     relaxed = score + residual * 2 / (2 - DAMPING**2)
     # If no residual exceeds this share of its node's `floor`, no error exceeds it of its score.
     error_bound = F.zeroifnull(F.max(F.abs(residual) / F.col("floor")))
+    by_left, by_right, stored = KeySample(edges, "left"), KeySample(edges, "right"), right
     for momentum in _chebyshev_weights():
-        stepped = _to_right(edges, _to_left(edges, right, base), base)
+        stepped = _to_right(by_left, _to_left(by_right, right, base), base)
         right, error = materialize_measuring(right.join(stepped, "right"), error_bound)
+        release(stored)
+        stored = right
         if error <= tolerance:
             break
         improved = momentum * relaxed + (1 - momentum) * F.col("previous")
         right = right.select("right", "weight", improved.alias("score"), score.alias("previous"))
 
-    sides = {"left": _to_left(edges, right, base), "right": right}
+    sides = {"left": _to_left(by_right, right, base), "right": right}
     return union_all(
         nodes.select(F.lit(side).alias("side"), F.col(side).alias("node"), "weight", "score")
         for side, nodes in sides.items()
@@ -76,18 +79,18 @@ def _received(base: float, neighbour_score: Column | float) -> Column:
     return base + DAMPING * F.sum(neighbour_score * F.col("edge") / F.col("weight"))
 
 
-def _to_left(edges: DataFrame, right: DataFrame, base: float) -> DataFrame:
+def _to_left(edges: KeySample, right: DataFrame, base: float) -> DataFrame:
     return (
-        lookup_join(edges, right, "right", "inner")
+        lookup_join(edges.rows, right, "right", "inner", sample_from=edges)
         .groupBy("left")
         .agg(F.sum("edge").alias("weight"), _received(base, F.col("score")).alias("score"))
     )
 
 
-def _to_right(edges: DataFrame, left: DataFrame, base: float) -> DataFrame:
+def _to_right(edges: KeySample, left: DataFrame, base: float) -> DataFrame:
     """Each right node's next score, and the `floor` it would get if all right scores were 0."""
     return (
-        lookup_join(edges, left, "left", "inner")
+        lookup_join(edges.rows, left, "left", "inner", sample_from=edges)
         .groupBy("right")
         .agg(_received(base, F.col("score")).alias("stepped"), _received(base, base).alias("floor"))
     )

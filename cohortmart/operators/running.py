@@ -56,7 +56,7 @@ def with_running(
     combined = [_COMBINE[aggregate](F.col(name), F.col(carry[name])).alias(name) for name in values]
     return (
         ranged.withColumns(over_earlier(values, range_key, *order))
-        .join(totals.withColumns(carries).hint("merge"), range_key)
+        .join(totals.withColumns(carries), range_key)
         .select(*df.columns, *combined)
     )
 

@@ -1,9 +1,9 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -66,38 +66,56 @@ def assert_matches_sql(df, folder, sql):
 
 
 def plan_of(df):
-    with redirect_stdout(StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 @contextmanager
-def plans_run():
-    """The physical plans of all that is written as Parquet or collected within a block."""
-    plans, write, collect = [], DataFrameWriter.parquet, DataFrame.collect
+def watching(note):
+    """Call `note` with each DataFrame that any thread is about to write as Parquet or collect."""
+    write, collect = DataFrameWriter.parquet, DataFrame.collect
 
     def noting_write(writer, *arguments):
-        plans.append(plan_of(writer._df))
+        note(writer._df)
         return write(writer, *arguments)
 
     def noting_collect(df):
-        plans.append(plan_of(df))
+        note(df)
         return collect(df)
 
     with (
         patch.object(DataFrameWriter, "parquet", noting_write),
         patch.object(DataFrame, "collect", noting_collect),
     ):
+        yield
+
+
+@contextmanager
+def plans_run():
+    """The physical plans of all that is written or collected within a block."""
+    plans = []
+    with watching(lambda df: plans.append(plan_of(df))):
         yield plans
 
 
+def side_by_side(spark, job, cases):
+    """The finished future of `job(session, case)` for each case, each with a session of its own.
+
+    A job on a few rows mostly waits for its own planning, so several fit on the same cores.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(job, spark.newSession(), case) for case in cases}
+
+
 @contextmanager
 def configured(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

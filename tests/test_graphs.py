@@ -2,16 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from cohortmart.networks.queries import expert_network_rank
+from cohortmart.operators import graphs, joins
 from cohortmart.operators.graphs import connected_components, nearest_sources
 from cohortmart.operators.pagerank import bipartite_pagerank
 from cohortmart.plain_sql import statement
+from cohortmart.sources import files, scratch
 from tests.messy_tables import messy_tables
-from tests.support import bag, frame, rows_of, run_sql, write_tables
+from tests.support import bag, frame, rows_of, run_sql, watching, write_tables
 
 
 def test_components_of_a_long_chain_a_hub_and_odd_edges(spark, either_plan):
@@ -51,6 +54,19 @@ def test_nearest_sources_break_ties_by_the_least_source(spark, either_plan):
     assert rows_of(result, "node", "hops", "source") == bag(search_in_memory(memberships, sources))
 
 
+def test_a_long_chain_does_not_rewrite_what_it_cannot_reach(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "LEVELS_PER_TABLE", 5)
+    chain = [(n + side, n) for n in range(12) for side in (0, 1)]
+    island = [(n + side, n) for n in range(1000, 6000) for side in (0, 1)]
+    seats, written = frame(spark, "member int, team int", chain + island), []
+    folders_before = len(files.list_names(spark, scratch.shared_folder(spark)))
+    with watching(lambda df: written.append(df.count())):
+        result = nearest_sources(seats, frame(spark, "member int", [(0,)]))
+    assert rows_of(result, "node", "hops") == bag((n, n) for n in range(13))
+    assert sum(written) - len(chain + island) < 100
+    assert len(files.list_names(spark, scratch.shared_folder(spark))) - folders_before == 3
+
+
 def assert_solves_pagerank(result, edges, sides):
     weights = Counter()
     for left, right, weight in edges:
@@ -73,7 +89,9 @@ def assert_solves_pagerank(result, edges, sides):
 def test_pagerank_of_a_slowly_mixing_graph_with_islands(spark, either_plan):
     chain = [(n + side, n, 1 + n % 3) for n in range(40) for side in (0, 1)]
     edges = chain + [(n, 100, 1) for n in range(100, 200)] + [(300, 300, 5000), (400, 400, 1)]
-    result = bipartite_pagerank(frame(spark, "a int, b int, weight bigint", edges))
+    with patch.object(joins, "_hot_keys", wraps=joins._hot_keys) as sampling:
+        result = bipartite_pagerank(frame(spark, "a int, b int, weight bigint", edges))
+    assert sampling.call_count <= 2
     assert_solves_pagerank(result, edges, ("left", "right"))
 
 
