@@ -21,7 +21,7 @@ from cohortmart.settings import Settings
 from cohortmart.sources.csv_export import parse_records, screen_records
 from cohortmart.sources.raw import RawTables
 from cohortmart.sources.schemas import EXPERT_RAW
-from cohortmart.sources.scratch import materialize, reusable
+from cohortmart.sources.scratch import materialize, release, reusable
 
 
 def merge_expert_export(store: MartStore, records: DataFrame, strict: bool = False) -> DataFrame:
@@ -39,7 +39,8 @@ def merge_expert_export(store: MartStore, records: DataFrame, strict: bool = Fal
     latest = top_row(accepted, ["unique_id"], [F.desc("record_no")]).select(EXPERT_RAW.names)
     incoming = latest.join(stored_ids, "unique_id", "left").fillna("inserted", "merge_action")
     kept = lookup_join(stored, accepted.select("unique_id").distinct(), "unique_id", "left_anti")
-    merged = kept.withColumn("merge_action", F.lit("kept")).unionByName(incoming)
+    merged = materialize(kept.withColumn("merge_action", F.lit("kept")).unionByName(incoming))
+    release(parsed)
     store.expert_raw.overwrite(merged)
     return merged.select(*EXPERT_RAW.names, "merge_action")
 

@@ -32,7 +32,8 @@ class MartStore:
             key=("event_key",),
             required=("source_system", "source_record_id", "event_type"),
             slice_by="source_system",
-            sort_by=("event_at",),
+            slice_in_key="substring_index(event_key, '_', 1)",
+            sort_by="event_at",
         )
         self.kpi_report = self.table("kpi_report", schemas.KPI_REPORT, key=("kpi", "slice"))
 

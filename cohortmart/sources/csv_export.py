@@ -40,7 +40,8 @@ def parse_records(
 ) -> DataFrame:
     """Each record in the schema's columns. One that does not fit keeps its text and has a reason.
 
-    An unquoted empty field is null and a quoted one is the empty string.
+    An unquoted empty field is null and a quoted one is the empty string. A record that comes with a
+    `reason` keeps it.
 
     Args:
         required: Columns without which a record does not fit.
@@ -62,7 +63,9 @@ def parse_records(
         if field.name in required:
             reason = reason.when(texts[field].isNull(), f"missing {field.name}")
     columns = [value.alias(field.name) for field, value in values.items()]
-    parsed = cut.select(*records.columns, *columns, reason.alias(REASON))
+    if REASON in records.columns:
+        reason = F.coalesce(REASON, reason)
+    parsed = cut.select(*records.drop(REASON).columns, *columns, reason.alias(REASON))
     return parsed.withColumn("csv_text", F.when(F.isnotnull(REASON), F.col("csv_text")))
 
 

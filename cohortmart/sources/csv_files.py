@@ -1,85 +1,129 @@
-"""Cutting CSV files into records, which may contain line breaks, without parsing their fields."""
+"""Cutting CSV files into records, which may contain line breaks, without parsing their fields.
+
+A file is first cut into *passages* of whole records. A small file is one passage; a large one is
+read line by line across many tasks. The records and their numbers are the same either way.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.running import with_running
+from cohortmart.operators.sets import union_all
+from cohortmart.operators.validation import REASON
+from cohortmart.sources import files
 from cohortmart.sources.csv_export import FIELD, OPEN_QUOTE, RECORD
 from cohortmart.sources.schemas import EXPERT_RAW
-from cohortmart.sources.scratch import materialize_measuring
+from cohortmart.sources.scratch import materialize, release, temporary
 
 BYTE_ORDER_MARK = r"\x{FEFF}"
 # A well-formed record, which may span lines, or else one line, so that damage stays local.
 NEXT_RECORD = rf"\G{BYTE_ORDER_MARK}?({RECORD}|[^\r\n]*+)(?:[\r\n]++|\z)"
-ENDS_INSIDE_QUOTES = rf"\A(?:{FIELD},)*+{OPEN_QUOTE}\z"
-# The records of the third file are numbered from 2000000001.
-NUMBERS_PER_FILE = 10**9
+UNFINISHED_RECORD = rf"(?:{FIELD},)*+{OPEN_QUOTE}\z"
 WHOLE_FILE_BYTES = 32 * 2**20
+LINE_END_SAMPLE_BYTES = 2**18
+REORDERED_HEADER = "the file's header has the columns in another order"
 
 
 def read_export_files(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The records of a folder of CSV files. `record_no` rises by file name, then by position.
+    """The records of a folder or a list of CSV files, as a scratch table.
 
-    Files of up to `whole_file_bytes`, as the exporting tool writes them, are cut without a shuffle.
-    If there is a larger one, the files are read line by line across many tasks instead.
+    `record_no` counts from 1 without gaps, by file name and then by position. Records may end in
+    LF, CR LF or CR. Blank lines, byte order marks and headers of the declared names are no records.
+    If a header has those names in another order, every record of its file gets a `reason` to be
+    rejected, since its fields would land in the wrong columns.
     """
-    listing = spark.read.format("binaryFile").load(folder).groupBy("_metadata.file_name")
-    sizes = listing.agg(F.max("length").alias("bytes"))
-    names, largest = materialize_measuring(sizes, F.zeroifnull(F.max("bytes")))
-    if largest <= whole_file_bytes:
-        records = records_of_files(spark.read.text(folder, wholetext=True))
-    else:
-        records = _records(_passages(spark.read.text(folder, lineSep="\n")))
-    offsets = with_running(names, F.sum, [], ["file_name"], offset=F.lit(NUMBERS_PER_FILE))
-    record_no = (F.zeroifnull("offset") + F.col("record_no")).alias("record_no")
-    return lookup_join(records, offsets, "file_name").select(record_no, "file_name", "csv_text")
+    whole = spark.read.text(paths, wholetext=True)
+    whole = whole.where(F.col("_metadata.file_size") <= whole_file_bytes)
+    cut_files = [
+        _passages(spark.read.text(large, lineSep=line_end), line_end)
+        for line_end, large in _large_files(spark, paths, whole_file_bytes).items()
+    ]
+    start = _place(F.lit(0), F.lit(0)).alias("start")
+    passages = union_all([whole.select("_metadata.file_name", start, "value"), *cut_files])
+    with temporary(_records(passages)) as listed:
+        release(*cut_files)
+        return _numbered(listed)
+
 
+def _large_files(spark: SparkSession, paths: str | list[str], size: int) -> dict[str, list[str]]:
+    """The files above that size, by the character at which it is best to split them into lines."""
+    listing = spark.read.format("binaryFile").load(paths).where(F.col("length") > size)
+    by_line_end = defaultdict(list)
+    for (path,) in listing.select("path").collect():
+        unquoted = re.sub(rb'"[^"]*"?', b"", files.read_start(spark, path, LINE_END_SAMPLE_BYTES))
+        line_end = "\r" if unquoted.count(b"\r") > 2 * unquoted.count(b"\n") else "\n"
+        by_line_end[line_end].append(files.literally(path))
+    return by_line_end
 
-def records_of_files(whole_files: DataFrame) -> DataFrame:
-    """The records of files that Spark's text source has read whole, numbered within their file."""
-    return _records(whole_files.select("_metadata.file_name", F.lit(0).alias("start"), "value"))
 
+def _place(block: Column, line: Column) -> Column:
+    return F.struct(block.cast("bigint").alias("block"), line.cast("bigint").alias("line"))
 
-def _passages(lines: DataFrame) -> DataFrame:
-    """Join lines into passages of whole records, usually one each, that `start` at a line number.
 
-    Whether a line begins inside quotes depends on the lines before it. But a line that leaves no
-    quote open in either case must end a record, and nearly every line with a quoted field is one.
+def _passages(text: DataFrame, line_end: str) -> DataFrame:
+    """Join lines into passages, usually of one record each, in a scratch table.
+
+    A line break can lie within a record only if an earlier line opened a quote that is still open
+    and a later line finishes that record. So a line outside quotes is a passage of its own, and a
+    quote that is never properly closed holds nothing together.
     """
-    text = F.col("value")
-    continued = F.concat(F.lit('"'), text)
-    may_go_on = text.rlike(ENDS_INSIDE_QUOTES) | continued.rlike(ENDS_INSIDE_QUOTES)
-    located = lines.select(
+    value, block, line = F.col("value"), F.col("place.block"), F.col("place.line")
+    continued = F.concat(F.lit('"'), value)
+    classified = text.select(
         "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        (~may_go_on).cast("int").alias("ends_record"),
-        text,
-    )
-    counts = {"line": F.lit(1), "passage": F.col("ends_record")}
-    in_order = ["file_block_start", "read_order"]
-    ordered_lines = F.sort_array(F.collect_list(F.struct("line", text)))["value"]
-    return (
-        with_running(located, F.sum, ["file_name"], in_order, **counts)
-        .fillna(0, list(counts))
-        .groupBy("file_name", "passage")
-        .agg(F.min("line").alias("start"), F.array_join(ordered_lines, "\n").alias("value"))
+        _place(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        value.rlike(rf"(?:\A|[\r\n]){BYTE_ORDER_MARK}?{UNFINISHED_RECORD}").alias("opens"),
+        continued.rlike(rf"\A{UNFINISHED_RECORD}").alias("stays_open"),
+        continued.rlike(rf"\A{RECORD}(?:[\r\n]|\z)").alias("finishes"),
+        value,
     )
+    sets_state = F.when(F.col("opens") | ~F.col("stays_open"), F.struct("place", "opens"))
+    ends_quote = F.when(~F.col("stays_open"), F.struct(_place(-block, -line).alias("n"), "finishes"))
+    inside = F.col("behind.opens") & F.coalesce(ends_quote, "ahead")["finishes"]
+    begins = F.when(~inside.eqNullSafe(True), F.col("place"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", value)))["value"]
+    file = ["file_name"]
+    with temporary(classified) as lines:
+        marks = with_running(lines.drop("value"), F.max, file, ["place"], behind=sets_state)
+        marks = with_running(marks, F.max, file, [F.desc("place")], ahead=ends_quote)
+        marks = with_running(marks, F.max, file, ["place"], begun=begins)
+        starts = marks.select(*file, "place", F.coalesce(begins, "begun").alias("start"))
+        joined = lines.join(starts, [*file, "place"]).groupBy(*file, "start")
+        return materialize(joined.agg(F.array_join(in_order, line_end).alias("value")))
 
 
 def _records(passages: DataFrame) -> DataFrame:
-    """Blank lines, a byte order mark and a header of the declared names are not records."""
-    found = F.posexplode(F.regexp_extract_all("value", F.lit(NEXT_RECORD))).alias("at", "csv_text")
-    record_no = (F.col("start") + F.col("at") + 1).cast("bigint")
-    names = F.lower(F.translate("csv_text", '"', ""))
-    is_header = (record_no == 1) & (names == ",".join(EXPERT_RAW.names))
-    return (
-        passages.select("file_name", "start", found)
-        .where((F.col("csv_text") != "") & ~is_header)
-        .select(record_no.alias("record_no"), "file_name", "csv_text")
-    )
+    """Each passage's `texts`, their `count`, and whether one of them is a `reordered` header."""
+    declared = F.lit(EXPERT_RAW.names)
+    longest_header = sum(len(f'"{name}",') for name in EXPERT_RAW.names)
+
+    def names(text: Column) -> Column:
+        plausible = (F.octet_length(text) <= longest_header) & text.rlike(r'\A[\w",]++\z')
+        return F.when(plausible, F.split(F.lower(F.replace(text, F.lit('"'))), ","))
+
+    found = F.regexp_extract_all("value", F.lit(NEXT_RECORD))
+    texts = F.filter(found, lambda text: (text != "") & ~names(text).eqNullSafe(declared))
+    reordered = F.exists("texts", lambda text: F.sort_array(names(text)) == F.sort_array(declared))
+    listed = passages.select("file_name", "start", texts.alias("texts"))
+    return listed.withColumns({"count": F.size("texts"), "reordered": reordered})
+
+
+def _numbered(listed: DataFrame) -> DataFrame:
+    passage = ["file_name", "start"]
+    counts = listed.select(*passage, "count")
+    offsets = with_running(counts, F.sum, [], passage, before=F.col("count")).drop("count")
+    refused = listed.where("reordered").select("file_name", F.lit(REORDERED_HEADER).alias(REASON))
+    with temporary(lookup_join(offsets, refused.distinct(), "file_name")) as described:
+        records = lookup_join(listed, described, passage, "inner").select(
+            "*", F.posexplode("texts").alias("at", "csv_text")
+        )
+        record_no = (F.zeroifnull("before") + F.col("at") + 1).alias("record_no")
+        return materialize(records.select(record_no, "file_name", "csv_text", REASON))

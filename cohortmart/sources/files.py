@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,32 +20,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def _sorted_entries(spark: SparkSession, folder: str):
-    file_system, not_hidden = resolve(spark, f"{folder}/[^_.]*")
-    return file_system.globStatus(not_hidden) or []
+def literally(path: str) -> str:
+    """The pattern that matches just this path, for readers that take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-    return [entry.getPath().getName() for entry in _sorted_entries(spark, folder)]
-
-
-def last_name(spark: SparkSession, folder: str) -> str | None:
-    """The last of `list_names`, without fetching the others from the JVM."""
-    entries = _sorted_entries(spark, folder)
-    return entries[-1].getPath().getName() if entries else None
+    file_system, not_hidden = resolve(spark, f"{folder}/[^_.]*")
+    return [entry.getPath().getName() for entry in file_system.globStatus(not_hidden) or []]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_start(spark: SparkSession, path: str, size: int = 2**31 - 1) -> bytes:
+    """A file's first bytes, or all of a small file."""
     file_system, hadoop_path = resolve(spark, path)
     stream = file_system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(size))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_start(spark, path).decode()
+
+
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that appears complete or not at all. An existing file is an error."""
     file_system, target = resolve(spark, f"{folder}/{name}")

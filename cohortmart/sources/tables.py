@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -30,6 +32,9 @@ from cohortmart.sources import files, schemas
 MAX_PENDING_WRITES = 8
 COMPACTION_SHARE = 0.25
 UPSERT_COLUMNS = schemas.schema(_version="bigint", _removed="boolean")
+# The date of `sort_by`. Spark hands Parquet a filter on dates, but none on wall-clock times.
+DAY = "_day"
+VERSION_FILE = "{:010d}.json"
 NULL_SLICE = "null"
 SLICE_PREFIX = "is-"
 # Values that any file system can take as a folder name. Other slices are named by a hash.
@@ -63,6 +68,10 @@ def _whole(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def _on_days(scan: DataFrame, days: Column | None) -> DataFrame:
+    return scan if days is None else scan.where(days | F.isnull(DAY))
+
+
 def _slice_names(values: Iterable[str | None]) -> set[str]:
     def name(value: str) -> str:
         plain = re.fullmatch(PLAIN_SLICE, value)
@@ -79,7 +88,9 @@ class StoredTable:
         key: Columns that must be filled and, together, unique.
         required: Further columns that must be filled.
         slice_by: A text column with few values, whose rows can be replaced value by value.
-        sort_by: Columns to order each file by, so that a filter on them can skip most of it.
+        slice_in_key: A SQL expression of the key that every row's `slice_by` must equal. Slices
+            then cannot share a key, so replacing some of them reads no other.
+        sort_by: A time to order each file by, so that a read of some `days` skips most of it.
     """
 
     spark: SparkSession
@@ -88,7 +99,8 @@ class StoredTable:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     slice_by: str | None = None
-    sort_by: tuple[str, ...] = ()
+    slice_in_key: str | None = None
+    sort_by: str | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -100,19 +112,22 @@ class StoredTable:
 
     def read(self, slices: Iterable[str | None] | None = None) -> DataFrame:
         """The rows as they are now, or only some slices. Later writes do not affect the result."""
-        if slices is None:
-            return self._rows(self._current())
-        version, wanted = self._current(), _slice_names(slices)
-        version.slices = {name: version.slices.get(name, []) for name in wanted}
-        return self._rows(version).where(self._slice_name().isin(*wanted))
+        return self._read(slices, _whole)
+
+    def read_days(self, days: Column) -> DataFrame:
+        """The rows of a table without a key whose `DAY` is unknown or meets a condition."""
+        return self._read(None, lambda scan: _on_days(scan, days))
 
-    def read_matching(self, rows: DataFrame) -> DataFrame:
+    def read_matching(
+        self, rows: DataFrame, days: Column | None = None, slices: Iterable[str] | None = None
+    ) -> DataFrame:
         """The stored rows whose key, or the part of it that `rows` has, occurs in `rows`.
 
-        A few keys cost a scan of the table but no shuffle of it.
+        A few keys cost no shuffle of the table. They cost no scan of it either if the caller knows
+        in which `slices` those rows are, or a condition that their `DAY` meets.
         """
         keys = rows.select([name for name in self.key if name in rows.columns]).distinct()
-        return self._rows(self._current(), lambda scan: scan.join(keys, keys.columns, "left_semi"))
+        return self._read(slices, lambda df: _on_days(df, days).join(keys, keys.columns, "semi"))
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Replace the whole table."""
@@ -133,7 +148,7 @@ class StoredTable:
             raise ValueError(f"rows lie outside the slices to replace: {sorted(strays)}")
         kept = {name: folders for name, folders in version.slices.items() if name not in replaced}
         version.slices = kept | staged
-        self._check(version.slice_folders())
+        self._check([*chain(*staged.values())] if self.slice_in_key else version.slice_folders())
         self._publish(version, mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -186,13 +201,22 @@ class StoredTable:
         return f"{self.path}/data/{folder}"
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if self.sort_by:
+            schema = StructType([*schema, *schemas.schema(**{DAY: "date"})])
         if not folders:
             nothing = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(nothing).limit(0)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self._location, folders))
 
-    def _rows(self, version: _Version, narrow: Narrowing = _whole) -> DataFrame:
+    def _read(self, slices: Iterable[str | None] | None, narrow: Narrowing) -> DataFrame:
+        if slices is None:
+            return self._rows(self._current(), narrow)
+        version, wanted = self._current(), _slice_names(slices)
+        version.slices = {name: version.slices.get(name, []) for name in wanted}
+        return self._rows(version, narrow).where(self._slice_name().isin(*wanted))
+
+    def _rows(self, version: _Version, narrow: Narrowing) -> DataFrame:
         """A version's rows. `narrow` selects keys, and is applied to each scan before the merge."""
         schema = StructType.fromJson(version.schema)
         if not (self.key and version.pending):
@@ -201,7 +225,7 @@ class StoredTable:
             newest = self._pending_rows(version, narrow)
             settled = narrow(self._scan(version.slice_folders(), schema))
             untouched = settled.join(newest, list(self.key), "left_anti")
-            rows = untouched.unionByName(newest.where(~F.col("_removed")).select(schema.names))
+            rows = untouched.unionByName(newest.where(~F.col("_removed")).select(settled.columns))
         return rows.select(schema.names)
 
     def _pending_rows(self, version: _Version, narrow: Narrowing = _whole) -> DataFrame:
@@ -223,7 +247,8 @@ class StoredTable:
         """Write rows to a new folder, where no reader looks yet."""
         folder = uuid4().hex
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
+            dated = rows.withColumn(DAY, F.col(self.sort_by).cast("date"))
+            rows = dated.sortWithinPartitions(*partition_by, self.sort_by)
         rows.write.partitionBy(*partition_by).parquet(self._location(folder))
         return folder
 
@@ -237,16 +262,30 @@ class StoredTable:
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
 
     def _check(self, folders: list[str]) -> None:
-        if self.key or self.required:
-            rows = self._scan(folders, self.schema)
-            require_constraints(rows, self.key, self.required, self.path)
+        if not (self.key or self.required):
+            return
+        rows, required = self._scan(folders, self.schema), self.required
+        if self.slice_in_key:
+            fits = F.when(F.expr(self.slice_in_key) == F.col(self.slice_by), True)
+            rows, required = rows.withColumn("_in_slice", fits), (*required, "_in_slice")
+        require_constraints(rows, self.key, required, self.path)
 
     def _current(self) -> _Version:
-        name = files.last_name(self.spark, f"{self.path}/versions")
-        if name is None:
+        """Versions are numbered without gaps, so a few probes find the last without a listing."""
+
+        def file(number: int) -> str:
+            return f"{self.path}/versions/{VERSION_FILE.format(number)}"
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, file(number))
+
+        found, beyond = 0, 1
+        while not is_missing(beyond):
+            found, beyond = beyond, 2 * beyond
+        last = found + bisect_left(range(found + 1, beyond), True, key=is_missing)
+        if not last:
             return _Version(0, self.schema.jsonValue())
-        text = files.read_text(self.spark, f"{self.path}/versions/{name}")
-        return _Version(**json.loads(text))
+        return _Version(**json.loads(files.read_text(self.spark, file(last))))
 
     def _writable(self) -> _Version:
         version = self._current()
@@ -276,5 +315,5 @@ class StoredTable:
         version.number += 1
         if mark:
             version.marks[mark.writer] = mark.work
-        name, text = f"{version.number:010d}.json", json.dumps(asdict(version))
+        name, text = VERSION_FILE.format(version.number), json.dumps(asdict(version))
         files.create_text(self.spark, f"{self.path}/versions", name, text)

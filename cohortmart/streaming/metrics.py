@@ -1,7 +1,8 @@
 """Live counts and member states. Each job keeps its result, and what it must remember, in tables.
 
 A late version of a record can move or withdraw what an earlier one contributed. Counts are
-therefore changed by the difference between a record's old and new winner, and never recounted.
+therefore changed by the difference between a record's old and new winner, and never recounted. The
+tables are sorted by time, and a batch reads only the months that it touches.
 
 Members, calendar and settings are fixed for the life of a job's checkpoint and tables. Activity
 after `settings.as_of` is left out as in the reports, so set it to the end of the period to cover.
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortmart.functions.periods import month_bucket
+from cohortmart.functions.periods import month_bucket, shift_days
 from cohortmart.mart.activity import BEST_MATCH, event_key, match_candidates
 from cohortmart.mart.feeds import ADVISING, Feeds, attach_event_time
 from cohortmart.mart.identity import email_owners, member_bookings
@@ -24,7 +25,8 @@ from cohortmart.reports import scope
 from cohortmart.settings import Settings
 from cohortmart.sources.schemas import schema
 from cohortmart.sources.scratch import materialize, temporary
-from cohortmart.sources.tables import Mark, StoredTable
+from cohortmart.sources.tables import DAY, Mark, StoredTable
+from cohortmart.streaming.months import in_months_of, with_earlier_months
 from cohortmart.streaming.sinks import (
     contest,
     for_each_batch,
@@ -45,7 +47,7 @@ def activation_table(store: MartStore) -> StoredTable:
     layout = schema(
         contact_id="string", join_date="date", activated_at="timestamp_ntz", source_system="string"
     )
-    return store.table("live/activation", layout, key=("contact_id",))
+    return store.table("live/activation", layout, key=("contact_id",), sort_by="join_date")
 
 
 def spell_table(store: MartStore) -> StoredTable:
@@ -56,7 +58,8 @@ def spell_table(store: MartStore) -> StoredTable:
         last_event_at="timestamp_ntz",
         booking_count="bigint",
     )
-    return store.table("live/spells", layout, key=("contact_id", "first_event_at"))
+    key = "contact_id", "first_event_at"
+    return store.table("live/spells", layout, key=key, sort_by="last_event_at")
 
 
 def signup_table(store: MartStore) -> StoredTable:
@@ -64,7 +67,8 @@ def signup_table(store: MartStore) -> StoredTable:
     layout = schema(
         event_id="bigint", signup_date="date", starts_at="timestamp_ntz", signups="bigint"
     )
-    return store.table("live/signups", layout, key=("event_id", "signup_date"))
+    key = "event_id", "signup_date"
+    return store.table("live/signups", layout, key=key, sort_by="starts_at")
 
 
 def _interleave(bookings: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -110,9 +114,11 @@ def stream_monthly_active_members(
         event_at="timestamp_ntz",
         school_1="string",
     )
-    links = store.table("live/monthly_active_links", link, key=("event_key",))
+    links = store.table("live/monthly_active_links", link, key=("event_key",), sort_by="event_at")
     presence = schema(month="timestamp_ntz", contact_id="string", records="bigint")
-    presences = store.table("live/monthly_active_presences", presence, key=("month", "contact_id"))
+    presences = store.table(
+        "live/monthly_active_presences", presence, key=("month", "contact_id"), sort_by="month"
+    )
     totals = monthly_active_table(store)
 
     def counted(rows: DataFrame) -> DataFrame:
@@ -132,19 +138,22 @@ def stream_monthly_active_members(
             publish_counts(presences, updated, "records", mark)
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        if links.has(mark):
-            return
-        linked = _linked_versions(batch, calendar, owners).withColumn("event_key", event_key())
-        arrived = linked.where(F.isnotnull("event_key"))
-        with contest(links, arrived, [*BEST_MATCH, "event_at"]) as (old, new):
-            apply(new, old, mark)
-            links.upsert(new, mark)
+        with temporary(batch) as rows:
+            if links.has(mark):
+                return
+            linked = _linked_versions(rows, calendar, owners).withColumn("event_key", event_key())
+            arrived = linked.where(F.isnotnull("event_key"))
+            earlier = rows.where(F.isnotnull("booking")).select("booking.starting_at")
+            with contest(links, arrived, [*BEST_MATCH, "event_at"], earlier) as (old, new):
+                apply(new, old, mark)
+                links.upsert(new, mark)
 
     if not presences.exists():
         schools = members.select("contact_id", "school_1")
         fixed = lookup_join(scope.dated_links(other_activity), schools, "contact_id", "inner")
         apply(fixed, fixed.limit(0), Mark("other activity", "counted"))
-    return for_each_batch(_interleave(bookings, registrations), checkpoint, write)
+    feeds = _interleave(with_earlier_months(bookings), registrations)
+    return for_each_batch(feeds, checkpoint, write).outputMode("update")
 
 
 def stream_member_activation(
@@ -182,12 +191,15 @@ def stream_active_spells(
 ) -> DataStreamWriter:
     """Keep in `spell_table` the periods in which a member's bookings are at most a window apart.
 
-    A late booking can extend a spell or join two, so the spells of the members in a batch are
-    rebuilt from those members' remembered booking times. Every version of a booking counts.
+    A late booking can extend a spell or join two, so the spells within a window of a member's new
+    bookings are rebuilt from their remembered times. Every version of a booking counts.
     """
     owners = materialize(email_owners(members))
     visit = schema(contact_id="string", id="string", event_at="timestamp_ntz")
-    visits, spells = store.table("live/spell_visits", visit), spell_table(store)
+    visits = store.table("live/spell_visits", visit, sort_by="event_at")
+    spells, first, last = spell_table(store), F.col("first_event_at"), F.col("last_event_at")
+    opens = shift_days(F.min("event_at"), -settings.window_days)
+    closes = shift_days(F.max("event_at"), settings.window_days)
 
     def spells_of(known: DataFrame) -> DataFrame:
         key, start = spells.key
@@ -200,11 +212,26 @@ def stream_active_spells(
             )
         )
 
+    def spells_near(arrived: DataFrame) -> DataFrame:
+        reach = arrived.groupBy("contact_id").agg(opens.alias("opens"), closes.alias("closes"))
+        (earliest,) = arrived.agg(opens.cast("string")).first()
+        recent = spells.read_matching(reach, F.col(DAY) >= F.lit(earliest).cast("date"))
+        near = (last >= F.col("opens")) & (first <= F.col("closes"))
+        return recent.join(reach, "contact_id").where(near).select(spells.schema.names)
+
+    def visits_in(old: DataFrame) -> DataFrame:
+        spans = old.groupBy("contact_id").agg(F.min(first).alias("since"), F.max(last).alias("till"))
+        months = F.sequence(month_bucket(first), last, F.make_ym_interval(months=F.lit(1)))
+        covered = in_months_of(old.select(F.explode(months).alias("event_at")), "event_at")
+        theirs = lookup_join(visits.read_days(covered), spans, "contact_id", "inner")
+        return theirs.where("event_at BETWEEN since AND till").select(visit.names)
+
     def rebuild(arrived: DataFrame, mark: Mark) -> None:
-        touched = arrived.select("contact_id").distinct()
-        earlier = lookup_join(visits.read(), touched, "contact_id", "left_semi")
-        old = spells.read_matching(touched)
-        with temporary(earlier.unionByName(arrived)) as known, temporary(spells_of(known)) as new:
+        with (
+            temporary(spells_near(arrived)) as old,
+            temporary(visits_in(old).unionByName(arrived)) as known,
+            temporary(spells_of(known)) as new,
+        ):
             spells.upsert(new, mark, remove=old.join(new, list(spells.key), "left_anti"))
 
     def write(batch: DataFrame, mark: Mark) -> None:
@@ -229,7 +256,8 @@ def stream_event_signups(
     ticket = schema(
         event_id="bigint", attendee_id="bigint", signup_date="date", starts_at="timestamp_ntz"
     )
-    tickets = store.table("live/signup_tickets", ticket, key=("event_id", "attendee_id"))
+    key = "event_id", "attendee_id"
+    tickets = store.table("live/signup_tickets", ticket, key=key, sort_by="starts_at")
     totals = signup_table(store)
 
     def write(batch: DataFrame, mark: Mark) -> None:

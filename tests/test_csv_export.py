@@ -5,14 +5,16 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from cohortmart.operators.validation import RejectedRowsError
 from cohortmart.plans import steps
 from cohortmart.sources.csv_export import parse_records
-from cohortmart.sources.csv_files import NUMBERS_PER_FILE, read_export_files
+from cohortmart.sources.csv_files import REORDERED_HEADER, read_export_files
 from cohortmart.sources.raw import RawTables
 from cohortmart.sources.schemas import EXPERT_EXPORT, EXPERT_RAW, schema
 from tests.messy_tables import csv_record, messy_tables
-from tests.support import at, configured, frame, rows_of
+from tests.support import at, configured, frame, rows_of, watching
 
 NARROW = schema(count="int", note="string", time="timestamp_ntz")
 
@@ -99,21 +101,52 @@ def test_a_broken_line_does_not_take_its_neighbours_with_it(spark, store, tmp_pa
     rejected = store.rejected("expert_export").read()
     assert rejected.collect() == [(2, "a.csv", '9,"never closed', "broken quoting")]
     numbered = read_export_files(spark, str(folder)).orderBy("record_no").collect()
-    assert [row.record_no for row in numbered] == [1, 2, 3, NUMBERS_PER_FILE + 1]
+    assert [row.record_no for row in numbered] == [1, 2, 3, 4]
     assert [row.csv_text for row in numbered][2:] == [second, third]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_files_split_over_many_tasks_give_the_same_records(spark, tmp_path, either_plan, line_end):
-    texts = [text for _, _, text in messy_tables(seed=3)["expert_export"]]
-    noise = random.Random(1).choices(["a", ",", ",", '"', '"', line_end], k=20_000)
-    (tmp_path / "a.csv").write_bytes(line_end.join([",".join(EXPERT_RAW.names), *texts]).encode())
-    (tmp_path / "b.csv").write_bytes("".join(noise).encode())
-
-    def in_order(**options):
-        records = read_export_files(spark, str(tmp_path), **options).collect()
-        assert len({row.record_no for row in records}) == len(records)
-        return [row[1:] for row in sorted(records)]
-
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        assert in_order(whole_file_bytes=0) == in_order()
+def test_files_split_over_many_tasks_give_the_same_records(spark, tmp_path, either_plan):
+    texts = [",".join(EXPERT_RAW.names), *(row[2] for row in messy_tables(seed=3)["expert_export"])]
+    dice = random.Random(1)
+    for n, ends in enumerate([["\n"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r"]]):
+        noise = dice.choices(["a", ",", ",", '"', '"', *ends], k=20_000)
+        (tmp_path / f"a[{n}].csv").write_bytes("".join(t + dice.choice(ends) for t in texts).encode())
+        (tmp_path / f"b {n}.csv").write_bytes("".join(noise).encode())
+    (tmp_path / "a small one.csv").write_text("1\n2")
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        whole, split = (read_export_files(spark, str(tmp_path), n).collect() for n in (10**9, 100))
+    assert sorted(split) == sorted(whole)
+    assert sorted(row.record_no for row in split) == list(range(1, len(split) + 1))
+
+
+def test_no_row_holds_much_of_a_large_file_without_quotes(spark, tmp_path):
+    lines = [f"{n},plain,fields" for n in range(3000)]
+    (tmp_path / "a.csv").write_bytes("\n".join(['0,"never closed', *lines]).encode())
+    (tmp_path / "b.csv").write_bytes("\r".join(lines).encode())
+    fullest = []
+
+    def note(df):
+        if "texts" in df.columns:
+            fullest.append(df.agg(F.max("count")).toArrow()[0][0].as_py())
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "9000"}), watching(note):
+        assert read_export_files(spark, str(tmp_path), whole_file_bytes=1000).count() == 6001
+    assert fullest == [1]
+
+
+def test_a_file_with_reordered_columns_is_refused(spark, store, tmp_path):
+    swapped = {"student_name": "student_email", "student_email": "student_name"}
+    header = ",".join(f'"{swapped.get(name, name).upper()}"' for name in EXPERT_RAW.names)
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{header}\n{csv_record({'id': 1})}\n")
+    (folder / "b.csv").write_text(csv_record({"id": 2}))
+
+    exported = read_export_files(spark, str(folder))
+    with pytest.raises(RejectedRowsError, match="another order"):
+        steps.load_expert_export(store, exported, strict=True)
+    steps.load_expert_export(store, exported)
+    assert rows_of(store.expert_raw.read(), "id") == {(2,): 1}
+    rejected = store.rejected("expert_export").read()
+    assert rows_of(rejected, "file_name", "reason") == {("a.csv", REORDERED_HEADER): 2}
