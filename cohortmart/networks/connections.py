@@ -15,19 +15,25 @@ from cohortmart.settings import Settings
 from cohortmart.sources.scratch import materialize
 
 
-def shared_email_clusters(members: DataFrame) -> DataFrame:
+def shared_email_clusters(members: DataFrame, same_name: bool = False) -> DataFrame:
     """Group the member records that shared addresses connect: duplicate contacts, shared inboxes.
 
     Holders of an address are linked to its least holder and not to each other, so an address that
     many members list adds one edge for each of them. Only members with an edge enter the graph.
+
+    Args:
+        same_name: Link only holders who also have one and the same name, in any case.
     """
-    claims = email_claims(members).where(F.col("email") != "")
+    named = members.withColumn("name", F.lower("full_name"))
+    common = ["email", "name"] if same_name else ["email"]
+    claims = email_claims(named, "name").select("contact_id", *common)
+    claims = claims.where(~F.array_contains(F.array(*common), ""))
     shared = (
-        claims.groupBy("email")
+        claims.groupBy(common)
         .agg(F.min("contact_id").alias("least_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    edges = lookup_join(claims, shared, "email", "inner").select("contact_id", "least_holder")
+    edges = lookup_join(claims, shared, common, "inner").select("contact_id", "least_holder")
     components = materialize(connected_components(edges).withColumnRenamed("node", "contact_id"))
     clusters = components.groupBy("component").agg(
         F.min("contact_id").alias("cluster_id"), F.count("*").alias("cluster_size")

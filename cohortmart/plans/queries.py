@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmart.functions.periods import AcademicYear
 from cohortmart.mart import activity, experts
 from cohortmart.mart.feeds import EXPERTS
-from cohortmart.mart.views import open_mart
-from cohortmart.plans import merges, monthly, steps
+from cohortmart.mart.views import Mart, open_mart
+from cohortmart.plans import backfill, consolidation, merges, monthly, steps
 from cohortmart.plans.store import MartStore
 from cohortmart.settings import DEFAULTS, Settings
 from cohortmart.sources.raw import RawTables
@@ -34,6 +34,13 @@ def _trial_run(raw: RawTables, settings: Settings, chosen: Collection[str]) -> M
     return store
 
 
+def _loaded(mart: Mart) -> MartStore:
+    store, strict = MartStore.in_scratch(mart.raw.spark), mart.settings.strict
+    steps.rebuild_members(store, mart.raw["roster"], strict)
+    steps.load_activity(store, mart.feeds(), store.member_dim.read(), strict)
+    return store
+
+
 def load_expert_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -85,10 +92,7 @@ def build_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def kpi_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All seven KPIs from the stored dimension and fact table."""
-    mart, store = open_mart(spark, data_dir, settings), MartStore.in_scratch(spark)
-    steps.rebuild_members(store, mart.raw["roster"], settings.strict)
-    steps.load_activity(store, mart.feeds(), store.member_dim.read(), settings.strict)
-    return steps.stored_kpi_report(store, settings)
+    return steps.stored_kpi_report(_loaded(open_mart(spark, data_dir, settings)), settings)
 
 
 def refresh_mart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -141,3 +145,22 @@ def merge_closed_year_changes(
     store = trial_mart(raw)
     merges.merge_closed_year_changes(store, raw["expert_raw"], settings)
     return store.expert_bookings.read()
+
+
+def backfill_monthly_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The stored KPI reports of the year's months so far, each from the rows entered by then."""
+    raw, store = RawTables(spark, data_dir), MartStore.in_scratch(spark)
+    backfill.backfill_monthly_reports(store, raw, settings.period_start, settings.as_of, settings)
+    return backfill.history_table(store).read()
+
+
+def consolidate_duplicate_members(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each member and their person, after merging duplicate records in the stored tables."""
+    mart = open_mart(spark, data_dir, settings)
+    store = _loaded(mart)
+    consolidation.consolidate_duplicate_members(store, mart.raw["roster"])
+    return consolidation.consolidated_members(store)

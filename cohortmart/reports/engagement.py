@@ -174,3 +174,31 @@ def event_turnout(calendar: DataFrame, activity: DataFrame) -> DataFrame:
         )
     )
     return calendar.withColumnRenamed("id", "event_id").join(turnout, "event_id", "left").fillna(0)
+
+
+def guest_conversion(members: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
+    """Which feed first brings in people who are not members, how many of them join, and how soon.
+
+    A guest is an unlinked address, or a member whose first visit came before their join date. Each
+    counts once, under the month and the feed of that first visit.
+    """
+    linked, visited = F.isnotnull("contact_id"), F.col("visit.event_at")
+    address = F.when(F.isnull("student_id"), blank_to_null("booker_email_norm")).alias("address")
+    first_visits = (
+        activity.where(scope.is_past(settings))
+        .groupBy(F.col("student_id").alias("contact_id"), address)
+        .agg(F.min(F.struct("event_at", "source_system")).alias("visit"))
+        .where(linked | F.isnotnull("address"))
+    )
+    join_dates = members.select("contact_id", "join_date")
+    return (
+        lookup_join(reusable(first_visits), join_dates, "contact_id")
+        .where(~linked | (visited < shift_days(F.col("join_date"), 0)))
+        .groupBy(month_bucket(visited).alias("month"), "visit.source_system")
+        .agg(
+            F.count("*").alias("guests"),
+            F.count_if(linked).alias("joined"),
+            (F.count_if(linked) / F.count("*")).alias("conversion_rate"),
+            F.median(F.datediff("join_date", visited.cast("date"))).alias("median_days"),
+        )
+    )

@@ -159,6 +159,14 @@ def event_to_expert_funnel(
     return engagement.event_to_expert_funnel(mart.member_activity, settings)
 
 
+def guest_conversion(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Guests by the month and feed of their first visit, and how many of them went on to join."""
+    mart = open_mart(spark, data_dir, settings)
+    return engagement.guest_conversion(mart.members, mart.activity, settings)
+
+
 def event_turnout(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each event's tickets, member reach, newcomers and late sign-ups."""
     mart = open_mart(spark, data_dir, settings)

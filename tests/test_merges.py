@@ -6,14 +6,14 @@ import pytest
 
 from cohortmart.mart.members import build_member_dim
 from cohortmart.mart.views import Mart
-from cohortmart.operators.validation import RejectedRowsError
-from cohortmart.plans import merges, monthly, rollover, steps
+from cohortmart.operators.validation import ConstraintError, RejectedRowsError
+from cohortmart.plans import consolidation, merges, monthly, rollover, steps
 from cohortmart.settings import DEFAULTS, Settings
 from cohortmart.sources.raw import RawTables
 from cohortmart.sources.schemas import EXPERT_BOOKINGS, EXPERT_EXPORT, EXPERT_RAW, ROSTER
 from tests.messy_tables import csv_record, messy_tables
 from tests.support import bag, frame, rows_of, write_tables
-from tests.worked_example import exported, stored
+from tests.worked_example import ADA, LAW, booking, enrolment, exported, stored
 
 
 def test_the_last_valid_record_of_an_id_replaces_all_its_rows(spark, store, either_plan):
@@ -104,3 +104,17 @@ def test_relinking_removes_links_to_deleted_members(store, example):
     assert merges.dangling_links(store.activity.read(), members).collect() == [("c1",)]
     merges.relink_activity(store, example)
     assert merges.dangling_links(store.activity.read(), members).isEmpty()
+
+
+def test_consolidation_can_be_repeated_and_refuses_links_to_nobody(spark, store, tmp_path):
+    twins = [enrolment(who, "2026 Spring", None, "T", ADA, LAW, f"{who}@x", "ada@x") for who in "ab"]
+    tables = {"roster": twins, "bookings": [booking("1", "b@x", None)]}
+    raw = RawTables(spark, write_tables(tmp_path, tables))
+    monthly.refresh_mart(store, raw, DEFAULTS, ["members", "activity"])
+    with pytest.raises(ConstraintError, match="not a member"):
+        consolidation.consolidate_duplicate_members(store, raw["roster"].where("contact_id = 'a'"))
+    assert store.member_dim.read().count() == 2
+    for _ in range(2):
+        consolidation.consolidate_duplicate_members(store, raw["roster"])
+        assert rows_of(store.member_dim.read(), "contact_id") == bag([("a",)])
+        assert rows_of(store.activity.read(), "student_id") == bag([("a",)])

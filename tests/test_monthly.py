@@ -1,20 +1,21 @@
 """The monthly run on stored tables: repeating, choosing steps, failing and resuming."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortmart.mart.feeds import ADVISING, EXPERTS
 from cohortmart.mart.views import Mart
-from cohortmart.operators.validation import RejectedRowsError
-from cohortmart.plans import monthly, steps
+from cohortmart.operators.validation import ConstraintError, RejectedRowsError
+from cohortmart.plans import backfill, monthly, steps
 from cohortmart.quality.loads import find_load_blockers
 from cohortmart.settings import DEFAULTS
 from cohortmart.sources.raw import RawTables
 from cohortmart.sources.schemas import ACTIVITY, RAW_TABLES
-from tests.support import at, bag, frame, plan_of, rows_of
-from tests.worked_example import ADA, LAW, TABLES, enrolment, exported
+from tests.support import at, bag, frame, plan_of, rows_of, watching
+from tests.worked_example import ADA, LAW, TABLES, booking, enrolment, exported
 
 STRICT = replace(DEFAULTS, strict=True)
 
@@ -158,3 +159,39 @@ def test_a_year_is_reloaded_entirely_or_rolled_back(store, example):
 
     assert reload("2025-08-31") == ("2024-2025", "rolled_back", 1, 1, 1, 1)
     assert reload("2025-09-01") == ("2025-2026", "committed", 2, 0, 1, 2)
+
+
+def test_reloading_one_feed_reads_no_file_of_the_others(store, example):
+    monthly.refresh_mart(store, example, DEFAULTS, monthly.LOADS)
+    own, read = store.activity.read([EXPERTS]), set()
+    others = set(store.activity.read().inputFiles()) - set(own.inputFiles())
+    with watching(lambda df: read.update(df.inputFiles())):
+        steps.reload_activity(store, example, [EXPERTS])
+    assert others and read and not others & read
+    foreign_key = own.limit(1).withColumn("event_key", F.lit(f"{ADVISING}_o1"))
+    for rows in (own.union(own), foreign_key):
+        with pytest.raises(ConstraintError):
+            store.activity.replace_slices([EXPERTS], rows)
+
+
+def test_backfilled_reports_see_only_what_was_entered_before_them(store, with_rows):
+    on_the_stroke = booking("late", "cy@x", "2025-10-01") | {"created_at": at("2025-10-01")}
+    raw = with_rows(
+        bookings=on_the_stroke, roster=enrolment("c9", "2025 Fall", "2025-10-01", "Nu", ADA, LAW)
+    )
+    september, october, november = (date(2025, month, 1) for month in (9, 10, 11))
+    backfill.backfill_monthly_reports(store, raw, october, november, DEFAULTS)
+    backfill.backfill_monthly_reports(store, raw, september, october, DEFAULTS)
+    history = backfill.history_table(store).read()
+    chosen = history.where("kpi IN ('total_members', 'monthly_active_members')")
+    assert rows_of(chosen, "report_date", "slice", "members", "previous_members") == bag(
+        [
+            (september, "all", 0, None),
+            (october, "all", 2, 0),
+            (october, "2025-09", 1, None),
+            (november, "all", 3, 2),
+            (november, "2025-09", 1, 1),
+            (november, "2025-10", 3, None),
+        ]
+    )
+    assert not store.member_dim.exists() and not store.activity.exists()
