@@ -13,12 +13,17 @@ from tests.support import NOTHING_IS_SMALL, configured, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     config = {
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        # The rows are few, so the time goes into describing plans and recording call sites.
+        # The rows are few, so the time goes into compiling, describing plans and noting call sites.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.dataFrameQueryContext.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
@@ -26,7 +31,7 @@ def spark():
         "spark.ui.retainedJobs": "100",
         "spark.ui.retainedStages": "100",
     }
-    session = get_session("local[4]", config)
+    session = get_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,7 @@
 """Every query with a fixed result equals its plain SQL statement."""
 
+from collections import defaultdict
+
 import pytest
 
 from cohortmart.mart import queries as mart
@@ -11,7 +13,15 @@ from cohortmart.plans.statements import UNREFRESHED_MART_SUMMARY
 from cohortmart.quality import queries as quality
 from cohortmart.reports import queries as reports
 from tests.messy_tables import messy_tables
-from tests.support import assert_matches_sql, configured, plan_of, write_tables
+from tests.support import (
+    NOTHING_IS_SMALL,
+    assert_matches_sql,
+    configured,
+    plan_of,
+    side_by_side,
+    watching,
+    write_tables,
+)
 
 SAME_NAME = [
     mart.booking_activity,
@@ -40,6 +50,7 @@ SAME_NAME = [
     reports.demographic_participation,
     reports.event_to_expert_funnel,
     reports.event_turnout,
+    reports.guest_conversion,
     reports.membership_by_academic_year,
     reports.term_retention,
     reports.venture_stage_transitions,
@@ -76,6 +87,7 @@ STATEMENTS = {query: statement(query.__name__) for query in SAME_NAME} | {
     plans.strict_expert_refresh: statement("strict_year_reloads"),
     plans.merge_expert_export: statement("merged_expert_export"),
     plans.merge_closed_year_changes: statement("merged_closed_years"),
+    plans.consolidate_duplicate_members: statement("consolidated_members"),
     quality.check_roster_grain: statement("roster_grain_violations"),
     quality.check_activity_constraints: statement("activity_key_violations"),
     quality.find_load_blockers: statement("load_blockers"),
@@ -85,36 +97,55 @@ every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: que
 
 
 @pytest.fixture(scope="module")
-def messy_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+def on_realistic_tables(spark, data_root):
+    def compare(session, query):
+        assert_matches_sql(query(session, folder), folder, STATEMENTS[query])
+
+    folder = str(data_root / "sf0.01")
+    return side_by_side(spark, compare, STATEMENTS)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def on_messy_tables(spark, tmp_path_factory):
+    def compare(session, query):
+        zone = {"spark.sql.session.timeZone": "America/Santiago"}
+        with configured(session, NOTHING_IS_SMALL | zone):
+            assert_matches_sql(query(session, folder), folder, STATEMENTS[query])
+        return "".join(plans_by_session[session])
+
+    folder = write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+    plans_by_session = defaultdict(list)
+    with watching(lambda df: plans_by_session[df.sparkSession].append(plan_of(df))):
+        return side_by_side(spark, compare, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, tmp_path_factory):
+    def compare(session, query):
+        result = query(session, folder)
+        if query is quality.profile_raw_feeds:
+            # The statement finds columns through their cells, so it lists none for empty tables.
+            assert [tuple(row)[2:] for row in result.collect()] == [(0, 0, 0, 0, 0, 0, None)] * 56
+        else:
+            assert_matches_sql(result, folder, STATEMENTS[query])
+
+    folder = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return side_by_side(spark, compare, STATEMENTS)
 
 
 @every_query
-def test_on_realistic_tables(spark, data_root, query):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+def test_on_realistic_tables(on_realistic_tables, query):
+    on_realistic_tables[query].result()
 
 
 @every_query
-def test_on_messy_tables_with_large_plans_in_another_zone(spark, messy_dir, large_plans, query):
-    with configured(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
-        result = query(spark, messy_dir)
-        plan = plan_of(result)
-        assert_matches_sql(result, messy_dir, STATEMENTS[query])
+def test_on_messy_tables_with_large_plans_in_another_zone(on_messy_tables, query):
+    written_and_returned_plans = on_messy_tables[query].result()
+    assert "messy" in written_and_returned_plans
     for slow_operator in ("CartesianProduct", "NestedLoop", "EvalPython"):
-        assert slow_operator not in plan
+        assert slow_operator not in written_and_returned_plans
 
 
 @every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
-    if query is quality.profile_raw_feeds:
-        # The statement finds columns through their cells, so it lists none for empty tables.
-        assert [tuple(row)[2:] for row in result.collect()] == [(0, 0, 0, 0, 0, 0, None)] * 56
-    else:
-        assert_matches_sql(result, empty_dir, STATEMENTS[query])
+def test_on_empty_tables(on_empty_tables, query):
+    on_empty_tables[query].result()
