@@ -86,7 +86,8 @@ def _passages(text: DataFrame, line_end: str) -> DataFrame:
         value,
     )
     sets_state = F.when(F.col("opens") | ~F.col("stays_open"), F.struct("place", "opens"))
-    ends_quote = F.when(~F.col("stays_open"), F.struct(_place(-block, -line).alias("n"), "finishes"))
+    nearness = _place(-block, -line).alias("nearness")
+    ends_quote = F.when(~F.col("stays_open"), F.struct(nearness, "finishes"))
     inside = F.col("behind.opens") & F.coalesce(ends_quote, "ahead")["finishes"]
     begins = F.when(~inside.eqNullSafe(True), F.col("place"))
     in_order = F.sort_array(F.collect_list(F.struct("place", value)))["value"]

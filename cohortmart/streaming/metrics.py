@@ -220,7 +220,8 @@ def stream_active_spells(
         return recent.join(reach, "contact_id").where(near).select(spells.schema.names)
 
     def visits_in(old: DataFrame) -> DataFrame:
-        spans = old.groupBy("contact_id").agg(F.min(first).alias("since"), F.max(last).alias("till"))
+        ends = F.min(first).alias("since"), F.max(last).alias("till")
+        spans = old.groupBy("contact_id").agg(*ends)
         months = F.sequence(month_bucket(first), last, F.make_ym_interval(months=F.lit(1)))
         covered = in_months_of(old.select(F.explode(months).alias("event_at")), "event_at")
         theirs = lookup_join(visits.read_days(covered), spans, "contact_id", "inner")

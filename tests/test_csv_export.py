@@ -110,7 +110,8 @@ def test_files_split_over_many_tasks_give_the_same_records(spark, tmp_path, eith
     dice = random.Random(1)
     for n, ends in enumerate([["\n"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r"]]):
         noise = dice.choices(["a", ",", ",", '"', '"', *ends], k=20_000)
-        (tmp_path / f"a[{n}].csv").write_bytes("".join(t + dice.choice(ends) for t in texts).encode())
+        ended = [text + dice.choice(ends) for text in texts]
+        (tmp_path / f"a[{n}].csv").write_bytes("".join(ended).encode())
         (tmp_path / f"b {n}.csv").write_bytes("".join(noise).encode())
     (tmp_path / "a small one.csv").write_text("1\n2")
 

@@ -107,7 +107,7 @@ def test_relinking_removes_links_to_deleted_members(store, example):
 
 
 def test_consolidation_can_be_repeated_and_refuses_links_to_nobody(spark, store, tmp_path):
-    twins = [enrolment(who, "2026 Spring", None, "T", ADA, LAW, f"{who}@x", "ada@x") for who in "ab"]
+    twins = [enrolment(c, "2026 Spring", None, "T", ADA, LAW, f"{c}@x", "ada@x") for c in "ab"]
     tables = {"roster": twins, "bookings": [booking("1", "b@x", None)]}
     raw = RawTables(spark, write_tables(tmp_path, tables))
     monthly.refresh_mart(store, raw, DEFAULTS, ["members", "activity"])

@@ -137,8 +137,8 @@ def test_routing_reads_whole_agendas_and_learns_only_from_other_bookings(spark,
 
 def test_the_rarest_of_very_many_words_still_decide(spark):
     filler = " ".join(f"w{n}" for n in range(80_000))
-    rows = [("1", NEW_YEAR, "Food", f"{filler} bread"), ("2", NEW_YEAR, "Energy", f"{filler} solar")]
-    rows += [("3", APRIL, "Food", "w1 bread"), ("4", APRIL, "Energy", "w1 solar")]
+    rows = [("1", NEW_YEAR, "Food", f"{filler} bread"), ("3", APRIL, "Food", "w1 bread")]
+    rows += [("2", NEW_YEAR, "Energy", f"{filler} solar"), ("4", APRIL, "Energy", "w1 solar")]
     routed = bookings.route_agenda_to_vertical(frame(spark, REQUESTS, rows), APRIL)
     assert rows_of(routed) == bag([("3", "Food", "Food"), ("4", "Energy", "Energy")])
 
