@@ -176,9 +176,10 @@ def _seeds(texts: DataFrame, method: SpacedSeeds, known: Broadcast | None = None
             at = np.arange(count) if known is None else _may_be_known(seeds, known.value)
             at = at[(line[at] != NO_WORD) & (line[at + len(mask) - 1] != NO_WORD)]
             row = np.searchsorted(starts, at, side="right") - 1
-            context = line[at[:, None] + around].view(np.int64)
-            contexts = list_array(np.full(len(at), len(around)), context.ravel())
-            yield [keys.take(row), seeds[at].view(np.int64), at - starts[row], lengths[row], contexts]
+            nearby = line[at[:, None] + around].view(np.int64)
+            context = list_array(np.full(len(at), len(around)), nearby.ravel())
+            found = seeds[at].view(np.int64)
+            yield [keys.take(row), found, at - starts[row], lengths[row], context]
 
     def spaced_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, data in (batch.columns for batch in batches):

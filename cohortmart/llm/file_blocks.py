@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -31,7 +32,8 @@ def cut_into_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
 
 def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system that serves a path as Spark spells it, and the path within it."""
-    return pyarrow.fs.FileSystem.from_uri(path if path[0] == "/" else quote(path, safe=":/@"))
+    uri = path if path[0] == "/" else quote(re.sub(r"\As3a:", "s3:", path), safe=":/@")
+    return pyarrow.fs.FileSystem.from_uri(uri)
 
 
 def open_file(path: str) -> pyarrow.NativeFile:

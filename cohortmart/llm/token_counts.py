@@ -16,8 +16,18 @@ from pyspark.sql import functions as F
 from cohortmart.llm.file_blocks import cut_into_blocks, open_file
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.running import with_running
+from cohortmart.sources.schemas import schema
 from cohortmart.sources.scratch import materialize
 
+ENDS = schema(
+    path="string",
+    block="bigint",
+    number="bigint",
+    end="bigint",
+    previous_end="bigint",
+    terminated="boolean",
+)
+
 
 def document_lengths(
     files: DataFrame, separator: int, dtype: str = "<u2", block_tokens: int = 2**22
@@ -54,7 +64,6 @@ def document_lengths(
 
 def _scan(files: DataFrame, separator: int, dtype: np.dtype, block_tokens: int) -> DataFrame:
     """Each document's `end`, with its `number` and the `previous_end` within the same block."""
-    names = ["path", "block", "number", "end", "previous_end", "terminated"]
 
     def search(path: str, length: int, block: int) -> pa.RecordBatch:
         first, total = block * block_tokens, length // dtype.itemsize
@@ -68,12 +77,10 @@ def _scan(files: DataFrame, separator: int, dtype: np.dtype, block_tokens: int)
         number = np.arange(len(ends))
         place = [pa.repeat(value, len(ends)) for value in (path, block)]
         previous = pa.array(np.roll(ends, 1), mask=number == 0)
-        return pa.record_batch([*place, number, ends, previous, ends < total], names)
+        return pa.record_batch([*place, number, ends, previous, ends < total], ENDS.names)
 
     def find_separators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (search(**block) for batch in batches for block in batch.to_pylist())
 
     listed = files.groupBy("path").agg(F.max("length").alias("length"))
-    types = ["string", "bigint", "bigint", "bigint", "bigint", "boolean"]
-    layout = ", ".join(map(" ".join, zip(names, types)))
-    return cut_into_blocks(listed, block_tokens * dtype.itemsize).mapInArrow(find_separators, layout)
+    return cut_into_blocks(listed, block_tokens * dtype.itemsize).mapInArrow(find_separators, ENDS)

@@ -55,7 +55,8 @@ class BpeCodec:
     """Gives the ids and texts that the `tokenizers` library gives for a `tokenizer.json` file.
 
     No special tokens are added or skipped, and nothing is truncated or padded. A file with features
-    that the automaton does not model, such as dropout, is refused.
+    that the automaton does not model, such as dropout, is refused. Both directions are column
+    expressions, so repeated rows, other columns and empty tables need no care.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -63,7 +64,7 @@ class BpeCodec:
         config, library = json.loads(source), Tokenizer.from_str(source)
         _require_supported(config)
         model = config["model"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.added_tokens = {token["content"]: token["id"] for token in config["added_tokens"]}
         self._word_end = model.get("end_of_word_suffix") or ""
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer

@@ -32,7 +32,7 @@ def test_words_ignore_case_punctuation_and_compatibility_forms():
 def test_hand_worked_overlaps(spark):
     short = "eight little words make up this whole item"
     long = prose(60_000, "long")
-    items = [(1, changed(ITEM)), (1, changed(ITEM)), (2, short), (3, "too short"), (4, None), (5, "")]
+    items = [*[(1, changed(ITEM))] * 2, (2, short), (3, "too short"), (4, None), (5, "")]
     items += [(None, prose(20, "twin")), (7, prose(20, "twin")), (6, prose(20, "twin"))]
     cases = dict.fromkeys(ODD_TEXTS) | {
         changed(ITEM[:12]): None,
@@ -83,4 +83,5 @@ def test_the_report_flags_the_documents_that_quote_an_item(spark, sample_dir, sa
     items = list(map(plain, pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()))
     expected = [(n, any(map(plain(text).count, items))) for n, text in sample_texts.items()]
     assert any(flagged for _, flagged in expected)
-    assert bag(row[:2] for row in queries.benchmark_leaks(spark, sample_dir).collect()) == bag(expected)
+    found = queries.benchmark_leaks(spark, sample_dir).collect()
+    assert bag(row[:2] for row in found) == bag(expected)

@@ -38,7 +38,8 @@ def flipped(data, at):
 @pytest.mark.parametrize("step", [7, 1000, 10**7])
 def test_any_cut_into_ranges_finds_each_record_once(packed, step):
     junk = b"WARC/1.0\r\nContent-Length: 5\r\n\r\n\x1f\x8b\x08 not a record " + gzip.compress(b"no")
-    parts = [record(0, 0, packed), junk, record(1, 1500 * min(step, 2000), packed), record(2, 9, packed)]
+    long = record(1, 1500 * min(step, 2000), packed)
+    parts = [record(0, 0, packed), junk, long, record(2, 9, packed)]
     data, offsets = b"".join(parts) + parts[0][:-1], [0, *accumulate(map(len, parts))]
     file, starts = io.BytesIO(data), range(0, len(data), step)
     found = [r for n in starts for r in read_records(file, n, n + step, len(data), packed)]
@@ -54,21 +55,22 @@ def forest_of(spark, root, replicas):
         for name, data in files.items():
             (root / replica / name).write_bytes(data)
     listed = list_replicas(spark, {replica: str(root / replica) for replica in replicas})
-    odd = frame(spark, COPIES, [(None, "x", "/nowhere", 5), ("a", "y", None, 5), ("a", "z", "/z", 0)])
+    odd = frame(spark, COPIES, [(None, "x", "/x", 5), ("a", "y", None, 5), ("a", "z", "/z", 0)])
     copies = listed.unionByName(listed).unionByName(odd)
     return build_forest(copies.withColumns({"node": F.lit("x"), "block": F.lit("y")}), **SHAPE)
 
 
 def test_damage_is_located_and_blamed_on_the_minority(spark, tmp_path):
     (plain, at), (packed, packed_at) = archive(False), archive(True)
-    good = {"p.warc": plain, "crawl 1/g.warc.gz": packed, "same.warc": plain, "lost.warc": record(7, 5)}
+    good = {"p.warc": plain, "crawl 1/g.warc.gz": packed, "same.warc": plain}
+    good["lost.warc"] = record(7, 5)
     first = {"p.warc": flipped(plain, 5000), "crawl 1/g.warc.gz": packed + record(99, 5, True)}
     second = {"p.warc": plain[:-1], "crawl 1/g.warc.gz": flipped(packed, packed_at[5] + 60)}
     replicas = {"a": good, "b": good | first, "c": {"same.warc": plain} | second}
     rows = audit_replicas(forest_of(spark, tmp_path, replicas)).collect()
 
     def findings(scope, *names):
-        return bag([r[name] for name in ("replica", "file", *names)] for r in rows if r.scope == scope)
+        return bag([*r[:2], *(r[name] for name in names)] for r in rows if r.scope == scope)
 
     assert findings("record", "offset", "record_id", "verdict") == bag(
         [

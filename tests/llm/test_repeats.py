@@ -80,8 +80,8 @@ def test_no_documents(spark):
 
 
 def test_the_report_on_the_sample(spark, sample_dir, sample_texts):
-    expected = []
-    for (n, text), (spans, kept) in zip(sample_texts.items(), without_repeats(sample_texts.values())):
+    expected, cut = [], without_repeats(sample_texts.values())
+    for (n, text), (spans, kept) in zip(sample_texts.items(), cut):
         removed, digest = sum(b - a for a, b in spans), hashlib.sha256(b"".join(kept)).hexdigest()
         expected.append((n, len(text.encode()), removed, len(spans), digest))
     assert bag(queries.repeated_passages(spark, sample_dir).collect()) == bag(expected)

@@ -26,7 +26,8 @@ def drifting(steps):
         yield " ".join(words)
 
 
-ROWS = numbered([*ODD_TEXTS, *drifting(40), prose(40_000, "long"), prose(50, 1).upper(), prose(50, 2)])
+UNRELATED = prose(40_000, "long"), prose(50, 1).upper(), prose(50, 2)
+ROWS = numbered([*ODD_TEXTS, *drifting(40), *UNRELATED])
 
 
 def expected_groups(rows):
@@ -58,8 +59,8 @@ def test_tiles_meet_every_close_pair_and_skip_distant_counts(spark, zone_rows):
     centres = [dice.getrandbits(64) for _ in range(60)] + [0, 2**64 - 1]
     values = {c ^ sum(1 << b for b in dice.sample(range(64), n)) for c in centres for n in range(5)}
     signed = frame(spark, "fingerprint bigint", [(v - (v >> 63 << 64),) for v in values])
-    met = set()
-    for tiles in tile_pairs(signed, len(values), SimHash(tile_rows=8, zone_rows=zone_rows)).collect():
+    met, method = set(), SimHash(tile_rows=8, zone_rows=zone_rows)
+    for tiles in tile_pairs(signed, len(values), method).collect():
         left, right = ([value % 2**64 for value in tile] for tile in tiles)
         assert 0 <= right[0].bit_count() - left[0].bit_count() <= 3
         met |= {frozenset([a, b]) for a in left for b in right}

@@ -55,7 +55,8 @@ def test_ids_and_texts_equal_the_library(spark, tokenizer_dir, name):
     texts += ["a<|endoftext|>b <|ENDOFTEXT|><|startoftext|>\u0301", "It's 2026, they'll've </w>"]
     texts += ["a" * 30_001, "".join(dice.choices("etaoin", k=30_000)), prose(50_000, 1), "end "]
     rows = numbered([*ODD_TEXTS, *texts])
-    codec, library = BpeCodec(spark, f"{tokenizer_dir}/{name}"), Tokenizer.from_file(f"{tokenizer_dir}/{name}")
+    path = f"{tokenizer_dir}/{name}"
+    codec, library = BpeCodec(spark, path), Tokenizer.from_file(path)
 
     encoded = documents(spark, rows, "ids").withColumn("ids", codec.encode("text"))
     found = encoded.select("text", "ids", codec.decode("ids")).collect()
@@ -84,5 +85,6 @@ def test_the_report_on_the_sample(spark, tokenizer_dir, sample_dir, sample_texts
     for doc_id, text in sample_texts.items():
         ids = library.encode(text, add_special_tokens=False).ids
         spelled = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in spelled)))
+        digests = [hashlib.sha256(part.encode()).hexdigest() for part in spelled]
+        expected.append((doc_id, len(ids), *digests))
     assert bag(queries.encoded_documents(spark, sample_dir).collect()) == bag(expected)

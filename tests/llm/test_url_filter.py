@@ -53,8 +53,9 @@ def test_the_index_loses_no_rule(spark, either_plan):
         return joint.join(dice.choices(parts.split(), k=dice.randint(1, 3)))
 
     verdicts = ["allow", "block"]
-    rules = [(dice.choice(verdicts), f"{some('a ab B c* *', '.')}/{some('x y* /', '')}") for _ in range(60)]
-    rules += [(verdict, rule) for verdict in verdicts for rule in ("c.c", "a-b", "b/(x", "unseen.a/")]
+    patterns = [f"{some('a ab B c* *', '.')}/{some('x y* /', '')}" for _ in range(60)]
+    rules = [(dice.choice(verdicts), rule) for rule in patterns]
+    rules += [(v, rule) for v in verdicts for rule in ("c.c", "a-b", "b/(x", "unseen.a/")]
     places = [(some("a ab b c cd a-b", "."), "/" + some("x xy y yz (x", "/")) for _ in range(300)]
     expected = []
     for host, path in places:
