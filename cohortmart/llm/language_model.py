@@ -15,16 +15,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmart.llm.batches import map_rows, map_texts, slices
+from cohortmart.llm.batches import batches_of, map_rows, map_texts
 from cohortmart.llm.bloom import build_shard, by_shard, expected_count, probe_shard
 from cohortmart.llm.hashing import GOLDEN, hash_each, mix
-from cohortmart.llm.rows import digest, pack, unpack, utf8, with_fields
-from cohortmart.llm.word_counts import SLICE_BYTES, Tokens, WordCounts, tokenize
+from cohortmart.llm.rows import digest, pack, unpack, utf8
+from cohortmart.llm.word_counts import (
+    BATCH_BYTES,
+    Tokens,
+    WordCounts,
+    add_one_scores,
+    count_words,
+    tokenize,
+)
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.sizing import shuffle_partitions
-from cohortmart.sources.scratch import materialize, materialize_measuring
+from cohortmart.sources.scratch import materialize, materialize_measuring, release, temporary
 
 MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_WORDS = 2**18
 # Stands for an n-gram that would reach back into the text before.
 NO_NGRAM = 0
 KEY, COUNT = np.dtype("<u4"), np.dtype("<u4")
@@ -56,35 +64,32 @@ class NgramSettings:
 
 @dataclass(frozen=True)
 class BloomModel:
-    """A stored `table` of each `shard` and its `bits`, and what is needed to read it."""
+    """A stored `table` of each `shard` and its `bits`, beside the corpus's exact word counts."""
 
     table: DataFrame
     shards: int
     size_bytes: int
-    add_one_total: int
+    words: WordCounts
     settings: NgramSettings
 
 
 def train_model(
-    docs: DataFrame,
-    counts: WordCounts,
-    settings: NgramSettings = NgramSettings(),
-    text_col: str = "text",
+    docs: DataFrame, settings: NgramSettings = NgramSettings(), text_col: str = "text"
 ) -> BloomModel:
-    """Count all n-grams of all rows, of which `counts` are the word counts, into a filter.
+    """Count all words and n-grams of all rows, repeated ones included. A null text is an empty one.
 
-    Each slice of text is counted before the shuffle and sends every shard one packed row, so a
-    frequent n-gram costs one entry per slice. An empty table gives a model that knows nothing.
+    Each batch of text is counted before the shuffle and sends every shard one packed row, so a
+    frequent n-gram costs one entry per batch. An empty table gives a model that knows nothing.
     """
-    shards = counts.tokens * settings.order // settings.shard_ngrams + 1
+    words = count_words(docs, text_col)
+    shards = words.tokens * settings.order // settings.shard_ngrams + 1
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (texts,) in (batch.columns for batch in batches if len(batch)):
-            for part in slices(texts, SLICE_BYTES):
-                ngrams = _ngram_keys(tokenize(texts[part]), settings.order)
-                keys, tallies = np.unique(ngrams[ngrams != NO_NGRAM], return_counts=True)
-                rows = [(n, *_packed(keys[own], tallies[own])) for n, own in by_shard(keys, shards)]
-                yield pa.record_batch(list(map(list, zip(*rows))), ["shard", "keys", "counts"])
+        for batch in filter(len, batches):
+            ngrams = _ngram_keys(tokenize(batch["data"]), settings.order)
+            keys, tallies = np.unique(ngrams[ngrams != NO_NGRAM], return_counts=True)
+            rows = [(n, *_packed(keys[own], tallies[own])) for n, own in by_shard(keys, shards)]
+            yield pa.record_batch(list(map(list, zip(*rows))), ["shard", "keys", "counts"])
 
     def fill_shard(parts: pa.Table) -> pa.Table:
         unpacked = map(_unpacked, parts["keys"].to_pylist(), parts["counts"].to_pylist())
@@ -97,58 +102,67 @@ def train_model(
     partial = docs.select(utf8(text_col).alias("data")).mapInArrow(count_ngrams, layout)
     grouped = partial.repartition(min(shards, shuffle_partitions(docs)), "shard").groupBy("shard")
     table = grouped.applyInArrow(fill_shard, "shard bigint, bits binary")
-    table, size = materialize_measuring(table, F.sum(F.length("bits")))
-    return BloomModel(table, shards, size or 0, counts.add_one_total, settings)
+    with batches_of(docs.sparkSession, BATCH_BYTES):
+        table, size = materialize_measuring(table, F.sum(F.length("bits")))
+    return BloomModel(table, shards, size or 0, words, settings)
 
 
-def model_scores(
+def score_documents(
     docs: DataFrame,
     model: BloomModel,
     text_col: str = "text",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
 ) -> DataFrame:
-    """Add `score`, the model's log10 probability of each whole text with its end token.
+    """Add `n_tokens`, `n_known`, `base_score` and `score` for each whole text with its end token.
 
-    A null text is scored as an empty one, and equal texts score the same. Other columns pass
-    through, except one named `score`, which is replaced.
+    `score` is the model's log10 probability. `base_score` is that of an add-one unigram model over
+    the exact counts, and `n_known` counts the tokens seen in training. A null text is scored as an
+    empty one, equal texts score the same, and every row is returned. Other columns pass through
+    unless a result has their name and replaces them. The two bounds never change a result.
     """
-    if model.size_bytes <= max_broadcast_bytes:
-        return with_fields(docs, F.struct(_score_beside_filter(text_col, model).alias("score")))
     rows = pack(docs, owner=digest(utf8(text_col)))
     texts = rows.select("owner", utf8(F.col("row")[text_col]).alias("data"))
-    scores = materialize(_score_by_sending_probes(texts, model))
-    return unpack(lookup_join(rows, scores, "owner", spread_by=["owner"]), "score")
+    exact = add_one_scores(texts, model.words, max_broadcast_words)
+    fits = model.size_bytes <= max_broadcast_bytes
+    with batches_of(docs.sparkSession, BATCH_BYTES):
+        smoothed = (_score_beside_filter if fits else _score_by_sending_probes)(texts, model)
+    scores = materialize(exact.join(smoothed, "owner"))
+    release(exact, smoothed)
+    return unpack(lookup_join(rows, scores, "owner", spread_by=["owner"]), *scores.columns[1:])
 
 
-def _score_beside_filter(text_col: str, model: BloomModel) -> Column:
-    shards, total, settings = model.shards, model.add_one_total, model.settings
-    stored = model.table.toArrow().to_pydict()
-    context = model.table.sparkSession.sparkContext
-    bits = context.broadcast(dict(zip(stored["shard"], stored["bits"])))
+def _score_beside_filter(texts: DataFrame, model: BloomModel) -> DataFrame:
+    shards, total, settings = model.shards, model.words.add_one_total, model.settings
+    bits = texts.sparkSession.sparkContext.broadcast(dict(model.table.toLocalIterator()))
 
     def probe(keys: np.ndarray) -> np.ndarray:
         low, parts = keys.astype(KEY), by_shard(keys, shards)
         return np.concatenate([probe_shard(bits.value.get(n), low[own]) for n, own in parts])
 
-    def score_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(_log_probabilities(tokenize(texts), probe, total, settings))
+    def score_texts(data: pa.Array) -> pa.Array:
+        return pa.array(_log_probabilities(tokenize(data), probe, total, settings))
 
-    return map_texts(utf8(text_col), score_texts, "double", SLICE_BYTES)
+    scored = texts.select("owner", map_texts(F.col("data"), score_texts, "double").alias("score"))
+    scores = materialize(scored.dropDuplicates(["owner"]))
+    bits.destroy()
+    return scores
 
 
 def _score_by_sending_probes(texts: DataFrame, model: BloomModel) -> DataFrame:
     """Each lot of texts sends its distinct n-grams to their shards and is scored from the replies.
 
-    A lot's sorted keys depend on its texts alone, so replies carry levels and no keys.
+    A lot's sorted keys depend on its texts alone, so replies carry levels and no keys. A shard's
+    bits travel as a message without a lot, which sorts before the requests.
     """
-    shards, total, settings = model.shards, model.add_one_total, model.settings
+    shards, total, settings = model.shards, model.words.add_one_total, model.settings
 
     def ask(lot: pa.Table) -> pa.Table:
-        keys = np.unique_counts(_ngram_keys(tokenize(lot["data"].combine_chunks()), settings.order))
-        low = np.sort(keys.values).astype(KEY)
-        numbers, parts = zip(*by_shard(np.sort(keys.values), shards))
-        sender = [lot["lot"][0].as_py()] * len(parts)
-        return pa.table({"shard": numbers, "lot": sender, "data": [low[p].tobytes() for p in parts]})
+        keys = np.sort(_ngram_keys(tokenize(lot["data"].combine_chunks()), settings.order), None)
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        asked = {n: keys[own].astype(KEY).tobytes() for n, own in by_shard(keys, shards)}
+        sender = pa.repeat(lot["lot"][0], len(asked))
+        return pa.table({"shard": list(asked), "lot": sender, "data": list(asked.values())})
 
     def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
         loaded = {}
@@ -164,13 +178,16 @@ def _score_by_sending_probes(texts: DataFrame, model: BloomModel) -> DataFrame:
         scores = _log_probabilities(tokens, lambda _: levels, total, settings)
         return pa.table({"owner": lot["owner"], "score": scores})
 
-    n_lots = (texts.agg(F.sum(F.length("data") + 1)).first()[0] or 0) // SLICE_BYTES + 1
+    n_lots = (texts.agg(F.sum(F.length("data") + 1)).first()[0] or 0) // BATCH_BYTES + 1
     lots = texts.dropDuplicates(["owner"]).withColumn("lot", F.pmod(F.xxhash64("owner"), n_lots))
-    lots, message = lots.groupBy("lot"), "shard bigint, lot bigint, data binary"
-    mail = lots.applyInArrow(ask, message).union(model.table.selectExpr("shard", "null", "bits"))
-    replies = map_rows(mail.repartition("shard").sortWithinPartitions("shard", "lot"), answer, message)
-    answered = lots.cogroup(materialize(replies).groupBy("lot"))
-    return answered.applyInArrow(score_lot, "owner binary, score double")
+    message = "shard bigint, lot bigint, data binary"
+    with temporary(lots) as stored:
+        requests = stored.groupBy("lot").applyInArrow(ask, message)
+        mail = requests.union(model.table.selectExpr("shard", "null", "bits")).repartition("shard")
+        replies = map_rows(mail.sortWithinPartitions("shard", "lot"), answer, message)
+        with temporary(replies) as received:
+            answered = stored.groupBy("lot").cogroup(received.groupBy("lot"))
+            return materialize(answered.applyInArrow(score_lot, "owner binary, score double"))
 
 
 def _ngram_keys(tokens: Tokens, order: int) -> np.ndarray:

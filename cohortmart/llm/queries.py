@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmart.llm.decontamination import flag_contaminated
-from cohortmart.llm.language_model import model_scores, train_model
+from cohortmart.llm.language_model import score_documents, train_model
 from cohortmart.llm.quality import BASE_THRESHOLDS, judge_quality
 from cohortmart.llm.repeats import remove_repeats
 from cohortmart.llm.rows import utf8
@@ -19,7 +19,6 @@ from cohortmart.llm.sharding import shuffle_into_shards
 from cohortmart.llm.simhash import near_duplicate_groups
 from cohortmart.llm.tokenization import BpeCodec
 from cohortmart.llm.url_filter import filter_urls, rule_table
-from cohortmart.llm.word_counts import add_one_scores, count_words
 
 URL_RULES = (
     ("allow", "com/"),
@@ -94,11 +93,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
     held_out = fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out")
     docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out)
-    training = docs.where("NOT held_out")
-    counts = count_words(training)
-    scored = add_one_scores(model_scores(docs, train_model(training, counts)), counts)
-    train_tokens = F.lit(counts.tokens).cast("bigint").alias("train_tokens")
-    return scored.select(
+    model = train_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.words.tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -16,12 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmart.llm.batches import list_array, map_texts, slices
-from cohortmart.llm.rows import digest, pack, unpack, utf8
+from cohortmart.llm.batches import batches_of, list_array
+from cohortmart.llm.rows import utf8
 from cohortmart.operators.joins import lookup_join
-from cohortmart.sources.scratch import materialize, materialize_measuring
+from cohortmart.sources.scratch import materialize, materialize_measuring, temporary
 
-SLICE_BYTES = 4 * 2**20
+BATCH_BYTES = 4 * 2**20
+# A task merges its batches' counts until it holds this many distinct words, and then sends them on.
+WORDS_PER_TASK = 400_000
 
 
 class Tokens(NamedTuple):
@@ -62,37 +64,37 @@ class WordCounts:
 def count_words(docs: DataFrame, text_col: str = "text") -> WordCounts:
     """Count the tokens of all rows, repeated ones included. An empty table has none."""
 
-    def tally(texts: pa.Array) -> pa.Table:
-        tokens = tokenize(texts)
-        return pa.table({"word": tokens.words, "count": np.bincount(tokens.codes)})
-
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (texts,) in (batch.columns for batch in batches):
-            parts = pa.concat_tables(tally(texts[part]) for part in slices(texts, SLICE_BYTES))
-            summed = parts.group_by("word", use_threads=False).aggregate([("count", "sum")])
-            yield from summed.to_batches()
+        held = []
+        for tokens in (tokenize(batch["data"]) for batch in batches):
+            held.append(pa.record_batch({"word": tokens.words, "count": np.bincount(tokens.codes)}))
+            by_word = pa.Table.from_batches(held).group_by("word", use_threads=False)
+            merged = by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"])
+            held = merged.to_batches()
+            if len(merged) >= WORDS_PER_TASK:
+                yield from held
+                held = []
+        yield from held
 
     data = docs.select(utf8(text_col).alias("data"))
-    partial = data.mapInArrow(count_batches, "word binary, count_sum bigint")
-    table = partial.groupBy("word").agg(F.sum("count_sum").alias("count"))
-    table, tokens, distinct = materialize_measuring(table, F.sum("count"), F.count("*"))
+    partial = data.mapInArrow(count_batches, "word binary, count bigint")
+    table = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    with batches_of(docs.sparkSession, BATCH_BYTES):
+        table, tokens, distinct = materialize_measuring(table, F.sum("count"), F.count("*"))
     return WordCounts(table, tokens or 0, distinct)
 
 
-def add_one_scores(
-    docs: DataFrame, counts: WordCounts, text_col: str = "text", common_words: int = 2**18
-) -> DataFrame:
-    """Add `n_tokens`, `n_known` (those counted before) and the add-one log10 `base_score`.
+def add_one_scores(texts: DataFrame, counts: WordCounts, common_words: int) -> DataFrame:
+    """Each distinct `owner` of some `data` with its `n_tokens`, `n_known` and `base_score`, stored.
 
     At most `common_words` of the most frequent words are broadcast. All other tokens are joined to
     the table, which is thus free of hot keys, so the bound shapes the work and never the result.
-    Every row is scored by its own text. Other columns pass through unless a result has their name
-    and replaces them.
     """
-    common = docs.sparkSession.sparkContext.broadcast(_most_frequent(counts, common_words))
+    spark = texts.sparkSession
+    common = spark.sparkContext.broadcast(_most_frequent(counts, common_words))
 
-    def score_common_words(texts: pa.Array) -> pa.Array:
-        tokens, (words, tallies) = tokenize(texts), common.value.columns
+    def score_common_words(data: pa.Array) -> pa.Array:
+        tokens, (words, tallies) = tokenize(data), common.value.columns
         found = tallies.take(pc.index_in(tokens.words, words)).fill_null(0).to_numpy()
         rare = (found == 0)[tokens.codes]
         rare_words = list_array(tokens.sum_by_text(rare), tokens.words.take(tokens.codes[rare]))
@@ -100,26 +102,18 @@ def add_one_scores(
         logs = tokens.sum_by_text(np.log10(found + 1)[tokens.codes])
         return pa.StructArray.from_arrays([lengths, logs, rare_words], ["n", "logs", "rare"])
 
-    layout = "struct<n: bigint, logs: double, rare: array<binary>>"
-    partial = map_texts(utf8(text_col), score_common_words, layout, SLICE_BYTES)
-    owner = digest(utf8(text_col)).alias("owner")
-    begun = materialize(docs.select(owner, partial.alias("part")).select("owner", "part.*"))
-
-    texts = begun.dropDuplicates(["owner"])
-    rare = texts.select("owner", F.explode("rare").alias("word"))
-    rare = lookup_join(rare, counts.table, "word", "inner")
-    terms = texts.selectExpr("owner", "n", "n - size(rare) AS known", "logs").union(
-        rare.selectExpr("owner", "0", "1", "log10(count + 1)")
-    )
-    scores = terms.groupBy("owner").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
-        (F.sum("logs") - F.sum("n") * F.log10(F.lit(counts.add_one_total))).alias("base_score"),
-    )
-    scored = lookup_join(
-        pack(docs, owner=owner), materialize(scores), "owner", "left", begun, ["owner"]
-    )
-    return unpack(scored, "n_tokens", "n_known", "base_score")
+    begin = F.arrow_udf(score_common_words, "n bigint, logs double, rare array<binary>")
+    partial = texts.select("owner", begin("data").alias("part")).select("owner", "part.*")
+    with batches_of(spark, BATCH_BYTES), temporary(partial.dropDuplicates(["owner"])) as begun:
+        common.destroy()
+        rare = begun.select("owner", F.explode("rare").alias("word"))
+        rare = lookup_join(rare, counts.table, "word", "inner")
+        terms = begun.selectExpr("owner", "n", "n - size(rare) AS known", "logs").union(
+            rare.selectExpr("owner", "0", "1", "log10(count + 1)")
+        )
+        score = F.sum("logs") - F.sum("n") * F.log10(F.lit(counts.add_one_total))
+        sums = F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known")
+        return materialize(terms.groupBy("owner").agg(*sums, score.alias("base_score")))
 
 
 def _most_frequent(counts: WordCounts, limit: int) -> pa.Table:

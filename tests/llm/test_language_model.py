@@ -10,8 +10,7 @@ import pytest
 
 from cohortmart.llm import queries
 from cohortmart.llm.bloom import build_shard, probe_shard
-from cohortmart.llm.language_model import NgramSettings, model_scores, train_model
-from cohortmart.llm.word_counts import add_one_scores, count_words
+from cohortmart.llm.language_model import NgramSettings, score_documents, train_model
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_passed_through,
@@ -22,6 +21,7 @@ from tests.llm.corpus import (
 )
 
 END = None
+RESULTS = "n_tokens", "n_known", "base_score", "score"
 TRAINING = numbered([*ODD_TEXTS, prose(30_000, "long"), *(prose(40, n) for n in range(30))])
 SCORED = [*TRAINING, (100, "Never SEEN before"), (101, prose(200, "new"))]
 
@@ -42,7 +42,7 @@ class ExactModel:
 
     def __init__(self, texts, order=1):
         self.order = order
-        self.counts = Counter(g for text in texts for grams in ngrams_of(text, order) for g in grams)
+        self.counts = Counter(g for t in texts for grams in ngrams_of(t, order) for g in grams)
         unigrams = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.tokens, self.total = sum(unigrams), sum(unigrams) + len(unigrams) + 1
 
@@ -74,24 +74,16 @@ def test_the_filter_never_underestimates_and_seldom_overestimates():
     assert excess.min() == 0 and (excess > 0).mean() < 0.025 and (excess > 1).mean() < 0.001
 
 
-def test_add_one_scores_with_most_words_joined(spark, large_plans):
-    results, exact = ("n_tokens", "n_known", "base_score"), ExactModel(t for _, t in TRAINING)
-    docs, counts = documents(spark, SCORED, *results), count_words(documents(spark, TRAINING))
-    rows = assert_passed_through(add_one_scores(docs, counts, common_words=4), docs, *results)
-    assert len(rows) == len(SCORED) and counts.tokens == exact.tokens
-    assert [row[-3:] for row in rows] == [exact.base(row.text) for row in rows]
-
-
-def test_broadcast_and_sent_probes_give_the_scores_of_quantised_counts(spark):
-    training, docs = documents(spark, TRAINING), documents(spark, SCORED, "score")
+def test_broadcast_and_joined_counts_give_the_same_scores(spark, large_plans):
     settings = NgramSettings(order=3, bits_per_insertion=2000, shard_ngrams=5000)
-    model = train_model(training, count_words(training), settings)
-    assert model.shards > 10
+    model = train_model(documents(spark, TRAINING), settings)
+    docs = documents(spark, SCORED, *RESULTS)
     exact = ExactModel((text for _, text in TRAINING), order=3)
-    for limit in (model.size_bytes, model.size_bytes - 1):
-        scored = model_scores(docs, model, max_broadcast_bytes=limit)
-        rows = assert_passed_through(scored, docs, "score")
+    assert model.shards > 10 and model.words.tokens == exact.tokens
+    for bounds in [(model.size_bytes, 10**6), (model.size_bytes - 1, 4)]:
+        rows = assert_passed_through(score_documents(docs, model, "text", *bounds), docs, *RESULTS)
         assert len(rows) == len(SCORED)
+        assert [row[-4:-1] for row in rows] == [exact.base(row.text) for row in rows]
         assert [row.score for row in rows] == pytest.approx([exact.score(row.text) for row in rows])
 
 
@@ -104,25 +96,22 @@ def test_word_order_is_learned_for_held_out_text(spark):
     training = documents(spark, [(n, " ".join(counting())) for n in range(200)])
     words = counting()
     docs = documents(spark, [(1, " ".join(words)), (2, " ".join(dice.sample(words, len(words))))])
-    scored = model_scores(docs, train_model(training, count_words(training)))
-    scores = dict(scored.select("doc_id", "score").collect())
+    scores = dict(score_documents(docs, train_model(training)).select("doc_id", "score").collect())
     assert scores[1] > 100 * log10(1 / 6) and scores[2] < 100 * log10(1 / 50)
 
 
 def test_no_training_and_no_documents(spark):
     nothing = documents(spark, [])
-    counts = count_words(nothing)
-    model = train_model(nothing, counts)
-    scored = add_one_scores(model_scores(documents(spark, [(1, "a b")]), model), counts)
-    assert scored.collect()[0][-4:] == (0.0, 3, 0, 0.0)
-    assert add_one_scores(model_scores(nothing, model), counts).collect() == []
+    model = train_model(nothing)
+    assert score_documents(documents(spark, [(1, "a b")]), model).first()[-4:] == (3, 0, 0.0, 0.0)
+    assert score_documents(nothing, model).collect() == []
 
 
 def test_the_report_on_the_sample(spark, sample_dir, sample_texts):
     held_out = {n for n in sample_texts if zlib.crc32(str(n).encode()) % 7 == 2}
     exact = ExactModel((text for n, text in sample_texts.items() if n not in held_out), order=2)
     rows = sorted(queries.language_model_scores(spark, sample_dir).collect())
-    assert [(r.doc_id, r.held_out) for r in rows] == [(n, n in held_out) for n in sorted(sample_texts)]
+    assert [row[:2] for row in rows] == [(n, n in held_out) for n in sorted(sample_texts)]
     for row in rows:
         text = sample_texts[row.doc_id]
         assert (row.n_tokens, row.n_known, row.base_score) == exact.base(text)
