@@ -30,6 +30,11 @@ def spark(tmp_path_factory):
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.retainedJobs": "100",
         "spark.ui.retainedStages": "100",
+        # The default manager starts several shell commands for each local file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
     }
     session = get_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
