@@ -12,86 +12,122 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
+from cohortmart.llm.batches import offsets_of
+
 NO_TOKEN = -1
 
 
 class Automaton(NamedTuple):
-    """The transition tables, indexed by token id.
+    """The transition tables.
 
-    All arcs with one label lead to one state, so a state is named by the token that entered it. A
-    state has an arc for almost every token, so its row lists the gaps instead. The start state has
-    none and comes last, where `NO_TOKEN` finds it.
+    All arcs with one label lead to one state, so a state is named by the token that entered it; the
+    start state comes last, where `NO_TOKEN` finds it. A state has an arc for almost every token, so
+    its row lists the gaps instead.
 
     Attributes:
-        column: Each token's column in the rows. A token and its extensions are adjacent.
-        gaps: Each state's row: ascending bounds of the half-open column ranges without an arc.
-        spellings: A trie over symbols, whose nodes are (token or `NO_TOKEN`, children).
-        shorter: The longest token whose spelling is a proper prefix of this one's.
+        row, column: Where a state's row begins, and a token's place in a row. Their sum is a cell.
+        gaps: Ascending bounds of the half-open ranges of cells without an arc.
         length: The number of symbols that a token spells.
+        shorter: The longest token whose spelling is a proper prefix of this one's.
+        spelled, first_symbol, first_child, children: A trie of the spellings: each node's token,
+            and its children from its least symbol on, with 0 where there is none.
     """
 
-    column: array
-    gaps: list[array]
-    spellings: dict
-    shorter: array
-    length: array
-
-    def walk(self, symbols: Sequence[str]) -> list[int]:
-        """The labels of the path that spells the symbols, trying the longest arc first.
-
-        Only one path leads to each position in the word, so stepping back out of a dead end never
-        repeats work and the time is linear in the word's length.
+    row: np.ndarray
+    column: np.ndarray
+    gaps: np.ndarray
+    length: np.ndarray
+    shorter: np.ndarray
+    spelled: np.ndarray
+    first_symbol: np.ndarray
+    first_child: np.ndarray
+    children: np.ndarray
+
+    def walk(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The labels of the paths that spell some words, and the offsets between those paths.
+
+        All words take a step at once: along the longest untried arc, or back out of a dead end.
+        Only one path leads to each position of a word, so the steps are linear in its length.
         """
-        column, gaps, spellings, shorter, length = self
-        path, at, end = [NO_TOKEN], 0, len(symbols)
-        while at < end:
-            (token, children), ahead = spellings[symbols[at]], at + 1
-            while ahead < end and (node := children.get(symbols[ahead])):
-                (longer, children), ahead = node, ahead + 1
-                if longer != NO_TOKEN:
-                    token = longer
-            while token == NO_TOKEN or bisect_right(gaps[path[-1]], column[token]) & 1:
-                if token == NO_TOKEN:
-                    token = path.pop()
-                    at -= length[token]
-                token = shorter[token]
-            path.append(token)
-            at += length[token]
-        return path[1:]
-
-
-def compile_merges(vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]]) -> Automaton:
+        longest = self._longest_tokens(symbols, offsets)
+        leaving, entering = np.full((2, len(symbols)), NO_TOKEN, np.int32)
+        at, end = (ends[np.diff(offsets) > 0] for ends in (offsets[:-1], offsets[1:]))
+        token = longest[at]
+        while at.size:
+            state, stuck = entering[at], token == NO_TOKEN
+            in_gap = self.gaps.searchsorted(self.row[state] + self.column[token], "right") & 1
+            advances = ~stuck & (in_gap == 0)
+            token = np.where(stuck, state, token)
+            at = at - stuck * self.length[token]
+            leaving[at] = np.where(advances, token, NO_TOKEN)
+            at = at + advances * self.length[token]
+            going = at < end
+            at, end, token, advances = at[going], end[going], token[going], advances[going]
+            entering[at[advances]] = token[advances]
+            token = np.where(advances, longest[at], self.shorter[token])
+        on_path = leaving != NO_TOKEN
+        return leaving[on_path], offsets_of(on_path)[offsets]
+
+    def _longest_tokens(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each position, the longest token that is spelled from there within the word."""
+        longest, start = np.empty(len(symbols), np.int32), np.arange(len(symbols))
+        room = np.repeat(offsets[1:], np.diff(offsets)) - start
+        node, depth = np.zeros_like(start), 0
+        while start.size:
+            first = self.first_child[node]
+            slot = first + symbols[start + depth] - self.first_symbol[node]
+            listed = (slot >= first) & (slot < self.first_child[node + 1])
+            node, depth = self.children.take(slot, mode="clip") * listed, depth + 1
+            token = self.spelled[node]
+            longest[start] = np.where(token == NO_TOKEN, longest[start], token)
+            going = np.flatnonzero((node > 0) & (room[start] > depth))
+            start, node = start[going], node[going]
+        return longest
+
+
+def compile_merges(
+    vocabulary: Mapping[str, int], alphabet: Sequence[str], merges: Sequence[Sequence[str]]
+) -> Automaton:
     """Start from one state with a loop for every symbol, and add one gadget per merge in order.
 
     The gadget for u + v lays an arc uv beside every path u, v. It then leads the u arcs to a fresh
     copy of their state that has no arc for v, and so gets none for the later extensions of v. A
     merge whose path earlier gadgets have already cut adds nothing.
+
+    Args:
+        alphabet: The tokens of one symbol. Words are given to the automaton as places in this list.
     """
     rules = [(vocabulary[u], vocabulary[v], vocabulary[u + v]) for u, v in merges]
     made_by = {uv: number for number, (_, _, uv) in enumerate(rules)}
     for number, (u, v, uv) in enumerate(rules):
         if made_by[uv] != number or max(made_by.get(u, -1), made_by.get(v, -1)) >= number:
             raise ValueError("each token must be made by one merge, before any merge that uses it")
-    size = max(vocabulary.values(), default=-1) + 1
-    spelling = {token: (text,) for text, token in vocabulary.items() if token not in made_by}
+    size = max(vocabulary.values()) + 1
+    spelling = {vocabulary[text]: (symbol,) for symbol, text in enumerate(alphabet)}
 
     # `width[t]` columns from `column[t]` hold t and those of its extensions that are still to come.
-    width, column, next_free = [1] * size, array("i", [0]) * size, 0
+    width, column, next_free = [1] * size, [0] * size, 0
     for u, _, uv in reversed(rules):
         width[u] += width[uv]
-    for symbol in spelling:
-        column[symbol], next_free = next_free, next_free + width[symbol]
+    for token in spelling:
+        column[token], next_free = next_free, next_free + width[token]
 
-    gaps = [array("i")] * (size + 1)
+    states, target = [array("i")], [0] * (size + 1)
     for u, v, uv in rules:
-        v_columns = column[v], column[v] + width[v]
+        v_columns, after_u = (column[v], column[v] + width[v]), states[target[u]]
         width[u] -= width[uv]
         column[uv] = column[u] + width[u]
-        if u in spelling and v in spelling and not bisect_right(gaps[u], column[v]) & 1:
-            spelling[uv] = spelling[u] + spelling[v]
-            gaps[uv] = gaps[v]
-            gaps[u] = _with_gap(gaps[u], *v_columns)
-    return Automaton(column, gaps, *_index_spellings(spelling, size))
+        if u in spelling and v in spelling and not bisect_right(after_u, column[v]) & 1:
+            spelling[uv], target[uv] = spelling[u] + spelling[v], target[v]
+            target[u] = len(states)
+            states.append(_with_gap(after_u, *v_columns))
+
+    stride = size + 1
+    gaps = [np.array(states[state], np.int64) + state * stride for state in sorted(set(target))]
+    tables = np.array(target) * stride, np.array(column), np.concatenate(gaps)
+    return Automaton(*tables, *_index_spellings(spelling, size))
 
 
 def _with_gap(row: array, low: int, high: int) -> array:
@@ -101,14 +137,20 @@ def _with_gap(row: array, low: int, high: int) -> array:
     return row[:first] + array("i", bounds) + row[last:]
 
 
-def _index_spellings(spelling: dict[int, tuple[str, ...]], size: int) -> tuple[dict, array, array]:
-    trie, shorter, length = {}, array("i", [NO_TOKEN]) * size, array("i", [0]) * size
+def _index_spellings(spelling: dict[int, tuple[int, ...]], size: int) -> list[np.ndarray]:
+    """The tables of `Automaton` from `length` on."""
+    length, shorter, spelled, branches = [0] * size, [NO_TOKEN] * size, [NO_TOKEN], [{}]
     for token in sorted(spelling, key=lambda token: len(spelling[token])):
-        children = trie
-        for symbol in spelling[token][:-1]:
-            prefix, children = children.setdefault(symbol, (NO_TOKEN, {}))
-            if prefix != NO_TOKEN:
-                shorter[token] = prefix
-        children[spelling[token][-1]] = token, {}
-        length[token] = len(spelling[token])
-    return trie, shorter, length
+        node = 0
+        for symbol in spelling[token]:
+            if spelled[node] != NO_TOKEN:
+                shorter[token] = spelled[node]
+            node = branches[node].setdefault(symbol, len(branches))
+            if node == len(branches):
+                branches.append({})
+                spelled.append(NO_TOKEN)
+        spelled[node], length[token] = token, len(spelling[token])
+    spans = [range(min(branch, default=0), max(branch, default=-1) + 1) for branch in branches]
+    children = [branch.get(symbol, 0) for branch, span in zip(branches, spans) for symbol in span]
+    trie = spelled, [span.start for span in spans], offsets_of([*map(len, spans)]), children
+    return [np.array(table) for table in (length, shorter, *trie)]

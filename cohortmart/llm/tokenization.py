@@ -9,46 +9,37 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortmart.llm.batches import list_array, map_texts
+from cohortmart.llm.batches import list_array, map_texts, offsets_of, slices
 from cohortmart.llm.bpe_automaton import Automaton, compile_merges
 from cohortmart.llm.rows import utf8
 
-MEMO_ENTRIES = 600_000
-MEMO_KEY_LENGTH = 48
+# Each distinct word of this much text is encoded once.
+SLICE_BYTES = 16 * 2**20
+# The words that walk the automaton together.
+WALK_BYTES = 2**18
 TEXTS_DECODED_AT_ONCE = 256
+WORDS = pa.list_(pa.binary())
+# Sets an added token apart from ordinary words. No UTF-8 text holds this byte.
+ADDED_MARK = b"\xff"
 
 # Byte-level tokenizers write these bytes as themselves, and the others as U+0100 and up.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 BYTE_OF_SYMBOL = {chr(byte): byte for byte in PRINTABLE_BYTES} | {
     chr(0x100 + n): byte for n, byte in enumerate(sorted({*range(256)} - {*PRINTABLE_BYTES}))
 }
-
-
-class _Memo(dict):
-    """A task's results for short keys. It starts afresh when full, which bounds its memory."""
-
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+# Up to the end of the Latin blocks, text is always composed and all Unicode versions agree on it.
+LATIN_TEXT = re.compile(r"[\x00-\u024f]*")
 
 
 class BpeCodec:
@@ -66,11 +57,15 @@ class BpeCodec:
         model = config["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.added_tokens = {token["content"]: token["id"] for token in config["added_tokens"]}
-        self._word_end = model.get("end_of_word_suffix") or ""
-        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
-        self._joins_bytes = config["decoder"] is not None
+        endings = sorted({"", model.get("end_of_word_suffix") or ""})
+        in_byte_order = sorted(BYTE_OF_SYMBOL, key=BYTE_OF_SYMBOL.get)
+        alphabet = [symbol + ending for symbol in in_byte_order for ending in endings]
+        if not model["vocab"].keys() >= set(alphabet):
+            raise ValueError("the tokenizer must have a token for every byte")
+        self._symbols_per_byte, self._joins_bytes = len(endings), config["decoder"] is not None
+        self._splitter = _WordSplitter(config, library)
         broadcast = spark.sparkContext.broadcast
-        self._tables = broadcast(tuple(compile_merges(model["vocab"], merges)))
+        self._tables = broadcast(tuple(compile_merges(model["vocab"], alphabet, merges)))
         self._labels = broadcast(self._arc_labels(model["vocab"] | self.added_tokens))
 
     def encode(self, text: Column | str) -> Column:
@@ -78,40 +73,32 @@ class BpeCodec:
 
         The string of an added token, such as `<|endoftext|>`, becomes that token.
         """
-        tables, word_end, added = self._tables, self._word_end, self.added_tokens
-        normalizer, pre_tokenizer = self._normalizer, self._pre_tokenizer
-        longest_first = sorted(added, key=len, reverse=True)
-        added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        def words_of(plain: str) -> list[str]:
-            normal = plain if normalizer is None else normalizer.normalize_str(plain)
-            return [word for word, _ in pre_tokenizer.pre_tokenize_str(normal)]
-
-        def encode_word(word: str) -> bytes:
-            path = Automaton.walk(tables.value, [*word[:-1], word[-1] + word_end])
-            return array("i", path).tobytes()
-
-        def encode_chunk(chunk: bytes) -> bytes:
-            ids = []
-            for part in added_token.split(chunk.decode(errors="replace")):
-                if part in added:
-                    ids.append(array("i", [added[part]]).tobytes())
-                else:
-                    ids.extend(map(words.__getitem__, words_of(part)))
-            return b"".join(ids)
+        tables, splitter, per_byte = self._tables, self._splitter, self._symbols_per_byte
+        added = pa.array([ADDED_MARK + token.encode() for token in self.added_tokens], pa.binary())
+        added_ids = pa.array([[n] for n in self.added_tokens.values()], pa.list_(pa.int32()))
+
+        def walk(words: pa.Array) -> pa.Array:
+            offsets = offsets_of(pc.binary_length(words).to_numpy())
+            data = pc.binary_join(list_array([len(words)], words), b"")[0].as_py()
+            symbols = np.frombuffer(data, np.uint8).astype(np.int64) * per_byte
+            symbols[offsets[1:] - 1] += per_byte - 1
+            ids, offsets = Automaton(*tables.value).walk(symbols, offsets)
+            return list_array(np.diff(offsets), ids)
+
+        def encode_words(words: pa.Array) -> pa.Array:
+            paths = [walk(words[part]) for part in slices(words, WALK_BYTES)]
+            own = pa.array(np.arange(len(words), dtype=np.int32) + len(added))
+            chosen = pc.index_in(words, added).fill_null(own)
+            return pa.concat_arrays([added_ids, *paths]).take(chosen)
+
+        def encode_chunks(chunks: pa.Array) -> pa.Array:
+            words = pa.array(map(splitter.words, chunks.to_pylist()), WORDS, size=len(chunks))
+            return _by_distinct_item(words, encode_words)
 
         def encode_texts(texts: pa.Array) -> pa.Array:
-            parts = (data.split() if drops_space else [data] for data in texts.to_pylist())
-            ids = [b"".join(map(chunks.__getitem__, chunked)) for chunked in parts]
-            flat = np.frombuffer(b"".join(ids), np.int32)
-            return list_array([len(packed) // flat.itemsize for packed in ids], flat)
-
-        # Where white space only parts words, the chunks between it recur and are worth remembering.
-        apart = words_of(".") * 2
-        drops_space = all(words_of(f".{space}.") == apart for space in " \t\n\v\f\r")
-        drops_space &= all(token.split() == [token] for token in added)
-        words, chunks = _Memo(encode_word), _Memo(encode_chunk)
-        return map_texts(utf8(text), encode_texts, "array<int>")
+            return _by_distinct_item(splitter.chunks(texts), encode_chunks)
+
+        return map_texts(utf8(text), encode_texts, "array<int>", SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for a null one. Null and unknown ids are skipped."""
@@ -139,14 +126,72 @@ class BpeCodec:
         return pa.array(labels, pa.binary())
 
 
+def _by_distinct_item(lists: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each list as the ids of its items one after the other, with equal items encoded only once."""
+    coded = lists.flatten().dictionary_encode()
+    parts = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(parts.offsets.take(lists.offsets), parts.values)
+
+
+class _WordSplitter:
+    """The steps of a tokenizer file that come before its merges."""
+
+    def __init__(self, config: dict, library: Tokenizer):
+        added = sorted((token["content"] for token in config["added_tokens"]), key=len)[::-1]
+        self._added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
+        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self._drops_space = all(token.split() == [token] for token in added) and all(
+            self._by_library(f".{space}.") == [b".", b"."] for space in " \t\n\v\f\r"
+        )
+        self._latin_word = _lower_case_pattern(config) if self._drops_space else None
+
+    def chunks(self, texts: pa.Array) -> pa.Array:
+        """Parts of each text that can be split on their own, and that recur if they are short."""
+        if not self._drops_space:
+            return list_array([1] * len(texts), texts)
+        return pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False)).cast(WORDS)
+
+    def words(self, chunk: bytes) -> list[str | bytes]:
+        """A chunk's normalised words and marked added tokens."""
+        text = chunk.decode(errors="replace")
+        if self._latin_word and LATIN_TEXT.fullmatch(text) and not self._added.search(text):
+            return self._latin_word.findall(text.lower())
+        words = []
+        for number, part in enumerate(self._added.split(text)):
+            words += [ADDED_MARK + part.encode()] if number % 2 else self._by_library(part)
+        return words
+
+    def _by_library(self, text: str) -> list[bytes]:
+        normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        pieces = self._pre_tokenizer.pre_tokenize_str(normal)
+        return [bytes(map(BYTE_OF_SYMBOL.get, symbols)) for symbols, _ in pieces]
+
+
+def _lower_case_pattern(config: dict) -> regex.Pattern | None:
+    """The file's word pattern, if on Latin text its steps come to matching that in lower case.
+
+    The library also tracks offsets through every step, which takes several times as long.
+    """
+    normalizing = [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ]
+    match config["normalizer"], config["pre_tokenizer"].get("pretokenizers"):
+        case {"normalizers": steps}, [
+            {"type": "Split", "pattern": {"Regex": word}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if steps == normalizing and not (pattern := regex.compile(word)).groups:
+            return pattern
+    return None
+
+
 def _require_supported(config: dict) -> None:
     model, decoder = config["model"], config["decoder"] or {"type": "ByteLevel"}
     if model["type"] != "BPE" or decoder["type"] != "ByteLevel":
         raise ValueError("only BPE models with a byte-level decoder or none are supported")
-    endings = {"", model.get("end_of_word_suffix") or ""}
-    every_byte = all(s + end in model["vocab"] for s in BYTE_OF_SYMBOL for end in endings)
-    if not every_byte or '"ByteLevel"' not in json.dumps(config["pre_tokenizer"]):
-        raise ValueError("the tokenizer must split into bytes and have a token for each")
+    if '"ByteLevel"' not in json.dumps(config["pre_tokenizer"]):
+        raise ValueError("the tokenizer must split words into bytes")
     options = [(model, key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for key in ("single_word", "lstrip", "rstrip", "normalized"):
         options += [(token, key) for token in config["added_tokens"]]

@@ -5,6 +5,7 @@ import json
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -36,15 +37,17 @@ def test_random_merge_lists_give_their_own_tokenization():
             if "".join(pair) not in tokens:
                 tokens.append("".join(pair))
                 merges.append(pair)
-        automaton = compile_merges({token: n for n, token in enumerate(tokens)}, merges)
-        for length in range(30):
-            word = dice.choices(alphabet, k=length)
-            assert [tokens[n] for n in automaton.walk(word)] == merged_in_order(word, merges)
+        automaton = compile_merges({token: n for n, token in enumerate(tokens)}, alphabet, merges)
+        words = [dice.choices(alphabet, k=length) for length in range(30)]
+        symbols = np.array([alphabet.index(letter) for word in words for letter in word])
+        ids, offsets = automaton.walk(symbols, np.cumsum([0, *map(len, words)]))
+        paths = [[tokens[n] for n in path] for path in np.split(ids, offsets[1:-1])]
+        assert paths == [merged_in_order(word, merges) for word in words]
 
 
 def test_a_merge_of_a_token_that_does_not_exist_yet_is_refused():
     with pytest.raises(ValueError, match="before"):
-        compile_merges({"a": 0, "aa": 1, "aaa": 2}, [("aa", "a"), ("a", "a")])
+        compile_merges({"a": 0, "aa": 1, "aaa": 2}, ["a"], [("aa", "a"), ("a", "a")])
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -53,6 +56,7 @@ def test_ids_and_texts_equal_the_library(spark, tokenizer_dir, name):
     anything = [*range(0x3000), *dice.sample(range(0xE000, 0x20000), 3000), *b" 'st\n" * 900]
     texts = ["".join(map(chr, dice.choices(anything, k=80))) for _ in range(200)]
     texts += ["a<|endoftext|>b <|ENDOFTEXT|><|startoftext|>\u0301", "It's 2026, they'll've </w>"]
+    texts += [f"{c} a{c}B 1{c}{c}. '{c}" for c in map(chr, range(0x260))]
     texts += ["a" * 30_001, "".join(dice.choices("etaoin", k=30_000)), prose(50_000, 1), "end "]
     rows = numbered([*ODD_TEXTS, *texts])
     path = f"{tokenizer_dir}/{name}"
