@@ -24,6 +24,8 @@ from cohortmart.sources.scratch import materialize, materialize_measuring, tempo
 BATCH_BYTES = 4 * 2**20
 # A task merges its batches' counts until it holds this many distinct words, and then sends them on.
 WORDS_PER_TASK = 400_000
+# Longer words are always joined, which bounds the bytes of the broadcast as well as its rows.
+MAX_BROADCAST_WORD_BYTES = 64
 
 
 class Tokens(NamedTuple):
@@ -117,11 +119,12 @@ def add_one_scores(texts: DataFrame, counts: WordCounts, common_words: int) -> D
 
 
 def _most_frequent(counts: WordCounts, limit: int) -> pa.Table:
-    """The words above the least count that leaves at most `limit` of them.
+    """The short words above the least count that leaves at most `limit` of them.
 
     N tokens give fewer than sqrt(2 N) different counts, so their histogram is small.
     """
     histogram = counts.table.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     count, words = (c.to_numpy() for c in histogram.sort_by([("count", "descending")]).columns)
     too_rare = count[np.cumsum(words) > limit].max(initial=0)
-    return counts.table.where(F.col("count") > int(too_rare)).toArrow().combine_chunks()
+    chosen = (F.col("count") > int(too_rare)) & (F.length("word") <= MAX_BROADCAST_WORD_BYTES)
+    return counts.table.where(chosen).toArrow().combine_chunks()
