@@ -48,7 +48,7 @@ class AcademicYear:
         return [f"{self.start.year} Fall", f"{self.end.year} Spring", f"{self.end.year} Summer"]
 
     def holds(self, time: Column) -> Column:
-        """Whether a time lies in this year, as a plain range that reaches the Parquet scan."""
+        """Whether a time lies in this year, as a plain range that is tested right at the scan."""
         return (time >= wall_clock(self.start)) & (time < wall_clock(self.end))
 
 

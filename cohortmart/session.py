@@ -13,7 +13,11 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A monthly run or a stream's batch generates more code than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The roster stream keeps state for every member, which belongs on disk and not on the heap.
+    # With one class loader, a stream's own session finds that code too, and compiling is faster.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind every column costs more than building the plans does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams keep state for every member or booking, which belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
