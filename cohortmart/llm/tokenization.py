@@ -25,7 +25,7 @@ from cohortmart.llm.bpe_automaton import Automaton, compile_merges
 from cohortmart.llm.rows import utf8
 
 # Each distinct word of this much text is encoded once.
-SLICE_BYTES = 16 * 2**20
+SLICE_BYTES = 8 * 2**20
 # The words that walk the automaton together.
 WALK_BYTES = 2**18
 TEXTS_DECODED_AT_ONCE = 256
