@@ -10,11 +10,13 @@ All bits of one insertion lie in one 64-bit word, so a probe costs one memory ac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
+from cohortmart.llm.batches import offsets_of
 from cohortmart.llm.hashing import mix
 
 BITS_SET = 5
@@ -22,8 +24,8 @@ BITS_SET = 5
 
 def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     """Each shard that holds some of the sorted keys, with the slice that it holds."""
-    numbers = (keys >> 32) * shards >> 32
-    starts = np.flatnonzero(np.diff(numbers.view(np.int64), prepend=-1)).tolist()
+    numbers = _scaled(keys, shards)
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     return zip(numbers[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]))
 
 
@@ -37,16 +39,29 @@ def build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_insertion: int) -
     return words.tobytes()
 
 
-def probe_shard(shard: bytes | None, keys: np.ndarray) -> np.ndarray:
-    """The level of each key's low half, by repeated membership probes. A missing shard has none."""
-    levels = np.zeros(len(keys), np.uint8)
-    words, present = np.frombuffer(shard or bytes(8), "<u8"), np.arange(len(keys))
-    for level in count(1):
-        place, pattern = _bits(keys[present], level, len(words))
-        present = present[words[place] & pattern == pattern]
-        if not present.size or level > 64:
-            return levels
-        levels[present] = level
+class Filter(NamedTuple):
+    """The `words` of all shards in one array, and the `bounds` between the shards."""
+
+    words: np.ndarray
+    bounds: np.ndarray
+
+    def probe(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, by repeated membership probes."""
+        shard, keys = _scaled(keys.astype(np.uint64), len(self.bounds) - 1), keys.astype(np.uint32)
+        first, size = self.bounds[shard], np.diff(self.bounds).astype(np.uint64)[shard]
+        levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+        for level in count(1):
+            place, pattern = _bits(keys[present], level, size[present])
+            present = present[self.words[first[present] + place] & pattern == pattern]
+            if not present.size or level > 64:
+                return levels
+            levels[present] = level
+
+
+def join_shards(shards: Sequence[bytes | None]) -> Filter:
+    """The filter of these shards in order. A missing one holds no key."""
+    filled = [shard or bytes(8) for shard in shards]
+    return Filter(np.frombuffer(b"".join(filled), "<u8"), offsets_of([len(s) // 8 for s in filled]))
 
 
 def expected_count(levels: np.ndarray) -> np.ndarray:
@@ -54,9 +69,14 @@ def expected_count(levels: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], (3 * 2.0 ** np.arange(64) - 1) / 2])[levels]
 
 
-def _bits(keys: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+def _bits(keys: np.ndarray, level: int, words: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashed = mix(keys.astype(np.uint64) | np.uint64(level << 32))
     pattern = np.zeros(len(keys), np.uint64)
     for field in range(BITS_SET):
         pattern |= np.uint64(1) << (hashed >> 6 * field & 63)
-    return ((hashed >> 32) * words >> 32).view(np.int64), pattern
+    return _scaled(hashed, words), pattern
+
+
+def _scaled(hashes: np.ndarray, limit: int | np.ndarray) -> np.ndarray:
+    """A number below the limit from each hash's high half, in the order of the hashes."""
+    return ((hashes >> 32) * limit >> 32).view(np.int64)

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmart.llm.batches import batches_of, map_rows, map_texts
-from cohortmart.llm.bloom import build_shard, by_shard, expected_count, probe_shard
+from cohortmart.llm.bloom import Filter, build_shard, by_shard, expected_count, join_shards
 from cohortmart.llm.hashing import GOLDEN, hash_each, mix
 from cohortmart.llm.rows import digest, pack, unpack, utf8
 from cohortmart.llm.word_counts import (
@@ -28,7 +28,6 @@ from cohortmart.llm.word_counts import (
     tokenize,
 )
 from cohortmart.operators.joins import lookup_join
-from cohortmart.operators.sizing import shuffle_partitions
 from cohortmart.sources.scratch import materialize, materialize_measuring, release, temporary
 
 MAX_BROADCAST_BYTES = 128 * 2**20
@@ -100,7 +99,7 @@ def train_model(
 
     layout = "shard bigint, keys binary, counts binary"
     partial = docs.select(utf8(text_col).alias("data")).mapInArrow(count_ngrams, layout)
-    grouped = partial.repartition(min(shards, shuffle_partitions(docs)), "shard").groupBy("shard")
+    grouped = partial.repartition(shards, "shard").groupBy("shard")
     table = grouped.applyInArrow(fill_shard, "shard bigint, bits binary")
     with batches_of(docs.sparkSession, BATCH_BYTES):
         table, size = materialize_measuring(table, F.sum(F.length("bits")))
@@ -133,14 +132,13 @@ def score_documents(
 
 
 def _score_beside_filter(texts: DataFrame, model: BloomModel) -> DataFrame:
-    shards, total, settings = model.shards, model.words.add_one_total, model.settings
-    bits = texts.sparkSession.sparkContext.broadcast(dict(model.table.toLocalIterator()))
-
-    def probe(keys: np.ndarray) -> np.ndarray:
-        low, parts = keys.astype(KEY), by_shard(keys, shards)
-        return np.concatenate([probe_shard(bits.value.get(n), low[own]) for n, own in parts])
+    total, settings = model.words.add_one_total, model.settings
+    stored = dict(model.table.toLocalIterator())
+    whole = join_shards([stored.pop(shard, None) for shard in range(model.shards)])
+    bits = texts.sparkSession.sparkContext.broadcast(tuple(whole))
 
     def score_texts(data: pa.Array) -> pa.Array:
+        probe = Filter(*bits.value).probe
         return pa.array(_log_probabilities(tokenize(data), probe, total, settings))
 
     scored = texts.select("owner", map_texts(F.col("data"), score_texts, "double").alias("score"))
@@ -165,12 +163,12 @@ def _score_by_sending_probes(texts: DataFrame, model: BloomModel) -> DataFrame:
         return pa.table({"shard": list(asked), "lot": sender, "data": list(asked.values())})
 
     def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
-        loaded = {}
+        loaded, empty = {}, join_shards([None])
         for shard, lot, data in rows:
             if lot is None:
-                loaded = {shard: data}
+                loaded = {shard: join_shards([data])}
             else:
-                yield shard, lot, probe_shard(loaded.get(shard), np.frombuffer(data, KEY)).tobytes()
+                yield shard, lot, loaded.get(shard, empty).probe(np.frombuffer(data, KEY)).tobytes()
 
     def score_lot(lot: pa.Table, replies: pa.Table) -> pa.Table:
         levels = np.frombuffer(b"".join(replies.sort_by("shard")["data"].to_pylist()), np.uint8)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cohortmart.llm import queries
-from cohortmart.llm.bloom import build_shard, probe_shard
+from cohortmart.llm.bloom import build_shard, join_shards
 from cohortmart.llm.language_model import NgramSettings, score_documents, train_model
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -69,7 +69,7 @@ class ExactModel:
 def test_the_filter_never_underestimates_and_seldom_overestimates():
     keys = np.random.default_rng(1).permutation(200_000).astype(np.uint32)
     counts = np.random.default_rng(2).zipf(2, 100_000)
-    levels = probe_shard(build_shard(keys[:100_000], counts, 10), keys).astype(int)
+    levels = join_shards([build_shard(keys[:100_000], counts, 10)]).probe(keys).astype(int)
     excess = levels - [*(int(count).bit_length() for count in counts), *[0] * 100_000]
     assert excess.min() == 0 and (excess > 0).mean() < 0.025 and (excess > 1).mean() < 0.001
 
