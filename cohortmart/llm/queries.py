@@ -14,7 +14,7 @@ from cohortmart.llm.decontamination import flag_contaminated
 from cohortmart.llm.language_model import score_documents, train_model
 from cohortmart.llm.quality import BASE_THRESHOLDS, judge_quality
 from cohortmart.llm.repeats import remove_repeats
-from cohortmart.llm.rows import utf8
+from cohortmart.llm.rows import utf8, with_fields
 from cohortmart.llm.sharding import shuffle_into_shards
 from cohortmart.llm.simhash import near_duplicate_groups
 from cohortmart.llm.tokenization import BpeCodec
@@ -78,13 +78,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    codec = word_codec(spark)
     docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return with_fields(docs, word_codec(spark).round_trip("text")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -73,6 +73,27 @@ class BpeCodec:
 
         The string of an added token, such as `<|endoftext|>`, becomes that token.
         """
+        return map_texts(utf8(text), self._encoder(), "array<int>", SLICE_BYTES)
+
+    def decode(self, ids: Column | str) -> Column:
+        """The text of an array of ids; empty for a null one. Null and unknown ids are skipped."""
+        # Applied straight to `encode`, Spark would chain the two and encode once more for that.
+        emitted = F.arrow_udf(self._decoder(), "binary")(F.coalesce(ids, F.array()))
+        return F.make_valid_utf8(emitted.cast("string"))
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and of what they are `decoded` to, in one pass."""
+        encode, decode = self._encoder(), self._decoder()
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+        layout = "ids array<int>, decoded binary"
+        both = map_texts(utf8(text), encode_and_decode, layout, SLICE_BYTES)
+        return both.withField("decoded", F.make_valid_utf8(both["decoded"].cast("string")))
+
+    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
         tables, splitter, per_byte = self._tables, self._splitter, self._symbols_per_byte
         added = pa.array([ADDED_MARK + token.encode() for token in self.added_tokens], pa.binary())
         added_ids = pa.array([[n] for n in self.added_tokens.values()], pa.list_(pa.int32()))
@@ -98,10 +119,9 @@ class BpeCodec:
         def encode_texts(texts: pa.Array) -> pa.Array:
             return _by_distinct_item(splitter.chunks(texts), encode_chunks)
 
-        return map_texts(utf8(text), encode_texts, "array<int>", SLICE_BYTES)
+        return encode_texts
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids; empty for a null one. Null and unknown ids are skipped."""
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         labels, separator = self._labels, b"" if self._joins_bytes else b" "
 
         def emit(paths: pa.Array) -> pa.Array:
@@ -115,7 +135,7 @@ class BpeCodec:
             starts = range(0, len(paths) or 1, TEXTS_DECODED_AT_ONCE)
             return pa.concat_arrays([emit(paths.slice(n, TEXTS_DECODED_AT_ONCE)) for n in starts])
 
-        return F.make_valid_utf8(F.arrow_udf(emit_labels, "binary")(ids).cast("string"))
+        return emit_labels
 
     def _arc_labels(self, vocabulary: dict[str, int]) -> pa.Array:
         """The bytes that each id emits, between two nulls for the ids out of range."""

@@ -13,7 +13,7 @@ from cohortmart.llm import queries
 from cohortmart.llm.bpe_automaton import compile_merges
 from cohortmart.llm.tokenization import BpeCodec
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 
 def merged_in_order(word, merges):
@@ -91,4 +91,6 @@ def test_the_report_on_the_sample(spark, tokenizer_dir, sample_dir, sample_texts
         spelled = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         digests = [hashlib.sha256(part.encode()).hexdigest() for part in spelled]
         expected.append((doc_id, len(ids), *digests))
-    assert bag(queries.encoded_documents(spark, sample_dir).collect()) == bag(expected)
+    report = queries.encoded_documents(spark, sample_dir)
+    assert plan_of(report).count("encode_and_decode(") == 1
+    assert bag(report.collect()) == bag(expected)
