@@ -14,7 +14,7 @@ from cohortmart.llm.decontamination import flag_contaminated
 from cohortmart.llm.quality import judge_quality
 from cohortmart.llm.queries import read_table, word_codec
 from cohortmart.llm.repeats import remove_repeats
-from cohortmart.llm.rows import pack
+from cohortmart.llm.rows import pack, with_fields
 from cohortmart.llm.simhash import SimHash, drop_near_duplicates
 from cohortmart.sources.scratch import materialize, release
 
@@ -53,12 +53,11 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null or empty text has no tokens.
     """
-    codec = word_codec(spark)
-    return docs.select("doc_id", codec.encode("text").alias("token_ids")).select(
+    return with_fields(docs, word_codec(spark).round_trip("text")).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "token_ids",
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.col("ids").alias("token_ids"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
