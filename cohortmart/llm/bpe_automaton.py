@@ -17,6 +17,9 @@ import numpy as np
 from cohortmart.llm.batches import offsets_of
 
 NO_TOKEN = -1
+# A step for all words at once costs about as much as this many steps of single words.
+FEW_WORDS = 32
+POSITIONS_AT_ONCE = 2**16
 
 
 class Automaton(NamedTuple):
@@ -45,17 +48,22 @@ class Automaton(NamedTuple):
     first_child: np.ndarray
     children: np.ndarray
 
-    def walk(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def walk(
+        self, symbols: np.ndarray, offsets: np.ndarray, few_words: int = FEW_WORDS
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The labels of the paths that spell some words, and the offsets between those paths.
 
         All words take a step at once: along the longest untried arc, or back out of a dead end.
         Only one path leads to each position of a word, so the steps are linear in its length.
+        The last `few_words`, which are the longest, take the same steps one word after the other.
         """
-        longest = self._longest_tokens(symbols, offsets)
-        leaving, entering = np.full((2, len(symbols)), NO_TOKEN, np.int32)
+        longest, leaving, entering = np.full((3, len(symbols)), NO_TOKEN, np.int32)
+        for first in range(0, len(symbols), POSITIONS_AT_ONCE):
+            positions = np.arange(first, min(first + POSITIONS_AT_ONCE, len(symbols)))
+            self._note_longest_tokens(symbols, offsets, positions, longest)
         at, end = (ends[np.diff(offsets) > 0] for ends in (offsets[:-1], offsets[1:]))
         token = longest[at]
-        while at.size:
+        while at.size > few_words:
             state, stuck = entering[at], token == NO_TOKEN
             in_gap = self.gaps.searchsorted(self.row[state] + self.column[token], "right") & 1
             advances = ~stuck & (in_gap == 0)
@@ -67,13 +75,42 @@ class Automaton(NamedTuple):
             at, end, token, advances = at[going], end[going], token[going], advances[going]
             entering[at[advances]] = token[advances]
             token = np.where(advances, longest[at], self.shorter[token])
-        on_path = leaving != NO_TOKEN
-        return leaving[on_path], offsets_of(on_path)[offsets]
-
-    def _longest_tokens(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each position, the longest token that is spelled from there within the word."""
-        longest, start = np.empty(len(symbols), np.int32), np.arange(len(symbols))
-        room = np.repeat(offsets[1:], np.diff(offsets)) - start
+        for word in zip(at.tolist(), end.tolist(), token.tolist()):
+            self._finish_word(*word, *map(memoryview, (longest, leaving, entering)))
+        on_path = np.flatnonzero(leaving != NO_TOKEN)
+        return leaving[on_path], on_path.searchsorted(offsets)
+
+    def _finish_word(
+        self,
+        at: int,
+        end: int,
+        token: int,
+        longest: memoryview,
+        leaving: memoryview,
+        entering: memoryview,
+    ) -> None:
+        """Walk on to the end of one word, trying the arc `token` first."""
+        tables = self.row, self.column, self.gaps, self.length, self.shorter
+        row, column, gaps, length, shorter = map(memoryview, tables)
+        while True:
+            state = entering[at]
+            if token == NO_TOKEN:
+                at -= length[state]
+                leaving[at], token = NO_TOKEN, shorter[state]
+            elif bisect_right(gaps, row[state] + column[token]) & 1:
+                token = shorter[token]
+            else:
+                leaving[at] = token
+                at += length[token]
+                if at == end:
+                    return
+                entering[at], token = token, longest[at]
+
+    def _note_longest_tokens(
+        self, symbols: np.ndarray, offsets: np.ndarray, start: np.ndarray, longest: np.ndarray
+    ) -> None:
+        """Store for each start the longest token that is spelled from there within the word."""
+        room = offsets[offsets.searchsorted(start, "right")] - start
         node, depth = np.zeros_like(start), 0
         while start.size:
             first = self.first_child[node]
@@ -82,9 +119,8 @@ class Automaton(NamedTuple):
             node, depth = self.children.take(slot, mode="clip") * listed, depth + 1
             token = self.spelled[node]
             longest[start] = np.where(token == NO_TOKEN, longest[start], token)
-            going = np.flatnonzero((node > 0) & (room[start] > depth))
-            start, node = start[going], node[going]
-        return longest
+            going = np.flatnonzero((node > 0) & (room > depth))
+            start, node, room = start[going], node[going], room[going]
 
 
 def compile_merges(

@@ -101,7 +101,7 @@ class BpeCodec:
         def walk(words: pa.Array) -> pa.Array:
             offsets = offsets_of(pc.binary_length(words).to_numpy())
             data = pc.binary_join(list_array([len(words)], words), b"")[0].as_py()
-            symbols = np.frombuffer(data, np.uint8).astype(np.int64) * per_byte
+            symbols = np.frombuffer(data, np.uint8).astype(np.int16) * per_byte
             symbols[offsets[1:] - 1] += per_byte - 1
             ids, offsets = Automaton(*tables.value).walk(symbols, offsets)
             return list_array(np.diff(offsets), ids)

@@ -27,7 +27,8 @@ def merged_in_order(word, merges):
     return tokens
 
 
-def test_random_merge_lists_give_their_own_tokenization():
+@pytest.mark.parametrize("few_words", [0, 10, 30])
+def test_random_merge_lists_give_their_own_tokenization(few_words):
     dice = random.Random(1)
     for _ in range(300):
         tokens, merges = list("abc"[: dice.randint(1, 3)]), []
@@ -40,7 +41,7 @@ def test_random_merge_lists_give_their_own_tokenization():
         automaton = compile_merges({token: n for n, token in enumerate(tokens)}, alphabet, merges)
         words = [dice.choices(alphabet, k=length) for length in range(30)]
         symbols = np.array([alphabet.index(letter) for word in words for letter in word])
-        ids, offsets = automaton.walk(symbols, np.cumsum([0, *map(len, words)]))
+        ids, offsets = automaton.walk(symbols, np.cumsum([0, *map(len, words)]), few_words)
         paths = [[tokens[n] for n in path] for path in np.split(ids, offsets[1:-1])]
         assert paths == [merged_in_order(word, merges) for word in words]
 
@@ -58,6 +59,7 @@ def test_ids_and_texts_equal_the_library(spark, tokenizer_dir, name):
     texts += ["a<|endoftext|>b <|ENDOFTEXT|><|startoftext|>\u0301", "It's 2026, they'll've </w>"]
     texts += [f"{c} a{c}B 1{c}{c}. '{c}" for c in map(chr, range(0x260))]
     texts += ["a" * 30_001, "".join(dice.choices("etaoin", k=30_000)), prose(50_000, 1), "end "]
+    texts += ["".join(dice.choices("acgt", k=300_000))]
     rows = numbered([*ODD_TEXTS, *texts])
     path = f"{tokenizer_dir}/{name}"
     codec, library = BpeCodec(spark, path), Tokenizer.from_file(path)
