@@ -28,10 +28,13 @@ from cohortmart.llm.word_counts import (
     tokenize,
 )
 from cohortmart.operators.joins import lookup_join
+from cohortmart.operators.sizing import shuffle_partitions
 from cohortmart.sources.scratch import materialize, materialize_measuring, release, temporary
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_BROADCAST_WORDS = 2**18
+# Beyond this many shards, or the session's shuffle partitions, a task fills several in turn.
+FILLING_TASKS = 1024
 # Stands for an n-gram that would reach back into the text before.
 NO_NGRAM = 0
 KEY, COUNT = np.dtype("<u4"), np.dtype("<u4")
@@ -99,7 +102,8 @@ def train_model(
 
     layout = "shard bigint, keys binary, counts binary"
     partial = docs.select(utf8(text_col).alias("data")).mapInArrow(count_ngrams, layout)
-    grouped = partial.repartition(shards, "shard").groupBy("shard")
+    tasks = min(shards, max(FILLING_TASKS, shuffle_partitions(docs)))
+    grouped = partial.repartition(tasks, "shard").groupBy("shard")
     table = grouped.applyInArrow(fill_shard, "shard bigint, bits binary")
     with batches_of(docs.sparkSession, BATCH_BYTES):
         table, size = materialize_measuring(table, F.sum(F.length("bits")))
