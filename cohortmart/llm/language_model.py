@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,17 +155,23 @@ def _score_beside_filter(texts: DataFrame, model: BloomModel) -> DataFrame:
 def _score_by_sending_probes(texts: DataFrame, model: BloomModel) -> DataFrame:
     """Each lot of texts sends its distinct n-grams to their shards and is scored from the replies.
 
+    A lot is one batch of the scan, so forming it takes no shuffle. Its texts and its requests are
+    stored by one task in one table, and thus agree even if a retry cuts the batches elsewhere.
+
     A lot's sorted keys depend on its texts alone, so replies carry levels and no keys. A shard's
     bits travel as a message without a lot, which sorts before the requests.
     """
     shards, total, settings = model.shards, model.words.add_one_total, model.settings
 
-    def ask(lot: pa.Table) -> pa.Table:
-        keys = np.sort(_ngram_keys(tokenize(lot["data"].combine_chunks()), settings.order), None)
-        keys = keys[np.append(True, keys[1:] != keys[:-1])]
-        asked = {n: keys[own].astype(KEY).tobytes() for n, own in by_shard(keys, shards)}
-        sender = pa.repeat(lot["lot"][0], len(asked))
-        return pa.table({"shard": list(asked), "lot": sender, "data": list(asked.values())})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot, batch in enumerate(filter(len, batches), TaskContext.get().partitionId() << 32):
+            keys = np.sort(_ngram_keys(tokenize(batch["data"]), settings.order), None)
+            keys = keys[np.append(True, keys[1:] != keys[:-1])]
+            asked = {n: keys[own].astype(KEY).tobytes() for n, own in by_shard(keys, shards)}
+            own_texts = pa.table({"owner": batch["owner"], "data": batch["data"]})
+            requests = pa.table({"shard": list(asked), "keys": list(asked.values())})
+            both = pa.concat_tables([own_texts, requests], promote_options="default")
+            yield from both.append_column("lot", pa.repeat(lot, len(both))).to_batches()
 
     def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
         loaded, empty = {}, join_shards([None])
@@ -180,16 +187,17 @@ def _score_by_sending_probes(texts: DataFrame, model: BloomModel) -> DataFrame:
         scores = _log_probabilities(tokens, lambda _: levels, total, settings)
         return pa.table({"owner": lot["owner"], "score": scores})
 
-    n_lots = (texts.agg(F.sum(F.length("data") + 1)).first()[0] or 0) // BATCH_BYTES + 1
-    lots = texts.dropDuplicates(["owner"]).withColumn("lot", F.pmod(F.xxhash64("owner"), n_lots))
+    lots = texts.mapInArrow(ask, "owner binary, data binary, shard bigint, keys binary, lot bigint")
     message = "shard bigint, lot bigint, data binary"
     with temporary(lots) as stored:
-        requests = stored.groupBy("lot").applyInArrow(ask, message)
+        requests = stored.where(F.isnotnull("shard")).select("shard", "lot", "keys")
+        waiting = stored.where(F.isnull("shard")).select("lot", "owner", "data")
         mail = requests.union(model.table.selectExpr("shard", "null", "bits")).repartition("shard")
         replies = map_rows(mail.sortWithinPartitions("shard", "lot"), answer, message)
         with temporary(replies) as received:
-            answered = stored.groupBy("lot").cogroup(received.groupBy("lot"))
-            return materialize(answered.applyInArrow(score_lot, "owner binary, score double"))
+            answered = waiting.groupBy("lot").cogroup(received.groupBy("lot"))
+            scored = answered.applyInArrow(score_lot, "owner binary, score double")
+            return materialize(scored.dropDuplicates(["owner"]))
 
 
 def _ngram_keys(tokens: Tokens, order: int) -> np.ndarray:

@@ -19,6 +19,7 @@ from tests.llm.corpus import (
     numbered,
     prose,
 )
+from tests.support import configured
 
 END = None
 RESULTS = "n_tokens", "n_known", "base_score", "score"
@@ -87,6 +88,20 @@ def test_broadcast_and_joined_counts_give_the_same_scores(spark, large_plans):
         assert [row.score for row in rows] == pytest.approx([exact.score(row.text) for row in rows])
 
 
+def test_sent_probes_score_each_row_once_when_copies_lie_in_different_lots(spark):
+    training = [(n, prose(40, n)) for n in range(10)]
+    settings = NgramSettings(bits_per_insertion=2000, shard_ngrams=100)
+    model = train_model(documents(spark, training), settings)
+    exact = ExactModel((text for _, text in training), order=2)
+    scored = [*training, (10, None), (11, "")] * 3
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        docs = documents(spark, scored).repartition(3)
+        rows = score_documents(docs, model, max_broadcast_bytes=0).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(scored)
+    assert [row.score for row in rows] == pytest.approx([exact.score(row.text) for row in rows])
+    assert score_documents(documents(spark, []), model, max_broadcast_bytes=0).collect() == []
+
+
 def test_word_order_is_learned_for_held_out_text(spark):
     dice = random.Random(1)
 
