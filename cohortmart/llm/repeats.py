@@ -128,17 +128,23 @@ def _shared_anchors(anchored: DataFrame) -> DataFrame:
 
 
 def _segments(suspects: DataFrame, window: int) -> DataFrame:
-    """The segments around shared anchors. Those of a periodic stretch of text become one row."""
+    """The segments around shared anchors. Those of a periodic stretch of text become one row.
+
+    Equal segments form such a stretch only if no window was skipped between them.
+    """
 
     def around(data: bytes, shared: np.ndarray) -> Iterator[tuple]:
+        windows_taken = 0
         for run in _anchor_runs(data, window):
             wanted = shared.take(np.searchsorted(shared, run[0]), mode="clip") == run[0]
             for anchor, start, end, lead in zip(*[values[wanted].tolist() for values in run]):
-                yield (anchor, lead, data[start:end]), start
+                windows_skipped = start - windows_taken
+                yield start, (anchor, lead, data[start:end]), windows_skipped
+                windows_taken += end - start - window + 1
 
     def cut_segments(owner: bytes, data: bytes, shared: list[int]) -> Iterator[tuple]:
-        for segment, equal in groupby(around(data, np.sort(shared)), key=itemgetter(0)):
-            starts = np.fromiter(map(itemgetter(1), equal), np.int64)
+        for (segment, _), equal in groupby(around(data, np.sort(shared)), key=itemgetter(1, 2)):
+            starts = np.fromiter(map(itemgetter(0), equal), np.int64)
             yield owner, int(starts[0]), int(starts[-1] - starts[0]), len(starts), *segment
 
     return flat_map(suspects.select("owner", "data", "shared"), cut_segments, SEGMENTS)

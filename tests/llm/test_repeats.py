@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 
 import numpy as np
 import pytest
@@ -75,6 +76,17 @@ def test_texts_of_few_pieces(spark, window, route_segments):
     check(spark, list(enumerate(texts)), window, route_segments=route_segments)
 
 
+def test_unique_text_between_two_copies_of_a_passage_stays(spark):
+    """In a few of so many texts the passage is one whole segment both times."""
+    dice = random.Random(5)
+
+    def letters(count):
+        return "".join(dice.choices(string.ascii_letters, k=count))
+
+    texts = [letters(16 + n % 3).join(letters(20) for _ in range(3)) for n in range(6000)]
+    check(spark, list(enumerate(texts)), 16)
+
+
 def test_no_documents(spark):
     check(spark, [], 200)
 
