@@ -5,15 +5,17 @@ in at least as many bits as their population counts do, so only tiles whose coun
 radius are paired; NumPy compares such a pair by exclusive-or and bit counts.
 
 On its own that is quadratic. A large corpus is therefore tiled zone by zone: fingerprints within
-radius r agree on one of any r + 1 disjoint bit fields, and a zone is one value of one field. The
-fields widen with the corpus, so zones keep their size and no link is lost.
+radius r agree on k of any r + k disjoint bit fields, and a zone is one value of k fields (Manku,
+Jain and Das Sarma, 2007). The fields widen with the corpus, and once they fill the fingerprint k
+rises, so zones keep their size and no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -166,14 +168,32 @@ def tile_pairs(fingerprints: DataFrame, count: int, method: SimHash) -> DataFram
     return spread.join(tiles, tile).select("left", "right")
 
 
+def zone_masks(count: int, method: SimHash) -> list[int]:
+    """Bit masks such that two close fingerprints are equal under at least one of them.
+
+    Each mask costs a copy of all `count` fingerprints, so more masks are used only where their
+    smaller zones save more comparisons than that. A small corpus gets one mask without bits.
+    """
+
+    def widest(agreeing: int) -> int:
+        return BITS // (method.radius + agreeing) if agreeing else 0
+
+    def work(agreeing: int) -> int:
+        zone_rows = max(count >> agreeing * widest(agreeing), method.zone_rows)
+        return comb(method.radius + agreeing, agreeing) * zone_rows
+
+    agreeing = min(range(BITS - method.radius + 1), key=work)
+    wanted_bits = (count // method.zone_rows).bit_length()
+    width = min(ceil(wanted_bits / max(agreeing, 1)), widest(agreeing))
+    fields = [(2**width - 1) << number * width for number in range(method.radius + agreeing)]
+    return [sum(chosen) for chosen in combinations(fields, agreeing)]
+
+
 def _zones(count: int, method: SimHash) -> Column:
-    """A fingerprint's zones. While fields would not save work, there is one zone for all."""
-    fields = method.radius + 1
-    width = min((count // method.zone_rows).bit_length(), BITS // fields)
-    if 2**width <= fields:
-        fields, width = 1, 0
-    values = [F.shiftrightunsigned("fingerprint", field * width) for field in range(fields)]
-    return F.array(*[bits.bitwiseAND(2**width - 1) * fields + n for n, bits in enumerate(values)])
+    """A fingerprint's zone under each mask. Should two zones hash alike, they merely merge."""
+    masks = np.array(zone_masks(count, method), np.uint64).view(np.int64).tolist()
+    bits = F.col("fingerprint")
+    return F.array(*[F.xxhash64(F.lit(n), bits.bitwiseAND(mask)) for n, mask in enumerate(masks)])
 
 
 def _compare(pairs: DataFrame, radius: int) -> DataFrame:

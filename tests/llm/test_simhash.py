@@ -1,11 +1,18 @@
 """Fingerprints, tiles and groups against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from cohortmart.llm import queries
-from cohortmart.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups, tile_pairs
+from cohortmart.llm.simhash import (
+    SimHash,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    tile_pairs,
+    zone_masks,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_passed_through,
@@ -53,20 +60,31 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(row[:2] for row in kept) == bag([*leaders, (None, "only copies without an id")])
 
 
-@pytest.mark.parametrize("zone_rows", [10**6, 20])
-def test_tiles_meet_every_close_pair_and_skip_distant_counts(spark, zone_rows):
+@pytest.mark.parametrize(("zone_rows", "growth"), [(10**6, 1), (20, 1), (20, 10**6)])
+def test_tiles_meet_every_close_pair_and_skip_distant_counts(spark, zone_rows, growth):
     dice = random.Random(3)
     centres = [dice.getrandbits(64) for _ in range(60)] + [0, 2**64 - 1]
     values = {c ^ sum(1 << b for b in dice.sample(range(64), n)) for c in centres for n in range(5)}
     signed = frame(spark, "fingerprint bigint", [(v - (v >> 63 << 64),) for v in values])
     met, method = set(), SimHash(tile_rows=8, zone_rows=zone_rows)
-    for tiles in tile_pairs(signed, len(values), method).collect():
+    for tiles in tile_pairs(signed, len(values) * growth, method).collect():
         left, right = ([value % 2**64 for value in tile] for tile in tiles)
         assert 0 <= right[0].bit_count() - left[0].bit_count() <= 3
         met |= {frozenset([a, b]) for a in left for b in right}
     assert met >= {frozenset([a, b]) for a in values for b in values if (a ^ b).bit_count() <= 3}
 
 
+@pytest.mark.parametrize("radius", [0, 1, 3])
+@pytest.mark.parametrize("count", [0, 10**5, 10**6, 4 * 10**9, 10**11, 10**13])
+def test_zones_stay_small_and_lose_no_link_at_any_size(count, radius):
+    method = SimHash(radius=radius)
+    masks = zone_masks(count, method)
+    assert len(masks) <= 20 and max(masks) < 2**64
+    assert all(count >> mask.bit_count() <= 4 * method.zone_rows for mask in masks)
+    for changed in map(sum, combinations([1 << bit for bit in range(64)], radius)):
+        assert not all(mask & changed for mask in masks)
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
