@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import chain, islice, pairwise, starmap
+from itertools import chain, groupby, islice, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +81,22 @@ def flat_map(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: st
     return map_rows(df, each, schema)
 
 
+def runs(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an integer key that the rows are sorted by, with a stream of its rows.
+
+    Unlike a grouped function's table, a run never has to fit in memory.
+    """
+
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cuts = np.flatnonzero(np.diff(batch[key].to_numpy())) + 1
+        return (batch[start:end] for start, end in pairwise([0, *cuts.tolist(), len(batch)]))
+
+    all_parts = chain.from_iterable(map(parts, filter(len, batches)))
+    return groupby(all_parts, key=lambda part: part[key][0].as_py())
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive pieces starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -89,3 +105,15 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 def list_array(lengths: Sequence[int] | np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """Consecutive values as lists of these lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
+def pack_numbers(lengths: np.ndarray, numbers: np.ndarray) -> pa.BinaryArray:
+    """Consecutive numbers as byte strings that hold so many of them each."""
+    offsets = pa.array(offsets_of(lengths) * numbers.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(numbers)])
+
+
+def unpack_numbers(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and the numbers that `pack_numbers` was given."""
+    joined = pc.binary_join(list_array([len(packed)], packed), b"")[0].as_py()
+    return pc.binary_length(packed).to_numpy() // dtype.itemsize, np.frombuffer(joined, dtype)

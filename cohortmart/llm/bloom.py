@@ -10,7 +10,7 @@ All bits of one insertion lie in one 64-bit word, so a probe costs one memory ac
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -22,11 +22,9 @@ from cohortmart.llm.hashing import mix
 BITS_SET = 5
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that holds some of the sorted keys, with the slice that it holds."""
-    numbers = _scaled(keys, shards)
-    starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
-    return zip(numbers[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]))
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that holds each key. Greater keys never lie in an earlier shard."""
+    return _scaled(keys.astype(np.uint64, copy=False), shards)
 
 
 def build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_insertion: int) -> bytes:
@@ -47,7 +45,7 @@ class Filter(NamedTuple):
 
     def probe(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, by repeated membership probes."""
-        shard, keys = _scaled(keys.astype(np.uint64), len(self.bounds) - 1), keys.astype(np.uint32)
+        shard, keys = shard_of(keys, len(self.bounds) - 1), keys.astype(np.uint32)
         first, size = self.bounds[shard], np.diff(self.bounds).astype(np.uint64)[shard]
         levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in count(1):

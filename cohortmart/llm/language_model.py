@@ -7,7 +7,7 @@ are sent to its shards instead; the scores are the same either way.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +16,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmart.llm.batches import batches_of, map_rows, map_texts
-from cohortmart.llm.bloom import Filter, build_shard, by_shard, expected_count, join_shards
+from cohortmart.llm.batches import (
+    batches_of,
+    map_texts,
+    offsets_of,
+    pack_numbers,
+    runs,
+    unpack_numbers,
+)
+from cohortmart.llm.bloom import Filter, build_shard, expected_count, join_shards, shard_of
 from cohortmart.llm.hashing import GOLDEN, hash_each, mix
 from cohortmart.llm.rows import digest, pack, unpack, utf8
 from cohortmart.llm.word_counts import (
@@ -38,7 +45,7 @@ MAX_BROADCAST_WORDS = 2**18
 FILLING_TASKS = 1024
 # Stands for an n-gram that would reach back into the text before.
 NO_NGRAM = 0
-KEY, COUNT = np.dtype("<u4"), np.dtype("<u4")
+KEY, COUNT, LEVEL = np.dtype("<u4"), np.dtype("<u4"), np.dtype("u1")
 
 
 @dataclass(frozen=True)
@@ -82,7 +89,9 @@ def train_model(
     """Count all words and n-grams of all rows, repeated ones included. A null text is an empty one.
 
     Each batch of text is counted before the shuffle and sends every shard one packed row, so a
-    frequent n-gram costs one entry per batch. An empty table gives a model that knows nothing.
+    frequent n-gram costs one entry per batch. A shard adds its rows up as they stream in, so its
+    memory follows its distinct n-grams and not the number of batches. An empty table gives a model
+    that knows nothing.
     """
     words = count_words(docs, text_col)
     shards = words.tokens * settings.order // settings.shard_ngrams + 1
@@ -91,26 +100,43 @@ def train_model(
         for batch in filter(len, batches):
             ngrams = _ngram_keys(tokenize(batch["data"]), settings.order)
             keys, tallies = np.unique(ngrams[ngrams != NO_NGRAM], return_counts=True)
-            rows = [(n, *_packed(keys[own], tallies[own])) for n, own in by_shard(keys, shards)]
-            yield pa.record_batch(list(map(list, zip(*rows))), ["shard", "keys", "counts"])
+            yield _pack_counts(keys, tallies, shards)
 
-    def fill_shard(parts: pa.Table) -> pa.Table:
-        unpacked = map(_unpacked, parts["keys"].to_pylist(), parts["counts"].to_pylist())
-        keys, tallies = map(np.concatenate, zip(*unpacked))
-        distinct, which = np.unique(keys, return_inverse=True)
-        bits = build_shard(distinct, np.bincount(which, tallies), settings.bits_per_insertion)
-        return pa.table({"shard": parts["shard"][:1], "bits": [bits]})
+    def fill_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, parts in runs(batches, "shard"):
+            keys, tallies = sum_counts(map(_unpack_counts, parts), settings.shard_ngrams)
+            bits = build_shard(keys, tallies, settings.bits_per_insertion)
+            yield pa.record_batch({"shard": [shard], "bits": [bits]})
 
     layout = "shard bigint, keys binary, counts binary"
     partial = docs.select(utf8(text_col).alias("data")).mapInArrow(count_ngrams, layout)
     tasks = min(shards, max(FILLING_TASKS, shuffle_partitions(docs)))
-    grouped = partial.repartition(tasks, "shard").groupBy("shard")
-    table = grouped.applyInArrow(fill_shard, "shard bigint, bits binary")
+    ordered = partial.repartition(tasks, "shard").sortWithinPartitions("shard")
+    table = ordered.mapInArrow(fill_shards, "shard bigint, bits binary")
     with batches_of(docs.sparkSession, BATCH_BYTES):
         table, size = materialize_measuring(table, F.sum(F.length("bits")))
     return BloomModel(table, shards, size or 0, words, settings)
 
 
+def sum_counts(
+    parts: Iterable[tuple[np.ndarray, np.ndarray]], waiting_entries: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and total counts of some parts, merged whenever so many entries wait."""
+
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*held))
+        distinct, which = np.unique(keys, return_inverse=True)
+        return distinct, np.bincount(which, counts)
+
+    held, waiting = [], 0
+    for keys, counts in parts:
+        if waiting >= waiting_entries:
+            held, waiting = [merged(held)], 0
+        held.append((keys, counts))
+        waiting += len(keys)
+    return merged(held)
+
+
 def score_documents(
     docs: DataFrame,
     model: BloomModel,
@@ -167,22 +193,24 @@ def _score_by_sending_probes(texts: DataFrame, model: BloomModel) -> DataFrame:
         for lot, batch in enumerate(filter(len, batches), TaskContext.get().partitionId() << 32):
             keys = np.sort(_ngram_keys(tokenize(batch["data"]), settings.order), None)
             keys = keys[np.append(True, keys[1:] != keys[:-1])]
-            asked = {n: keys[own].astype(KEY).tobytes() for n, own in by_shard(keys, shards)}
+            asked, lengths = np.unique(shard_of(keys, shards), return_counts=True)
             own_texts = pa.table({"owner": batch["owner"], "data": batch["data"]})
-            requests = pa.table({"shard": list(asked), "keys": list(asked.values())})
+            requests = pa.table({"shard": asked, "keys": pack_numbers(lengths, keys.astype(KEY))})
             both = pa.concat_tables([own_texts, requests], promote_options="default")
             yield from both.append_column("lot", pa.repeat(lot, len(both))).to_batches()
 
-    def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
-        loaded, empty = {}, join_shards([None])
-        for shard, lot, data in rows:
-            if lot is None:
-                loaded = {shard: join_shards([data])}
-            else:
-                yield shard, lot, loaded.get(shard, empty).probe(np.frombuffer(data, KEY)).tobytes()
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in runs(batches, "shard"):
+            shard = join_shards([None])
+            for part in parts:
+                if part["lot"].null_count:
+                    shard, part = join_shards([part["keys"][0].as_py()]), part[1:]
+                lengths, keys = unpack_numbers(part["keys"], KEY)
+                levels = pack_numbers(lengths, shard.probe(keys))
+                yield part.select(["shard", "lot"]).append_column("data", levels)
 
     def score_lot(lot: pa.Table, replies: pa.Table) -> pa.Table:
-        levels = np.frombuffer(b"".join(replies.sort_by("shard")["data"].to_pylist()), np.uint8)
+        _, levels = unpack_numbers(replies.sort_by("shard")["data"].combine_chunks(), LEVEL)
         tokens = tokenize(lot["data"].combine_chunks())
         scores = _log_probabilities(tokens, lambda _: levels, total, settings)
         return pa.table({"owner": lot["owner"], "score": scores})
@@ -193,7 +221,7 @@ def _score_by_sending_probes(texts: DataFrame, model: BloomModel) -> DataFrame:
         requests = stored.where(F.isnotnull("shard")).select("shard", "lot", "keys")
         waiting = stored.where(F.isnull("shard")).select("lot", "owner", "data")
         mail = requests.union(model.table.selectExpr("shard", "null", "bits")).repartition("shard")
-        replies = map_rows(mail.sortWithinPartitions("shard", "lot"), answer, message)
+        replies = mail.sortWithinPartitions("shard", "lot").mapInArrow(answer, message)
         with temporary(replies) as received:
             answered = waiting.groupBy("lot").cogroup(received.groupBy("lot"))
             scored = answered.applyInArrow(score_lot, "owner binary, score double")
@@ -232,13 +260,20 @@ def _log_probabilities(
     return tokens.sum_by_text(np.log10(np.minimum(probability, 1)))
 
 
-def _packed(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
-    """Most n-grams occur once, so those come last and their counts are left out."""
-    again = counts > 1
-    in_order = np.concatenate([keys[again], keys[~again]])
-    return in_order.astype(KEY).tobytes(), counts[again].astype(COUNT).tobytes()
+def _pack_counts(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row per shard. Most n-grams occur once, so those come last and have no stored count."""
+    shard, again = shard_of(keys, shards), counts > 1
+    numbers, starts, lengths = np.unique(shard, return_index=True, return_counts=True)
+    in_order = keys.astype(KEY)[np.argsort(2 * shard - again, kind="stable")]
+    stored_counts = pack_numbers(np.add.reduceat(again, starts), counts[again].astype(COUNT))
+    columns = numbers, pack_numbers(lengths, in_order), stored_counts
+    return pa.record_batch(list(columns), ["shard", "keys", "counts"])
 
 
-def _unpacked(keys: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.frombuffer(keys, KEY), np.frombuffer(counts, COUNT)
-    return keys, np.concatenate([counts, np.ones(len(keys) - len(counts), COUNT)])
+def _unpack_counts(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    lengths, keys = unpack_numbers(rows["keys"], KEY)
+    counted, stored_counts = unpack_numbers(rows["counts"], COUNT)
+    singles_before = np.repeat(offsets_of(lengths - counted)[:-1], counted)
+    counts = np.ones(len(keys), COUNT)
+    counts[singles_before + np.arange(len(stored_counts))] = stored_counts
+    return keys, counts

@@ -1,6 +1,7 @@
 """Word counts, the Bloom filter and both scores against counting in memory."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
@@ -10,7 +11,7 @@ import pytest
 
 from cohortmart.llm import queries
 from cohortmart.llm.bloom import build_shard, join_shards
-from cohortmart.llm.language_model import NgramSettings, score_documents, train_model
+from cohortmart.llm.language_model import NgramSettings, score_documents, sum_counts, train_model
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_passed_through,
@@ -102,6 +103,28 @@ def test_sent_probes_score_each_row_once_when_copies_lie_in_different_lots(spark
     assert score_documents(documents(spark, []), model, max_broadcast_bytes=0).collect() == []
 
 
+def test_a_passage_in_every_batch_is_counted_across_the_batches_of_its_shard(spark):
+    training = [(n, f"{prose(n % 4, n)} {prose(20, 'common')}") for n in range(60)]
+    settings = NgramSettings(bits_per_insertion=2000, shard_ngrams=100)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        model = train_model(documents(spark, training), settings)
+    exact = ExactModel((text for _, text in training), order=2)
+    rows = score_documents(documents(spark, training), model).collect()
+    assert [row.score for row in rows] == pytest.approx([exact.score(row.text) for row in rows])
+
+
+def test_summing_the_counts_of_frequent_keys_takes_bounded_memory():
+    parts = ((np.arange(1000), np.full(1000, 2**31, np.uint32)) for _ in range(2000))
+    tracemalloc.start()
+    try:
+        keys, counts = sum_counts(parts, waiting_entries=5000)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert dict(zip(keys, counts)) == dict.fromkeys(range(1000), 2000 * 2**31)
+    assert peak_bytes < 4 * 2**20
+
+
 def test_word_order_is_learned_for_held_out_text(spark):
     dice = random.Random(1)
 
