@@ -73,7 +73,7 @@ class BpeCodec:
 
         The string of an added token, such as `<|endoftext|>`, becomes that token.
         """
-        return map_texts(utf8(text), self._encoder(), "array<int>", SLICE_BYTES)
+        return map_texts(utf8(text), self.batch_encoder(), "array<int>", SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for a null one. Null and unknown ids are skipped."""
@@ -83,7 +83,7 @@ class BpeCodec:
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's `ids` and of what they are `decoded` to, in one pass."""
-        encode, decode = self._encoder(), self._decoder()
+        encode, decode = self.batch_encoder(), self._decoder()
 
         def encode_and_decode(texts: pa.Array) -> pa.Array:
             ids = encode(texts)
@@ -93,7 +93,11 @@ class BpeCodec:
         both = map_texts(utf8(text), encode_and_decode, layout, SLICE_BYTES)
         return both.withField("decoded", F.make_valid_utf8(both["decoded"].cast("string")))
 
-    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
+    def batch_encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """What `encode` runs on each slice of non-null binary texts, for a caller's own task code.
+
+        Calling it there spares every task a second Python worker and the ids a trip to the JVM.
+        """
         tables, splitter, per_byte = self._tables, self._splitter, self._symbols_per_byte
         added = pa.array([ADDED_MARK + token.encode() for token in self.added_tokens], pa.binary())
         added_ids = pa.array([[n] for n in self.added_tokens.values()], pa.list_(pa.int32()))
