@@ -20,6 +20,8 @@ from cohortmart.llm.batches import offsets_of
 from cohortmart.llm.hashing import mix
 
 BITS_SET = 5
+# So many keys go through their levels together, which keeps them in the processor's cache.
+KEYS_AT_ONCE = 2**14
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -45,12 +47,17 @@ class Filter(NamedTuple):
 
     def probe(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, by repeated membership probes."""
+        starts = range(0, len(keys) or 1, KEYS_AT_ONCE)
+        return np.concatenate([self._levels(keys[n : n + KEYS_AT_ONCE]) for n in starts])
+
+    def _levels(self, keys: np.ndarray) -> np.ndarray:
         shard, keys = shard_of(keys, len(self.bounds) - 1), keys.astype(np.uint32)
-        first, size = self.bounds[shard], np.diff(self.bounds).astype(np.uint64)[shard]
+        first = self.bounds[shard]
+        size = (self.bounds[shard + 1] - first).astype(np.uint64)
         levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in count(1):
             place, pattern = _bits(keys[present], level, size[present])
-            present = present[self.words[first[present] + place] & pattern == pattern]
+            present = present.compress(self.words.take(first[present] + place) & pattern == pattern)
             if not present.size or level > 64:
                 return levels
             levels[present] = level

@@ -98,9 +98,8 @@ def train_model(
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            ngrams = _ngram_keys(tokenize(batch["data"]), settings.order)
-            keys, tallies = np.unique(ngrams[ngrams != NO_NGRAM], return_counts=True)
-            yield _pack_counts(keys, tallies, shards)
+            keys, tallies = _counted_keys(batch["data"], settings.order)
+            yield _pack_counts(keys[keys != NO_NGRAM], tallies[keys != NO_NGRAM], shards)
 
     def fill_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, parts in runs(batches, "shard"):
@@ -121,12 +120,15 @@ def train_model(
 def sum_counts(
     parts: Iterable[tuple[np.ndarray, np.ndarray]], waiting_entries: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and total counts of some parts, merged whenever so many entries wait."""
+    """The distinct 32-bit keys of some parts and their totals, merged when so many entries wait."""
 
     def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = map(np.concatenate, zip(*held))
-        distinct, which = np.unique(keys, return_inverse=True)
-        return distinct, np.bincount(which, counts)
+        # Sorting keys that carry their place is several times faster than an indirect sort.
+        placed = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
+        places, keys = np.sort(placed).astype("<u8", copy=False).view(KEY).reshape(-1, 2).T
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return keys[starts], np.add.reduceat(counts[places], starts, dtype=np.int64)
 
     held, waiting = [], 0
     for keys, counts in parts:
@@ -191,8 +193,7 @@ def _score_by_sending_probes(texts: DataFrame, model: BloomModel) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot, batch in enumerate(filter(len, batches), TaskContext.get().partitionId() << 32):
-            keys = np.sort(_ngram_keys(tokenize(batch["data"]), settings.order), None)
-            keys = keys[np.append(True, keys[1:] != keys[:-1])]
+            keys, _ = _counted_keys(batch["data"], settings.order)
             asked, lengths = np.unique(shard_of(keys, shards), return_counts=True)
             own_texts = pa.table({"owner": batch["owner"], "data": batch["data"]})
             requests = pa.table({"shard": asked, "keys": pack_numbers(lengths, keys.astype(KEY))})
@@ -211,8 +212,12 @@ def _score_by_sending_probes(texts: DataFrame, model: BloomModel) -> DataFrame:
 
     def score_lot(lot: pa.Table, replies: pa.Table) -> pa.Table:
         _, levels = unpack_numbers(replies.sort_by("shard")["data"].combine_chunks(), LEVEL)
+
+        def replied(keys: np.ndarray) -> np.ndarray:
+            return levels[np.unique(keys, return_inverse=True)[1]]
+
         tokens = tokenize(lot["data"].combine_chunks())
-        scores = _log_probabilities(tokens, lambda _: levels, total, settings)
+        scores = _log_probabilities(tokens, replied, total, settings)
         return pa.table({"owner": lot["owner"], "score": scores})
 
     lots = texts.mapInArrow(ask, "owner binary, data binary, shard bigint, keys binary, lot bigint")
@@ -228,9 +233,19 @@ def _score_by_sending_probes(texts: DataFrame, model: BloomModel) -> DataFrame:
             return materialize(scored.dropDuplicates(["owner"]))
 
 
-def _ngram_keys(tokens: Tokens, order: int) -> np.ndarray:
+def _word_keys(tokens: Tokens) -> np.ndarray:
+    return hash_each(tokens.words.to_numpy(zero_copy_only=False))
+
+
+def _counted_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys of the texts' n-grams of all lengths, and how often each occurs."""
+    tokens = tokenize(texts)
+    return np.unique(_ngram_keys(tokens, _word_keys(tokens), order), return_counts=True)
+
+
+def _ngram_keys(tokens: Tokens, word_keys: np.ndarray, order: int) -> np.ndarray:
     """Row k holds the key of the k + 1 tokens that end at each token."""
-    words = hash_each(tokens.words.to_pylist())[tokens.codes]
+    words = word_keys[tokens.codes]
     place = np.arange(len(words)) - np.repeat(tokens.offsets[:-1], np.diff(tokens.offsets))
     keys = [words]
     for context in range(1, order):
@@ -245,12 +260,13 @@ def _log_probabilities(
     add_one_total: int,
     settings: NgramSettings,
 ) -> np.ndarray:
-    """Each text's score. `probe` gives the levels of sorted distinct keys."""
-    keys = _ngram_keys(tokens, settings.order)
-    distinct, which = np.unique(keys, return_inverse=True)
-    levels = probe(distinct)[which]
-    probability, shorter = (expected_count(levels[0]) + 1) / add_one_total, levels[0]
-    for ngrams, level in zip(keys[1:], levels[1:]):
+    """Each text's score. `probe` is called once and gives the level of each key."""
+    words = _word_keys(tokens)
+    longer = _ngram_keys(tokens, words, settings.order)[1:]
+    word_levels, levels = np.split(probe(np.append(words, longer)), [len(words)])
+    shorter = word_levels[tokens.codes]
+    probability = (expected_count(shorter) + 1) / add_one_total
+    for ngrams, level in zip(longer, levels.reshape(longer.shape)):
         context = np.roll(shorter, 1) * (ngrams != NO_NGRAM)
         # No n-gram is more frequent than its parts, which corrects most of the filter's errors.
         shorter = np.minimum(level, np.minimum(context, shorter))

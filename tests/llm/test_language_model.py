@@ -113,6 +113,15 @@ def test_a_passage_in_every_batch_is_counted_across_the_batches_of_its_shard(spa
     assert [row.score for row in rows] == pytest.approx([exact.score(row.text) for row in rows])
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**30])
+def test_a_model_of_single_words(spark, max_broadcast_bytes):
+    training = [(n, prose(30, n)) for n in range(5)]
+    docs, exact = documents(spark, training), ExactModel(text for _, text in training)
+    model = train_model(docs, NgramSettings(order=1, bits_per_insertion=2000))
+    rows = score_documents(docs, model, max_broadcast_bytes=max_broadcast_bytes).collect()
+    assert [row.score for row in rows] == pytest.approx([exact.score(row.text) for row in rows])
+
+
 def test_summing_the_counts_of_frequent_keys_takes_bounded_memory():
     parts = ((np.arange(1000), np.full(1000, 2**31, np.uint32)) for _ in range(2000))
     tracemalloc.start()
