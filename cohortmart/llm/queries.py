@@ -15,10 +15,11 @@ from cohortmart.llm.language_model import score_documents, train_model
 from cohortmart.llm.quality import BASE_THRESHOLDS, judge_quality
 from cohortmart.llm.repeats import remove_repeats
 from cohortmart.llm.rows import utf8, with_fields
-from cohortmart.llm.sharding import shuffle_into_shards
+from cohortmart.llm.sharding import shuffle_into_files
 from cohortmart.llm.simhash import near_duplicate_groups
 from cohortmart.llm.tokenization import BpeCodec
 from cohortmart.llm.url_filter import filter_urls, rule_table
+from cohortmart.sources.scratch import new_scratch_folder
 
 URL_RULES = (
     ("allow", "com/"),
@@ -100,15 +101,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place among 16 shards, which are balanced by their number of rows."""
-    data = utf8("text")
-    described = read_table(spark, folder, "documents").select(
+    """Each document as it is read back from 16 written shards, balanced by their number of rows."""
+    docs, data = read_table(spark, folder, "documents"), utf8("text")
+    return shuffle_into_files(docs, f"{new_scratch_folder(spark)}/shards", SHARDS).select(
         "doc_id",
         (F.length(data).cast("bigint") + 1).alias("size"),
         F.crc32(data).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(described, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

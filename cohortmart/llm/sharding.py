@@ -14,15 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmart.llm.rows import let, pack, unpack
+from cohortmart.llm.rows import let, pack, unpack, with_fields
 from cohortmart.operators.sizing import shuffle_partitions
-from cohortmart.sources.scratch import materialize
+from cohortmart.sources.scratch import materialize, release
 
 # The low bits of `monotonically_increasing_id` that count the rows of a partition.
 RANK_BITS = 33
 # By Hoeffding's bound, n draws stray this many times sqrt(n) from their mean with odds under 1e-21.
 TAIL_WIDTH = 5
 HALVINGS_PER_STAGE = 6
+# The permuted partitions, the exchange and the shards each hold all texts at the same time.
+COMPRESSION = "zstd"
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -33,20 +35,44 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     are dealt like any other row. Input columns named `shard` or `slot` are replaced. The same seed
     repeats the result as long as the input has the same partitions in the same order.
     """
+    return _deal(rows, shards, seed)[0]
+
+
+def shuffle_into_files(rows: DataFrame, folder: str, shards: int, seed: int = 0) -> DataFrame:
+    """Store the result of `shuffle_into_shards` as `write_shards` does, and return it as stored.
+
+    The tasks that permute the shards also write them, so the rows are exchanged only once.
+    """
+    sharded, permuted = _deal(rows, shards, seed)
+    try:
+        _write_ranges(sharded, folder)
+    finally:
+        release(permuted)
+    stored = rows.sparkSession.read.schema(sharded.schema).parquet(folder)
+    return with_fields(stored, F.struct("shard", "slot"))
+
+
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write a new Parquet folder per shard, whose files in name order hold the slots in order."""
+    _write_ranges(sharded.repartitionByRange("shard", "slot"), folder)
+
+
+def _write_ranges(ranges: DataFrame, folder: str) -> None:
+    """Write rows whose partitions are consecutive ranges of shards and slots."""
+    ordered = ranges.sortWithinPartitions("shard", "slot")
+    ordered.write.option("compression", COMPRESSION).partitionBy("shard").parquet(folder)
+
+
+def _deal(rows: DataFrame, shards: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The placed rows, partitioned into consecutive ranges, and the scratch table behind them."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    permuted = materialize(_permute_locally(rows, seed))
+    permuted = materialize(_permute_locally(rows, seed), compression=COMPRESSION)
     sizes = materialize(permuted.groupBy("source").agg(F.count("*").alias("rows")))
     last_source, largest = sizes.agg(F.max("source"), F.max("rows")).first()
     matrix = communication_matrix(sizes, (last_source or 0) + 1, shards, seed)
     addressed = _address(permuted, matrix, stripe_rows=(largest or 0) // shards + 1)
-    return unpack(_permute_shards(addressed, shards, seed), "shard", "slot")
-
-
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new Parquet folder per shard, whose files in name order hold the slots in order."""
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    return unpack(_permute_shards(addressed, shards, seed), "shard", "slot"), permuted
 
 
 def _permute_locally(rows: DataFrame, seed: int) -> DataFrame:
@@ -158,13 +184,19 @@ def _address(permuted: DataFrame, matrix: DataFrame, stripe_rows: int) -> DataFr
 
 
 def _permute_shards(addressed: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Add the `slot`: rows fall into random pieces of their shard, and each piece is permuted."""
-    pieces = 8 * shuffle_partitions(addressed) // shards + 1
+    """Add the `slot`: rows fall into random pieces of their shard, and each piece is permuted.
+
+    Each task takes consecutive pieces. Their number depends on tasks and shards, never on rows.
+    """
+    tasks = shuffle_partitions(addressed)
+    pieces = 8 * tasks // shards + 1
     draw = F.xxhash64(F.lit(seed), F.lit("slot"), "source", "rank")
     drawn = addressed.withColumns({"draw": draw, "piece": F.pmod(draw, F.lit(pieces))})
     counts = drawn.groupBy("shard", "piece").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
     starts = materialize(counts.select("shard", "piece", before.alias("start")))
-    within = Window.partitionBy("shard", "piece").orderBy("draw", "source", "rank")
-    placed = drawn.withColumn("place", F.row_number().over(within)).join(starts, ["shard", "piece"])
+    task = F.expr(f"int((bigint(shard) * {pieces:d} + piece) * {tasks:d} div {shards * pieces:d})")
+    routed = drawn.join(F.broadcast(starts), ["shard", "piece"]).withColumn("task", task)
+    within = Window.partitionBy("task", "shard", "piece").orderBy("draw", "source", "rank")
+    placed = routed.repartitionById(tasks, "task").withColumn("place", F.row_number().over(within))
     return placed.withColumn("slot", F.col("start") + F.col("place") - 1)

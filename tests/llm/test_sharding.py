@@ -14,6 +14,7 @@ from cohortmart.llm import queries
 from cohortmart.llm.sharding import (
     communication_matrix,
     hypergeometric,
+    shuffle_into_files,
     shuffle_into_shards,
     write_shards,
 )
@@ -79,3 +80,22 @@ def test_the_report_is_native(spark, sample_dir, sample_texts):
     expected = [(n, len(data) + 1, zlib.crc32(data), "rows", None) for n, data in encoded.items()]
     assert bag((*row[:4], row.grown_shard) for row in rows) == bag(expected)
     assert bag((row.shard, row.slot) for row in rows) == all_places(len(rows), 16)
+
+
+def test_the_report_describes_files_that_hold_the_texts(spark, sample_dir, sample_texts):
+    report = queries.shuffled_shards(spark, sample_dir)
+    shards = {}
+    for file in sorted(report.inputFiles()):
+        texts = pq.read_table(file)["text"].to_pylist()
+        shards.setdefault(int(re.search(r"shard=(\d+)", file)[1]), []).extend(texts)
+    assert sum(map(len, shards.values())) == len(sample_texts)
+    assert {row.doc_id: shards[row.shard][row.slot] for row in report.collect()} == sample_texts
+
+
+@pytest.mark.parametrize("copies", [0, 3])
+def test_files_hold_the_rows_of_the_same_shuffle(spark, tmp_path, copies):
+    docs = documents(spark, numbered(ODD_TEXTS) * copies, "shard", "slot")
+    stored = shuffle_into_files(docs, str(tmp_path / "out"), 5, seed=3)
+    planned = shuffle_into_shards(docs, 5, seed=3)
+    assert stored.dtypes == planned.dtypes
+    assert stored.sort("shard", "slot").collect() == planned.sort("shard", "slot").collect()
