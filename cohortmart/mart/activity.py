@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortmart.functions.text import concat_key
 from cohortmart.mart.feeds import Feeds
-from cohortmart.operators.joins import lookup_join
+from cohortmart.operators.joins import KeySample, lookup_join
 from cohortmart.operators.picks import top_row
 from cohortmart.sources.schemas import ACTIVITY
 
@@ -30,7 +30,10 @@ def as_candidates(facts: DataFrame) -> DataFrame:
 
 
 def match_candidates(
-    candidates: DataFrame, owners: DataFrame, how: str = "left", addresses: DataFrame | None = None
+    candidates: DataFrame,
+    owners: DataFrame,
+    how: str = "left",
+    addresses: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Add the columns of `email_owners` to each candidate.
 

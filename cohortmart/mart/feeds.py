@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortmart.functions.text import concat_key, normalize_email
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.sets import union_all
+from cohortmart.operators.sieve import Sieve
 from cohortmart.operators.validation import REASON
 from cohortmart.sources.raw import RawTables
 
@@ -31,6 +32,7 @@ EMAIL_COLUMNS = {
     "expert_bookings": "booker_email",
     "registrations": "email",
 }
+TABLE_SOURCES = {"bookings": ADVISING, "expert_bookings": EXPERTS, "registrations": EVENTS}
 
 
 def attach_event_time(registrations: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -39,10 +41,20 @@ def attach_event_time(registrations: DataFrame, calendar: DataFrame) -> DataFram
     return lookup_join(registrations, events, "event_id", "inner", spread_by=["attendee_id"])
 
 
-def _conform(bookings: DataFrame, source: str, record_id: Column) -> DataFrame:
+def _record_id(table: str) -> Column:
+    own_id = F.col(ID_COLUMNS[table])
+    return concat_key(":", F.col("event_id"), own_id) if table == "registrations" else own_id
+
+
+def _record_hash(table: str) -> Column:
+    return F.xxhash64(_record_id(table), F.lit(TABLE_SOURCES[table]))
+
+
+def _conform(bookings: DataFrame, table: str) -> DataFrame:
+    source = TABLE_SOURCES[table]
     return bookings.select(
         F.lit(source).alias("source_system"),
-        record_id.alias("source_record_id"),
+        _record_id(table).alias("source_record_id"),
         F.lit(EVENT_TYPES[source]).alias("event_type"),
         F.col("booker").alias("booker_name"),
         normalize_email("booker_email").alias("booker_email_norm"),
@@ -59,7 +71,7 @@ def _conform_tickets(registrations: DataFrame, calendar: DataFrame) -> DataFrame
             "starting_at": F.col("starts_at"),
         }
     )
-    return _conform(as_bookings, EVENTS, concat_key(":", F.col("event_id"), F.col("attendee_id")))
+    return _conform(as_bookings, "registrations")
 
 
 def registered_event_id() -> Column:
@@ -87,9 +99,9 @@ class Feeds:
         """Every row of the feeds, whether or not the session took place."""
         parts = []
         if self.bookings is not None:
-            parts.append(_conform(self.bookings, ADVISING, F.col("id")))
+            parts.append(_conform(self.bookings, "bookings"))
         if self.expert_bookings is not None:
-            parts.append(_conform(self.expert_bookings, EXPERTS, F.col("unique_id")))
+            parts.append(_conform(self.expert_bookings, "expert_bookings"))
         if self.registrations is not None:
             parts.append(_conform_tickets(self.registrations, self.calendar))
         return union_all(parts)
@@ -106,6 +118,22 @@ class Feeds:
             for name, rows in self._tables()
         )
 
+    def sifted(self, keep: Callable[[DataFrame, Column], DataFrame]) -> Feeds:
+        """The feeds with the rows that `keep` chooses by a hash of their record id and source."""
+        kept = {name: keep(rows, _record_hash(name)) for name, rows in self._tables()}
+        return replace(self, **kept)
+
+    def split_repeated(self) -> tuple[Feeds, Feeds]:
+        """Rows that are certainly their record's only one, and the rest. Only hashes are shuffled.
+
+        Most records have a single version, which wins without meeting any other row.
+        """
+        hashes = union_all(
+            rows.select(_record_hash(name).alias("record")) for name, rows in self._tables()
+        )
+        repeated = Sieve(hashes.groupBy("record").count().where("count > 1").select("record"))
+        return self.sifted(repeated.others), self.sifted(repeated.passing)
+
     def _tables(self) -> list[tuple[str, DataFrame]]:
         return [(name, rows) for name in ID_COLUMNS if (rows := getattr(self, name)) is not None]
 

@@ -77,6 +77,31 @@ def build_member_dim(roster: DataFrame) -> DataFrame:
         .groupBy("contact_id")
         .agg(_earliest_row().alias("earliest"), _latest_row().alias("latest"))
     )
+    return _described(ends)
+
+
+def member_versions(roster: DataFrame, arrival: Column) -> DataFrame:
+    """Each member's row of `build_member_dim` after every load that brought rows of theirs.
+
+    A version holds from the load `valid_from` until before `valid_until`, which is null for the
+    last one. The window sees one row per load, however many the roster has.
+
+    Args:
+        arrival: The number of the first load that sees a roster row.
+    """
+    arrived = (
+        enrolments(roster.withColumn("valid_from", arrival))
+        .groupBy("contact_id", "valid_from")
+        .agg(_earliest_row().alias("earliest"), _latest_row().alias("latest"))
+    )
+    in_order = Window.partitionBy("contact_id").orderBy("valid_from")
+    so_far = {end: F.min(end).over(in_order) for end in ("earliest", "latest")}
+    ends = arrived.withColumns(so_far | {"valid_until": F.lead("valid_from").over(in_order)})
+    return _described(ends, "valid_from", "valid_until")
+
+
+def _described(ends: DataFrame, *carried: str) -> DataFrame:
+    """The dimension's columns, from each member's `earliest` and `latest` row."""
     return ends.select(
         "contact_id",
         "latest.first_name",
@@ -90,6 +115,7 @@ def build_member_dim(roster: DataFrame) -> DataFrame:
         F.col("earliest.term_venture_stage").alias("first_term_venture_stage"),
         F.col("latest.term_venture_stage").alias("last_term_venture_stage"),
         F.col("earliest.team_member_created").alias("join_date"),
+        *carried,
     )
 
 

@@ -2,24 +2,32 @@
 
 A past as-of time alone does not recreate a past report, because members and links follow the latest
 rows. Here each run sees only the rows that had been entered before it.
+
+Little changes from one month to the next, so the runs of an academic year share one pass over the
+tables. An address's owner or a link is kept once, with a bit in `runs` for each run that has it.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortmart.functions.periods import month_number, wall_clock
-from cohortmart.mart.activity import member_activity
-from cohortmart.mart.identity import email_owners
-from cohortmart.mart.members import build_member_dim
+from cohortmart.functions.periods import month_number, wall_clock, within
+from cohortmart.mart.activity import BEST_MATCH, RECORD, match_candidates
+from cohortmart.mart.feeds import Feeds
+from cohortmart.mart.identity import email_claims
+from cohortmart.mart.members import member_versions
 from cohortmart.mart.views import Mart
+from cohortmart.operators.joins import KeySample
+from cohortmart.operators.picks import top_row
 from cohortmart.operators.sets import union_all
 from cohortmart.plans.store import MartStore
+from cohortmart.reports import scope
 from cohortmart.reports.kpis import kpi_report
 from cohortmart.settings import Settings
 from cohortmart.sources.raw import RawTables
@@ -35,6 +43,8 @@ ENTRY_TIMES = {
     "expert_bookings": "created_at",
 }
 HISTORY = StructType([*schema(report_date="date"), *KPI_REPORT, *schema(previous_members="bigint")])
+# What decides, of a member, which of their activity a KPI can count.
+STANDING = ("home", "current", "join_date")
 
 
 def history_table(store: MartStore) -> StoredTable:
@@ -52,7 +62,9 @@ def backfill_monthly_reports(
     """
     months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
     moments = [datetime(month // 12, month % 12 + 1, 1) for month in months]
-    fresh, history = [_report_at(raw, moment, settings) for moment in moments], history_table(store)
+    years = groupby((_as_of(settings, moment) for moment in moments), lambda run: run.year)
+    fresh = [report for _, runs in years for report in _reports_of_year(raw, list(runs))]
+    history = history_table(store)
     kept = history.read().where(~F.col("report_date").isin([moment.date() for moment in moments]))
     by_month = Window.partitionBy("kpi", "slice").orderBy(month_number(F.col("report_date")))
     previous = F.max("members").over(by_month.rangeBetween(-1, -1))
@@ -71,11 +83,76 @@ def entered_before(raw: RawTables, moment: datetime) -> RawTables:
     return RawTables(raw.spark, calendar=raw["calendar"], **{n: known(n) for n in ENTRY_TIMES})
 
 
-def _report_at(raw: RawTables, moment: datetime, settings: Settings) -> DataFrame:
-    settings = replace(settings, as_of=moment, since=settings.since and min(settings.since, moment))
-    mart = Mart(entered_before(raw, moment), settings)
-    with temporary(build_member_dim(mart.raw["roster"])) as members:
-        links = member_activity(mart.feeds(), email_owners(members))
-        with temporary(links.select("student_id", "event_at")) as activity:
-            report = kpi_report(members, activity, settings)
-            return materialize(report.withColumn("report_date", F.lit(moment.date())))
+def _as_of(settings: Settings, moment: datetime) -> Settings:
+    return replace(settings, as_of=moment, since=settings.since and min(settings.since, moment))
+
+
+def _reports_of_year(raw: RawTables, runs: list[Settings]) -> list[DataFrame]:
+    """A scratch table with the report of each run. All reload the same year of expert bookings."""
+    mart = Mart(entered_before(raw, runs[-1].as_of), runs[-1])
+    versions = member_versions(mart.raw["roster"], _first_run("team_member_created", runs))
+    held = _run_bits(F.col("valid_from"), F.coalesce("valid_until", F.lit(len(runs))))
+    with (
+        temporary(versions.withColumn("runs", held)) as members,
+        temporary(_owners(members, runs)) as owners,
+        temporary(_links(mart.feeds(), owners, runs)) as links,
+    ):
+        reports = []
+        for number, run in enumerate(runs):
+            report = kpi_report(members.where(_in_run(number)), links.where(_in_run(number)), run)
+            reports.append(materialize(report.withColumn("report_date", F.lit(run.as_of.date()))))
+        return reports
+
+
+def _first_run(entered: str, runs: list[Settings]) -> Column:
+    """The number of the first run that sees a row with this entry time."""
+    return sum(F.when(F.col(entered) >= wall_clock(run.as_of), 1).otherwise(0) for run in runs)
+
+
+def _run_bits(first: Column, end: Column) -> Column:
+    """The `runs` from one number until before another."""
+    low, high = (F.call_function("shiftleft", F.lit(1), number) for number in (first, end))
+    return high - low
+
+
+def _in_run(number: int) -> Column:
+    return F.col("runs").bitwiseAND(1 << number) != 0
+
+
+def _owners(members: DataFrame, runs: list[Settings]) -> DataFrame:
+    """One row per address with its `owners`: each claim that wins, with the `runs` that it wins."""
+    standing = {"home": scope.is_home(runs[0]), "current": scope.is_current(runs[0])}
+    claims = email_claims(members.withColumns(standing), "runs", *STANDING)
+    claim, winners = F.struct(*BEST_MATCH, *STANDING), F.col("winners")
+    by_run = [F.min(F.when(_in_run(number), claim)) for number in range(len(runs))]
+
+    def with_runs(owner: Column) -> Column:
+        won = sum(F.when(winners[n] == owner, 1 << n).otherwise(0) for n in range(len(runs)))
+        return owner.withField("runs", won)
+
+    owners = F.transform(F.array_distinct(F.filter(winners, F.isnotnull)), with_runs)
+    per_address = claims.groupBy("email").agg(F.array(*by_run).alias("winners"))
+    return per_address.select("email", owners.alias("owners"))
+
+
+def _links(feeds: Feeds, owners: DataFrame, runs: list[Settings]) -> DataFrame:
+    """Member and time of each linked version that a KPI can count, with the `runs` that it wins."""
+    addresses = KeySample(feeds.addresses(), "booker_email_norm")
+    entered = _run_bits(_first_run("booked_at", runs), F.lit(len(runs)))
+
+    def matches(part: Feeds) -> DataFrame:
+        keyed = part.candidates().where(F.isnotnull("source_record_id"))
+        matched = match_candidates(keyed.withColumn("entered", entered), owners, "inner", addresses)
+        owned = matched.select(*RECORD, "event_at", "entered", F.inline("owners"))
+        return owned.withColumn("runs", F.expr("runs & entered")).where("runs != 0")
+
+    single, repeated = map(matches, feeds.split_repeated())
+    each_run = F.array(*[F.when(_in_run(number), 1 << number) for number in range(len(runs))])
+    rivals = repeated.withColumn("runs", F.explode(each_run)).where(F.isnotnull("runs"))
+    winners = single.unionByName(top_row(rivals, [*RECORD, "runs"], [*BEST_MATCH, "event_at"]))
+
+    opens = min(min(run.period_start, run.window_start) for run in runs)
+    reported = within(F.col("event_at"), opens, runs[-1].as_of)
+    activating = F.col("current") & scope.is_early("event_at", runs[0].window_days)
+    counted = winners.where(F.col("home") & (reported | activating))
+    return counted.select(F.col("contact_id").alias("student_id"), "event_at", "runs")

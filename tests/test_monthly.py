@@ -11,10 +11,13 @@ from cohortmart.mart.views import Mart
 from cohortmart.operators.validation import ConstraintError, RejectedRowsError
 from cohortmart.plans import backfill, monthly, steps
 from cohortmart.quality.loads import find_load_blockers
-from cohortmart.settings import DEFAULTS
+from cohortmart.reports.kpis import kpi_report
+from cohortmart.settings import DEFAULTS, Settings
 from cohortmart.sources.raw import RawTables
 from cohortmart.sources.schemas import ACTIVITY, RAW_TABLES
-from tests.support import at, bag, frame, plan_of, rows_of, watching
+from cohortmart.sources.scratch import temporary
+from tests.messy_tables import messy_tables
+from tests.support import at, bag, frame, plan_of, plans_run, rows_of, watching, write_tables
 from tests.worked_example import ADA, LAW, TABLES, booking, enrolment, exported
 
 STRICT = replace(DEFAULTS, strict=True)
@@ -195,3 +198,28 @@ def test_backfilled_reports_see_only_what_was_entered_before_them(store, with_ro
         ]
     )
     assert not store.member_dim.exists() and not store.activity.exists()
+
+
+def test_a_backfill_equals_separate_runs_across_the_new_year(spark, store, tmp_path, large_plans):
+    raw = RawTables(spark, write_tables(tmp_path, messy_tables(seed=3)))
+    moments = [at(f"2025-{month:02d}-01") for month in (8, 9, 10, 11)]
+    backfill.backfill_monthly_reports(store, raw, moments[0], moments[-1], DEFAULTS)
+    history = backfill.history_table(store).read()
+    for moment in moments:
+        mart = Mart(backfill.entered_before(raw, moment), Settings(moment))
+        with temporary(mart.member_activity) as links:
+            alone = kpi_report(mart.members, links, mart.settings)
+            stored_report = history.where(history.report_date == moment.date())
+            assert rows_of(stored_report, *alone.columns) == rows_of(alone)
+
+
+def test_more_backfilled_months_read_the_feeds_no_more_often(store, example):
+    def passes(last_month):
+        with plans_run() as plans:
+            first, last = date(2025, 9, 1), date(2025, last_month, 1)
+            backfill.backfill_monthly_reports(store, example, first, last, DEFAULTS)
+        return [sum(column in plan for plan in plans) for column in ("attendee_id#", "lab_term#")]
+
+    once = passes(9)
+    assert min(once) > 0
+    assert passes(10) == once
