@@ -9,6 +9,7 @@ from cohortmart.functions.text import concat_key
 from cohortmart.mart.feeds import Feeds
 from cohortmart.operators.joins import KeySample, lookup_join
 from cohortmart.operators.picks import top_row
+from cohortmart.operators.sizing import is_small
 from cohortmart.sources.schemas import ACTIVITY
 
 # What identifies a record. The more varied column comes first, which makes sorting by them faster.
@@ -46,22 +47,39 @@ def match_candidates(
 
 
 def link_candidates(
-    candidates: DataFrame, owners: DataFrame, addresses: DataFrame | None = None
+    candidates: DataFrame, owners: DataFrame, addresses: DataFrame | KeySample | None = None
 ) -> DataFrame:
     """One fact per record with an id: the version that matches a member best.
 
     Records that match nobody stay, with a null `student_id`.
     """
+    matched = _match_keyed(candidates, owners, addresses)
+    return _as_facts(top_row(matched, RECORD, [*BEST_MATCH, *VERSION]))
+
+
+def _match_keyed(
+    candidates: DataFrame, owners: DataFrame, addresses: DataFrame | KeySample | None
+) -> DataFrame:
     keyed = candidates.where(F.isnotnull("source_record_id"))
-    matched = match_candidates(keyed, owners, "left", addresses)
-    winners = top_row(matched, RECORD, [*BEST_MATCH, *VERSION])
+    return match_candidates(keyed, owners, "left", addresses)
+
+
+def _as_facts(winners: DataFrame) -> DataFrame:
     facts = winners.withColumns({"event_key": event_key(), "student_id": F.col("contact_id")})
     return facts.select(ACTIVITY.names)
 
 
 def build_activity(feeds: Feeds, owners: DataFrame) -> DataFrame:
-    """The fact table of the feeds. Nothing is merged across feeds."""
-    return link_candidates(feeds.candidates(), owners, feeds.addresses())
+    """The fact table of the feeds. Nothing is merged across feeds.
+
+    Of large feeds, only the records that may have several versions are shuffled to pick one.
+    """
+    addresses = KeySample(feeds.addresses(), "booker_email_norm")
+    if is_small(addresses.rows):
+        return link_candidates(feeds.candidates(), owners, addresses)
+    single, repeated = feeds.split_repeated()
+    unrivalled = _as_facts(_match_keyed(single.candidates(), owners, addresses))
+    return unrivalled.unionByName(link_candidates(repeated.candidates(), owners, addresses))
 
 
 def member_activity(feeds: Feeds, owners: DataFrame) -> DataFrame:

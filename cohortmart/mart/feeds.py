@@ -63,15 +63,29 @@ def _conform(bookings: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _with_booker(registrations: DataFrame) -> DataFrame:
+    name = concat_key(" ", F.col("first_name"), F.col("last_name"))
+    return registrations.withColumns({"booker": name, "booker_email": F.col("email")})
+
+
+def _with_start(registrations: DataFrame, calendar: DataFrame) -> DataFrame:
+    return attach_event_time(registrations, calendar).withColumn("starting_at", F.col("starts_at"))
+
+
 def _conform_tickets(registrations: DataFrame, calendar: DataFrame) -> DataFrame:
-    as_bookings = attach_event_time(registrations, calendar).withColumns(
-        {
-            "booker": concat_key(" ", F.col("first_name"), F.col("last_name")),
-            "booker_email": F.col("email"),
-            "starting_at": F.col("starts_at"),
-        }
-    )
-    return _conform(as_bookings, "registrations")
+    return _conform(_with_booker(_with_start(registrations, calendar)), "registrations")
+
+
+def _values_hash(*values: Column | str) -> Column:
+    """A hash that, unlike `xxhash64` alone, tells which of the values are null."""
+    return F.xxhash64(*map(F.isnull, values), *values)
+
+
+def fact_fingerprints(facts: DataFrame) -> DataFrame:
+    """What `Feeds.fingerprints` gives for the feed rows that these facts were made from."""
+    entry = _values_hash("booker_name", "booker_email_norm", "booked_at")
+    record = F.xxhash64("source_record_id", "source_system")
+    return facts.select(record.alias("record"), _values_hash(entry, "event_at").alias("version"))
 
 
 def registered_event_id() -> Column:
@@ -118,6 +132,18 @@ class Feeds:
             for name, rows in self._tables()
         )
 
+    def fingerprints(self) -> DataFrame:
+        """Hashes of each candidate's `record` and of its `version`, for which no text is moved."""
+        entry = _values_hash("booker", normalize_email("booker_email"), "created_at")
+        version, parts = _values_hash("entry", "starting_at").alias("version"), []
+        for name, rows in self._tables():
+            if name == "registrations":
+                timed = _with_start(_with_booker(rows).withColumn("entry", entry), self.calendar)
+            else:
+                timed = rows.withColumn("entry", entry)
+            parts.append(timed.select(_record_hash(name).alias("record"), version))
+        return union_all(parts)
+
     def sifted(self, keep: Callable[[DataFrame, Column], DataFrame]) -> Feeds:
         """The feeds with the rows that `keep` chooses by a hash of their record id and source."""
         kept = {name: keep(rows, _record_hash(name)) for name, rows in self._tables()}

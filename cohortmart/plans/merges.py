@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from cohortmart.functions.periods import wall_clock
 from cohortmart.mart import activity, experts
-from cohortmart.mart.feeds import open_feeds
+from cohortmart.mart.feeds import Feeds, fact_fingerprints, open_feeds
 from cohortmart.mart.identity import email_owners
 from cohortmart.mart.members import build_member_dim
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
+from cohortmart.operators.sieve import Sieve
 from cohortmart.operators.validation import ConstraintError
 from cohortmart.plans.store import MartStore
 from cohortmart.settings import Settings
 from cohortmart.sources.csv_export import parse_records, screen_records
 from cohortmart.sources.raw import RawTables
 from cohortmart.sources.schemas import EXPERT_RAW
-from cohortmart.sources.scratch import materialize, release, reusable
+from cohortmart.sources.scratch import materialize, release, reusable, temporary
 
 
 def merge_expert_export(store: MartStore, records: DataFrame, strict: bool = False) -> DataFrame:
@@ -106,18 +107,44 @@ def dangling_links(facts: DataFrame, members: DataFrame) -> DataFrame:
     return linked.join(members, "contact_id", "left_anti").toDF("student_id")
 
 
+def _contested_records(stored: DataFrame, feeds: Feeds) -> Sieve:
+    """The records of which the feeds hold another version than the stored one."""
+    versions = feeds.fingerprints().unionByName(fact_fingerprints(stored))
+    differ = (F.min("version") != F.max("version")).alias("differ")
+    return Sieve(versions.groupBy("record").agg(differ).where("differ").select("record"))
+
+
+def _stale_addresses(stored: DataFrame, owners: DataFrame) -> Sieve:
+    """The addresses under which some fact has another link than it would get now."""
+    link = F.xxhash64("student_id")
+    used = stored.groupBy(F.xxhash64("booker_email_norm").alias("address"))
+    links = used.agg(F.min(link).alias("least"), F.max(link).alias("greatest"))
+    owned = owners.select(F.xxhash64("email").alias("address"), "contact_id")
+    owner = F.xxhash64("contact_id")
+    stale = (F.col("least") != owner) | (F.col("greatest") != owner)
+    return Sieve(links.join(owned, "address", "left").where(stale).select("address"))
+
+
 def relink_activity(store: MartStore, raw: RawTables) -> DataFrame:
     """Repair the stored facts after the dimension alone has changed, and return the changed links.
 
     The feeds are needed because another version of a record may now match best. No record is
-    added or removed, and only the facts that differ are written.
+    added or removed, and only the facts that differ are written. A fact can change only if its
+    address has another owner or its record another version. Both are found from hashes, and only
+    those facts are linked again.
     """
     stored, feeds = store.activity.read(), open_feeds(raw, store.expert_bookings.read)
-    versions = feeds.candidates().unionByName(activity.as_candidates(stored))
-    addresses = feeds.addresses().unionByName(stored.select("booker_email_norm"))
-    members = store.member_dim.read()
-    relinked = activity.link_candidates(versions, email_owners(members), addresses)
-    changes = _beside_old(relinked, stored, "event_key", "inner")
+    members, contested = store.member_dim.read(), _contested_records(stored, feeds)
+    with temporary(email_owners(members)) as owners:
+        record, address = F.xxhash64(*activity.RECORD), F.xxhash64("booker_email_norm")
+        flagged = contested.flag(stored, record, "contested")
+        flagged = _stale_addresses(stored, owners).flag(flagged, address, "stale")
+        suspects = flagged.where("contested OR stale").select(stored.columns)
+        rivals = feeds.sifted(contested.passing)
+        versions = rivals.candidates().unionByName(activity.as_candidates(suspects))
+        addresses = rivals.addresses().unionByName(suspects.select("booker_email_norm"))
+        relinked = activity.link_candidates(versions, owners, addresses)
+        changes = _beside_old(relinked, suspects, "event_key", "inner")
     repaired = stored.join(changes, "event_key", "left_anti").unionByName(changes.drop("old"))
     if stray := dangling_links(repaired, members).head():
         raise ConstraintError(f"activity is linked to {stray.student_id}, who is not a member")

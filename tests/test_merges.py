@@ -1,9 +1,12 @@
 """Corrections between monthly runs reach the state of a rebuild, and can be repeated."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
+from cohortmart.mart import activity
+from cohortmart.mart.feeds import fact_fingerprints
 from cohortmart.mart.members import build_member_dim
 from cohortmart.mart.views import Mart
 from cohortmart.operators.validation import ConstraintError, RejectedRowsError
@@ -106,6 +109,36 @@ def test_relinking_removes_links_to_deleted_members(store, example):
     assert merges.dangling_links(store.activity.read(), members).isEmpty()
 
 
+def test_relinking_compares_only_facts_that_can_change(spark, store, tmp_path, large_plans):
+    roster = [enrolment(c, "2026 Spring", None, "T", ADA, LAW, f"{c}@x") for c in "ab"]
+    bookings = [booking(f"settled{n}", "a@x", None) for n in range(200)]
+    bookings += [booking("guest", "c@x", None), booking("joined", "b@x", None)]
+    bookings += [booking("edited", "c@x", "2026-01-01"), booking("edited", "b@x", "2026-01-02")]
+    raw = RawTables(spark, write_tables(tmp_path, {"roster": roster, "bookings": bookings}))
+    steps.rebuild_members(store, raw["roster"].where("contact_id = 'a'"))
+    steps.reload_activity(store, raw)
+    steps.rebuild_members(store, raw["roster"])
+
+    with patch.object(activity, "link_candidates", wraps=activity.link_candidates) as link:
+        changes = merges.relink_activity(store, raw)
+    assert rows_of(changes, "event_key") == bag([("oncehub_joined",), ("oncehub_edited",)])
+    assert set(rows_of(link.call_args.args[0], "source_record_id")) == {("joined",), ("edited",)}
+
+
+def test_a_large_build_ranks_only_repeated_records(spark, tmp_path, large_plans):
+    bookings = [booking(str(n), "a@x", None) for n in (*range(200), 7)]
+    raw = RawTables(spark, write_tables(tmp_path, {"bookings": bookings}))
+    with patch.object(activity, "top_row", wraps=activity.top_row) as rank:
+        facts = Mart(raw, DEFAULTS).activity
+    assert rows_of(facts, "source_record_id") == bag((str(n),) for n in range(200))
+    assert rows_of(rank.call_args.args[0], "source_record_id") == {("7",): 2}
+
+
+def test_feeds_and_facts_have_the_same_fingerprints(spark, tmp_path):
+    feeds = Mart(RawTables(spark, write_tables(tmp_path, messy_tables(seed=5))), DEFAULTS).feeds()
+    assert rows_of(feeds.fingerprints()) == rows_of(fact_fingerprints(feeds.candidates()))
+
+
 def test_consolidation_can_be_repeated_and_refuses_links_to_nobody(spark, store, tmp_path):
     twins = [enrolment(c, "2026 Spring", None, "T", ADA, LAW, f"{c}@x", "ada@x") for c in "ab"]
     tables = {"roster": twins, "bookings": [booking("1", "b@x", None)]}
