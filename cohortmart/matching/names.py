@@ -8,6 +8,9 @@ neither does alone. An alias has no more nominees than clues, and namesakes are
 Linked aliases supply the training examples, twice over. First only their address is hidden from
 the roster, as if the member had changed it. Then their member is hidden, as if they were a guest,
 which teaches the model what a chance resemblance looks like.
+
+Clues far outnumber aliases and members, so they carry only numbers: of the alias, of the member
+and of the member's address. The texts are joined back once the nominees are known.
 """
 
 from __future__ import annotations
@@ -17,16 +20,20 @@ from pyspark.sql import functions as F
 
 from cohortmart.functions.terms import term_at, term_ordinal, term_sort_key
 from cohortmart.functions.text import blank_to_null
-from cohortmart.mart.identity import email_claims, member_email_lookup
+from cohortmart.mart.identity import email_claims
 from cohortmart.mart.members import MEMBER_EMAILS
 from cohortmart.models.logistic import with_probability
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
 from cohortmart.operators.sets import union_all
-from cohortmart.sources.scratch import materialize, materialize_measuring, reusable
+from cohortmart.operators.sieve import Sieve
+from cohortmart.sources.scratch import materialize, materialize_measuring
 
 ALIAS = ["email", "name"]
 CLUE = ["clue", "kind"]
+ADDRESS, NAME, NAME_IN_TERM, NAME_AND_WORD, NAME_AND_DOMAIN = range(5)
+# A member's addresses are numbered from the member's own number on, in the order of their rank.
+ADDRESSES = len(MEMBER_EMAILS)
 # A personal number or code is often run on to a name, so the end of a word is a clue of its own.
 ENDING_LENGTH = 6
 # Texts that are more edits apart than this are simply different.
@@ -50,45 +57,56 @@ def link_unmatched_by_name(
 
     These are suggestions for staff to confirm; the fact table is not changed.
     """
+    known = F.isnotnull("student_id")
     records = materialize(
         activity.where(F.col("booker_email_norm") != "").select(
-            "event_key",
-            "event_at",
+            *[F.when(~known, F.col(shown)).alias(shown) for shown in ("event_key", "booker_name")],
+            term_ordinal(term_at(F.col("event_at"))).alias("term"),
             "student_id",
-            "booker_name",
             F.col("booker_email_norm").alias("email"),
             _name_key("booker_name").alias("name"),
         )
     )
-    aliases, profiles = materialize(_aliases(records, members)), materialize(_profiles(members))
-    pairs = materialize(_compare(reusable(_nominate(aliases, profiles)), profiles))
-    known = F.isnotnull("student_id")
-    correct = (F.col("contact_id") == F.col("student_id")).cast("int")
-    examples = pairs.where(known).withColumn("correct", correct)
-    scored = with_probability(pairs.where(~known), examples, "correct", FEATURES)
+    profiles = materialize(_profiles(members))
+    aliases = materialize(_aliases(records, profiles))
+    pairs = materialize(_compare(materialize(_nominate(aliases, profiles)), aliases, profiles))
+    examples = pairs.where(F.isnotnull("correct"))
+    scored = with_probability(pairs.where(F.isnotnull("email")), examples, "correct", FEATURES)
     best = top_row(scored, ALIAS, [F.desc("probability"), "contact_id"])
     links = _with_confidence(best, unknown_aliases=aliases.where(~known).count())
-    likely = links.where(F.col("confidence") >= min_confidence)
-    return lookup_join(records.where(~known), likely, ALIAS, "inner").select(
+    likely, alias_hash = links.where(F.col("confidence") >= min_confidence), F.xxhash64(*ALIAS)
+    unlinked = Sieve(likely.select(alias_hash)).passing(records.where(~known), alias_hash)
+    return lookup_join(unlinked, likely, ALIAS, "inner").select(
         "event_key", "email", "booker_name", "contact_id", "confidence"
     )
 
 
-def _aliases(records: DataFrame, members: DataFrame) -> DataFrame:
-    """Each alias with its member, if it is linked, and the terms between which it was used."""
-    term = term_ordinal(term_at(F.col("event_at")))
+def _aliases(records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each alias, numbered, with its member, if it is linked, and the terms in which it was used.
+
+    `own_address` and `own_member` are the numbers of what is hidden from it, if the roster has it.
+    """
     aliases = records.groupBy(*ALIAS, "student_id").agg(
-        F.min(term).alias("from_term"), F.max(term).alias("to_term")
+        F.min("term").alias("from_term"), F.max("term").alias("to_term")
+    )
+    listed = (
+        _addresses(profiles)
+        .groupBy("email")
+        .agg(F.count("*").alias("claimants"), F.min("address").alias("own_address"))
     )
+    claimed = lookup_join(aliases, listed, "email", sample_from=records)
     # The link of an address that several members list says nothing about who used it.
-    shared = member_email_lookup(members).where(F.col("claimants") > 1).select("email")
-    return lookup_join(aliases, shared, "email", "left_anti", sample_from=records)
+    unshared = claimed.where(F.zeroifnull("claimants") <= 1).drop("claimants")
+    numbers = profiles.select("contact_id", "member").toDF("student_id", "own_member")
+    numbered = lookup_join(unshared, numbers, "student_id", sample_from=records)
+    return numbered.withColumn("alias", F.monotonically_increasing_id())
 
 
 def _profiles(members: DataFrame) -> DataFrame:
-    """Each member's addresses, name and first and last term, in the form that aliases have."""
+    """Each member's number, addresses, name and first and last term, as aliases have them."""
     return members.select(
         "contact_id",
+        (F.monotonically_increasing_id() * ADDRESSES).alias("member"),
         *MEMBER_EMAILS,
         _name_key("full_name").alias("name"),
         term_ordinal(term_sort_key(F.col("first_term"))).alias("from_term"),
@@ -96,6 +114,12 @@ def _profiles(members: DataFrame) -> DataFrame:
     )
 
 
+def _addresses(profiles: DataFrame) -> DataFrame:
+    """Each address that a member lists, with its number."""
+    claims = email_claims(profiles, "member", "name")
+    return claims.withColumn("address", F.col("member") + F.col("match_rank") - 1)
+
+
 def _with_confidence(best: DataFrame, unknown_aliases: int) -> DataFrame:
     """Correct probabilities for the true share of guests, which in training is one half."""
     probability = F.col("probability")
@@ -115,10 +139,10 @@ def _name_key(name: str) -> Column:
 def _clues(named: DataFrame, addressed: DataFrame) -> DataFrame:
     """One row for each clue: from `named` those without an address, from `addressed` the rest."""
 
-    def clue(kind: str, *traits: Column) -> Column:
+    def clue(kind: int, *traits: Column) -> Column:
         return F.struct(F.xxhash64(*traits).alias("clue"), F.lit(kind).alias("kind"))
 
-    def paired(kind: str, trait: Column, others: Column) -> Column:
+    def paired(kind: int, trait: Column, others: Column) -> Column:
         return F.transform(others, lambda other: clue(kind, trait, other))
 
     name, local_part = F.col("name"), F.substring_index("email", "@", 1)
@@ -126,11 +150,11 @@ def _clues(named: DataFrame, addressed: DataFrame) -> DataFrame:
     terms = F.coalesce(F.sequence("from_term", "to_term"), F.array())
     whole = F.regexp_extract_all(local_part, F.lit(r"[\p{L}\p{N}]+"), 0)
     words = F.array_union(whole, F.transform(whole, lambda w: F.right(w, F.lit(ENDING_LENGTH))))
-    of_name = F.array_append(paired("term", name, terms), clue("name", name))
+    of_name = F.array_append(paired(NAME_IN_TERM, name, terms), clue(NAME, name))
     # A word that only repeats a part of the name says nothing new beside it.
-    with_word = paired("name and word", name, F.filter(words, lambda word: ~name.contains(word)))
-    with_name = F.when(name != "", F.array_append(with_word, clue("name and domain", name, domain)))
-    of_words = F.transform(words, lambda word: clue("address", word))
+    with_word = paired(NAME_AND_WORD, name, F.filter(words, lambda word: ~name.contains(word)))
+    with_name = F.when(name != "", F.array_append(with_word, clue(NAME_AND_DOMAIN, name, domain)))
+    of_words = F.transform(words, lambda word: clue(ADDRESS, word))
     of_address = F.concat(of_words, with_name.otherwise(F.array()))
     by_name = named.where(name != "").select("*", F.inline(of_name))
     return union_all([by_name, addressed.select("*", F.inline(of_address))], fill_missing=True)
@@ -138,40 +162,47 @@ def _clues(named: DataFrame, addressed: DataFrame) -> DataFrame:
 
 def _nominate(aliases: DataFrame, profiles: DataFrame) -> DataFrame:
     """The members that each alias's clues single out, with a count of those clues by kind."""
-    only_email = F.when(F.min("email") == F.max("email"), F.min("email"))
-    holder = F.struct("contact_id", "only_email")
+    only_address = F.when(F.min("address") == F.max("address"), F.min("address"))
+    # A holder is one number: twice that of the only address that gives the clue, or else an odd
+    # one made from the member's. Numbers are aggregated without sorting the clues.
+    holder = F.coalesce(2 * only_address, 2 * F.col("member") + 1)
     # A clue with two holders is kept because it singles out one when the other is hidden.
     telling = materialize(
-        _clues(profiles, email_claims(profiles, "name"))
-        .groupBy(*CLUE, "contact_id")
-        .agg(only_email.alias("only_email"))
+        _clues(profiles, _addresses(profiles))
+        .groupBy(*CLUE, "member")
+        .agg(holder.alias("holder"))
         .groupBy(CLUE)
-        .agg(
-            F.count("*").alias("count"),
-            F.array_distinct(F.array(F.min(holder), F.max(holder))).alias("holders"),
-        )
+        .agg(F.count("*").alias("count"), F.min("holder").alias("a"), F.max("holder").alias("b"))
         .where(F.col("count") <= 2)
+        .select(*CLUE, "a", F.nullif("b", "a").alias("b"))
     )
 
+    def member_of(candidate: Column) -> Column:
+        address = F.shiftright(candidate, 1)
+        return address - address % ADDRESSES
+
     def is_visible(candidate: Column) -> Column:
-        hidden_member = F.col("as_guest") & (candidate["contact_id"] == F.col("student_id"))
-        return ~hidden_member & ~candidate["only_email"].eqNullSafe(F.col("email"))
+        hidden_member = F.col("as_guest") & member_of(candidate).eqNullSafe(F.col("own_member"))
+        hidden_address = candidate.eqNullSafe(2 * F.col("own_address"))
+        return candidate.isNotNull() & ~hidden_member & ~hidden_address
 
-    roles = F.when(F.isnull("student_id"), F.lit([False])).otherwise(F.lit([False, True]))
+    asked = _clues(aliases, aliases).select(
+        *CLUE, "alias", "own_address", "own_member", F.isnotnull("student_id").alias("linked")
+    )
+    roles = F.when(F.col("linked"), F.lit([False, True])).otherwise(F.lit([False]))
     kind = F.col("kind")
     return (
-        lookup_join(_clues(aliases, aliases), telling, CLUE, "inner")
+        lookup_join(asked, telling, CLUE, "inner")
         .withColumn("as_guest", F.explode(roles))
-        .withColumn("holders", F.filter("holders", is_visible))
+        .withColumn("holders", F.filter(F.array("a", "b"), is_visible))
         .where(F.size("holders") == 1)
-        .withColumn("contact_id", F.col("holders")[0]["contact_id"])
-        .groupBy(*aliases.columns, "as_guest", "contact_id")
+        .groupBy("alias", "as_guest", member_of(F.col("holders")[0]).alias("member"))
         .agg(
-            F.log1p(F.count_if(kind == "address")).alias("words"),
-            F.bool_or(kind == "name").alias("by_name"),
-            F.bool_or(kind == "term").alias("by_name_in_term"),
-            F.bool_or(kind == "name and word").alias("by_name_and_word"),
-            F.bool_or(kind == "name and domain").alias("by_name_and_domain"),
+            F.log1p(F.count_if(kind == ADDRESS)).alias("words"),
+            F.bool_or(kind == NAME).alias("by_name"),
+            F.bool_or(kind == NAME_IN_TERM).alias("by_name_in_term"),
+            F.bool_or(kind == NAME_AND_WORD).alias("by_name_and_word"),
+            F.bool_or(kind == NAME_AND_DOMAIN).alias("by_name_and_domain"),
         )
     )
 
@@ -182,16 +213,25 @@ def _edits(a: Column, b: Column) -> Column:
     return F.when(distance < 0, NEAR_EDITS + 1).otherwise(distance)
 
 
-def _compare(nominations: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add how far the alias is from its nominee in name, address and time."""
-    nominees = profiles.select("contact_id", F.struct("*").alias("member"))
-    member, email = F.col("member"), F.col("email")
+def _compare(nominations: DataFrame, aliases: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The features of each nomination, with how far apart the two are in name, address and time.
+
+    For a linked alias it tells whether the nominee is `correct`, and for any other it names both.
+    """
+    nominees = profiles.select("member", F.struct("*").alias("nominee"))
+    member, email = F.col("nominee"), F.col("email")
     addresses = [_edits(email, F.nullif(member[name], email)) for name in MEMBER_EMAILS]
     names = _edits(blank_to_null("name"), blank_to_null(member["name"]))
     early, late = member["from_term"] - F.col("from_term"), F.col("to_term") - member["to_term"]
-    distances = {
+    compared = {
+        "contact_id": member["contact_id"],
+        "correct": (member["contact_id"] == F.col("student_id")).cast("int"),
         "name_edits": names.cast("string"),
         "address_edits": F.least(*addresses).cast("string"),
         "terms_off": F.log1p(F.greatest(early, late, F.lit(0))),
     }
-    return lookup_join(nominations, nominees, "contact_id").withColumns(distances).drop("member")
+    spelled = lookup_join(nominations, aliases.drop("own_address", "own_member"), "alias")
+    pairs = lookup_join(spelled, nominees, "member", sample_from=nominations).withColumns(compared)
+    unlinked = F.isnull("student_id")
+    both = [F.when(unlinked, F.col(name)).alias(name) for name in (*ALIAS, "contact_id")]
+    return pairs.select(*both, "correct", *FEATURES)

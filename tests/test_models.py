@@ -1,5 +1,6 @@
 """Models are accurate on what they have not seen, blind to the future, and safe on odd input."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -18,7 +19,7 @@ from cohortmart.settings import DEFAULTS
 from cohortmart.sources.schemas import ACTIVITY, MEMBER_DIM
 from cohortmart.sources.scratch import materialize
 from tests.messy_tables import messy_tables
-from tests.support import assert_matches_sql, at, bag, frame, rows_of, write_tables
+from tests.support import assert_matches_sql, at, bag, frame, plans_run, rows_of, write_tables
 
 NEW_YEAR, APRIL = at("2026-01-01"), at("2026-04-01")
 REQUESTS = (
@@ -257,3 +258,12 @@ def test_name_links_on_odd_tables(spark, odd_dir):
     unlinked = {row.event_key for row in activity.where(F.isnull("student_id")).collect()}
     for row in matching.link_unmatched_by_name(spark, odd_dir).collect():
         assert row.event_key in unlinked and 0.5 <= row.confidence <= 1
+
+
+def test_clues_are_shuffled_without_names_or_addresses(mart, large_plans):
+    with plans_run() as plans:
+        link_unmatched_by_name(mart.members, mart.activity)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    with_clues = [columns for columns in shuffled if "clue#" in columns]
+    assert with_clues
+    assert not re.search(r"(name|email|student_id|contact_id)#", "".join(with_clues))
