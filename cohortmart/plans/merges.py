@@ -15,6 +15,7 @@ from cohortmart.mart.identity import email_owners
 from cohortmart.mart.members import build_member_dim
 from cohortmart.operators.joins import lookup_join
 from cohortmart.operators.picks import top_row
+from cohortmart.operators.sets import union_all
 from cohortmart.operators.sieve import Sieve
 from cohortmart.operators.validation import ConstraintError
 from cohortmart.plans.store import MartStore
@@ -114,15 +115,27 @@ def _contested_records(stored: DataFrame, feeds: Feeds) -> Sieve:
     return Sieve(versions.groupBy("record").agg(differ).where("differ").select("record"))
 
 
-def _stale_addresses(stored: DataFrame, owners: DataFrame) -> Sieve:
-    """The addresses under which some fact has another link than it would get now."""
-    link = F.xxhash64("student_id")
-    used = stored.groupBy(F.xxhash64("booker_email_norm").alias("address"))
-    links = used.agg(F.min(link).alias("least"), F.max(link).alias("greatest"))
+def _stored_links(stored: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each `student_id` under each hashed `address`, `stale` if it is not that address's owner."""
+    links = stored.select(F.xxhash64("booker_email_norm").alias("address"), "student_id").distinct()
     owned = owners.select(F.xxhash64("email").alias("address"), "contact_id")
-    owner = F.xxhash64("contact_id")
-    stale = (F.col("least") != owner) | (F.col("greatest") != owner)
-    return Sieve(links.join(owned, "address", "left").where(stale).select("address"))
+    stale = ~F.col("student_id").eqNullSafe(F.col("contact_id"))
+    return links.join(owned, "address", "left").select(*links.columns, stale.alias("stale"))
+
+
+def _stale_addresses(links: DataFrame) -> Sieve:
+    """The addresses under which some fact has another link than it would get now."""
+    return Sieve(links.where("stale").select("address"))
+
+
+def _competing_versions(stored: DataFrame, feeds: Feeds, links: DataFrame) -> DataFrame:
+    """The facts that can change, and their rivals from the feeds, which have no `event_key`."""
+    contested = _contested_records(stored, feeds)
+    flagged = contested.flag(stored, F.xxhash64(*activity.RECORD), "contested")
+    flagged = _stale_addresses(links).flag(flagged, F.xxhash64("booker_email_norm"), "stale")
+    suspects = flagged.where("contested OR stale").select(stored.columns)
+    rivals = feeds.sifted(contested.passing).candidates()
+    return suspects.unionByName(rivals, allowMissingColumns=True)
 
 
 def relink_activity(store: MartStore, raw: RawTables) -> DataFrame:
@@ -131,23 +144,23 @@ def relink_activity(store: MartStore, raw: RawTables) -> DataFrame:
     The feeds are needed because another version of a record may now match best. No record is
     added or removed, and only the facts that differ are written. A fact can change only if its
     address has another owner or its record another version. Both are found from hashes, and only
-    those facts are linked again.
+    those facts are set aside and linked again.
     """
     stored, feeds = store.activity.read(), open_feeds(raw, store.expert_bookings.read)
-    members, contested = store.member_dim.read(), _contested_records(stored, feeds)
-    with temporary(email_owners(members)) as owners:
-        record, address = F.xxhash64(*activity.RECORD), F.xxhash64("booker_email_norm")
-        flagged = contested.flag(stored, record, "contested")
-        flagged = _stale_addresses(stored, owners).flag(flagged, address, "stale")
-        suspects = flagged.where("contested OR stale").select(stored.columns)
-        rivals = feeds.sifted(contested.passing)
-        versions = rivals.candidates().unionByName(activity.as_candidates(suspects))
-        addresses = rivals.addresses().unionByName(suspects.select("booker_email_norm"))
-        relinked = activity.link_candidates(versions, owners, addresses)
+    members = store.member_dim.read()
+    with (
+        temporary(email_owners(members)) as owners,
+        temporary(_stored_links(stored, owners)) as links,
+    ):
+        versions = materialize(_competing_versions(stored, feeds, links))
+        suspects = versions.where(F.isnotnull("event_key"))
+        relinked = activity.link_candidates(activity.as_candidates(versions), owners)
         changes = _beside_old(relinked, suspects, "event_key", "inner")
-    repaired = stored.join(changes, "event_key", "left_anti").unionByName(changes.drop("old"))
-    if stray := dangling_links(repaired, members).head():
-        raise ConstraintError(f"activity is linked to {stray.student_id}, who is not a member")
+        # A fact with a stale link is a suspect, so these hold every link of the repaired table.
+        parts = links.where("NOT stale"), suspects.join(changes, "event_key", "left_anti"), changes
+        repaired = union_all(part.select("student_id") for part in parts)
+        if stray := dangling_links(repaired, members).head():
+            raise ConstraintError(f"activity is linked to {stray.student_id}, who is not a member")
     store.activity.upsert(changes)
 
     old, new = F.col("old.student_id"), F.col("student_id")

@@ -97,6 +97,21 @@ def plans_run():
         yield plans
 
 
+@contextmanager
+def files_scanned():
+    """One file of each scan in the plans of all that is written or collected within a block."""
+    paths = []
+
+    def note(df):
+        leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for scan in map(leaves.apply, range(leaves.size())):
+            if scan.getClass().getSimpleName() == "FileSourceScanExec":
+                paths.extend(list(scan.relation().inputFiles())[:1])
+
+    with watching(note):
+        yield paths
+
+
 def side_by_side(spark, job, cases):
     """The finished future of `job(session, case)` for each case, each with a session of its own.
 

@@ -13,9 +13,9 @@ from cohortmart.operators.validation import ConstraintError, RejectedRowsError
 from cohortmart.plans import consolidation, merges, monthly, rollover, steps
 from cohortmart.settings import DEFAULTS, Settings
 from cohortmart.sources.raw import RawTables
-from cohortmart.sources.schemas import EXPERT_BOOKINGS, EXPERT_EXPORT, EXPERT_RAW, ROSTER
+from cohortmart.sources.schemas import ACTIVITY, EXPERT_BOOKINGS, EXPERT_EXPORT, EXPERT_RAW, ROSTER
 from tests.messy_tables import csv_record, messy_tables
-from tests.support import bag, frame, rows_of, write_tables
+from tests.support import bag, files_scanned, frame, rows_of, write_tables
 from tests.worked_example import ADA, LAW, booking, enrolment, exported, stored
 
 
@@ -125,6 +125,57 @@ def test_relinking_compares_only_facts_that_can_change(spark, store, tmp_path, l
     assert set(rows_of(link.call_args.args[0], "source_record_id")) == {("joined",), ("edited",)}
 
 
+def test_relinking_sets_aside_what_can_change_in_one_pass(store, example, large_plans):
+    steps.reload_activity(store, example)
+    steps.rebuild_members(store, example["roster"])
+    facts = store.activity.read().inputFiles()
+    with files_scanned() as paths:
+        changes = merges.relink_activity(store, example)
+    assert not changes.isEmpty()
+    assert sum(path in facts for path in paths) == 3
+    assert sum(path.endswith("/bookings.parquet") for path in paths) == 2
+
+
+def test_relinking_copes_with_odd_rows_and_changed_feeds(spark, store, tmp_path, either_plan):
+    roster = [enrolment(c, "2026 Spring", None, "T", ADA, LAW, f"{c}@x") for c in "ab"]
+    bookings = [booking("copied", "b@x", None)] * 2 + [booking(None, "b@x", None)]
+    bookings += [booking("edited", "b@x", None), booking("not stored", "a@x", None)]
+    raw = RawTables(spark, write_tables(tmp_path, {"roster": roster, "bookings": bookings}))
+    steps.rebuild_members(store, raw["roster"])
+    # Made-up stored facts: each one's address, its link before the repair and its link after it.
+    cases = {
+        "copied": ("b@x", None, "b"),
+        "edited": ("guest@x", None, "b"),
+        "right": ("a@x", "a", "a"),
+        "wrong": ("a@x", "gone", "a"),
+        "missed": ("a@x", None, "a"),
+        "anonymous": (None, None, None),
+        "unfounded": (None, "a", None),
+    }
+    facts = [
+        (f"oncehub_{key}", "oncehub", key, "booking", None, email, None, None, before)
+        for key, (email, before, _) in cases.items()
+    ]
+    store.activity.overwrite(frame(spark, ACTIVITY, facts))
+
+    changes = merges.relink_activity(store, raw)
+    moves = [(f"oncehub_{key}", old, new) for key, (_, old, new) in cases.items() if old != new]
+    assert rows_of(changes, "event_key", "old_student_id", "new_student_id") == bag(moves)
+    links = dict(store.activity.read().select("source_record_id", "student_id").collect())
+    assert links == {key: after for key, (*_, after) in cases.items()}
+
+
+def test_relinking_refuses_to_leave_a_link_to_nobody(spark, store, tmp_path):
+    raw = RawTables(spark, write_tables(tmp_path, {}))
+    assert merges.relink_activity(store, raw).isEmpty()
+    # A made-up damaged fact: its key does not fit its record, so no repair replaces it.
+    fact = ("oncehub_other", "oncehub", "1", "booking", None, "a@x", None, None, "gone")
+    store.activity.overwrite(frame(spark, ACTIVITY, [fact]))
+    with pytest.raises(ConstraintError, match="linked to gone"):
+        merges.relink_activity(store, raw)
+    assert rows_of(store.activity.read()) == bag([fact])
+
+
 def test_a_large_build_ranks_only_repeated_records(spark, tmp_path, large_plans):
     bookings = [booking(str(n), "a@x", None) for n in (*range(200), 7)]
     raw = RawTables(spark, write_tables(tmp_path, {"bookings": bookings}))
