Work through each batch once in stream_monthly_active_members

Symptom: Each batch was read and ranked several times, and tickets that can never count were linked and stored.
Evidence: In the event log the winning versions were ranked anew for the months to read, the new counts and the stored links, and the filters that split a batch by feed were not pushed to Parquet, so they scanned both feeds.
Fix: Keep a batch's winners and net changes in scratch tables, split it by fields that Parquet can skip by, and join tickets only to the events of the reported period.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2216 -> 1705 s, shuffle 5.35 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 4.79 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 7338 -> 5082 s, shuffle 34.56 -> 17.10 GB, spill 0.00 -> 0.00 GB, read 33.83 -> 27.88 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 404 MB; with hot keys, at 1 GB of input CPU 2247 -> 1766 s, shuffle 5.09 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 4.67 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortmart.functions.periods import month_bucket, shift_days
+from cohortmart.functions.periods import month_bucket, shift_days, within
 from cohortmart.mart.activity import BEST_MATCH, event_key, match_candidates
 from cohortmart.mart.feeds import ADVISING, Feeds, attach_event_time
 from cohortmart.mart.identity import email_owners, member_bookings
@@ -80,14 +80,21 @@ def _interleave(bookings: DataFrame, registrations: DataFrame) -> DataFrame:
 
 def _linked_versions(batch: DataFrame, calendar: DataFrame, owners: DataFrame) -> DataFrame:
     """The rows in a batch of `_interleave` that match a member, as candidates with their owner."""
+    # Parquet skips the other feed's files by a test on a field, but not by one on a whole struct.
     feeds = Feeds(
-        bookings=batch.where(F.isnotnull("booking")).select("booking.*"),
-        registrations=batch.where(F.isnotnull("ticket")).select("ticket.*"),
+        bookings=batch.where(F.isnotnull("booking.booker_email")).select("booking.*"),
+        registrations=batch.where(F.isnotnull("ticket.email")).select("ticket.*"),
         calendar=calendar,
     )
     return match_candidates(feeds.candidates(), owners, "inner", feeds.addresses())
 
 
+def _events_in_period(calendar: DataFrame, settings: Settings) -> DataFrame:
+    """All calendar rows of the events that start in the period; no other ticket can ever count."""
+    due = calendar.where(within(F.col("starts_at"), settings.period_start, settings.as_of))
+    return calendar.join(due, "id", "left_semi")
+
+
 def stream_monthly_active_members(
     bookings: DataFrame,
     registrations: DataFrame,
@@ -101,12 +108,14 @@ def stream_monthly_active_members(
     """Keep the exact number of active home-school members per month in `monthly_active_table`.
 
     The job remembers each record's winning link and each member's number of records per month. A
-    member joins or leaves a month's count when that number leaves or reaches zero.
+    member joins or leaves a month's count when that number leaves or reaches zero. All versions of
+    a ticket share their event's time, so tickets for events outside the period are never linked.
 
     Args:
         other_activity: Facts of feeds that are not streamed. They are counted once, at the start.
     """
     owners = materialize(email_owners(members, "school_1"))
+    events = materialize(_events_in_period(calendar, settings))
     link = schema(
         event_key="string",
         match_rank="int",
@@ -129,8 +138,10 @@ def stream_monthly_active_members(
     def apply(added: DataFrame, withdrawn: DataFrame, mark: Mark) -> None:
         if presences.has(mark):
             return
-        changes = net_change(counted(added), counted(withdrawn))
-        with temporary(with_new_count(presences, changes, "records")) as updated:
+        with (
+            temporary(net_change(counted(added), counted(withdrawn))) as changes,
+            temporary(with_new_count(presences, changes, "records")) as updated,
+        ):
             entered = updated.where(F.col("records") == F.col("change")).select("month")
             left = updated.where(F.col("records") == 0).select("month")
             months = with_new_count(totals, net_change(entered, left), "active_members")
@@ -141,10 +152,14 @@ def stream_monthly_active_members(
         with temporary(batch) as rows:
             if links.has(mark):
                 return
-            linked = _linked_versions(rows, calendar, owners).withColumn("event_key", event_key())
+            linked = _linked_versions(rows, events, owners).withColumn("event_key", event_key())
             arrived = linked.where(F.isnotnull("event_key"))
-            earlier = rows.where(F.isnotnull("booking")).select("booking.starting_at")
-            with contest(links, arrived, [*BEST_MATCH, "event_at"], earlier) as (old, new):
+            # Every row of the booking stream passes this test, by which Parquet skips the tickets.
+            earlier = rows.where(F.isnull("ticket.event_id")).select("booking.starting_at")
+            with (
+                contest(links, arrived, [*BEST_MATCH, "event_at"], earlier) as (old, winners),
+                temporary(winners) as new,
+            ):
                 apply(new, old, mark)
                 links.upsert(new, mark)
 
