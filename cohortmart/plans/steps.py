@@ -108,7 +108,8 @@ def reload_activity(
 
 def stored_kpi_report(store: MartStore, settings: Settings) -> DataFrame:
     """The seven KPIs over the stored dimension and facts, neither of which is changed."""
-    return kpi_report(store.member_dim.read(), store.activity.read(), settings)
+    facts = store.activity
+    return kpi_report(store.member_dim.read(), facts.read(), settings, facts.read_between)
 
 
 def publish_kpis(store: MartStore, settings: Settings, mark: Mark | None = None) -> None:

@@ -5,6 +5,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,8 +108,20 @@ def cohort_activation(members: DataFrame, activity: DataFrame, settings: Setting
     )
 
 
-def kpi_report(members: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
-    """All seven KPIs as of one moment, one row per KPI and slice (a term, a month or 'all')."""
+def kpi_report(
+    members: DataFrame,
+    activity: DataFrame,
+    settings: Settings,
+    between: Callable[[date, date], DataFrame] | None = None,
+) -> DataFrame:
+    """All seven KPIs as of one moment, one row per KPI and slice (a term, a month or 'all').
+
+    Args:
+        between: Gives at least the `activity` of a range of days, if that is cheaper than all.
+    """
+
+    def since(first: datetime) -> DataFrame:
+        return activity if between is None else between(first.date(), settings.as_of.date())
 
     def section(kpi: str, result: DataFrame, part: Column, count: str, *extras: str) -> DataFrame:
         labels = F.lit(kpi).alias("kpi"), part.alias("slice")
@@ -126,13 +141,13 @@ def kpi_report(members: DataFrame, activity: DataFrame, settings: Settings) -> D
         ),
         section(
             "monthly_active_members",
-            monthly_active_members(members, activity, settings),
+            monthly_active_members(members, since(settings.period_start), settings),
             month_label(F.col("month")),
             "active_members",
         ),
         section(
             "trailing_active_members",
-            trailing_active_members(members, activity, settings),
+            trailing_active_members(members, since(settings.window_start), settings),
             whole,
             _trailing_column(settings),
         ),

@@ -1,5 +1,6 @@
 """The monthly run on stored tables: repeating, choosing steps, failing and resuming."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -223,3 +224,25 @@ def test_more_backfilled_months_read_the_feeds_no_more_often(store, example):
     once = passes(9)
     assert min(once) > 0
     assert passes(10) == once
+
+
+def test_active_member_kpis_skip_earlier_days_but_no_moved_fact(spark, store, example):
+    def facts(*visits):
+        rows = [
+            (f"oncehub_{member}", ADVISING, member, "booking", None, None, None, time, member)
+            for member, time in visits
+        ]
+        return frame(spark, ACTIVITY, rows)
+
+    # In September the trailing window begins before the year does.
+    settings, long_ago = Settings(at("2025-09-10 12:00")), at("2024-01-01")
+    steps.rebuild_members(store, example["roster"])
+    edges = ("c1", settings.window_start), ("c2", settings.as_of), ("c3", settings.as_of)
+    store.activity.overwrite(facts(*edges, ("c4", long_ago), ("c7", None), ("c8", long_ago)))
+    store.activity.upsert(facts(("c3", long_ago), ("c4", settings.as_of), ("c8", settings.as_of)))
+
+    report = steps.stored_kpi_report(store, settings)
+    skipping = r"PushedFilters: .*GreaterThanOrEqual\(_day,([\d-]+)\)"
+    assert re.findall(skipping, plan_of(report)) == ["2025-09-01", "2025-08-11"]
+    active = rows_of(report.where("kpi LIKE '%active_members'"), "kpi", "members")
+    assert active == bag([("monthly_active_members", 3), ("trailing_active_members", 4)])
